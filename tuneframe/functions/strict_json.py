@@ -23,6 +23,7 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxNestingDepth": str(MAX_DEPTH + 2),
+    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": _CORRUPT,
 }
 
