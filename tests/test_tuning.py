@@ -1,0 +1,131 @@
+"""Adapter training: the model's gradient, the distributed loop against one process, and held-out loss."""
+
+import math
+from dataclasses import replace
+from itertools import pairwise
+
+import numpy as np
+import pytest
+
+from tests.support import END, Tables, assert_rows, chunks, shuffle_key
+from tuneframe.jobs import tuning
+from tuneframe.models.adapted_table import AdaptedTable
+from tuneframe.models.slot_sampler import SlotSampler
+from tuneframe.operators import logs
+from tuneframe.operators.gradients import Metrics, ModelPasses
+from tuneframe.operators.table_model import TableModel
+from tuneframe.plans import tuning as queries
+from tuneframe.settings import AdapterSettings, BatchSettings, GenerationSettings, Intervals, TuningSettings
+
+SETTINGS = TuningSettings(
+    BatchSettings(batch_size=4, grad_accum=4, max_steps=4),
+    Intervals(logging_steps=1, eval_steps=4, save_steps=2),
+    peak_lr=0.3,
+    warmup_ratio=0.25,
+    scheduler="linear",
+    max_grad_norm=0.05,
+)
+
+
+def small_model(vocabulary_size=END + 1):
+    listed = np.array([0, 1, 3]), np.array([2, 0, 4]), np.array([1.5, -2.0, 3.0])
+    return AdaptedTable((4, vocabulary_size), *listed, AdapterSettings(lora_r=2, lora_alpha=4, lora_dropout=0.25))
+
+
+def one_by_one(id_lists):
+    return [(np.array([ids]), np.ones((1, len(ids)))) for ids in id_lists if len(ids) > 1]
+
+
+def test_an_untrained_adapter_leaves_the_frozen_loss():
+    model = small_model(5)
+    padded = [(np.array([[0, 2, 1, 0], [3, 1, 4, 4]]), np.array([[1, 1, 1, 1], [1, 1, 0, 0]]))]
+    normalisers = [4 + math.exp(1.5), 5, 4 + math.exp(-2), 4 + math.exp(3)]
+    nll_sum = sum(map(math.log, normalisers)) - (1.5 + 0 - 2 + 0)
+    assert model.measure(model.initial_adapter(0), padded) == pytest.approx([4, nll_sum, 1])
+
+
+def test_the_gradient_matches_finite_differences():
+    model, rng = small_model(5), np.random.default_rng(0)
+    adapter, batches = rng.normal(size=18), one_by_one(rng.integers(5, size=(6, 9)))
+
+    def loss(weights):
+        return model.differentiate(weights, batches, seed=1)[0][1]
+
+    slopes = [(loss(adapter + nudge) - loss(adapter - nudge)) / 2e-6 for nudge in np.eye(18) * 1e-6]
+    assert model.differentiate(adapter, batches, seed=1)[1] == pytest.approx(slopes, abs=1e-5)
+
+
+def test_quantizing_keeps_zero_and_the_extremes_and_leaves_sixteen_values(spark):
+    weights = spark.range(201).selectExpr("0 AS context_slot", "int(id) AS token", "(id - 100) / 25 AS score")
+    scores = [row.score for row in TableModel(weights).quantized().weights.orderBy("token").collect()]
+    assert len(set(scores)) == 16 and scores == sorted(scores)
+    assert (scores[0], scores[100], scores[200]) == pytest.approx((-4, 0, 4))
+    assert sorted(set(scores))[1] == pytest.approx(4 * -0.6962, abs=1e-3)
+
+
+def test_a_sampler_from_logits_keeps_the_nucleus():
+    sampler = SlotSampler.of_logits(np.array([[0.0, 2.0, -1.0, 0.5, 1.0]]), 9, GenerationSettings(top_k=4))
+    assert sampler.tokens.tolist() == [1, 4, 3]
+    assert sampler.starts == pytest.approx([0, 0.736936, 0.736936 + 0.176607], abs=1e-6)
+
+
+def test_rows_without_targets_give_no_metrics_and_no_gradient(spark):
+    model = small_model(5)
+    rows = spark.range(3).selectExpr("array(1) AS input_ids")
+    metrics, gradient = ModelPasses(lambda: model, 0, 2).differentiate(rows, model.initial_adapter(0), seed=0)
+    assert metrics == Metrics() and not gradient.any()
+
+
+def test_a_stopped_and_resumed_run_equals_training_in_one_process(spark, awkward_folder, tmp_path, tokenizer, monkeypatch):
+    tables, model = Tables(spark, awkward_folder), small_model()
+    shuffled = sorted(tables.examples("train"), key=lambda example: shuffle_key(example.line_id))
+    weights, mean, square, expected = model.initial_adapter(42), 0.0, 0.0, []
+    for step, (examples, rate) in enumerate(zip(chunks(shuffled, 16), [0.3, 0.2, 0.1, 0.0]), start=1):
+        (n, nll, hits), gradient = model.differentiate(weights, one_by_one(e.ids[:512] for e in examples), 42 + step)
+        norm = np.linalg.norm(gradient / n)
+        clipped = gradient / n * min(1, 0.05 / norm)
+        mean, square = 0.9 * mean + 0.1 * clipped, 0.999 * square + 0.001 * clipped**2
+        weights = weights - rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        expected.append((step, float(nll / n), float(hits / n), rate, float(norm)))
+
+    def run(settings=SETTINGS):
+        lines = tables.read("channel_lines")
+        return tuning.fine_tune_adapter(lines, str(tmp_path), lambda: model, tokenizer, settings)
+
+    differentiate, seeds = ModelPasses.differentiate, []
+
+    def stop_once_in_the_last_step(passes, rows, adapter, seed):
+        seeds.append(seed)
+        if len(seeds) == 4:
+            raise InterruptedError
+        return differentiate(passes, rows.repartition(3), adapter, seed)
+
+    monkeypatch.setattr(ModelPasses, "differentiate", stop_once_in_the_last_step)
+    with pytest.raises(InterruptedError):
+        run()
+    finished = run()
+
+    assert seeds == [43, 44, 45, 46, 45, 46]
+    assert_rows(logs.latest_points(finished.train_log).select("step", *logs.TRAIN_METRICS), expected)
+    assert sorted(row.step for row in finished.eval_log.collect()) == [0, 4]
+    np.testing.assert_allclose(tuning.load_adapter(spark, str(tmp_path)), weights, atol=1e-9)
+    with pytest.raises(ValueError, match="other settings"):
+        run(replace(SETTINGS, peak_lr=0.1))
+
+
+def test_tuning_lowers_held_out_loss(spark, data_folder):
+    metrics = queries.fine_tune_adapter(spark, f"{data_folder}/sf0.01").orderBy("step").collect()
+    evaluations = [row for row in metrics if row.eval_loss is not None]
+    assert [row.step for row in metrics] == list(range(queries.N_STEPS + 1))
+    assert all(later.eval_loss < earlier.eval_loss for earlier, later in pairwise(evaluations))
+    assert evaluations[-1].eval_loss < 0.7 * math.log(END + 1)
+    assert evaluations[-1].eval_accuracy > evaluations[0].eval_accuracy + 0.02
+
+
+def test_the_tuned_model_answers_in_the_words_it_was_tuned_on(spark, awkward_folder):
+    tables = Tables(spark, awkward_folder)
+    rows = tables.run(queries.answer_with_tuned_model).collect()
+    assert sorted((row.request_id, row.question) for row in rows) == sorted(tables.questions().items())
+    assert all((row.answer is None) == (row.question is None) for row in rows)
+    assert all(0 < row.new_tokens <= 200 for row in rows if row.question is not None)
+    assert sum(" rather" in (row.answer or "") for row in rows) > len(rows) / 4

@@ -15,7 +15,7 @@ from tuneframe.operators.distribution import shared
 from tuneframe.sources import storage
 from tuneframe.sources.jsonl import EXAMPLE_SCHEMA, read_lines
 from tuneframe.sources.scratch import stage
-from tuneframe.sources.tables import SCHEMAS
+from tuneframe.sources.tables import SCHEMAS, literal_table
 
 logger = logging.getLogger(__name__)
 
@@ -40,7 +40,9 @@ class SortedLines:
     n_set_aside: int
 
 
-def read_inputs(spark: SparkSession, inputs: Mapping[str, str], strict: bool = False) -> DataFrame:
+def read_inputs(
+    spark: SparkSession, inputs: Mapping[str, str], strict: bool = False, dataset: str = "default"
+) -> DataFrame:
     """The lines of named JSONL files or folders. A missing input is skipped, or an error with `strict`."""
     present = {name: path for name, path in inputs.items() if storage.exists(spark, path)}
     missing = ", ".join(f"{name} ({path})" for name, path in inputs.items() if name not in present)
@@ -48,7 +50,7 @@ def read_inputs(spark: SparkSession, inputs: Mapping[str, str], strict: bool = F
         raise UnloadableInputError(f"missing input: {missing}")
     if missing:
         logger.warning("missing input: %s", missing)
-    return read_lines(spark, present) if present else spark.createDataFrame([], SCHEMAS["channel_lines"])
+    return read_lines(spark, present, dataset) if present else literal_table(spark, [], SCHEMAS["channel_lines"])
 
 
 def load_channels(spark: SparkSession, source: DataFrame | Mapping[str, str], strict: bool = False) -> LoadedChannels:

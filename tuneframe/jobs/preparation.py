@@ -31,6 +31,7 @@ from tuneframe.sources.json_arrays import MIN_RECORDS_TO_SPLIT, OK
 from tuneframe.sources.jsonl import write_jsonl
 from tuneframe.sources.objects import current_objects, scan_objects
 from tuneframe.sources.scratch import scratch_scope, stage
+from tuneframe.sources.tables import literal_table
 
 logger = logging.getLogger(__name__)
 
@@ -171,6 +172,6 @@ def _parsed_files(spark: SparkSession, source: FileSource) -> DataFrame:
         return json_arrays.parse_objects(current_objects(source))
     is_there = {location: storage.exists(spark, location) for location in names(source)}
     missing = [(location, "missing", None) for location, found in is_there.items() if not found]
-    parsed = spark.createDataFrame(missing, "object_key STRING, status STRING, elements ARRAY<STRING>")
+    parsed = literal_table(spark, missing, "object_key STRING, status STRING, elements ARRAY<STRING>")
     present = [location for location, found in is_there.items() if found]
     return parsed.unionByName(json_arrays.parse_objects(scan_objects(spark, present))) if present else parsed

@@ -1,0 +1,195 @@
+"""Fine-tuning an adapter on a frozen model by synchronous data-parallel gradient descent.
+
+Every optimizer step is one Spark job over that step's examples, so this suits few large steps. For many small
+ones, hand the table of `write_training_batches` to a trainer on an accelerator. The output folder holds:
+
+    adapter/                      the tuned weights, read by `load_adapter`
+    checkpoints/step=N/           weights and optimizer state, from which a stopped run continues
+    train_points/, eval_points/   the run's logs, in the schemas that the log reports read
+    set_aside_train/, set_aside_eval/   the lines that are no examples
+"""
+
+from __future__ import annotations
+
+import logging
+import time
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from decimal import Decimal
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tuneframe.functions.numeric import is_multiple
+from tuneframe.jobs.loading import sort_out_lines
+from tuneframe.models.interfaces import Tunable
+from tuneframe.models.tokenizers import Tokenizer
+from tuneframe.operators.batching import assign_batches
+from tuneframe.operators.gradients import ModelPasses, from_slices, to_slices
+from tuneframe.operators.runs import scheduled_rate
+from tuneframe.operators.tokens import tokenize, truncate_tokens
+from tuneframe.settings import EVAL, TRAIN, TuningSettings
+from tuneframe.sources import storage
+from tuneframe.sources.scratch import scratch_scope, stage
+from tuneframe.sources.tables import SCHEMAS, literal_table
+
+logger = logging.getLogger(__name__)
+
+# Adam's usual decay rates for the mean and the mean square of gradients, and its guard against zero.
+_MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
+
+
+@dataclass(frozen=True)
+class TuningLogs:
+    """The raw logs of a run. A resumed run logs some steps again, which `latest_points` settles."""
+
+    train_log: DataFrame
+    eval_log: DataFrame
+
+
+@dataclass(frozen=True)
+class _Adam:
+    """The adapter and the optimizer's memory after `step` steps."""
+
+    step: int
+    weights: np.ndarray
+    mean: np.ndarray
+    mean_square: np.ndarray
+
+    def updated(self, gradient: np.ndarray, rate: float) -> _Adam:
+        step = self.step + 1
+        mean = _MEAN_DECAY * self.mean + (1 - _MEAN_DECAY) * gradient
+        mean_square = _SQUARE_DECAY * self.mean_square + (1 - _SQUARE_DECAY) * gradient**2
+        direction = mean / (1 - _MEAN_DECAY**step) / (np.sqrt(mean_square / (1 - _SQUARE_DECAY**step)) + _EPSILON)
+        return _Adam(step, self.weights - rate * direction, mean, mean_square)
+
+
+class _RunFolder:
+    """The checkpoints and logs of one run. Log entries are written out together with the next checkpoint."""
+
+    def __init__(self, spark: SparkSession, output: str, run_id: int, settings: object) -> None:
+        self._spark = spark
+        self._output = output
+        self._run_id = run_id
+        self._checkpoints = storage.child(output, "checkpoints")
+        self._unwritten: dict[str, list[tuple]] = {"train_points": [], "eval_points": []}
+        marker, receipt = storage.child(output, "_settings"), f"{settings!r}\n".encode()
+        if not self._saved_steps():
+            storage.write_bytes(spark, marker, receipt)
+        elif storage.read_bytes(spark, marker) != receipt:
+            raise ValueError(f"{output} holds checkpoints of a run with other settings")
+
+    def log(self, table: str, step: int, *metrics: float | None) -> None:
+        logger.info("%s at step %d: %s", table, step, metrics)
+        now = datetime.now(UTC).replace(tzinfo=None)
+        self._unwritten[table].append((time.time_ns(), self._run_id, step, now, *metrics))
+
+    def logs(self) -> TuningLogs:
+        return TuningLogs(*(self._spark.read.parquet(storage.child(self._output, table)) for table in self._unwritten))
+
+    def save(self, state: _Adam) -> None:
+        for table, entries in self._unwritten.items():
+            rows = literal_table(self._spark, entries, SCHEMAS[table]).coalesce(1)
+            rows.write.parquet(storage.child(self._output, table), mode="append")
+            entries.clear()
+        vector = np.concatenate([state.weights, state.mean, state.mean_square])
+        _save_vector(self._spark, vector, f"{self._checkpoints}/step={state.step}")
+
+    def latest(self) -> _Adam | None:
+        step = max(self._saved_steps(), default=None)
+        if step is None:
+            return None
+        return _Adam(step, *np.split(from_slices(self._spark.read.parquet(f"{self._checkpoints}/step={step}")), 3))
+
+    def _saved_steps(self) -> list[int]:
+        return [
+            int(name.removeprefix("step="))
+            for name in storage.list_names(self._spark, self._checkpoints)
+            if storage.exists(self._spark, f"{self._checkpoints}/{name}/_SUCCESS")
+        ]
+
+
+@scratch_scope()
+def fine_tune_adapter(
+    lines: DataFrame,
+    output: str,
+    model_factory: Callable[[], Tunable],
+    tokenizer: Tokenizer,
+    settings: TuningSettings = TuningSettings(),
+    run_id: int = 0,
+) -> TuningLogs:
+    """Fit the model's adapter to the train channel with Adam, continuing from the output's last checkpoint.
+
+    The run logs, evaluates on the eval channel and checkpoints at its intervals. If it evaluates at all, it
+    also evaluates the untuned model as step 0.
+    """
+    spark, batches = lines.sparkSession, settings.batches
+    folder = _RunFolder(spark, output, run_id, (tokenizer, settings))
+    passes = ModelPasses(model_factory, tokenizer.padding_id, batches.batch_size)
+
+    def encoded(examples: DataFrame, *kept: str) -> DataFrame:
+        return truncate_tokens(tokenize(examples, tokenizer), batches.max_length).select("input_ids", *kept)
+
+    train, held_out = (
+        sort_out_lines(lines, channel, storage.child(output, f"set_aside_{channel}")).examples
+        for channel in (TRAIN, EVAL)
+    )
+    steps = stage(encoded(assign_batches(train, "line_id", batches), "step"), partition_by="step")
+    held_out = stage(encoded(held_out))
+
+    state = folder.latest()
+    if state is None:
+        weights = model_factory().initial_adapter(batches.seed)
+        state = _Adam(0, weights, np.zeros_like(weights), np.zeros_like(weights))
+        if settings.intervals.eval_steps > 0:
+            folder.log("eval_points", 0, *passes.measure(held_out, weights))
+
+    for step, rate, logs, evaluates, saves in _agenda(steps, settings, after=state.step).toLocalIterator():
+        metrics, gradient = passes.differentiate(steps.where(F.col("step") == step), state.weights, batches.seed + step)
+        norm = float(np.linalg.norm(gradient))
+        state = state.updated(gradient / max(norm / settings.max_grad_norm, 1.0), rate)
+        if logs:
+            folder.log("train_points", step, *metrics, rate, norm)
+        if evaluates:
+            folder.log("eval_points", step, *passes.measure(held_out, state.weights))
+        if saves:
+            folder.save(state)
+    _save_vector(spark, state.weights, storage.child(output, "adapter"))
+    return folder.logs()
+
+
+def load_adapter(spark: SparkSession, output: str) -> np.ndarray:
+    """The tuned weights of a finished run."""
+    return from_slices(spark.read.parquet(storage.child(output, "adapter")))
+
+
+def _agenda(steps: DataFrame, settings: TuningSettings, after: int) -> DataFrame:
+    """In order, each step still to take: its rate, and whether it logs, evaluates and saves."""
+    last = steps.agg(F.max("step")).first()[0]
+    if last is None:
+        raise ValueError("the train channel has no examples")
+    step, intervals = F.col("id"), settings.intervals
+    schedule = {
+        "max_steps": last,
+        "peak_lr": settings.peak_lr,
+        "warmup_ratio": Decimal(str(settings.warmup_ratio)),
+        "scheduler": settings.scheduler,
+    }
+    return (
+        steps.sparkSession.range(after + 1, last + 1, numPartitions=1)
+        .withColumns({name: F.lit(value) for name, value in schedule.items()})
+        .select(
+            step,
+            F.coalesce(scheduled_rate(step), "peak_lr"),
+            is_multiple(step, intervals.logging_steps),
+            is_multiple(step, intervals.eval_steps),
+            is_multiple(step, intervals.save_steps) | (step == last),
+        )
+    )
+
+
+def _save_vector(spark: SparkSession, vector: np.ndarray, path: str) -> None:
+    storage.save_table(spark.createDataFrame(pa.Table.from_batches([to_slices(vector)])), path)

@@ -1,0 +1,71 @@
+"""A table of next-token logits with a low-rank adapter (Hu et al., 2021) on top."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from tuneframe.models.interfaces import Batches
+from tuneframe.models.slot_sampler import SlotSampler
+from tuneframe.settings import AdapterSettings, GenerationSettings
+
+
+@dataclass(frozen=True)
+class AdaptedTable:
+    """`logits = frozen + lora_alpha / lora_r * down @ up`, with a row per slot and a column per id.
+
+    The frozen logits are `scores` at `(slots, tokens)` and 0 elsewhere. The adapter is `down`, then `up`.
+    """
+
+    shape: tuple[int, int]
+    slots: np.ndarray
+    tokens: np.ndarray
+    scores: np.ndarray
+    settings: AdapterSettings
+
+    def initial_adapter(self, seed: int) -> np.ndarray:
+        """`up` starts at zero, so an untrained adapter changes nothing."""
+        rank = self.settings.lora_r
+        down = np.random.default_rng(seed).normal(0, rank**-0.5, self.shape[0] * rank)
+        return np.concatenate([down, np.zeros(rank * self.shape[1])])
+
+    def measure(self, adapter: np.ndarray, batches: Batches) -> np.ndarray:
+        return self._cross_entropy(self._logits(*self._factors(adapter)), batches)[0]
+
+    def differentiate(self, adapter: np.ndarray, batches: Batches, seed: int) -> tuple[np.ndarray, np.ndarray]:
+        down, up = self._factors(adapter)
+        dropout = self.settings.lora_dropout
+        kept = (np.random.default_rng(seed).random(down.shape) >= dropout) / (1 - dropout)
+        sums, slopes = self._cross_entropy(self._logits(down * kept, up), batches)
+        by_down, by_up = slopes @ up.T * kept, (down * kept).T @ slopes
+        return sums, self.settings.scale * np.concatenate([by_down.ravel(), by_up.ravel()])
+
+    def generator(self, adapter: np.ndarray, end_id: int, settings: GenerationSettings) -> SlotSampler:
+        """The tuned model, ready to answer under the given settings."""
+        return SlotSampler.of_logits(self._logits(*self._factors(adapter)), end_id, settings)
+
+    def _factors(self, adapter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        down, up = np.split(adapter, [self.shape[0] * self.settings.lora_r])
+        return down.reshape(self.shape[0], -1), up.reshape(self.settings.lora_r, self.shape[1])
+
+    def _logits(self, down: np.ndarray, up: np.ndarray) -> np.ndarray:
+        logits = (self.settings.scale * down) @ up
+        logits[self.slots, self.tokens] += self.scores
+        return logits
+
+    def _cross_entropy(self, logits: np.ndarray, batches: Batches) -> tuple[np.ndarray, np.ndarray]:
+        """The sums over the batches, and the slope of their loss in every logit. Overwrites the logits."""
+        counts = np.zeros(self.shape)
+        for ids, mask in batches:
+            is_target = mask[:, 1:] == 1
+            np.add.at(counts, (ids[:, :-1][is_target] % self.shape[0], ids[:, 1:][is_target]), 1)
+        per_slot, best = counts.sum(axis=1), logits.argmax(axis=1, keepdims=True)
+        logits -= np.take_along_axis(logits, best, axis=1)
+        target_logits = np.vdot(counts, logits)
+        slopes = np.exp(logits, out=logits)
+        normalisers = slopes.sum(axis=1)
+        slopes *= (per_slot / normalisers)[:, None]
+        slopes -= counts
+        nll_sum = per_slot @ np.log(normalisers) - target_logits
+        return np.array([per_slot.sum(), nll_sum, np.take_along_axis(counts, best, axis=1).sum()]), slopes

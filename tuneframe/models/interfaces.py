@@ -7,7 +7,7 @@ executors and never travel with the plan. All arrays have one row per example; t
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Generic, Protocol, TypeVar
 
 import numpy as np
@@ -15,6 +15,7 @@ import numpy as np
 from tuneframe.settings import GenerationSettings
 
 Model = TypeVar("Model")
+Batches = Iterable[tuple[np.ndarray, np.ndarray]]
 
 _resident: dict[str, object] = {}
 
@@ -34,6 +35,22 @@ class Scorer(Protocol):
         """For every position but the last of right-padded rows: the loss on the next id, and the id predicted."""
 
 
+class Tunable(Protocol):
+    """A frozen model with a small trainable adapter, whose weights it is handed as one flat vector.
+
+    `batches` yields right-padded `(input_ids, attention_mask)`. `sums` are `n_targets, nll_sum, n_correct`.
+    """
+
+    def initial_adapter(self, seed: int) -> np.ndarray:
+        """The weights to start from."""
+
+    def measure(self, adapter: np.ndarray, batches: Batches) -> np.ndarray:
+        """The sums over the batches."""
+
+    def differentiate(self, adapter: np.ndarray, batches: Batches, seed: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sums under dropout drawn from the seed, and the gradient of their `nll_sum`."""
+
+
 class Resident(Generic[Model]):
     """A model that each worker builds once and keeps until it is asked for another."""
 

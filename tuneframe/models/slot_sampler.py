@@ -6,7 +6,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tuneframe.settings import GenerationSettings
+from tuneframe.settings import MASS_TOLERANCE, GenerationSettings
+
+# Every step costs a few array operations whatever the batch size, so this sampler wants large batches.
+PROMPTS_PER_DRAW = 2048
 
 
 @dataclass(frozen=True)
@@ -22,6 +25,20 @@ class SlotSampler:
     n_slots: int
     end_id: int
 
+    @classmethod
+    def of_logits(cls, logits: np.ndarray, end_id: int, settings: GenerationSettings) -> SlotSampler:
+        """The sampler for a matrix with a row of logits per slot."""
+        starts, tokens = [], []
+        for slot, scores in enumerate(logits):
+            best = np.flatnonzero(scores >= np.sort(scores)[-settings.top_k :][0])
+            best = best[np.argsort(-scores[best], kind="stable")]
+            weights = np.exp((scores[best] - scores[best[0]]) / settings.temperature)
+            before = np.cumsum(weights) - weights
+            kept = (before == 0) | (before < (settings.top_p - MASS_TOLERANCE) * weights.sum())
+            starts.append(slot + before[kept] / weights[kept].sum())
+            tokens.append(best[kept])
+        return cls(np.concatenate(starts), np.concatenate(tokens), len(logits), end_id)
+
     def generate(
         self, input_ids: np.ndarray, attention_mask: np.ndarray, seeds: np.ndarray, settings: GenerationSettings
     ) -> list[np.ndarray]:

@@ -1,0 +1,100 @@
+"""Data-parallel passes of a tunable model over rows of `input_ids`.
+
+Every task runs its own copy of the model over its rows and emits one vector in slices. The slices are summed
+across the cluster, so only the total, which is as large as the adapter, is ever collected.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from itertools import chain
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tuneframe.models.columnar import padded_batches
+from tuneframe.models.interfaces import Batches, Resident, Tunable
+from tuneframe.session import ship_package
+
+# An adapter is broadcast for every pass. This many weights take 512 MB.
+MAX_ADAPTER_WEIGHTS = 64 << 20
+_SLICE_LENGTH = 1 << 15
+_SLICES = "slice BIGINT, doubles BINARY"
+
+
+class Metrics(NamedTuple):
+    """Token-weighted loss and accuracy; both None without targets."""
+
+    loss: float | None = None
+    accuracy: float | None = None
+
+
+class ModelPasses:
+    """Runs a model, which each worker loads once, in micro-batches of `batch_size` rows."""
+
+    def __init__(self, model_factory: Callable[[], Tunable], pad_id: int, batch_size: int) -> None:
+        self._model = Resident(model_factory)
+        self._pad_id = pad_id
+        self._batch_size = batch_size
+
+    def measure(self, encoded: DataFrame, adapter: np.ndarray) -> Metrics:
+        """The metrics of the adapted model on the rows."""
+        sums = self._sum_over_tasks(encoded, adapter, lambda model, *inputs: model.measure(*inputs))
+        return _metrics(sums) if sums.size else Metrics()
+
+    def differentiate(self, encoded: DataFrame, adapter: np.ndarray, seed: int) -> tuple[Metrics, np.ndarray]:
+        """The metrics on the rows under dropout, and the gradient of that loss."""
+        total = self._sum_over_tasks(
+            encoded, adapter, lambda model, *inputs: np.concatenate(model.differentiate(*inputs, seed))
+        )
+        if not total.size:
+            return Metrics(), np.zeros_like(adapter)
+        sums, gradient = np.split(total, [total.size - adapter.size])
+        return _metrics(sums), gradient / sums[0]
+
+    def _sum_over_tasks(
+        self, encoded: DataFrame, adapter: np.ndarray, compute: Callable[[Tunable, np.ndarray, Batches], np.ndarray]
+    ) -> np.ndarray:
+        """The sum of what `compute` gives in each task that has a target; empty if none has."""
+        if adapter.size > MAX_ADAPTER_WEIGHTS:
+            raise ValueError(f"an adapter of {adapter.size} weights is too large to broadcast")
+        ship_package(encoded.sparkSession)
+        shipped = encoded.sparkSession.sparkContext.broadcast(adapter)
+
+        def run_task(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            batches = (
+                (ids, mask)
+                for part in parts
+                for _, ids, mask in padded_batches(part[0], self._batch_size, self._pad_id, "right", min_length=2)
+            )
+            if (first := next(batches, None)) is not None:
+                yield to_slices(compute(self._model.get(), shipped.value, chain([first], batches)))
+
+        try:
+            slices = encoded.select("input_ids").mapInArrow(run_task, _SLICES)
+            return from_slices(slices.groupBy("slice").applyInArrow(_add_up, _SLICES))
+        finally:
+            shipped.destroy()
+
+
+def to_slices(vector: np.ndarray) -> pa.RecordBatch:
+    """A vector as numbered rows of raw doubles."""
+    pieces = [vector[at : at + _SLICE_LENGTH].astype("<f8").tobytes() for at in range(0, vector.size, _SLICE_LENGTH)]
+    return pa.record_batch({"slice": np.arange(len(pieces)), "doubles": pieces})
+
+
+def from_slices(slices: DataFrame) -> np.ndarray:
+    """The vector that `to_slices` cut up."""
+    return np.frombuffer(b"".join(slices.toArrow().sort_by("slice")["doubles"].to_pylist()), "<f8")
+
+
+def _add_up(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = sum(np.frombuffer(piece.as_buffer(), "<f8") for part in parts for piece in part["doubles"])
+    yield pa.record_batch({"slice": [key[0].as_py()], "doubles": [total.tobytes()]})
+
+
+def _metrics(sums: np.ndarray) -> Metrics:
+    n_targets, nll_sum, n_correct = sums.tolist()
+    return Metrics(nll_sum / n_targets, n_correct / n_targets)

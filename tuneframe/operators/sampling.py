@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 from tuneframe.functions.numeric import is_finite
 from tuneframe.functions.seeded import seeded_uniform
 from tuneframe.operators.distribution import Columns, names
-from tuneframe.settings import GenerationSettings
-
-# A mass this close to top_p has reached it, so that rounding cannot decide where the nucleus ends.
-MASS_TOLERANCE = 1e-9
+from tuneframe.settings import MASS_TOLERANCE, GenerationSettings
+from tuneframe.sources.tables import literal_table
 
 
 def usable_candidates(scores: DataFrame, group: Columns) -> DataFrame:
@@ -96,9 +94,9 @@ def sampling_settings_sweep(
         .groupBy(*group, *setting)
         .agg(F.count("*").alias("kept"), F.max(p).alias("top"), F.sum(p * F.ln(1 / p)).alias("entropy"))
     )
-    every_setting = candidates.sparkSession.createDataFrame(product(temperatures, top_ps), setting)
+    grid = literal_table(candidates.sparkSession, product(temperatures, top_ps), "temperature DOUBLE, top_p DOUBLE")
     return (
-        choices.unionByName(every_setting, allowMissingColumns=True)
+        choices.unionByName(grid, allowMissingColumns=True)
         .groupBy(*setting)
         .agg(
             F.count("kept").alias("n_groups"),

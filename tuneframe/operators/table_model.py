@@ -1,24 +1,27 @@
-"""Scoring and generating with a next-token model that is given as a table."""
+"""Scoring with, generating with and adapting a next-token model that is given as a table."""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from itertools import pairwise
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tuneframe.models.slot_sampler import SlotSampler
+from tuneframe.models.adapted_table import AdaptedTable
+from tuneframe.models.slot_sampler import PROMPTS_PER_DRAW, SlotSampler
 from tuneframe.models.tokenizers import VOCABULARY_SIZE, Tokenizer
 from tuneframe.operators.distribution import Columns, lookup, names
 from tuneframe.operators.generation import generate_ids
 from tuneframe.operators.sampling import sampling_distribution, usable_candidates
 from tuneframe.operators.tokens import next_token_pairs
-from tuneframe.settings import GenerationSettings
+from tuneframe.settings import AdapterSettings, GenerationSettings
 
 SLOT = "context_slot"
-MAX_SAMPLER_CANDIDATES = 10_000_000
-_PROMPTS_PER_DRAW = 2048
+MAX_BROADCAST_WEIGHTS = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,30 @@ class TableModel:
         in_shape = F.col(SLOT).between(0, self.n_slots - 1) & F.col("token").between(0, self.vocabulary_size - 1)
         return usable_candidates(self.weights.where(in_shape), SLOT)
 
+    def quantized(self) -> TableModel:
+        """The model with every score rounded to a 4-bit NormalFloat, scaled by its slot's largest magnitude."""
+        scale = F.max(F.abs("score")).over(Window.partitionBy(SLOT))
+        levels = _normal_float_levels()
+        borders = F.lit([(low + high) / 2 for low, high in pairwise(levels)])
+        code = F.size(F.filter(borders, lambda border: border * F.col("scale") < F.col("score")))
+        rounded = (F.lit(levels)[code] * F.col("scale")).alias("score")
+        return replace(self, weights=self.candidates().withColumn("scale", scale).select(SLOT, "token", rounded))
+
+    def require_broadcastable(self) -> None:
+        """Refuse a model whose shape does not bound it to a size that every worker can hold."""
+        if self.n_slots * self.vocabulary_size > MAX_BROADCAST_WEIGHTS:
+            raise ValueError(f"a model of more than {MAX_BROADCAST_WEIGHTS} weights needs a factory of its own")
+
+
+def adapted_model(model: TableModel, settings: AdapterSettings) -> Callable[[], AdaptedTable]:
+    """A factory for the model, frozen at 4 bits, with an adapter to train or to answer with."""
+    model.require_broadcastable()
+    weights = model.quantized().weights.toArrow()
+    columns = (weights[name].to_numpy() for name in (SLOT, "token", "score"))
+    adapted = AdaptedTable((model.n_slots, model.vocabulary_size), *columns, settings)
+    shipped = model.weights.sparkSession.sparkContext.broadcast(adapted)
+    return lambda: shipped.value
+
 
 def score_with_table(encoded: DataFrame, key: Columns, model: TableModel) -> DataFrame:
     """`n_targets, nll_sum, n_correct` per example, where every id that the table does not list scores 0.
@@ -64,8 +91,7 @@ def sample_from_table(
     A slot's distribution is the same at every step, so Spark computes it once and broadcasts it. All steps
     then run within one pass over the questions, where a join per step would shuffle them 200 times.
     """
-    if model.n_slots * model.vocabulary_size > MAX_SAMPLER_CANDIDATES:
-        raise ValueError(f"a model of more than {MAX_SAMPLER_CANDIDATES} weights needs a model factory of its own")
+    model.require_broadcastable()
     axis = (
         sampling_distribution(model.candidates(), SLOT, settings)
         .select(SLOT, "mass_before", "token")
@@ -75,7 +101,14 @@ def sample_from_table(
     starts = axis[SLOT].to_numpy() + axis["mass_before"].to_numpy()
     sampler = SlotSampler(starts, axis["token"].to_numpy(), model.n_slots, tokenizer.end_id)
     shipped = questions.sparkSession.sparkContext.broadcast(sampler)
-    return generate_ids(questions, key, lambda: shipped.value, tokenizer, settings, _PROMPTS_PER_DRAW)
+    return generate_ids(questions, key, lambda: shipped.value, tokenizer, settings, PROMPTS_PER_DRAW)
+
+
+def _normal_float_levels() -> list[float]:
+    """The 16 levels of NormalFloat (Dettmers et al., 2023): zero and evenly spaced normal quantiles, in [-1, 1]."""
+    reach = 0.5 - (1 / 30 + 1 / 32) / 2
+    shares = [i / 7 for i in range(-7, 0)] + [i / 8 for i in range(9)]
+    return [NormalDist().inv_cdf(0.5 + reach * share) / NormalDist().inv_cdf(0.5 + reach) for share in shares]
 
 
 def _slot_summaries(model: TableModel) -> DataFrame:

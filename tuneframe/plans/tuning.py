@@ -1,0 +1,68 @@
+"""Queries that tune an adapter on the table model and answer with it."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tuneframe.jobs import tuning
+from tuneframe.jobs.inference import write_answers
+from tuneframe.models.adapted_table import AdaptedTable
+from tuneframe.models.slot_sampler import PROMPTS_PER_DRAW
+from tuneframe.models.tokenizers import default_tokenizer
+from tuneframe.operators import logs
+from tuneframe.operators.table_model import adapted_model
+from tuneframe.plans import inputs
+from tuneframe.settings import TRAIN, AdapterSettings, BatchSettings, GenerationSettings, Intervals, TuningSettings
+from tuneframe.sources.scratch import session_folder
+from tuneframe.sources.tables import read_table
+
+# The whole train channel is taken in a fixed number of steps, so more data makes steps wider, not the run longer.
+# So few steps need a far higher rate than a run of thousands. A step moves the logits by the rate times the
+# adapter's scale, so it is that product which is fixed.
+N_STEPS = 8
+SCALED_PEAK_LR = 0.3
+MICRO_BATCH = 64
+
+
+def fine_tune_adapter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tune a rank-16 adapter on the 4-bit table model over all train channels: the run's metrics by step."""
+    run = _tune(spark, sf_dir, _model(spark, sf_dir), session_folder(spark, "run"))
+    metrics = logs.latest_of_each_log(logs.interleave_logs(run.train_log, run.eval_log))
+    return metrics.select("step", *logs.TRAIN_METRICS, *logs.EVAL_METRICS)
+
+
+def answer_with_tuned_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tune as `fine_tune_adapter` does, then sample an answer to every request with the saved adapter."""
+    model, run_folder = _model(spark, sf_dir), session_folder(spark, "run")
+    _tune(spark, sf_dir, model, run_folder)
+    adapter = spark.sparkContext.broadcast(tuning.load_adapter(spark, run_folder))
+    tokenizer, settings = default_tokenizer(), GenerationSettings()
+    return write_answers(
+        read_table(spark, sf_dir, "question_requests"),
+        session_folder(spark, "answers"),
+        lambda: model().generator(adapter.value, tokenizer.end_id, settings),
+        tokenizer,
+        settings,
+        PROMPTS_PER_DRAW,
+    )
+
+
+def _model(spark: SparkSession, sf_dir: str) -> Callable[[], AdaptedTable]:
+    """The table model with the adapter settings of the latest rank-16 run on record, or else the defaults."""
+    usable = inputs.runs(spark, sf_dir).where("lora_r = 16 AND lora_alpha > 0 AND lora_dropout BETWEEN 0 AND 0.5")
+    latest = usable.orderBy(F.desc("started_at"), "run_id").select("lora_r", "lora_alpha", "lora_dropout").first()
+    return adapted_model(inputs.table_model(spark, sf_dir), AdapterSettings(*latest or ()))
+
+
+def _tune(spark: SparkSession, sf_dir: str, model: Callable[[], AdaptedTable], output: str) -> tuning.TuningLogs:
+    n_lines = read_table(spark, sf_dir, "channel_lines").where(F.col("channel") == TRAIN).count()
+    settings = TuningSettings(
+        BatchSettings(MICRO_BATCH, grad_accum=math.ceil(n_lines / MICRO_BATCH / N_STEPS) or 1, max_steps=N_STEPS),
+        Intervals(logging_steps=1, eval_steps=N_STEPS // 2, save_steps=N_STEPS // 2),
+        peak_lr=SCALED_PEAK_LR / model().settings.scale,
+    )
+    return tuning.fine_tune_adapter(inputs.lines(spark, sf_dir), output, model, default_tokenizer(), settings)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tuneframe.operators.distribution import Columns, names, shuffle_partitions
 from tuneframe.sources import storage
+from tuneframe.sources.tables import literal_table
 
 _BUCKET_COUNT = "_bucket_count"
 _JOURNAL = "_journal"
@@ -114,7 +115,7 @@ class StoredTable:
         return self._read(self.path).where(F.col("bucket").isin(buckets)).drop("bucket")
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{self.schema}, bucket INT>>)) LIMIT 0")
+        return literal_table(self.spark, [], f"{self.schema}, bucket INT")
 
     def _inside(self, *parts: str) -> str:
         return "/".join([self.path.rstrip("/"), *parts])

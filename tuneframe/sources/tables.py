@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tuneframe.sources import storage
 
@@ -50,3 +55,10 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
         # A file stream needs a folder or a pattern, so a lone file is named by a pattern that only it fits.
         path = storage.child(folder, f"{{{name}}}.parquet")
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few given rows. Passed through Arrow they become part of the plan and need no Python worker."""
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tuneframe.sources import storage
 from tuneframe.sources.scratch import scratch_scope
+from tuneframe.sources.tables import literal_table
 
 # Rows count however late they come, so no watermark ever clears the state. It is therefore kept on disk and
 # checkpointed by its changes, unless the session has chosen otherwise.
@@ -59,7 +60,7 @@ class StreamingJob:
 
     def _appended(self, name: str, schema: str, file_format: str = "parquet") -> DataFrame:
         if not storage.exists(self.spark, self._path(name)):
-            return self.spark.createDataFrame([], schema)
+            return literal_table(self.spark, [], schema)
         return self.spark.read.load(self._path(name), file_format, schema).drop("batch")
 
 
