@@ -190,11 +190,13 @@ def _logs(rng) -> tuple[list[tuple], list[tuple]]:
 
 def _console_lines(rng) -> list[tuple]:
     stamp = "2026-03-01 02:42:34,716"
-    lines = [f"{stamp} - main - {level} - a - ERROR - b " for level in ("INFO", "WARNING", "ERROR", "CRITICAL", "FATAL")]
+    levels = ["INFO", "WARNING", "ERROR", "CRITICAL", "FATAL"]
+    lines = [f"{stamp} - main - {level} - a - ERROR - b " for level in levels]
     lines += [f"{stamp} - two words - ERROR - c", f"{stamp} - m - ERROR - ", f"{stamp} - m - ERROR - 5%|\nmore"]
     lines += ["", "  File 'job.py'", "ValueError: made up", f" {stamp} - m - ERROR - indented"] * 5
     lines += ["{'loss': 1.5, 'lr': 3.3e-05}", " 5%|#| 1/20{'loss': nan, 'a_1': -inf, 'b': 1E999}", "{'a': 1, 'a': -2}"]
-    lines += ["{}", "{'loss': 1.5} ", "{'loss': 1.5}\n", "{'loss':1}", "{'a': 1, 'b': 'x'}", "{'a': {'b': 2}", "9%| bar"]
+    lines += ["{}", "{'loss': 1.5} ", "{'loss': 1.5}\n", "{'loss':1}"]
+    lines += ["{'a': 1, 'b': 'x'}", "{'a': {'b': 2}", "9%| bar"]
     return [(entry_id, rng.choice([1, 1, 2, 3]), _time(rng), rng.choice(lines)) for entry_id in _ids(rng, 400)]
 
 
@@ -205,7 +207,8 @@ def _example_scores(rng, lines: list[tuple]) -> list[tuple]:
             for line_id in (line_id for line_id in line_ids if rng.random() < share):
                 n_targets = rng.choice([0, 1, 20, 64, 127, 128] * 4 + [20_000])
                 nll_sum = _sometimes_broken(rng, n_targets * rng.choice([1.0, 1.25, 3.0]))
-                rows.append((run_id, step, line_id, _time(rng), n_targets, nll_sum, rng.choice([None, *[0, n_targets] * 9])))
+                scored_at, n_correct = _time(rng), rng.choice([None, *[0, n_targets] * 9])
+                rows.append((run_id, step, line_id, scored_at, n_targets, nll_sum, n_correct))
     return rows
 
 
@@ -220,7 +223,8 @@ def _model_outputs(rng) -> list[tuple]:
     tails += [[40] * length + [END] for length in (199, 200, 300)]
     outputs = [None, [], *(prompt + tail for tail in tails)]
     cases = [(width, ids) for width in (None, -1, 0, 4, 5, 2**31 - 1) for ids in outputs]
-    return [(output_id, rng.choice([None, 1, 2]), *case) for output_id, case in enumerate(cases)] + [(-1, 3, None, None)]
+    rows = [(output_id, rng.choice([None, 1, 2]), *case) for output_id, case in enumerate(cases)]
+    return [*rows, (-1, 3, None, None)]
 
 
 def _token_scores(rng) -> list[tuple]:

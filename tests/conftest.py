@@ -1,16 +1,21 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager, nullcontext
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 from tests.support import Tables
 from tuneframe.models.tokenizers import default_tokenizer
 from tuneframe.operators import distribution, running
+from tuneframe.plans.catalog import all_queries
+from tuneframe.sources import json_arrays
 
 AWKWARD = "awkward"
+QUERIES_AT_ONCE = 6
 
 
 def pytest_addoption(parser):
@@ -24,15 +29,16 @@ def pytest_addoption(parser):
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
         chosen = metafunc.config.getoption("--tables", default=AWKWARD)
-        metafunc.parametrize("tables", chosen.split(","), indirect=True)
+        metafunc.parametrize("tables", chosen.split(","), indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", 3)
-        .config("spark.driver.memory", "4g")
+        .config("spark.default.parallelism", 3)
+        .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.sql.codegen.cache.maxEntries", 2000)
@@ -50,46 +56,72 @@ def tokenizer():
     return default_tokenizer()
 
 
-@pytest.fixture(scope="session")
-def awkward_folder(tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp(AWKWARD))
-
-
 @pytest.fixture(scope="session")
 def data_folder():
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture
-def spark_settings(spark):
-    """Sets session options for one test."""
-    before = {}
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory):
+    return Tables(spark, write_awkward_tables(tmp_path_factory.mktemp(AWKWARD)))
+
 
-    def apply(options):
+@contextmanager
+def session_options(spark, options):
+    before = {key: spark.conf.get(key) for key in options}
+    try:
         for key, value in options.items():
-            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
             spark.conf.set(key, value)
 
-    yield apply
-    for key, value in before.items():
-        spark.conf.set(key, value)
+
+@contextmanager
+def large_input_paths(spark):
+    """Makes small inputs take the paths of large ones: staged, salted, cut up and never broadcast."""
+    options = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with pytest.MonkeyPatch.context() as patch, session_options(spark, options):
+        patch.setattr(distribution, "BROADCAST_BYTES", -1)
+        patch.setattr(distribution, "ROWS_PER_SALT", 5)
+        patch.setattr(running, "SCAN_TASK_BYTES", -1)
+        patch.setattr(json_arrays, "PART_BYTES", 400)
+        yield
 
 
 @pytest.fixture
-def as_if_large(monkeypatch, spark_settings):
-    """Makes small inputs take the paths of large ones: staged, salted, never broadcast, chunked at all levels."""
-    monkeypatch.setattr(distribution, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(distribution, "ROWS_PER_SALT", 5)
-    monkeypatch.setattr(running, "SCAN_TASK_BYTES", -1)
-    spark_settings(
-        {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    )
+def as_if_large(spark):
+    with large_input_paths(spark):
+        yield
 
 
 @pytest.fixture
+def spark_settings(spark):
+    """Sets session options for one test."""
+    with ExitStack() as undo:
+        yield lambda options: undo.enter_context(session_options(spark, options))
+
+
+@pytest.fixture(scope="session")
 def tables(request, spark):
-    """A folder of the standard tables. The awkward ones are also treated as if they were large."""
     if request.param == AWKWARD:
-        request.getfixturevalue("as_if_large")
-        return Tables(spark, request.getfixturevalue("awkward_folder"))
+        return request.getfixturevalue("awkward")
     return Tables(spark, os.path.join(request.getfixturevalue("data_folder"), request.param))
+
+
+@pytest.fixture(scope="session")
+def results(request, spark, tables, awkward) -> dict[str, Future]:
+    """Runs the queries that the selected tests are marked with, side by side to save time.
+
+    The awkward tables are treated as if they were large.
+    """
+    wanted = {mark.args[0] for item in request.session.items for mark in item.iter_markers("query")}
+    with large_input_paths(spark) if tables is awkward else nullcontext(), ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        return {name: pool.submit(tables.collect, query) for name, query in all_queries().items() if name in wanted}
+
+
+@pytest.fixture
+def result(request, results) -> list[Row]:
+    """The rows of the query that the test is marked with."""
+    return results[request.node.get_closest_marker("query").args[0]].result()

@@ -38,9 +38,9 @@ def test_from_a_corpus_file_to_batches_and_metrics(spark, run, tmp_path):
     assert spark.read.parquet(str(evaluated / "metrics")).first()[:2] == ("demo", 5)
 
 
-def test_a_query_by_name(spark, run, awkward_folder):
-    stored = spark.read.parquet(str(run("query", "throughput_report", awkward_folder)))
-    assert stored.count() == spark.read.parquet(f"{awkward_folder}/tuning_runs.parquet").count()
+def test_a_query_by_name(spark, run, awkward):
+    stored = spark.read.parquet(str(run("query", "throughput_report", awkward.folder)))
+    assert stored.count() == len(awkward.rows("tuning_runs"))
 
 
 def test_flags_fill_nested_settings():

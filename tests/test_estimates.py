@@ -14,8 +14,7 @@ import pytest
 from tests.support import assert_rows, encode, grouped, instruction_text, strict_object
 from tuneframe.jobs.reporting import learn_loss_predictor
 from tuneframe.operators import checkpoints, forecasting, lengths, logs
-from tuneframe.plans import evaluation, runs, training_data
-from tuneframe.sources.tables import SCHEMAS
+from tuneframe.sources.tables import SCHEMAS, literal_table
 
 
 def assert_quantiles(values, estimates, error):
@@ -26,24 +25,24 @@ def assert_quantiles(values, estimates, error):
         assert bisect_right(values, estimate) >= math.floor((quantile - error) * len(values))
 
 
-def test_token_length_quantiles(tables):
+@pytest.mark.query("token_length_quantiles")
+def test_token_length_quantiles(tables, result):
     examples = tables.examples()
     groups = {None: examples, **grouped(examples, lambda example: example.dataset)}
-    rows = tables.run(training_data.token_length_quantiles).collect()
-    assert len(rows) == len(groups)
-    for dataset, n_examples, max_tokens, *estimates in rows:
+    assert len(result) == len(groups)
+    for dataset, n_examples, max_tokens, *estimates in result:
         sizes = [len(example.ids) for example in groups[dataset]]
         assert (n_examples, max_tokens) == (len(sizes), max(sizes))
         assert_quantiles(sizes, estimates, error=0.001)
 
 
-def test_grad_norm_quantiles(tables):
+@pytest.mark.query("grad_norm_quantiles")
+def test_grad_norm_quantiles(tables, result):
     curves = tables.curves("train_points", "grad_norm")
     settings = grouped(tables.rows("tuning_runs"), lambda run: (run.base_model, run.lora_r))
     norms = {key: [norm for run in group for _, norm in curves[run.run_id]] for key, group in settings.items()}
-    rows = tables.run(runs.grad_norm_quantiles).collect()
-    assert len(rows) == sum(map(bool, norms.values()))
-    for base_model, rank, n_points, *estimates in rows:
+    assert len(result) == sum(map(bool, norms.values()))
+    for base_model, rank, n_points, *estimates in result:
         assert n_points == len(norms[base_model, rank])
         assert_quantiles(norms[base_model, rank], estimates, error=0.001)
 
@@ -62,9 +61,10 @@ def assert_budget(estimates, records):
     assert sum(row.est_tokens for row in estimates) == pytest.approx(overall, rel=0.02)
 
 
-def test_estimate_token_budget(tables):
+@pytest.mark.query("estimate_token_budget")
+def test_estimate_token_budget(tables, result):
     records = [(row.corpus, row.body) for row in tables.rows("qa_records")]
-    assert_budget(tables.run(training_data.estimate_token_budget).collect(), records)
+    assert_budget(result, records)
 
 
 def test_token_budget_holds_when_most_of_a_mixed_corpus_is_not_tokenized(spark, tokenizer):
@@ -84,7 +84,8 @@ def resampled_error(nll, targets, draws=20_000):
     return np.std((picks @ nll) / (picks @ targets))
 
 
-def test_eval_loss_uncertainty_matches_resampling(tables):
+@pytest.mark.query("eval_loss_uncertainty")
+def test_eval_loss_uncertainty_matches_resampling(tables, result):
     held_out = {row.line_id for row in tables.rows("channel_lines") if row.channel == "eval"}
     counted = {
         (row.run_id, row.step, row.line_id): row
@@ -92,9 +93,8 @@ def test_eval_loss_uncertainty_matches_resampling(tables):
         if row.line_id in held_out and row.n_targets > 0 and None not in (row.nll_sum, row.n_correct)
     }
     groups = grouped((row for row in counted.values() if math.isfinite(row.nll_sum)), lambda r: (r.run_id, r.step))
-    rows = tables.run(evaluation.eval_loss_uncertainty).collect()
-    assert len(rows) == len(groups)
-    for run_id, step, n_examples, loss, std_error in rows:
+    assert len(result) == len(groups)
+    for run_id, step, n_examples, loss, std_error in result:
         nll, targets = np.array([(row.nll_sum, row.n_targets) for row in groups[run_id, step]]).T
         assert (n_examples, loss) == (len(nll), pytest.approx(nll.sum() / targets.sum()))
         assert std_error == (pytest.approx(resampled_error(nll, targets), rel=0.04) if len(nll) >= 10 else None)
@@ -103,7 +103,8 @@ def test_eval_loss_uncertainty_matches_resampling(tables):
 def test_uncertainty_with_one_dominant_example_and_without_any_spread(spark):
     dominated = [(1, 2_000_000_000, 2e9)] + [(1, 1, 3.0)] * 9
     uniform = [(2, n_targets, 1.1 * n_targets) for n_targets in range(1, 500)]
-    scores = spark.createDataFrame([(0, *row) for row in dominated + uniform], ["run_id", "step", "n_targets", "nll_sum"])
+    rows = [(0, *row) for row in dominated + uniform]
+    scores = spark.createDataFrame(rows, ["run_id", "step", "n_targets", "nll_sum"])
     errors = {row.step: row.std_error for row in checkpoints.loss_uncertainty(scores).collect()}
     absent = 0.9**10
     assert errors[1] == pytest.approx(2 * math.sqrt(absent * (1 - absent)), rel=1e-3)
@@ -128,8 +129,9 @@ def assert_best_fits(fits, curves):
         assert fit.forecast == pytest.approx(fit.floor_loss + fit.amplitude * fit.forecast_step**-fit.decay)
 
 
-def test_forecast_loss(tables):
-    assert_best_fits(tables.run(runs.forecast_loss).collect(), tables.curves("train_points", "loss"))
+@pytest.mark.query("forecast_loss")
+def test_forecast_loss(tables, result):
+    assert_best_fits(result, tables.curves("train_points", "loss"))
 
 
 def test_forecast_recovers_curves_without_noise(spark):
@@ -148,9 +150,10 @@ def smoothed(run_id, curve, decay=0.9):
         yield run_id, step, loss, average / (1 - decay**i)
 
 
-def test_smooth_loss_curves(tables):
+@pytest.mark.query("smooth_loss_curves")
+def test_smooth_loss_curves(tables, result):
     expected = [row for item in tables.curves("train_points", "loss").items() for row in smoothed(*item)]
-    assert_rows(tables.run(runs.smooth_loss_curves), expected)
+    assert_rows(result, expected)
 
 
 def test_smoothing_remembers_a_huge_loss_for_as_long_as_the_recurrence_does(spark):
@@ -170,7 +173,7 @@ def history(spark, run_ids, held_out_shift=0.0):
         rest = (Decimal("0.03"), "cosine", 0.3, 10, 50, 100, 512, 16, 32, 0.05)
         settings.append((run_id, "job", str(dataset), model, now, 1.0, run_id % 3, 4, 200, 1, rate, *rest))
         points.append((run_id, run_id, 200, now, loss + held_out_shift * (run_id % 5 == 0), None))
-    return spark.createDataFrame(settings, SCHEMAS["tuning_runs"]), spark.createDataFrame(points, SCHEMAS["eval_points"])
+    return literal_table(spark, settings, SCHEMAS["tuning_runs"]), literal_table(spark, points, SCHEMAS["eval_points"])
 
 
 def test_loss_predictor_beats_the_median_without_seeing_held_out_losses(spark, tmp_path):
@@ -193,7 +196,8 @@ def test_loss_predictor_with_one_run_or_none_to_learn_from(spark, tmp_path):
     assert learn_loss_predictor(*history(spark, [5]), str(tmp_path / "none")).first().predicted is None
 
 
-def test_predict_loss_from_settings_covers_every_finished_run(tables):
+@pytest.mark.query("predict_loss_from_settings")
+def test_predict_loss_from_settings_covers_every_finished_run(tables, result):
     entries = sorted(tables.rows("eval_points"), key=lambda row: (row.step, row.entry_id))
     finals, known = {row.run_id: row.eval_loss for row in entries}, {run.run_id for run in tables.rows("tuning_runs")}
     expected = [
@@ -201,6 +205,5 @@ def test_predict_loss_from_settings_covers_every_finished_run(tables):
         for run_id, loss in finals.items()
         if run_id in known and loss is not None and math.isfinite(loss)
     ]
-    rows = tables.run(runs.predict_loss_from_settings).collect()
-    assert_rows([row[:3] for row in rows], expected)
-    assert all(math.isfinite(row.predicted) for row in rows)
+    assert_rows([row[:3] for row in result], expected)
+    assert all(math.isfinite(row.predicted) for row in result)

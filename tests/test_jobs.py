@@ -9,7 +9,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import NAN, Tables, assert_rows, data_files, grouped, jsonl_texts
+from tests.support import NAN, assert_rows, data_files, grouped, jsonl_texts
 from tuneframe.jobs import corpus, evaluation, inference, loading, preparation, publishing, training_data
 from tuneframe.jobs.incremental import ExampleStore, MetricStore
 from tuneframe.jobs.preparation import Recipe, SplitSize
@@ -23,11 +23,6 @@ from tuneframe.sources.tables import SCHEMAS
 NOW = datetime(2026, 3, 1)
 
 
-@pytest.fixture
-def awkward(spark, awkward_folder):
-    return Tables(spark, awkward_folder)
-
-
 @pytest.fixture
 def store(tmp_path):
     """A folder of corpus files under the keys `q` and `a`."""
@@ -158,9 +153,9 @@ def lines_table(spark, *rows):
 
 def test_publishing_again_replaces_only_the_splits_sent(spark, tmp_path):
     publishing.publish_splits(lines_table(spark, *[("a", "train", "old")] * 9, ("b", "eval", "kept")), str(tmp_path))
-    report = publishing.publish_splits(lines_table(spark, ("a", "train", "﻿new")), str(tmp_path))
+    report = publishing.publish_splits(lines_table(spark, ("a", "train", "\ufeffnew")), str(tmp_path))
     assert_rows(report, [("a", "train", 1, 7, 1)])
-    assert sorted(path.read_text("utf-8") for path in tmp_path.glob("*/*/part-*")) == ["kept\n", "﻿new\n"]
+    assert sorted(path.read_text("utf-8") for path in tmp_path.glob("*/*/part-*")) == ["kept\n", "\ufeffnew\n"]
 
 
 def test_a_failed_publication_names_its_split(spark, tmp_path):
@@ -199,7 +194,8 @@ def test_load_channels_from_folders(spark, tmp_path, caplog):
 
 def stored_order(folder, *columns):
     assert len(data_files(folder)) > 1
-    return [tuple(row.values()) for path in data_files(folder) for row in pq.read_table(path, columns=list(columns)).to_pylist()]
+    files = (pq.read_table(path, columns=list(columns)) for path in data_files(folder))
+    return [tuple(row.values()) for file in files for row in file.to_pylist()]
 
 
 def test_batch_files_are_in_step_order(spark, awkward, tmp_path, tokenizer, as_if_large):
@@ -224,7 +220,8 @@ def test_evaluation_does_not_depend_on_batching(awkward, tmp_path, tokenizer):
 
 
 def test_answers_do_not_depend_on_batching_and_a_rerun_replaces_them(awkward, tmp_path, tokenizer):
-    answer = partial(inference.write_answers, awkward.read("question_requests"), str(tmp_path), MirrorGenerator, tokenizer)
+    requests = awkward.read("question_requests")
+    answer = partial(inference.write_answers, requests, str(tmp_path), MirrorGenerator, tokenizer)
     one_by_one = answer(batch_size=1).collect()
     assert_rows(answer(batch_size=100), one_by_one)
     assert {row.request_id: row.question for row in one_by_one} == awkward.questions()
@@ -245,7 +242,8 @@ def test_the_model_is_handed_the_settings_and_cut_at_its_end_id_or_the_limit(spa
 def test_sampled_answers_depend_on_request_and_seed_only(awkward, tokenizer):
     def sample(questions, seed):
         model, settings = TableModel(awkward.read("next_token_model")), GenerationSettings(seed=seed)
-        return dict(sample_from_table(questions, "request_id", model, tokenizer, settings).select("request_id", "new_ids").collect())
+        sampled = sample_from_table(questions, "request_id", model, tokenizer, settings)
+        return dict(sampled.select("request_id", "new_ids").collect())
 
     questions = distinct_requests(awkward.read("question_requests"))
     everyone = sample(questions, 42)
@@ -259,8 +257,10 @@ def test_example_store_is_unmoved_by_order_and_repeats_of_loads(spark, tmp_path,
     def upload(upload_id, key, *answers):
         return upload_id, key, NOW, json.dumps([{"Question": "q", "Response": answer} for answer in answers]).encode()
 
-    older = [upload(1, "a.json", "a1", "a2"), upload(2, "b.json", "b1"), upload(3, "c.json", "c1"), upload(8, "d.json", "d8")]
-    newer = [upload(4, "a.json", None, "a4"), upload(5, "b.json"), (6, "c.json", NOW, b"["), upload(7, "d.json", "d7", "x")]
+    older = [upload(1, "a.json", "a1", "a2"), upload(2, "b.json", "b1")]
+    older += [upload(3, "c.json", "c1"), upload(8, "d.json", "d8")]
+    newer = [upload(4, "a.json", None, "a4"), upload(5, "b.json")]
+    newer += [(6, "c.json", NOW, b"["), upload(7, "d.json", "d7", "x")]
     examples = ExampleStore(spark, str(tmp_path))
     for load in (newer, older):
         examples.load(spark.createDataFrame(load, SCHEMAS["source_files"]))
@@ -276,7 +276,8 @@ def test_example_store_is_unmoved_by_order_and_repeats_of_loads(spark, tmp_path,
 
 def test_metric_store_keeps_the_highest_entry_of_each_log(spark, tmp_path):
     def load(train, evals):
-        metrics.load(spark.createDataFrame(train, SCHEMAS["train_points"]), spark.createDataFrame(evals, SCHEMAS["eval_points"]))
+        train_log = spark.createDataFrame(train, SCHEMAS["train_points"])
+        metrics.load(train_log, spark.createDataFrame(evals, SCHEMAS["eval_points"]))
 
     metrics = MetricStore(spark, str(tmp_path))
     load([(5, 1, 10, NOW, None, NAN, 0.1, 0.2), (2, 1, 20, NOW, 2.0, 0.5, 0.1, 0.2)], [(1, 1, 10, NOW, 1.5, 0.6)])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows
 from tuneframe.functions.numeric import integer_order
 from tuneframe.operators import distribution
-from tuneframe.operators.running import ID_LEVELS, max_before, min_before, sum_before, with_position, with_running
+from tuneframe.operators.running import ID_LEVELS, latest_before, min_before, sum_before, with_position, with_running
 from tuneframe.operators.shuffling import seeded_shuffle, train_eval_split
 
 
@@ -25,12 +25,13 @@ def test_running_aggregates_cross_chunks_of_any_density(spark, levels):
         seen = list(accumulate(values, lambda before, v: before + [v] * (v is not None), initial=[]))
         for order, value, before in zip(members, values, seen):
             rows.append((group, order, value))
-            running = (sum(before), min(before), max(before)) if before else (None,) * 3
+            running = (sum(before), min(before), before[-1]) if before else (None,) * 3
             expected.append((group, order, *running, sum(seen[-1]) if seen[-1] else None))
     value = F.col("value")
-    aggregates = sum_before("sum", value, total="total"), min_before("min", value), max_before("max", value)
+    latest = latest_before("latest", "id", "value", where=value.isNotNull())
+    aggregates = sum_before("sum", value, total="total"), min_before("min", value), latest
     result = with_running(spark.createDataFrame(rows, ["g", "id", "value"]), "g", "id", *aggregates, levels=levels)
-    assert_rows(result.select("g", "id", "sum", "min", "max", "total"), expected)
+    assert_rows(result.select("g", "id", "sum", "min", "latest.value", "total"), expected)
 
 
 def test_null_keys_are_refused_rather_than_dropped(spark):
@@ -49,9 +50,8 @@ def test_lookup_splits_a_hot_key_and_keeps_every_row(spark, as_if_large, monkeyp
     monkeypatch.setattr(distribution, "MAX_SALTED_KEYS", 2)
     rows = list(enumerate(["hot"] * 900 + [None] * 30 + ["warm"] * 20 + ["unknown"] * 10 + ["rare"]))
     table = {"hot": 1, "warm": 2, "rare": 3, "unused": 4}
-    joined = distribution.lookup(
-        spark.createDataFrame(rows, ["id", "key"]), spark.createDataFrame(table.items(), ["key", "value"]), "key", "id", how
-    )
+    values = spark.createDataFrame(table.items(), ["key", "value"])
+    joined = distribution.lookup(spark.createDataFrame(rows, ["id", "key"]), values, "key", "id", how)
     assert_rows(joined, [(key, i, table.get(key)) for i, key in rows if key in table or how == "left"])
     assert "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == "hot")).collect()

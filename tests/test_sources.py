@@ -1,5 +1,6 @@
 """Reading and writing files, scratch space and stored tables. Broken files are made up for the tests."""
 
+import json
 import os
 from urllib.parse import urlsplit
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import assert_rows, data_files, jsonl_texts
-from tuneframe.sources import jsonl, storage
+from tuneframe.sources import json_arrays, jsonl, storage
 from tuneframe.sources.objects import scan_objects
 from tuneframe.sources.scratch import scratch_scope, stage
 from tuneframe.sources.stored_table import StoredTable
@@ -15,7 +16,8 @@ from tuneframe.sources.stored_table import StoredTable
 
 def test_scan_objects_finds_nested_empty_and_oddly_named_files(spark, tmp_path):
     store = tmp_path / "a store [1]"
-    files = {"a.json": b"[]", "x=1/empty 100%.json": b"", "x=1/deep/é b+c%20.json": b"\xff", "b.JSON": b"1", "c.txt": b"2"}
+    files = {"a.json": b"[]", "x=1/empty 100%.json": b"", "x=1/deep/é b+c%20.json": b"\xff"}
+    files |= {"b.JSON": b"1", "c.txt": b"2"}
     for name, content in files.items():
         (store / name).parent.mkdir(parents=True, exist_ok=True)
         (store / name).write_bytes(content)
@@ -27,9 +29,32 @@ def test_scan_objects_finds_nested_empty_and_oddly_named_files(spark, tmp_path):
         scan_objects(spark, str(tmp_path / "absent"))
 
 
+@pytest.mark.parametrize(
+    "record, is_cut",
+    [
+        ({"Question": 'a }, {"Question": "in a string" é', "Response": [{"other": 1}, {"other": 2}]}, True),
+        ({"Question": "q", "Response": [{"Question": "nested"}] * 40}, False),
+    ],
+)
+def test_large_files_are_parsed_in_parts_unless_the_cuts_were_wrong(spark, as_if_large, record, is_cut):
+    whole = json.dumps([record | {"Question": f"{record['Question']} {i}"} for i in range(60)], ensure_ascii=False)
+    files = {
+        "whole": whole,
+        "cut off": whole[:-9],
+        "leading comma": "[" + " " * 420 + "," + whole[1:],
+        "closed early": f"{whole}, {whole[1:]}",
+    }
+    objects = spark.createDataFrame([(name, text.encode()) for name, text in files.items()], ["path", "content"])
+    parts = json_arrays.parse_objects(objects)
+    assert (parts.where("object_key = 'whole'").count() > 3) == is_cut
+    assert_rows(json_arrays.unreadable_files(parts), [(name, "malformed") for name in files if name != "whole"])
+    found = json_arrays.file_records(parts).select("object_key", "ordinal", "question")
+    assert_rows(found, [("whole", i, f"{record['Question']} {i}") for i in range(60)])
+
+
 def test_jsonl_keeps_order_and_content_and_replaces_earlier_output(spark, tmp_path, as_if_large):
     path = str(tmp_path / "new" / "export")
-    texts = [f'{i} "quoted" \\ \r\n \x00 漢 🩺' for i in range(300)]
+    texts = [f'{i} "quoted" \\ \r\n\u2028\x00 漢 🩺' for i in range(300)]
     jsonl.write_jsonl(spark.range(1000).selectExpr("'stale' AS text"), path)
     jsonl.write_jsonl(spark.createDataFrame(list(enumerate(texts))[::-1], ["id", "text"]), path, order_by=["id"])
     assert len(data_files(path)) > 1
@@ -40,7 +65,8 @@ def test_jsonl_keeps_order_and_content_and_replaces_earlier_output(spark, tmp_pa
 def test_line_numbers_run_through_files_that_are_read_in_many_blocks(spark, tmp_path, spark_settings):
     spark_settings({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1})
     lines = [f"line {i}\r" if i % 7 else "" for i in range(600)]
-    for name, part in {"train/b": lines[100:590], "train/a": lines[:100], "train/c": lines[590:], "eval/a": ["e"]}.items():
+    files = {"train/b": lines[100:590], "train/a": lines[:100], "train/c": lines[590:], "eval/a": ["e"]}
+    for name, part in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes("".join(f"{line}\n" for line in part).encode())
     found = jsonl.read_lines(spark, {name: str(tmp_path / name) for name in ("train", "eval")}, dataset="d")

@@ -47,8 +47,9 @@ def test_values_keep_their_spelling_and_the_last_of_a_repeated_key_counts(spark)
 def test_anything_but_one_strict_object_has_no_fields(spark):
     endings = ["x", "{}", ",", "}", "}}", "]", ', "b": 1', '}, "b": {"c": 1', "\x0c", "\x00", "// note"]
     texts = ['{"a": "v"}' + ending for ending in endings]
-    texts += ['{"a": "v", "b": %s}' % bad for bad in ("NaN", "-Infinity", "01", "1.", "+1", "tru", '"\\q"', '"\t"', "[1 2]")]
-    texts += [None, "", "null", "7", '"a"', "{'a': 'v'}", '{a: "v"}', '{"a": "v",}', '[{"a": "v"}]', '﻿{"a": "v"}']
+    bad_values = ["NaN", "-Infinity", "01", "1.", "+1", "tru", '"\\q"', '"\t"', "[1 2]"]
+    texts += ['{"a": "v", "b": %s}' % value for value in bad_values]
+    texts += [None, "", "null", "7", '"a"', "{'a': 'v'}", '{a: "v"}', '{"a": "v",}', '[{"a": "v"}]', '\ufeff{"a": "v"}']
     texts += ['{"a": [1 2], "b": 1}', json.dumps('{"a": "v"}')]
     assert evaluate(spark, lambda text: strict_json.field_texts(text, ["a"]), texts) == [None] * len(texts)
     assert evaluate(spark, strict_json.members, texts) == [None] * len(texts)

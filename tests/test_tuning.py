@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from tests.support import END, Tables, assert_rows, chunks, shuffle_key
+from tests.support import END, assert_rows, chunks, shuffle_key
 from tuneframe.jobs import tuning
 from tuneframe.models.adapted_table import AdaptedTable
 from tuneframe.models.slot_sampler import SlotSampler
@@ -76,9 +76,9 @@ def test_rows_without_targets_give_no_metrics_and_no_gradient(spark):
     assert metrics == Metrics() and not gradient.any()
 
 
-def test_a_stopped_and_resumed_run_equals_training_in_one_process(spark, awkward_folder, tmp_path, tokenizer, monkeypatch):
-    tables, model = Tables(spark, awkward_folder), small_model()
-    shuffled = sorted(tables.examples("train"), key=lambda example: shuffle_key(example.line_id))
+def test_a_stopped_and_resumed_run_equals_training_in_one_process(spark, awkward, tmp_path, tokenizer, monkeypatch):
+    model = small_model()
+    shuffled = sorted(awkward.examples("train"), key=lambda example: shuffle_key(example.line_id))
     weights, mean, square, expected = model.initial_adapter(42), 0.0, 0.0, []
     for step, (examples, rate) in enumerate(zip(chunks(shuffled, 16), [0.3, 0.2, 0.1, 0.0]), start=1):
         (n, nll, hits), gradient = model.differentiate(weights, one_by_one(e.ids[:512] for e in examples), 42 + step)
@@ -89,7 +89,7 @@ def test_a_stopped_and_resumed_run_equals_training_in_one_process(spark, awkward
         expected.append((step, float(nll / n), float(hits / n), rate, float(norm)))
 
     def run(settings=SETTINGS):
-        lines = tables.read("channel_lines")
+        lines = awkward.read("channel_lines")
         return tuning.fine_tune_adapter(lines, str(tmp_path), lambda: model, tokenizer, settings)
 
     differentiate, seeds = ModelPasses.differentiate, []
@@ -122,10 +122,9 @@ def test_tuning_lowers_held_out_loss(spark, data_folder):
     assert evaluations[-1].eval_accuracy > evaluations[0].eval_accuracy + 0.02
 
 
-def test_the_tuned_model_answers_in_the_words_it_was_tuned_on(spark, awkward_folder):
-    tables = Tables(spark, awkward_folder)
-    rows = tables.run(queries.answer_with_tuned_model).collect()
-    assert sorted((row.request_id, row.question) for row in rows) == sorted(tables.questions().items())
+def test_the_tuned_model_answers_in_the_words_it_was_tuned_on(awkward):
+    rows = awkward.collect(queries.answer_with_tuned_model)
+    assert sorted((row.request_id, row.question) for row in rows) == sorted(awkward.questions().items())
     assert all((row.answer is None) == (row.question is None) for row in rows)
     assert all(0 < row.new_tokens <= 200 for row in rows if row.question is not None)
     assert sum(" rather" in (row.answer or "") for row in rows) > len(rows) / 4

@@ -15,6 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
+from tuneframe.functions.binding import let
+
 # Deeper nesting counts as malformed; section 9 of the RFC leaves this limit to the reader.
 MAX_DEPTH = 128
 
@@ -53,7 +55,7 @@ def parse(text: Column, schema: DataType) -> Column:
     """
     envelope = F.concat(F.lit(f'{{"{_ENVELOPE}":{{"{_VALUE}":'), text, F.lit(f',"{_END}":null}}}}'))
     fields = [StructField(_ENVELOPE, MapType(StringType(), schema)), StructField(_CORRUPT, StringType())]
-    return _let(
+    return let(
         f"""CASE WHEN v.parsed.{_CORRUPT} IS NULL AND map_keys(v.parsed.{_ENVELOPE}) = array('{_VALUE}', '{_END}')
             THEN named_struct('value', v.parsed.{_ENVELOPE}['{_VALUE}']) END""",
         parsed=F.from_json(F.try_validate_utf8(envelope), StructType(fields), _STRICT),
@@ -72,7 +74,7 @@ def is_blank(text: Column) -> Column:
 
 def value_type(text: Column) -> Column:
     """The type of a valid JSON text: string, object, array, boolean, null, float or integer."""
-    return _let(
+    return let(
         """CASE v.first
             WHEN '"' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array'
             WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
@@ -92,7 +94,7 @@ def members(text: Column) -> Column:
 
     Null unless the text is a strict JSON object.
     """
-    return _let(
+    return let(
         f"""CASE WHEN size(array_distinct(v.keys)) = size(v.keys)
             THEN zip_with(v.keys, {_MEMBER_TEXTS}, (key, value) -> named_struct('key', key, 'value', value))
             ELSE array_distinct(transform(v.keys, (key, i) -> named_struct('key', key, 'value', {_AS_WRITTEN})))
@@ -115,15 +117,9 @@ def string_fields(text: Column, keys: Sequence[str]) -> Column:
     return _map_fields(text, keys, f"IF({_IS_NO_STRING}, NULL, value)")
 
 
-def _let(body: str, **values: Column) -> Column:
-    """A SQL expression over values that are each computed once, however often it mentions `v.<name>`."""
-    bound = F.named_struct(*(part for name, value in values.items() for part in (F.lit(name), value)))
-    return F.get(F.call_function("transform", F.array(bound), F.expr(f"v -> {body}")), 0)
-
-
 def _first_character(text: Column) -> Column:
     """The first character that is no white space, or '' if there is none."""
-    return _let(r"IF(left(v.text, 1) > ' ', left(v.text, 1), regexp_extract(v.text, '[^ \t\r\n]', 0))", text=text)
+    return let(r"IF(left(v.text, 1) > ' ', left(v.text, 1), regexp_extract(v.text, '[^ \t\r\n]', 0))", text=text)
 
 
 def _parse_object(text: Column, keys: Sequence[str]) -> Column:
@@ -133,14 +129,14 @@ def _parse_object(text: Column, keys: Sequence[str]) -> Column:
     # Spark resolves field names without regard to case, so the fields are renamed by position.
     numbered = ", ".join(f"f{i}: STRING" for i in range(len(distinct)))
     values = ", ".join(f"v.parsed.value.f{distinct.index(key)}" for key in keys)
-    return _let(
+    return let(
         f"CASE WHEN v.parsed.value IS NOT NULL THEN array({values}) END",
         parsed=parsed.cast(f"STRUCT<value: STRUCT<{numbered}>>"),
     )
 
 
 def _map_fields(text: Column, keys: Sequence[str], body: str) -> Column:
-    return _let(
+    return let(
         f"transform(v.parsed, (value, i) -> {body})",
         parsed=_parse_object(text, keys),
         keys=F.lit(list(keys)),

@@ -20,7 +20,7 @@ from tuneframe.operators.logs import EVAL_METRICS, POINT, TRAIN_METRICS, interle
 from tuneframe.operators.records import drop_incomplete
 from tuneframe.settings import RecordKeys, require_positive
 from tuneframe.sources import json_arrays, storage
-from tuneframe.sources.scratch import scratch_scope, stage
+from tuneframe.sources.scratch import scratch_scope
 from tuneframe.sources.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -63,15 +63,15 @@ class ExampleStore:
         stored = self._table.read_for_update(uploads).where(F.isnull("ordinal"))
         known = stored.select("object_key", F.col("upload_id").alias("stored_id"))
         compared = lookup(uploads, known, "object_key", salt_by="upload_id", how="left")
-        parsed = stage(json_arrays.parse_uploads(compared.where("stored_id IS NULL OR upload_id > stored_id")))
+        parts = json_arrays.parse_uploads(compared.where("stored_id IS NULL OR upload_id > stored_id"), self._keys)
 
-        unusable = parsed.where(F.col("status") != json_arrays.OK).drop("elements")
+        unusable = json_arrays.unreadable_files(parts)
         unusable.write.mode("append").parquet(self._unusable_path)
         log_rows(logger, logging.WARNING, unusable, "upload {upload_id} of {object_key} is unusable: {status}")
 
-        usable = parsed.where(F.col("status") == json_arrays.OK)
+        usable = parts.where(F.col("status") == json_arrays.OK)
         winners = broadcast_if_small(usable.groupBy("object_key").agg(F.max("upload_id").alias("upload_id")))
-        records = drop_incomplete(json_arrays.file_records(usable.join(winners, UPLOAD, "left_semi"), self._keys))
+        records = drop_incomplete(json_arrays.file_records(usable.join(winners, UPLOAD, "left_semi")))
         texts = records.select(*UPLOAD, "ordinal", self._template.render("question", "answer").alias("text"))
 
         def replace_files(rows: DataFrame, files: DataFrame) -> DataFrame:

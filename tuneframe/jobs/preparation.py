@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tuneframe.functions.seeded import seeded_hash
 from tuneframe.functions.templates import DIALOGUE, INSTRUCTION, Template
 from tuneframe.jobs.support import describe_rows, log_rows, run_together
-from tuneframe.operators.distribution import Columns, names
-from tuneframe.operators.records import pair_turns, prepare_examples, rejection_reason, select_fields
+from tuneframe.operators.distribution import Columns, broadcast_if_small, names
+from tuneframe.operators.records import pair_turns, prepare_examples, rejected_body, select_fields
 from tuneframe.settings import EVAL, EVAL_SIZE, SEED, TRAIN, RecordKeys
 from tuneframe.sources import json_arrays, storage
 from tuneframe.sources.json_arrays import MIN_RECORDS_TO_SPLIT, OK
@@ -89,7 +89,7 @@ def prepare_sft(records: DataFrame, output: str, recipe: Recipe = Recipe(), key:
     least = math.ceil(1 / (1 - Fraction(str(recipe.eval_size))))
     if len(records.select(*names(key)).take(least)) < least:
         raise ValueError(f"with fewer than {least} records the train split would be empty")
-    pairs = _keep_body_if_rejected(select_fields(records.select(*names(key), "body"), recipe.keys))
+    pairs = select_fields(records.select(*names(key), "body"), recipe.keys).withColumn("body", rejected_body())
     return publish_records(store_records(pairs, key, output, recipe), key, output, recipe)
 
 
@@ -124,8 +124,10 @@ def read_json_array(
     Incomplete elements also keep their `body`. Every file gets a row in the table at `report_path`, and the
     troubled ones are logged. With `strict`, a missing or unreadable file is an error.
     """
-    parsed = stage(_parsed_files(spark, source))
-    report = storage.save_table(json_arrays.describe_files(parsed, keys, min_records).drop("n_complete"), report_path)
+    objects, missing = _find_objects(spark, source)
+    parts = json_arrays.parse_objects(objects, keys)
+    described = json_arrays.describe_files(parts, min_records).unionByName(missing, allowMissingColumns=True)
+    report = storage.save_table(described, report_path)
     failures = describe_rows(report.where(F.col("status") != OK), "{object_key}: {status}")
     if strict and failures:
         raise UnreadableFilesError("; ".join(failures))
@@ -133,7 +135,8 @@ def read_json_array(
         logger.warning("skipped %s", failure)
     lacking = report.where(~F.col("first_has_keys"))
     log_rows(logger, logging.WARNING, lacking, "the first record of {object_key} lacks the question or answer key")
-    return _keep_body_if_rejected(json_arrays.file_records(parsed.where(F.size("elements") >= min_records), keys))
+    too_small = report.where(F.col("n_records") < min_records).select("object_key")
+    return json_arrays.file_records(parts.join(broadcast_if_small(too_small), "object_key", "left_anti"))
 
 
 def store_records(pairs: DataFrame, key: Columns, output: str, recipe: Recipe, group: Columns = ()) -> DataFrame:
@@ -163,15 +166,11 @@ def publish_records(records: DataFrame, key: Columns, output: str, recipe: Recip
     return Prepared(records, sizes)
 
 
-def _keep_body_if_rejected(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("body", F.when(rejection_reason().isNotNull(), F.col("body")))
-
-
-def _parsed_files(spark: SparkSession, source: FileSource) -> DataFrame:
+def _find_objects(spark: SparkSession, source: FileSource) -> tuple[DataFrame, DataFrame]:
+    """The objects of a source, and a report row for each of its locations that does not exist."""
     if isinstance(source, DataFrame):
-        return json_arrays.parse_objects(current_objects(source))
-    is_there = {location: storage.exists(spark, location) for location in names(source)}
-    missing = [(location, "missing", None) for location, found in is_there.items() if not found]
-    parsed = literal_table(spark, missing, "object_key STRING, status STRING, elements ARRAY<STRING>")
-    present = [location for location, found in is_there.items() if found]
-    return parsed.unionByName(json_arrays.parse_objects(scan_objects(spark, present))) if present else parsed
+        objects, missing = current_objects(source), []
+    else:
+        missing = [location for location in names(source) if not storage.exists(spark, location)]
+        objects = scan_objects(spark, sorted(set(names(source)) - set(missing)))
+    return objects, literal_table(spark, [(path, "missing") for path in missing], "object_key STRING, status STRING")

@@ -24,7 +24,7 @@ def write_run_report(
 
 
 def learn_loss_predictor(runs: DataFrame, eval_log: DataFrame, model_path: str, hold_out_every: int = 5) -> DataFrame:
-    """Learn and store a `LossPredictor`, and return `run_id, held_out, actual, predicted` to judge it by.
+    """Learn and store a `LossPredictor`, and return `run_id, held_out, actual, predicted` to assess it by.
 
     Runs whose id is a multiple of `hold_out_every` are predicted but not learned from. Without any other run,
     no model is stored and `predicted` is null.

@@ -12,6 +12,7 @@ from tuneframe.models.tokenizers import Tokenizer
 
 ID_LISTS = pa.list_(pa.int32())
 _SPACE, _DELETE = 0x20, 0x7F
+_UNKNOWN_ID = -1
 
 
 def encode_column(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
@@ -31,11 +32,10 @@ def encode_column(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
 
 def decode_column(tokenizer: Tokenizer, id_lists: pa.Array, skip_special: bool) -> pa.Array:
     """The text of each list of ids; a null list stays null, and null ids are left out."""
-    texts = [
-        None if ids is None else tokenizer.decode([i for i in ids if i is not None], skip_special)
-        for ids in id_lists.to_pylist()
-    ]
-    return pa.array(texts, pa.string())
+    ids = id_lists.flatten().fill_null(_UNKNOWN_ID).to_numpy()
+    ends = np.cumsum(pc.list_value_length(id_lists).fill_null(0).to_numpy())
+    texts = [tokenizer.decode(row.tolist(), skip_special) for row in np.split(ids, ends)[:-1]]
+    return pa.array(texts, pa.string(), mask=id_lists.is_null().to_numpy(zero_copy_only=False))
 
 
 def padded_batches(

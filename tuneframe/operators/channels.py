@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tuneframe.functions import strict_json
 from tuneframe.functions.templates import DIALOGUE, INSTRUCTION, Template
-from tuneframe.operators.distribution import lookup
+from tuneframe.operators.distribution import lookup, with_computed
 from tuneframe.settings import EVAL, TRAIN
 
 OK, BLANK, MALFORMED, NO_TEXT = "ok", "blank", "malformed", "no_text"
@@ -27,7 +27,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(strict_json.is_blank(line), BLANK)
         .otherwise(MALFORMED)
     )
-    parsed = lines.select("*", F.explode(F.array(strict_json.string_fields(line, ["text"]))).alias("_fields"))
+    parsed = with_computed(lines, "_fields", strict_json.string_fields(line, ["text"]))
     return parsed.withColumns({"status": status, "text": fields[0]}).drop("_fields")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tuneframe.functions.numeric import finite
 from tuneframe.operators.distribution import shared
-from tuneframe.operators.running import max_before, with_position, with_running
+from tuneframe.operators.running import latest_before, with_position, with_running
 
 # A trainer prints its metrics as a Python dict of numbers, at the end of a line.
 _PAIR = r"'\w++': (?:-?\d++(?:\.\d++)?(?:[eE][-+]?\d++)?|nan|-?inf)"
@@ -20,14 +20,18 @@ PROBLEM_LEVELS = ("WARNING", "ERROR", "CRITICAL")
 
 def parse_console_metrics(console: DataFrame) -> DataFrame:
     """One row per printed metric. Lines carry no step, so `point` numbers each run's values of a metric."""
-    pairs = F.split(F.regexp_extract("line", _METRICS, 1), ", ")
-    name, number = F.split_part("pair", F.lit("'"), F.lit(2)), F.substring_index("pair", " ", -1)
-    values = (
+    printed = (
         console.where(F.col("line").endswith("}"))
-        .select("entry_id", "run_id", F.posexplode(pairs).alias("place", "pair"))
-        .where(F.col("pair") != "")
-        .groupBy("entry_id", "run_id", name.alias("metric"))
-        .agg(finite(F.max_by(number.try_cast("double"), "place")).alias("value"))
+        .select("entry_id", "run_id", F.explode(F.regexp_extract_all("line", F.lit(_METRICS), 1)).alias("pairs"))
+        .distinct()
+    )
+    # Cut at the quotes and read from the right, numbers and names alternate, and a name's first place counts.
+    values = (
+        printed.withColumn("words", F.reverse(F.split("pairs", "'")))
+        .selectExpr("*", "posexplode(words) AS (place, metric)")
+        .where("place % 2 = 1 AND array_position(words, metric) = place + 1")
+        .withColumn("value", F.expr("try_cast(btrim(words[place - 1], ':, ') AS DOUBLE)"))
+        .select("entry_id", "run_id", "metric", finite("value").alias("value"))
     )
     numbered = with_position(shared(values), ["run_id", "metric"], "entry_id")
     return numbered.selectExpr("entry_id", "run_id", "metric", "pos + 1 AS point", "value")
@@ -43,18 +47,22 @@ def console_errors(console: DataFrame, levels: tuple[str, ...] = PROBLEM_LEVELS)
     wanted = level.isin(*levels)
     is_boundary = (level != "") | line.startswith("{") | line.contains("%|")
     text = F.when(wanted, F.regexp_replace(line, _RECORD_START, "")).when(~is_boundary, line)
-    boundary = F.when(is_boundary, F.struct("entry_id", "logged_at", level))
     lines = shared(
         console.withColumn("level", F.regexp_extract(line, _RECORD_START, 1))
-        .select("run_id", "entry_id", boundary.alias("boundary"), text.alias("text"))
+        .withColumns({"wanted": wanted, "is_boundary": is_boundary, "line": text})
         .distinct()
     )
-    in_order = F.sort_array(F.collect_list(F.struct("entry_id", "text")))
+    opener = latest_before("opener", "entry_id", "wanted", where=F.col("is_boundary"))
+    in_order = F.sort_array(F.collect_list(F.struct("entry_id", line)))
     return (
-        with_running(lines, "run_id", "entry_id", max_before("last_boundary", F.col("boundary")))
-        .withColumn("record", F.coalesce("boundary", "last_boundary"))
-        .where(F.col("record.level").isin(*levels))
-        .groupBy("run_id", "record")
-        .agg(F.array_join(in_order["text"], "\n").alias("message"), F.count("*").alias("n_lines"))
-        .select("record.entry_id", "run_id", "record.logged_at", "record.level", "message", "n_lines")
+        with_running(lines, "run_id", "entry_id", opener)
+        .where("IF(is_boundary, wanted, opener.wanted)")
+        .groupBy(F.expr("IF(is_boundary, entry_id, opener.entry_id) AS first_entry"), "run_id")
+        .agg(
+            F.min_by("logged_at", "entry_id").alias("logged_at"),
+            F.min_by(level, "entry_id").alias("level"),
+            F.array_join(in_order["line"], "\n").alias("message"),
+            F.count("*").alias("n_lines"),
+        )
+        .withColumnRenamed("first_entry", "entry_id")
     )

@@ -49,13 +49,18 @@ def shared(df: DataFrame) -> DataFrame:
     return df if estimated_bytes(df) <= BROADCAST_BYTES else stage(df)
 
 
-def where_computed(df: DataFrame, condition: Column) -> DataFrame:
-    """Filter on columns that are costly to compute, such as parsed JSON.
+def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is costly to compute, such as parsed JSON.
 
-    Spark pushes a plain filter below the projection and repeats the computation for every mention of such a
-    column. Exploding one element or none keeps the same rows and stays where it is written.
+    Spark pushes a filter below a projection and repeats the computation for every mention of its column.
+    Filters cannot pass a generator, so the value is exploded from an array of one.
     """
-    return df.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias("_kept")).drop("_kept")
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+def where_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter on costly columns of a plain projection without computing them again."""
+    return with_computed(df, "_kept", condition).where("_kept").drop("_kept")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

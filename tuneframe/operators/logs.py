@@ -9,12 +9,19 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tuneframe.functions.numeric import finite, int_div, is_multiple, last_by, positive, ratio, round_up
+from tuneframe.functions.numeric import finite, int_div, is_multiple, last_by, positive, round_up
 from tuneframe.operators.distribution import lookup, shared
-from tuneframe.operators.running import max_before, min_before, sum_before, with_position, with_previous, with_running
+from tuneframe.operators.running import (
+    latest_before,
+    min_before,
+    sum_before,
+    with_position,
+    with_previous,
+    with_running,
+)
 from tuneframe.settings import EVAL, TRAIN, require_positive
 
 POINT = ["run_id", "step"]
@@ -68,29 +75,31 @@ def metric_values(points: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 def metric_trend(values: DataFrame) -> DataFrame:
     """Per run and metric: first, middle and last value, the slope of each half, and whether it is monotone."""
-
-    def slope(start: str, end: str) -> Column:
-        return ratio(F.expr(f"{end}.value - {start}.value"), F.expr(f"{end}.step - {start}.step"))
-
-    curve, point = ["run_id", "metric"], F.struct("step", "value")
-    placed = with_running(values, curve, "step", sum_before("pos", F.lit(1), "n"), max_before("previous", point))
-    is_middle = F.zeroifnull("pos") == int_div(F.col("n") - 1, 2)
-    summary = placed.groupBy(*curve).agg(
-        F.count("*").alias("n_points"),
-        F.min(point).alias("head"),
-        F.max(F.when(is_middle, point)).alias("middle"),
-        F.max(point).alias("tail"),
-        F.expr("count_if(value > previous.value) = 0 OR count_if(value < previous.value) = 0 AS monotone"),
+    curve = ["run_id", "metric"]
+    counted, previous = sum_before("pos", F.lit(1), total="n"), latest_before("previous", "step", "value")
+    to_middle = F.expr("IF(coalesce(pos, 0) <= (n - 1) div 2, step, NULL)")
+    summary = (
+        with_running(values, curve, "step", counted, previous)
+        .groupBy(*curve)
+        .agg(
+            F.count("*").alias("n_points"),
+            F.min_by("value", "step").alias("start_value"),
+            F.max_by("value", to_middle).alias("middle_value"),
+            F.max_by("value", "step").alias("end_value"),
+            (F.max(to_middle) - F.min("step")).alias("early_steps"),
+            (F.max("step") - F.max(to_middle)).alias("late_steps"),
+            F.expr("count_if(value > previous.value) = 0 OR count_if(value < previous.value) = 0 AS monotone"),
+        )
     )
-    return summary.select(
+    return summary.selectExpr(
         *curve,
         "n_points",
-        F.col("head.value").alias("start_value"),
-        F.col("middle.value").alias("middle_value"),
-        F.col("tail.value").alias("end_value"),
-        F.expr("tail.value - head.value AS change"),
-        slope("head", "middle").alias("early_slope"),
-        slope("middle", "tail").alias("late_slope"),
+        "start_value",
+        "middle_value",
+        "end_value",
+        "end_value - start_value AS change",
+        "try_divide(middle_value - start_value, early_steps) AS early_slope",
+        "try_divide(end_value - middle_value, late_steps) AS late_slope",
         "monotone",
     )
 
@@ -101,25 +110,23 @@ def overfit_report(train: DataFrame, evals: DataFrame) -> DataFrame:
     `loss_flag`: since the previous evaluation, eval loss rose while train loss fell. `accuracy_flag`: eval
     accuracy did not rise while train accuracy did.
     """
-    trained = train.where(F.isnotnull("loss")).select(
-        *POINT, F.lit(False).alias("is_eval"), F.struct("step", "loss", "accuracy").alias("point")
-    )
+    trained = train.where(F.isnotnull("loss")).select(*POINT, F.lit(False).alias("is_eval"), "loss", "accuracy")
     evaluated = evals.select(*POINT, F.lit(True).alias("is_eval"), *EVAL_METRICS)
     timeline = trained.unionByName(evaluated, allowMissingColumns=True)
+    last_trained = latest_before("train", "step", ["loss", "accuracy"], where=~F.col("is_eval"))
     matched = shared(
-        with_running(timeline, "run_id", ["step", "is_eval"], max_before("train", F.col("point")))
+        with_running(timeline, "run_id", ["step", "is_eval"], last_trained)
         .where("is_eval")
-        .select(*POINT, *EVAL_METRICS, "train")
+        .selectExpr(*POINT, *EVAL_METRICS, "train.step AS train_step", "train.loss", "train.accuracy")
     )
-    return with_previous(matched, "run_id", "step", [*EVAL_METRICS, "train"]).selectExpr(
+    return with_previous(matched, "run_id", "step", [*EVAL_METRICS, "loss", "accuracy"]).selectExpr(
         *POINT,
         "eval_loss",
-        "train.step AS train_step",
-        "train.loss AS train_loss",
-        "eval_loss - train.loss AS gap",
-        "(eval_loss > previous.eval_loss AND train.loss < previous.train.loss) IS TRUE AS loss_flag",
-        "(eval_accuracy <= previous.eval_accuracy AND train.accuracy > previous.train.accuracy) IS TRUE"
-        " AS accuracy_flag",
+        "train_step",
+        "loss AS train_loss",
+        "eval_loss - loss AS gap",
+        "(eval_loss > previous.eval_loss AND loss < previous.loss) IS TRUE AS loss_flag",
+        "(eval_accuracy <= previous.eval_accuracy AND accuracy > previous.accuracy) IS TRUE AS accuracy_flag",
     )
 
 
@@ -141,18 +148,18 @@ def overfit_alerts(metrics: DataFrame) -> DataFrame:
 def early_stop_points(evals: DataFrame, patiences: Sequence[int] = (1, 2, 3)) -> DataFrame:
     """Per run and patience, the first step that completes so many evaluations in a row without a new best.
 
-    The points that fail to beat the same best point form one streak. Only the first few of a streak can end
+    The points that fail to beat the same best loss form one streak. Only the first few of a streak can end
     a run, and each task discards the rest before they are ranked.
     """
     points, patiences = evals.select(*POINT, "eval_loss").dropna(), sorted(set(patiences))
-    streak = Window.partitionBy("run_id", "best.step").orderBy("step")
+    streak = Window.partitionBy("run_id", "best").orderBy("step")
     stops = (
-        with_running(points, "run_id", "step", min_before("best", F.struct("eval_loss", "step")))
-        .where("eval_loss >= best.eval_loss")
+        with_running(points, "run_id", "step", min_before("best", F.col("eval_loss")))
+        .where("eval_loss >= best")
         .withColumn("patience", F.row_number().over(streak))
         .where(F.col("patience") <= patiences[-1])
         .groupBy("run_id", "patience")
-        .agg(F.min("step").alias("stop_step"), F.min_by("best.eval_loss", "step").alias("best_at_stop"))
+        .agg(F.min("step").alias("stop_step"), F.min_by("best", "step").alias("best_at_stop"))
     )
     runs = points.groupBy("run_id").agg(F.max("step").alias("last_step"), F.min("eval_loss").alias("best_overall"))
     return (
@@ -221,9 +228,9 @@ def log_gaps(train_log: DataFrame, eval_log: DataFrame, runs: DataFrame) -> Data
         .join(intervals, "run_id")
         .select(*log, every, (int_div("last_step", every) + 1).alias("tick"))
     )
-    tick, before = F.col("tick"), F.zeroifnull("tick_before")
+    tick, before = F.col("tick"), F.zeroifnull("previous.tick")
     return (
-        with_running(shared(present.unionByName(beyond)), log, "tick", max_before("tick_before", tick))
+        with_previous(shared(present.unionByName(beyond)), log, "tick")
         .where(tick > before + 1)
         .select(
             *log,

@@ -42,6 +42,11 @@ def rejection_reason() -> Column:
     )
 
 
+def rejected_body() -> Column:
+    """The `body` of a record that cannot be used, for its owner to repair; null for the others."""
+    return F.when(F.isnull("question") | F.isnull("answer"), F.col("body"))
+
+
 def drop_incomplete(df: DataFrame) -> DataFrame:
     """The records that have both a `question` and an `answer`."""
     return where_computed(df, rejection_reason().isNull())

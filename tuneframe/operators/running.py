@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,27 +28,38 @@ ID_LEVELS = (12, 16, 18)
 class Running:
     """An associative aggregate of `value` over the earlier rows of a group; null if there are none.
 
-    `total` optionally names a second column with the same aggregate over the whole group.
+    `in_window` takes it over ordered rows and `in_summary` over unordered ones; `combine` joins an earlier and
+    a later result. `total` optionally names a second column with the aggregate over the whole group.
     """
 
     name: str
     value: Column
-    aggregate: Callable[[Column], Column]
+    in_window: Callable[[Column], Column]
+    in_summary: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     total: str | None = None
 
 
 def sum_before(name: str, value: Column, total: str | None = None) -> Running:
-    return Running(name, value, F.sum, lambda a, b: F.coalesce(a + b, a, b), total)
+    return Running(name, value, F.sum, F.sum, lambda earlier, later: F.coalesce(earlier + later, earlier, later), total)
 
 
 def min_before(name: str, value: Column) -> Running:
-    return Running(name, value, F.min, F.least)
+    return Running(name, value, F.min, F.min, F.least)
 
 
-def max_before(name: str, value: Column) -> Running:
-    """With a struct that starts with the order column, this is the latest earlier value that is not null."""
-    return Running(name, value, F.max, F.greatest)
+def latest_before(name: str, order: str, columns: Columns, where: Column | None = None) -> Running:
+    """A struct of `order` and `columns` from the nearest earlier row, or the nearest that meets a condition."""
+    fields = [order, *names(columns)]
+
+    # Field by field, Spark can aggregate numbers by hashing; a whole struct would make it sort.
+    def in_summary(row: Column) -> Column:
+        latest = F.struct(*(F.max_by(row[field], row[order]).alias(field) for field in fields))
+        return F.when(F.count(row[order]) > 0, latest)
+
+    value = F.struct(*fields) if where is None else F.when(where, F.struct(*fields))
+    in_window = partial(F.last, ignorenulls=True)
+    return Running(name, value, in_window, in_summary, lambda earlier, later: F.coalesce(later, earlier))
 
 
 def with_running(
@@ -69,7 +80,7 @@ def with_running(
         levels = ID_LEVELS[:1] if estimated_bytes(df) <= SCAN_TASK_BYTES else ID_LEVELS
     if not levels:
         whole = Window.partitionBy(*group)
-        totals = {each.total: each.aggregate(each.value).over(whole) for each in aggregates if each.total}
+        totals = {each.total: each.in_window(each.value).over(whole) for each in aggregates if each.total}
         return df.withColumns(_within(group, order, aggregates) | totals)
 
     chunk = f"_chunk{len(levels)}"
@@ -78,7 +89,7 @@ def with_running(
     refusal = F.raise_error(f"cannot order rows with a null among {[*group, order[0]]}")
     rows = df.withColumn(chunk, F.when(keyed, F.shiftright(order[0], levels[0])).otherwise(refusal))
 
-    summaries = rows.groupBy(*keys).agg(*(each.aggregate(each.value).alias(each.name) for each in aggregates))
+    summaries = rows.groupBy(*keys).agg(*(each.in_summary(each.value).alias(each.name) for each in aggregates))
     carries = [replace(each, name=f"_carry{each.name}", value=F.col(each.name)) for each in aggregates]
     carried = with_running(summaries, group, chunk, *carries, levels=levels[1:])
     combined = {
@@ -111,11 +122,11 @@ def with_position(df: DataFrame, group: Columns, order: Columns, total: str | No
     return with_offset(df, group, order, F.lit(1), "pos", total)
 
 
-def with_previous(df: DataFrame, group: Columns, order: str, columns: Columns) -> DataFrame:
+def with_previous(df: DataFrame, group: Columns, order: str, columns: Columns = ()) -> DataFrame:
     """Add `previous`, a struct of `order` and `columns` from the row before; null on a group's first row."""
-    return with_running(df, group, order, max_before("previous", F.struct(order, *names(columns))))
+    return with_running(df, group, order, latest_before("previous", order, columns))
 
 
 def _within(keys: list[str], order: list[str], aggregates: Sequence[Running]) -> dict[str, Column]:
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return {each.name: each.aggregate(each.value).over(earlier) for each in aggregates}
+    return {each.name: each.in_window(each.value).over(earlier) for each in aggregates}

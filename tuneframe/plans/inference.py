@@ -56,13 +56,13 @@ def extract_completion(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def decode_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every raw model output as text, prompt and all, without special tokens."""
-    outputs = read_table(spark, sf_dir, "model_outputs")
+    outputs = inputs.model_outputs(spark, sf_dir)
     return tokens.decode_tokens(outputs, default_tokenizer(), "output_ids").select("output_id", "text")
 
 
 def decode_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The answer text of every raw model output."""
-    answers = generation.decode_answers(read_table(spark, sf_dir, "model_outputs"), default_tokenizer())
+    answers = generation.decode_answers(inputs.model_outputs(spark, sf_dir), default_tokenizer())
     return answers.select("output_id", "run_id", "answer")
 
 

@@ -35,6 +35,10 @@ def questions(spark: SparkSession, folder: str) -> DataFrame:
     return generation.distinct_requests(read_table(spark, folder, "question_requests"))
 
 
+def model_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(read_table(spark, folder, "model_outputs"), "output_id")
+
+
 def candidates(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.usable_candidates(read_table(spark, folder, "token_scores"), "group_id")
 

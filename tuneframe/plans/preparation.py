@@ -57,8 +57,8 @@ def scan_objects(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def validate_source_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether preparation would fail or warn on each corpus file, and how many usable records it holds."""
-    parsed = json_arrays.parse_objects(objects.current_objects(inputs.uploads(spark, sf_dir)))
-    return json_arrays.describe_files(parsed, min_records=json_arrays.MIN_RECORDS_TO_SPLIT)
+    parts = json_arrays.parse_objects(objects.current_objects(inputs.uploads(spark, sf_dir)), with_records=False)
+    return json_arrays.describe_files(parts, min_records=json_arrays.MIN_RECORDS_TO_SPLIT)
 
 
 def read_json_array(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from tuneframe.sources.scratch import session_folder
 
 _PACKAGE = Path(__file__).parent
 _ARCHIVE = "tuneframe-workers.zip"
+_shipping = threading.Lock()
 
 
 def get_session(app_name: str = "tuneframe", local_cores: int | None = None) -> SparkSession:
@@ -38,13 +40,16 @@ def ship_package(spark: SparkSession) -> None:
 
     A package that is itself imported from an archive came through `--py-files` and is there already.
     """
-    context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
+    with _shipping:
+        if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            path = storage.child(session_folder(spark, "code"), _ARCHIVE)
+            storage.write_bytes(spark, path, _zipped_package())
+            spark.sparkContext.addPyFile(path)
+
+
+def _zipped_package() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = storage.child(session_folder(spark, "code"), _ARCHIVE)
-    storage.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    return content.getvalue()

@@ -1,73 +1,175 @@
-"""Corpus files that each hold one JSON array of records."""
+"""Corpus files that each hold one JSON array of records.
+
+Spark reads such a file in one task, and one file may be much of a corpus. So a large file is only cut there,
+at commas that look as if they lay between two records, and its parts are parsed as arrays of their own all
+over the cluster. If every part is a valid array that is not empty, the cuts were right and the file is valid.
+Otherwise the file is parsed again in one piece, so a wrong guess costs time but never changes the result.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneframe.functions import strict_json
-from tuneframe.operators.records import select_fields
+from tuneframe.functions.binding import let
+from tuneframe.operators.distribution import broadcast_if_small, shuffle_partitions, with_computed
 from tuneframe.settings import RecordKeys
 from tuneframe.sources.objects import JSON_FILES, name_matches
+from tuneframe.sources.scratch import stage
 
 OK = "ok"
 MIN_RECORDS_TO_SPLIT = 2
+PART_BYTES = 2 << 20
+
+_PART_COLUMNS = ("status", "first_ordinal", "n_records", "n_complete", "first_has_keys", "records")
 
 
-def parse_files(files: DataFrame, content: str = "content") -> DataFrame:
-    """Replace each file's bytes by a `status` and its `elements`, the JSON texts of its records.
+def parse_files(files: DataFrame, keys: RecordKeys = RecordKeys(), with_records: bool = True) -> DataFrame:
+    """Parse and stage the `content` of files, which their other columns identify. One row per part of a file.
 
-    A file is read entirely or not at all: unless the status is 'ok' it is 'bad_encoding' (no UTF-8),
-    'malformed' (not exactly one strict JSON value) or 'not_array', and `elements` is null.
+    A file is read entirely or not at all. If its `status` is not 'ok', it has a single row without records,
+    and is 'bad_encoding' (no UTF-8), 'malformed' (not exactly one strict JSON value) or 'not_array'. Pass the
+    result to `file_records` and `describe_files`; the latter needs no records.
     """
-    text = F.col(content).cast("string")
-    status = (
-        F.when(~F.is_valid_utf8(text), "bad_encoding")
-        .when(~strict_json.is_valid(text), "malformed")
-        .when(strict_json.value_type(text) != "array", "not_array")
-        .otherwise(OK)
+    file = [name for name in files.columns if name != "content"]
+
+    def parsed(arrays: DataFrame) -> DataFrame:
+        parts = _parse_arrays(arrays, keys)
+        return stage(parts if with_records else parts.drop("records"))
+
+    first_pass = parsed(files.select(*file, F.inline(_cut(F.col("content")))))
+    uncut = first_pass.where(F.isnull("part")).drop("part", "piece")
+    pieces = first_pass.where(F.isnotnull("part")).select(*file, "part", F.col("piece").alias("content"))
+    if pieces.isEmpty():
+        return uncut
+
+    parts = parsed(pieces.repartition(shuffle_partitions(files), *file, "part"))
+    of_file = Window.partitionBy(*file)
+    places = parts.select(
+        *file,
+        "part",
+        (F.sum("n_records").over(of_file.orderBy("part")) - F.col("n_records")).alias("first_ordinal"),
+        F.bool_and(F.zeroifnull("n_records") > 0).over(of_file).alias("well_cut"),
     )
-    # As the output of a generator the status is computed once, whatever filters follow.
-    checked = files.select("*", F.explode(F.array(status)).alias("status"))
-    elements = F.when(F.col("status") == OK, strict_json.elements(text))
-    return checked.select("*", F.explode(F.array(elements)).alias("elements")).drop(content)
+    placed = parts.drop("first_ordinal").join(broadcast_if_small(places.where("well_cut")), [*file, "part"])
+    result = uncut.unionByName(placed.drop("part", "well_cut"))
+    doubtful = places.where("NOT well_cut AND part = 0").select(*file)
+    if doubtful.isEmpty():
+        return result
+    return result.unionByName(parsed(files.join(broadcast_if_small(doubtful), file, "left_semi")))
 
 
-def parse_objects(objects: DataFrame) -> DataFrame:
-    """`object_key, status, elements` for rows from `scan_objects` or `current_objects`."""
-    return parse_files(objects.select(F.col("path").alias("object_key"), "content"))
+def parse_objects(objects: DataFrame, keys: RecordKeys = RecordKeys(), with_records: bool = True) -> DataFrame:
+    """`parse_files` by `object_key`, for rows from `scan_objects` or `current_objects`."""
+    return parse_files(objects.select(F.col("path").alias("object_key"), "content"), keys, with_records)
 
 
-def parse_uploads(uploads: DataFrame, pattern: str = JSON_FILES) -> DataFrame:
-    """`upload_id, object_key, status, elements` for every upload. Other files get status 'wrong_name'."""
+def parse_uploads(uploads: DataFrame, keys: RecordKeys = RecordKeys(), pattern: str = JSON_FILES) -> DataFrame:
+    """`parse_files` by `upload_id, object_key`. Uploads that do not fit the pattern get status 'wrong_name'."""
     fits = name_matches(F.col("object_key"), pattern)
     content = F.when(fits, F.col("file_bytes")).otherwise(F.lit(b""))
-    parsed = parse_files(uploads.select("upload_id", "object_key", content.alias("content")))
-    return parsed.withColumn("status", F.when(fits, F.col("status")).otherwise("wrong_name"))
+    parts = parse_files(uploads.select("upload_id", "object_key", content.alias("content")), keys)
+    return parts.withColumn("status", F.when(fits, F.col("status")).otherwise("wrong_name"))
 
 
-def file_records(parsed: DataFrame, keys: RecordKeys = RecordKeys()) -> DataFrame:
-    """One row per element of the parsed files, with `ordinal`, `body`, `question` and `answer`."""
-    records = parsed.select("*", F.posexplode("elements").alias("ordinal", "body")).drop("status", "elements")
-    return select_fields(records.withColumn("ordinal", F.col("ordinal").cast("long")), keys)
+def file_records(parts: DataFrame) -> DataFrame:
+    """One row per element of the parsed files: `ordinal, question, answer`, and `body` if it is incomplete."""
+    placed = parts.select("*", F.posexplode("records").alias("place", "record"))
+    return placed.select(*_file_columns(parts), F.expr("first_ordinal + place AS ordinal"), "record.*")
 
 
-def describe_files(parsed: DataFrame, keys: RecordKeys = RecordKeys(), min_records: int = 0) -> DataFrame:
+def describe_files(parts: DataFrame, min_records: int = 0) -> DataFrame:
     """Per parsed file its `status`, `n_records`, `n_complete` and whether its first record has both keys.
 
     A readable file with fewer than `min_records` elements gets status 'too_small'.
     """
+    n_records = F.sum("n_records")
+    return parts.groupBy(*_file_columns(parts)).agg(
+        F.when(n_records < min_records, "too_small").otherwise(F.first("status")).alias("status"),
+        n_records.alias("n_records"),
+        F.sum("n_complete").alias("n_complete"),
+        F.min_by("first_has_keys", "first_ordinal").alias("first_has_keys"),
+    )
 
-    def is_complete(record: Column) -> Column:
-        return F.forall(strict_json.field_texts(record, keys.names), lambda value: value.isNotNull())
 
-    n_records = F.array_size("elements").cast("long")
-    first_keys = F.coalesce(F.json_object_keys(F.get("elements", 0)), F.array())
-    lacking = F.array_except(F.lit(list(keys.names)), first_keys)
-    return parsed.select(
-        "object_key",
-        F.when(n_records < min_records, "too_small").otherwise(F.col("status")).alias("status"),
-        n_records.alias("n_records"),
-        F.array_size(F.filter("elements", is_complete)).cast("long").alias("n_complete"),
-        F.when(n_records > 0, F.size(lacking) == 0).alias("first_has_keys"),
+def unreadable_files(parts: DataFrame) -> DataFrame:
+    """The parsed files that gave no records for a fault of their own, with their `status`."""
+    return parts.where(F.col("status") != OK).select(*_file_columns(parts), "status")
+
+
+def _file_columns(parts: DataFrame) -> list[str]:
+    return [name for name in parts.columns if name not in _PART_COLUMNS]
+
+
+def _cut(content: Column) -> Column:
+    """`array<struct<content, part, piece>>`: a small file's content, or else the numbered pieces of a large one.
+
+    A cut is made at the first comma, near a multiple of `PART_BYTES`, that precedes an object with the same
+    first key as the file's first object. Bytes are searched as Latin-1, which has one character for each.
+    """
+
+    def text_at(offset: str) -> str:
+        return f"decode(substring(v.bytes, {offset} + 1, {PART_BYTES // 8}), 'ISO-8859-1')"
+
+    first_key = rf"""regexp_extract({text_at("0")}, r'\{{\s*"(\w*)')"""
+    comma = rf"""regexp_instr({text_at("near")}, r',\s*\{{\s*"' || {first_key})"""
+    near_multiples = f"transform(sequence(0, length(v.bytes), {PART_BYTES}), near -> near + nullif({comma}, 0))"
+    cuts = let(
+        f"IF(length(v.bytes) > {PART_BYTES}, filter({near_multiples}, at -> at > {PART_BYTES}), array())", bytes=content
+    )
+    start = "coalesce(get(v.cuts, i - 1), 0)"
+    piece = f"""concat(
+        binary(IF(i > 0, '[', '')),
+        substring(v.bytes, {start} + 1, stop - {start} - 1),
+        binary(IF(i < size(v.cuts), ']', ''))
+    )"""
+    return let(
+        f"""IF(
+            size(v.cuts) = 0,
+            array(named_struct('content', v.bytes, 'part', NULL, 'piece', NULL)),
+            transform(
+                v.cuts || array(length(v.bytes) + 1),
+                (stop, i) -> named_struct('content', NULL, 'part', i, 'piece', {piece})
+            )
+        )""",
+        bytes=content,
+        cuts=cuts,
+    )
+
+
+def _parse_arrays(arrays: DataFrame, keys: RecordKeys) -> DataFrame:
+    """Replace `content` by the columns of a part that starts its file."""
+
+    def record(element: Column) -> Column:
+        return let(
+            """named_struct(
+                'question', v.fields[0],
+                'answer', v.fields[1],
+                'body', IF(v.fields[0] IS NULL OR v.fields[1] IS NULL, v.element, NULL)
+            )""",
+            fields=strict_json.field_texts(element, keys.names),
+            element=element,
+        )
+
+    text = F.col("content").cast("string")
+    status = (
+        F.when(~F.is_valid_utf8(text), "bad_encoding")
+        .when(~strict_json.is_valid(text), "malformed")
+        .when(strict_json.value_type(text) != "array", "not_array")
+        .otherwise(OK)
+    )
+    records = F.when(F.col("status") == OK, F.transform(strict_json.elements(text), record))
+    first_keys = F.expr("coalesce(json_object_keys(records[0].body), array())")
+    first_has_keys = F.expr("records[0].body IS NULL") | (F.size(F.array_except(F.lit([*keys.names]), first_keys)) == 0)
+    return (
+        with_computed(with_computed(arrays, "status", status), "records", records)
+        .drop("content")
+        .select(
+            "*",
+            F.expr("0L AS first_ordinal"),
+            F.expr("array_size(records) AS n_records"),
+            F.expr("array_size(filter(records.body, body -> body IS NULL)) AS n_complete"),
+            F.when(F.array_size("records") > 0, first_has_keys).alias("first_has_keys"),
+        )
     )

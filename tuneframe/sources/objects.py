@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tuneframe.operators.distribution import broadcast_if_small, names
 from tuneframe.sources import storage
+from tuneframe.sources.tables import literal_table
 
 JSON_FILES = "*.json"
 
@@ -26,6 +27,8 @@ def scan_objects(spark: SparkSession, locations: str | Sequence[str], pattern: s
     everywhere in Spark, names that start with `_` or `.` are hidden. A missing location is an error.
     """
     locations = names(locations)
+    if not locations:
+        return literal_table(spark, [], "path STRING, length BIGINT, content BINARY")
     root = _common_folder(spark, locations)
     files = spark.read.load(
         [_without_wildcards(location) for location in locations],
@@ -38,7 +41,7 @@ def scan_objects(spark: SparkSession, locations: str | Sequence[str], pattern: s
 
     # Spark lists empty files but gives them no row.
     listed = [(unquote(urlsplit(uri).path)[len(root) :],) for uri in files.inputFiles()]
-    empty = spark.createDataFrame(listed, "path STRING").join(filled.select("path"), "path", "left_anti")
+    empty = literal_table(spark, listed, "path STRING").join(filled.select("path"), "path", "left_anti")
     return filled.unionByName(empty.withColumns({"length": F.lit(0).cast("long"), "content": F.lit(b"")}))
 
 

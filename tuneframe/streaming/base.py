@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tuneframe.operators.distribution import Columns
 from tuneframe.sources import storage
-from tuneframe.sources.scratch import scratch_scope
+from tuneframe.sources.scratch import scratch_scope, stage
+from tuneframe.sources.stored_table import StoredTable
 from tuneframe.sources.tables import literal_table
 
 # Rows count however late they come, so no watermark ever clears the state. It is therefore kept on disk and
@@ -20,6 +23,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 class StreamingJob:
@@ -40,19 +44,15 @@ class StreamingJob:
         return storage.child(self.folder, name)
 
     def _start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str) -> StreamingQuery:
-        def handle_once_computed(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                with scratch_scope():
-                    handle(batch, batch_id)
-            finally:
-                batch.unpersist()
-
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle_once_computed)
-        with _state_defaults(stream.sparkSession):
+        writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(scratch_scope()(handle))
+        with _starting, _state_defaults(stream.sparkSession):
             return writer.option("checkpointLocation", self._path("checkpoint")).start()
 
+    def _start_upserting(self, aggregate: DataFrame, table: StoredTable, key: Columns) -> StreamingQuery:
+        """Mirror a streaming aggregate in a table. Its changes are staged, since every read would run it again."""
+        return self._start(aggregate, lambda changed, _: table.upsert(stage(changed), key), "update")
+
     def _append(self, rows: DataFrame, name: str, batch_id: int, file_format: str = "parquet") -> None:
         """Add a batch's rows to an output, as a folder that a second attempt at the batch replaces."""
         path = storage.child(self._path(name), f"batch={batch_id}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tuneframe.functions.templates import INSTRUCTION, Template
-from tuneframe.operators.records import rejection_reason, select_fields
+from tuneframe.operators.records import rejected_body, rejection_reason, select_fields
 from tuneframe.settings import RecordKeys
 from tuneframe.sources import json_arrays
 from tuneframe.sources.stored_table import StoredTable
@@ -29,12 +29,16 @@ class ExamplePreparation(StreamingJob):
             "corpus",
             template.render("question", "answer").alias("text"),
             rejection_reason().alias("reason"),
-            F.when(rejection_reason().isNotNull(), F.col("body")).alias("body"),
+            rejected_body().alias("body"),
         )
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            self._append(batch.where(F.isnull("reason")).drop("reason", "body"), "examples", batch_id, "json")
-            self._append(batch.where(F.isnotnull("reason")).drop("text"), "rejected", batch_id)
+            batch.persist()
+            try:
+                self._append(batch.where(F.isnull("reason")).drop("reason", "body"), "examples", batch_id, "json")
+                self._append(batch.where(F.isnotnull("reason")).drop("text"), "rejected", batch_id)
+            finally:
+                batch.unpersist()
 
         return self._start(judged, write, "append")
 
@@ -51,11 +55,12 @@ class FileIngestion(StreamingJob):
     def start(self, uploads: DataFrame, keys: RecordKeys = RecordKeys()) -> StreamingQuery:
         """Start on a stream of `upload_id, object_key, file_bytes`."""
 
-        def write(parsed: DataFrame, batch_id: int) -> None:
-            self._append(json_arrays.file_records(parsed, keys).drop("body"), "records", batch_id)
-            self._append(parsed.where(F.col("status") != json_arrays.OK).drop("elements"), "unreadable", batch_id)
+        def write(batch: DataFrame, batch_id: int) -> None:
+            parts = json_arrays.parse_uploads(batch, keys)
+            self._append(json_arrays.file_records(parts).drop("body"), "records", batch_id)
+            self._append(json_arrays.unreadable_files(parts), "unreadable", batch_id)
 
-        return self._start(json_arrays.parse_uploads(uploads), write, "append")
+        return self._start(uploads, write, "append")
 
     def records(self) -> DataFrame:
         schema = "upload_id BIGINT, ordinal BIGINT, object_key STRING, question STRING, answer STRING"
@@ -79,7 +84,7 @@ class IntakeCounts(StreamingJob):
             .agg(F.count("*").alias("n_loaded"), F.count("reason").alias("n_dropped"))
             .withColumn("n_kept", F.col("n_loaded") - F.col("n_dropped"))
         )
-        return self._start(counts, lambda changed, _: self._table().upsert(changed, self._KEY), "update")
+        return self._start_upserting(counts, self._table(), self._KEY)
 
     def counts(self) -> DataFrame:
         return self._table().read()

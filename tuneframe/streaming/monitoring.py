@@ -12,6 +12,7 @@ from tuneframe.operators.checkpoints import CHECKPOINT, counted_scores
 from tuneframe.operators.distribution import lookup
 from tuneframe.operators.logs import POINT
 from tuneframe.operators.scoring import token_weighted_metrics
+from tuneframe.sources.scratch import stage
 from tuneframe.sources.stored_table import StoredTable
 from tuneframe.streaming.base import StreamingJob
 
@@ -30,12 +31,9 @@ class RunStatus(StreamingJob):
             F.max_by(finite("loss"), "entry_id").alias("loss"),
             F.bool_or(F.coalesce(is_broken, F.lit(False))).alias("diverged"),
         )
-
-        def write(changed: DataFrame, _: int) -> None:
-            limited = changed.join(runs.select("run_id", "max_steps"), "run_id", "left")
-            self._table().upsert(limited.withColumn("progress", ratio("step", "max_steps")).drop("max_steps"), "run_id")
-
-        return self._start(latest, write, "update")
+        limited = latest.join(runs.select("run_id", "max_steps"), "run_id", "left")
+        status = limited.withColumn("progress", ratio("step", "max_steps")).drop("max_steps")
+        return self._start_upserting(status, self._table(), "run_id")
 
     def status(self) -> DataFrame:
         return self._table().read()
@@ -101,12 +99,12 @@ class OverfitAlerts(StreamingJob):
             .where("train_entry IS NOT NULL AND eval_entry IS NOT NULL")
             .select(*POINT, finite("loss").alias("loss"), finite("eval_loss").alias("eval_loss"))
         )
-        return self._start(evaluated, self._refresh_alerts, "update")
+        return self._start(evaluated, lambda changed, _: self._refresh_alerts(stage(changed)), "update")
 
     def alerts(self) -> DataFrame:
         return self._alerts().read()
 
-    def _refresh_alerts(self, changed: DataFrame, _: int) -> None:
+    def _refresh_alerts(self, changed: DataFrame) -> None:
         schema = "run_id BIGINT, step BIGINT, loss DOUBLE, eval_loss DOUBLE"
         pairs = StoredTable(self.spark, self._path("evaluated_steps"), schema, ["run_id"])
         pairs.upsert(changed, POINT)
@@ -132,7 +130,7 @@ class CheckpointMetrics(StreamingJob):
             .groupBy(*CHECKPOINT)
             .agg(*token_weighted_metrics(), F.max("scored_at").alias("last_scored_at"))
         )
-        return self._start(metrics, lambda changed, _: self._table().upsert(changed, CHECKPOINT), "update")
+        return self._start_upserting(metrics, self._table(), CHECKPOINT)
 
     def metrics(self) -> DataFrame:
         return self._table().read()
