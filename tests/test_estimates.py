@@ -14,6 +14,7 @@ import pytest
 from tests.support import assert_rows, encode, grouped, instruction_text, strict_object
 from tuneframe.jobs.reporting import learn_loss_predictor
 from tuneframe.operators import checkpoints, forecasting, lengths, logs
+from tuneframe.operators.loss_predictor import LossPredictor
 from tuneframe.sources.tables import SCHEMAS, literal_table
 
 
@@ -184,7 +185,7 @@ def test_loss_predictor_beats_the_median_without_seeing_held_out_losses(spark, t
     assert sum(abs(r.actual - r.predicted) for r in held_out) < 0.3 * sum(abs(r.actual - median) for r in held_out)
 
     predictions = [(row.run_id, row.predicted) for row in rows]
-    stored = forecasting.LossPredictor.load(spark, str(tmp_path))
+    stored = LossPredictor.load(spark, str(tmp_path))
     assert_rows(stored.predict(settings).select("run_id", "predicted"), predictions)
     shifted = learn_loss_predictor(*history(spark, range(600), held_out_shift=5.0), str(tmp_path))
     assert_rows(shifted.select("run_id", "predicted"), predictions)

@@ -25,12 +25,13 @@ def finite(value: Operand) -> Column:
 
 
 def positive(value: Operand) -> Column:
-    """The value if it is finite and above zero, else null."""
-    return F.when((_column(value) > 0) & is_finite(value), _column(value))
+    """The value if it is above zero, which NaN is not; else null."""
+    value = _column(value)
+    return F.when(F.nanvl(value, F.lit(0)) > 0, value)
 
 
 def ratio(numerator: Operand, denominator: Operand) -> Column:
-    """The quotient, or null unless the denominator is finite and positive."""
+    """The quotient, or null unless the denominator is positive."""
     return _column(numerator) / positive(denominator)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tuneframe.functions.numeric import is_multiple
 from tuneframe.operators.channels import train_sizes
-from tuneframe.operators.forecasting import LossPredictor
 from tuneframe.operators.logs import latest_points
+from tuneframe.operators.loss_predictor import LossPredictor
 from tuneframe.operators.runs import training_run_report, with_final_loss
 from tuneframe.sources import storage
 from tuneframe.sources.scratch import scratch_scope, stage

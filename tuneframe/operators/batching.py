@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tuneframe.functions.numeric import ceil_div, int_div, is_multiple
 from tuneframe.models.tokenizers import Tokenizer
-from tuneframe.operators.distribution import Columns, lookup, names, shuffle_partitions
+from tuneframe.operators.distribution import Columns, lookup, names, partitions_for
 from tuneframe.operators.running import with_position
 from tuneframe.operators.shuffling import seeded_shuffle
 from tuneframe.operators.tokens import causal_labels, pad_batches, tokenize, truncate_tokens
@@ -64,7 +64,7 @@ def build_training_batches(
     """
     planned = assign_batches(examples.select(*names(key), "text"), key, settings)
     encoded = truncate_tokens(tokenize(planned, tokenizer).drop("text"), settings.max_length)
-    n_shards = min(shuffle_partitions(examples), MAX_ORDERED_FILES)
+    n_shards = min(partitions_for(examples), MAX_ORDERED_FILES)
     shard = int_div((F.col("step") - 1) * n_shards, "n_steps").cast("int")
     sharded = encoded.withColumn("_shard", shard).repartitionById(n_shards, "_shard")
     batch = ["_shard", "step", "batch"]

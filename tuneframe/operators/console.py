@@ -12,6 +12,7 @@ from tuneframe.operators.running import latest_before, with_position, with_runni
 # A trainer prints its metrics as a Python dict of numbers, at the end of a line.
 _PAIR = r"'\w++': (?:-?\d++(?:\.\d++)?(?:[eE][-+]?\d++)?|nan|-?inf)"
 _METRICS = rf"\{{({_PAIR}(?:, {_PAIR})*+)\}}\z"
+_PAIR_PARTS = {"names": r"'(\w+)'", "numbers": r": ([^,]+)"}
 
 # A log record starts with "time - logger - level - ".
 _RECORD_START = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} - [^ ]++ - (DEBUG|INFO|WARNING|ERROR|CRITICAL) - "
@@ -25,13 +26,13 @@ def parse_console_metrics(console: DataFrame) -> DataFrame:
         .select("entry_id", "run_id", F.explode(F.regexp_extract_all("line", F.lit(_METRICS), 1)).alias("pairs"))
         .distinct()
     )
-    # Cut at the quotes and read from the right, numbers and names alternate, and a name's first place counts.
+    # Read from the right, the first place of a name is the one that counts.
+    from_right = {name: F.reverse(F.regexp_extract_all("pairs", F.lit(part), 1)) for name, part in _PAIR_PARTS.items()}
     values = (
-        printed.withColumn("words", F.reverse(F.split("pairs", "'")))
-        .selectExpr("*", "posexplode(words) AS (place, metric)")
-        .where("place % 2 = 1 AND array_position(words, metric) = place + 1")
-        .withColumn("value", F.expr("try_cast(btrim(words[place - 1], ':, ') AS DOUBLE)"))
-        .select("entry_id", "run_id", "metric", finite("value").alias("value"))
+        printed.withColumns(from_right)
+        .selectExpr("*", "posexplode(names) AS (place, metric)")
+        .where("array_position(names, metric) = place + 1")
+        .select("entry_id", "run_id", "metric", finite(F.expr("try_cast(numbers[place] AS DOUBLE)")).alias("value"))
     )
     numbered = with_position(shared(values), ["run_id", "metric"], "entry_id")
     return numbered.selectExpr("entry_id", "run_id", "metric", "pos + 1 AS point", "value")

@@ -35,6 +35,15 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def partitions_for(df: DataFrame, bytes_each: int = 8 << 20) -> int:
+    """A partition count for where Spark cannot adapt it: the session's, or fewer if the input is small.
+
+    It stays high enough to keep every core busy.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return min(shuffle_partitions(df), max(cores, estimated_bytes(df) // bytes_each))
+
+
 def spread(df: DataFrame, key: Columns) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work. A large one is left as it is."""
     cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df)

@@ -1,19 +1,14 @@
-"""Looking ahead: where a run's loss is heading, and what loss untried settings are likely to reach."""
+"""Learning curves: where the loss of each run is heading."""
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tuneframe.functions.numeric import finite, ratio
+from tuneframe.functions.numeric import ratio
 from tuneframe.operators.distribution import lookup
-from tuneframe.sources import storage
 from tuneframe.sources.scratch import stage
 
 MIN_POINTS = 10
@@ -23,11 +18,6 @@ _MAX_PASSES = 8
 # A fit is final once no decay between its neighbours on the grid could lower its error by more than this.
 _RELATIVE_SLACK, _ABSOLUTE_SLACK = 0.01, 5e-5
 
-_HASHED_CATEGORIES = 256
-_RIDGE = 0.003
-# A dataset's effect is damped as if it had this many further runs that showed none.
-_DATASET_PRIOR_RUNS = 5
-
 
 def forecast_loss(points: DataFrame) -> DataFrame:
     """Fit `loss = floor_loss + amplitude * step^-decay` to each run and read it off at twice the last step.
@@ -92,71 +82,3 @@ def _best_on_grid(points: DataFrame) -> DataFrame:
         )
         .where(F.col("place") == 1)
     )
-
-
-@dataclass(frozen=True)
-class LossPredictor:
-    """Final loss as a ridge regression on a run's settings, plus an effect of its dataset.
-
-    There may be any number of datasets, so their effects stay a table and are joined in.
-    """
-
-    regression: LinearRegressionModel
-    dataset_effects: DataFrame
-
-    @classmethod
-    def fit(cls, runs: DataFrame) -> LossPredictor:
-        """Learn from one or more runs with their settings and a `final_loss`."""
-        features = _with_features(runs)
-        regression = LinearRegression(labelCol="final_loss", regParam=_RIDGE, solver="normal").fit(features)
-        residual = F.sum(F.col("final_loss") - F.col("prediction"))
-        effects = (
-            regression.transform(features.where(F.isnotnull("dataset")))
-            .groupBy("dataset")
-            .agg((residual / (F.count("*") + _DATASET_PRIOR_RUNS)).alias("effect"))
-        )
-        return cls(regression, effects)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> LossPredictor:
-        regression = LinearRegressionModel.load(storage.child(folder, "regression"))
-        return cls(regression, spark.read.parquet(storage.child(folder, "dataset_effects")))
-
-    def save(self, folder: str) -> LossPredictor:
-        """Store the model, and return one that reads its dataset effects from there."""
-        self.regression.write().overwrite().save(storage.child(folder, "regression"))
-        effects = storage.save_table(self.dataset_effects, storage.child(folder, "dataset_effects"))
-        return LossPredictor(self.regression, effects)
-
-    def predict(self, runs: DataFrame) -> DataFrame:
-        """Add `predicted` to any rows of settings. Unseen and senseless values count as typical ones."""
-        regressed = self.regression.transform(_with_features(runs)).select(*runs.columns, "prediction")
-        adjusted = lookup(regressed, self.dataset_effects, "dataset", salt_by="run_id", how="left")
-        return adjusted.select(*runs.columns, (F.col("prediction") + F.zeroifnull("effect")).alias("predicted"))
-
-
-def _with_features(runs: DataFrame) -> DataFrame:
-    def log_ratio(value: Column | str, typical: float) -> Column:
-        return F.ln(value) - math.log(typical)
-
-    def share(name: str, typical: float) -> Column:
-        return F.when(F.col(name).between(0, 1), F.col(name).cast("double") - typical)
-
-    by_epochs = F.col("max_steps") <= 0
-    numbers = {
-        "_rate": log_ratio("peak_lr", 2e-4),
-        "_rate_squared": log_ratio("peak_lr", 2e-4) ** 2,
-        "_rank": log_ratio("lora_r", 16),
-        "_scale": log_ratio("lora_alpha", 32),
-        "_batch": log_ratio(F.col("batch_size").cast("long") * F.col("grad_accum"), 8),
-        "_steps": log_ratio("max_steps", 200),
-        "_by_epochs": by_epochs.cast("double"),
-        "_epochs": F.when(by_epochs, log_ratio("num_epochs", 1)),
-        "_length": log_ratio("max_seq_length", 512),
-        "_clipping": log_ratio("max_grad_norm", 0.3),
-        "_dropout": share("lora_dropout", 0.05),
-        "_warmup": share("warmup_ratio", 0.03),
-    }
-    filled = runs.withColumns({name: F.zeroifnull(finite(value)) for name, value in numbers.items()})
-    hasher = FeatureHasher(inputCols=["base_model", "scheduler"], outputCol="_kinds", numFeatures=_HASHED_CATEGORIES)
-    return VectorAssembler(inputCols=["_kinds", *numbers], outputCol="features").transform(hasher.transform(filled))

@@ -12,12 +12,13 @@ from tuneframe.models.columnar import ID_LISTS, padded_batches
 from tuneframe.models.interfaces import Generator, Resident
 from tuneframe.models.tokenizers import Tokenizer
 from tuneframe.operators.batching import batch_in_order
-from tuneframe.operators.distribution import Columns, names, shuffle_partitions
+from tuneframe.operators.distribution import Columns, names, partitions_for
 from tuneframe.operators.records import format_prompt
 from tuneframe.operators.tokens import decode_tokens, extract_completion, pad_batches, tokenize, truncate_tokens
 from tuneframe.settings import GenerationSettings, require_positive
 
 PROMPTS_PER_BATCH = 16
+_QUESTION_BYTES_PER_TASK = 256 << 10
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -71,8 +72,8 @@ def generate_ids(
                 new_ids[row] = output[ids.shape[1] :][: settings.max_new_tokens]
         return pa.array(new_ids, ID_LISTS)
 
-    # Spark sizes tasks by bytes, which says nothing about the cost of a model, so the rows are dealt out.
-    dealt = df if df.isStreaming else df.repartition(shuffle_partitions(df), *names(key))
+    # Spark's own task sizes suit cheap rows. A model needs far smaller tasks, so the rows are dealt out anew.
+    dealt = df if df.isStreaming else df.repartition(partitions_for(df, _QUESTION_BYTES_PER_TASK), *names(key))
     generated = encode_prompts(dealt, tokenizer, settings.max_length).select(
         *df.columns,
         F.array_size("input_ids").cast("long").alias("prompt_tokens"),

@@ -18,6 +18,7 @@ from tuneframe.operators.distribution import Columns, broadcast_if_small, lookup
 from tuneframe.operators.records import format_inst, select_fields
 from tuneframe.operators.running import with_position
 from tuneframe.operators.tokens import count_tokens
+from tuneframe.operators.totals import by_group_and_overall
 from tuneframe.settings import SEED, BatchSettings, RecordKeys
 from tuneframe.sources.scratch import stage
 
@@ -77,8 +78,10 @@ def padding_cost_report(
 
 def token_length_quantiles(lengths: DataFrame, by: str) -> DataFrame:
     """Count, greatest length and estimated `p50, p90, p99` per group, and over all rows with a null group."""
-    return lengths.rollup(by).agg(
-        F.count("*").alias("n_examples"), F.max("n_tokens").alias("max_tokens"), *quantile_columns("n_tokens")
+    return by_group_and_overall(lengths, by).agg(
+        F.count("n_tokens").alias("n_examples"),
+        F.max("n_tokens").alias("max_tokens"),
+        *quantile_columns("n_tokens"),
     )
 
 

@@ -12,6 +12,7 @@ from tuneframe.functions.templates import DIALOGUE, INSTRUCTION, Template
 from tuneframe.operators.distribution import Columns, lookup, shared, where_computed
 from tuneframe.operators.running import with_previous
 from tuneframe.operators.shuffling import train_eval_split
+from tuneframe.operators.totals import by_group_and_overall
 from tuneframe.settings import EVAL, EVAL_SIZE, SEED, TRAIN, RecordKeys
 from tuneframe.sources.scratch import stage
 
@@ -153,11 +154,12 @@ def split_summary(prepared: DataFrame, by: str = "corpus") -> DataFrame:
 
     `prepared` has `split` and `reason`, as from `prepare_examples`.
     """
-    kept, in_train, in_eval = F.col("reason").isNull(), F.col("split") == TRAIN, F.col("split") == EVAL
-    return prepared.rollup(by).agg(
-        F.count("*").alias("n_loaded"),
+    kept = F.isnotnull("split") & F.isnull("reason")
+    in_train, in_eval = F.col("split") == TRAIN, F.col("split") == EVAL
+    return by_group_and_overall(prepared, by).agg(
+        F.count("split").alias("n_loaded"),
         F.count_if(kept).alias("n_kept"),
-        F.count_if(~kept).alias("n_dropped"),
+        F.count("reason").alias("n_dropped"),
         F.count_if(in_train).alias("train_loaded"),
         F.count_if(in_eval).alias("eval_loaded"),
         F.count_if(in_train & kept).alias("train_kept"),

@@ -86,8 +86,8 @@ def throughput_report(train_log: DataFrame, runs: DataFrame) -> DataFrame:
         "run_id",
         "last_step",
         samples.alias("samples"),
-        ratio("last_step", "runtime_s").alias("steps_per_s"),
-        ratio(samples, "runtime_s").alias("samples_per_s"),
+        ratio("last_step", finite("runtime_s")).alias("steps_per_s"),
+        ratio(samples, finite("runtime_s")).alias("samples_per_s"),
     )
 
 

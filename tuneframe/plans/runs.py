@@ -8,6 +8,7 @@ from tuneframe.jobs import reporting
 from tuneframe.jobs.incremental import MetricStore, backfill_periods
 from tuneframe.operators import console, forecasting, logs, runs
 from tuneframe.operators.channels import train_sizes
+from tuneframe.operators.distribution import partitions_for
 from tuneframe.plans import inputs
 from tuneframe.sources.scratch import session_folder
 from tuneframe.sources.tables import read_table
@@ -21,8 +22,8 @@ def training_run_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def merge_train_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Backfill a stored metrics table from both logs, in an earlier and a later load."""
-    store = MetricStore(spark, session_folder(spark, "metrics"))
     train_log, eval_log = _raw_logs(spark, sf_dir)
+    store = MetricStore(spark, session_folder(spark, "metrics"), buckets=partitions_for(train_log))
     for period in backfill_periods(train_log, "logged_at", n_loads=2):
         store.load(train_log.where(period), eval_log.where(period))
     return store.metrics()

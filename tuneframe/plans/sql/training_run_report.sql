@@ -10,6 +10,7 @@ WITH training AS (
     GROUP BY run_id
 )
 SELECT run_id, last_step, first_loss, final_loss, final_accuracy, final_eval_loss, eval_falling, clipped_share,
-       CASE WHEN isfinite(runtime_s) AND runtime_s > 0 THEN last_step * effective_batch / runtime_s END AS samples_per_s,
+       last_step * effective_batch / CASE WHEN runtime_s > 0 AND NOT isnan(runtime_s) THEN runtime_s END
+           AS samples_per_s,
        last_step * effective_batch / nullif(n_train, 0) AS epochs_done
 FROM sized_runs LEFT JOIN training USING (run_id) LEFT JOIN evaluation USING (run_id)

@@ -2,71 +2,68 @@
 
 from __future__ import annotations
 
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tuneframe.models.stand_ins import MirrorGenerator
 from tuneframe.models.tokenizers import default_tokenizer
+from tuneframe.operators.distribution import partitions_for
 from tuneframe.plans import inputs
 from tuneframe.sources.scratch import session_folder
-from tuneframe.sources.tables import stream_table
+from tuneframe.sources.tables import read_table, stream_table
 from tuneframe.streaming.answers import Answering
+from tuneframe.streaming.base import StreamingJob
 from tuneframe.streaming.intake import ExamplePreparation, FileIngestion, IntakeCounts
 from tuneframe.streaming.monitoring import CheckpointMetrics, OverfitAlerts, RunStatus, TrainingCurves
 
+Job = TypeVar("Job", bound=StreamingJob)
+
 
 def stream_prepare_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training texts of all complete records."""
-    job = ExamplePreparation(spark, session_folder(spark, "stream"))
-    job.start(stream_table(spark, sf_dir, "qa_records")).awaitTermination()
-    return job.examples()
+    return _run(ExamplePreparation, spark, sf_dir, ["qa_records"]).examples()
 
 
 def stream_ingest_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records of every readable upload."""
-    job = FileIngestion(spark, session_folder(spark, "stream"))
-    job.start(stream_table(spark, sf_dir, "source_files")).awaitTermination()
-    return job.records()
+    return _run(FileIngestion, spark, sf_dir, ["source_files"]).records()
 
 
 def stream_intake_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Records loaded, kept and dropped per corpus and day."""
-    job = IntakeCounts(spark, session_folder(spark, "stream"))
-    job.start(stream_table(spark, sf_dir, "qa_records")).awaitTermination()
-    return job.counts()
+    return _run(IntakeCounts, spark, sf_dir, ["qa_records"]).counts()
 
 
 def stream_generate_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One answer per request, with the mirroring stand-in as the model."""
-    job = Answering(spark, session_folder(spark, "stream"))
-    requests = stream_table(spark, sf_dir, "question_requests")
-    job.start(requests, MirrorGenerator, default_tokenizer()).awaitTermination()
+    job = _run(Answering, spark, sf_dir, ["question_requests"], MirrorGenerator, default_tokenizer())
     return job.answers().select("request_id", "asked_at", "answer")
 
 
 def stream_run_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every run's latest step and loss, its progress and whether it diverged."""
-    job = RunStatus(spark, session_folder(spark, "stream"))
-    job.start(stream_table(spark, sf_dir, "train_points"), inputs.runs(spark, sf_dir)).awaitTermination()
-    return job.status()
+    return _run(RunStatus, spark, sf_dir, ["train_points"], inputs.runs(spark, sf_dir)).status()
 
 
 def stream_rollup_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every run's training curve at one point per 100 steps."""
-    job = TrainingCurves(spark, session_folder(spark, "stream"))
-    job.start(stream_table(spark, sf_dir, "train_points")).awaitTermination()
-    return job.curves()
+    return _run(TrainingCurves, spark, sf_dir, ["train_points"]).curves()
 
 
 def stream_overfit_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The steps at which evaluation loss rose while training loss fell."""
-    job = OverfitAlerts(spark, session_folder(spark, "stream"))
-    train_log, eval_log = (stream_table(spark, sf_dir, name) for name in ("train_points", "eval_points"))
-    job.start(train_log, eval_log).awaitTermination()
-    return job.alerts()
+    return _run(OverfitAlerts, spark, sf_dir, ["train_points", "eval_points"]).alerts()
 
 
 def stream_eval_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every checkpoint's token-weighted loss and accuracy."""
-    job = CheckpointMetrics(spark, session_folder(spark, "stream"))
-    job.start(stream_table(spark, sf_dir, "example_scores")).awaitTermination()
-    return job.metrics()
+    return _run(CheckpointMetrics, spark, sf_dir, ["example_scores"]).metrics()
+
+
+def _run(kind: type[Job], spark: SparkSession, sf_dir: str, tables: list[str], *arguments: object) -> Job:
+    """A job, sized for its first table, that has taken in all of its tables."""
+    partitions = partitions_for(read_table(spark, sf_dir, tables[0]))
+    job = kind(spark, session_folder(spark, "stream"), partitions=partitions)
+    job.start(*(stream_table(spark, sf_dir, name) for name in tables), *arguments).awaitTermination()
+    return job

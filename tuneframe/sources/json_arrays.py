@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tuneframe.functions import strict_json
 from tuneframe.functions.binding import let
-from tuneframe.operators.distribution import broadcast_if_small, shuffle_partitions, with_computed
+from tuneframe.operators.distribution import broadcast_if_small, partitions_for, with_computed
 from tuneframe.settings import RecordKeys
 from tuneframe.sources.objects import JSON_FILES, name_matches
 from tuneframe.sources.scratch import stage
@@ -44,7 +44,7 @@ def parse_files(files: DataFrame, keys: RecordKeys = RecordKeys(), with_records:
     if pieces.isEmpty():
         return uncut
 
-    parts = parsed(pieces.repartition(shuffle_partitions(files), *file, "part"))
+    parts = parsed(pieces.repartition(partitions_for(pieces, PART_BYTES), *file, "part"))
     of_file = Window.partitionBy(*file)
     places = parts.select(
         *file,

@@ -11,7 +11,7 @@ from tuneframe.models.interfaces import Generator
 from tuneframe.models.tokenizers import Tokenizer
 from tuneframe.operators.generation import PROMPTS_PER_BATCH, generate_answers
 from tuneframe.settings import GenerationSettings
-from tuneframe.streaming.base import StreamingJob
+from tuneframe.streaming.base import StreamingJob, thin_out_copies
 
 
 class Answering(StreamingJob):
@@ -26,7 +26,7 @@ class Answering(StreamingJob):
         batch_size: int = PROMPTS_PER_BATCH,
     ) -> StreamingQuery:
         """Start on a stream of `request_id, asked_at, question`."""
-        fresh = requests.select("request_id", "asked_at", "question").dropDuplicates(["request_id"])
+        fresh = thin_out_copies(requests.select("request_id", "asked_at", "question")).dropDuplicates(["request_id"])
         answers = generate_answers(fresh, "request_id", model_factory, tokenizer, settings, batch_size)
         return self._start(answers, lambda batch, batch_id: self._append(batch, "answers", batch_id), "append")
 

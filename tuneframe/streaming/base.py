@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,20 +34,28 @@ class StreamingJob:
     that doing it twice is the same as doing it once, and thus neither loses nor doubles rows.
 
     With an `interval` such as '1 minute' the job keeps running; without one it takes what has arrived and ends.
+    Its first start fixes into how many `partitions` its state and tables are divided; the default is the
+    session's number of shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, interval: str | None = None, partitions: int | None = None
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.interval = interval
+        self.partitions = partitions
 
     def _path(self, name: str) -> str:
         return storage.child(self.folder, name)
 
+    def _stored_table(self, name: str, schema: str, bucket_by: Sequence[str]) -> StoredTable:
+        return StoredTable(self.spark, self._path(name), schema, bucket_by, self.partitions)
+
     def _start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(scratch_scope()(handle))
-        with _starting, _state_defaults(stream.sparkSession):
+        with _starting, _stream_settings(stream.sparkSession, self.partitions):
             return writer.option("checkpointLocation", self._path("checkpoint")).start()
 
     def _start_upserting(self, aggregate: DataFrame, table: StoredTable, key: Columns) -> StreamingQuery:
@@ -64,14 +73,34 @@ class StreamingJob:
         return self.spark.read.load(self._path(name), file_format, schema).drop("batch")
 
 
+def thin_out_copies(stream: DataFrame) -> DataFrame:
+    """Drop exact copies of a row within each Arrow batch.
+
+    On a stream, `dropDuplicates` does not combine rows before its shuffle, so without this all copies of a
+    row that was delivered very often would meet in one task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema)
+
+
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they need to hold only for that moment."""
-    unset = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+    wanted = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+    if partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {key: spark.conf.get(key, None) for key in wanted}
     try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

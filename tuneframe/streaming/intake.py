@@ -91,4 +91,4 @@ class IntakeCounts(StreamingJob):
 
     def _table(self) -> StoredTable:
         schema = "corpus STRING, created_on DATE, n_loaded BIGINT, n_kept BIGINT, n_dropped BIGINT"
-        return StoredTable(self.spark, self._path("counts"), schema, ["created_on"])
+        return self._stored_table("counts", schema, ["created_on"])

@@ -14,7 +14,7 @@ from tuneframe.operators.logs import POINT
 from tuneframe.operators.scoring import token_weighted_metrics
 from tuneframe.sources.scratch import stage
 from tuneframe.sources.stored_table import StoredTable
-from tuneframe.streaming.base import StreamingJob
+from tuneframe.streaming.base import StreamingJob, thin_out_copies
 
 CURVE_STEPS = 100
 
@@ -40,7 +40,7 @@ class RunStatus(StreamingJob):
 
     def _table(self) -> StoredTable:
         schema = "run_id BIGINT, step BIGINT, logged_at TIMESTAMP_NTZ, loss DOUBLE, progress DOUBLE, diverged BOOLEAN"
-        return StoredTable(self.spark, self._path("status"), schema, ["run_id"])
+        return self._stored_table("status", schema, ["run_id"])
 
 
 class TrainingCurves(StreamingJob):
@@ -82,7 +82,7 @@ class TrainingCurves(StreamingJob):
             "run_id BIGINT, end_step BIGINT, n_points BIGINT, loss DOUBLE, accuracy DOUBLE, max_norm DOUBLE, "
             "entries ARRAY<STRUCT<step BIGINT, entry_id BIGINT, loss DOUBLE, accuracy DOUBLE, grad_norm DOUBLE>>"
         )
-        return StoredTable(self.spark, self._path("curves"), schema, ["run_id", "shiftright(end_step, 16)"])
+        return self._stored_table("curves", schema, ["run_id", "shiftright(end_step, 16)"])
 
 
 class OverfitAlerts(StreamingJob):
@@ -106,7 +106,7 @@ class OverfitAlerts(StreamingJob):
 
     def _refresh_alerts(self, changed: DataFrame) -> None:
         schema = "run_id BIGINT, step BIGINT, loss DOUBLE, eval_loss DOUBLE"
-        pairs = StoredTable(self.spark, self._path("evaluated_steps"), schema, ["run_id"])
+        pairs = self._stored_table("evaluated_steps", schema, ["run_id"])
         pairs.upsert(changed, POINT)
 
         def derive_anew(stored: DataFrame, runs: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ class OverfitAlerts(StreamingJob):
 
     def _alerts(self) -> StoredTable:
         schema = "run_id BIGINT, step BIGINT, previous_step BIGINT, eval_change DOUBLE, train_change DOUBLE"
-        return StoredTable(self.spark, self._path("alerts"), schema, ["run_id"])
+        return self._stored_table("alerts", schema, ["run_id"])
 
 
 class CheckpointMetrics(StreamingJob):
@@ -126,7 +126,7 @@ class CheckpointMetrics(StreamingJob):
     def start(self, scores: DataFrame) -> StreamingQuery:
         """Start on a stream of per-example scores."""
         metrics = (
-            counted_scores(scores)
+            counted_scores(thin_out_copies(scores))
             .groupBy(*CHECKPOINT)
             .agg(*token_weighted_metrics(), F.max("scored_at").alias("last_scored_at"))
         )
@@ -140,4 +140,4 @@ class CheckpointMetrics(StreamingJob):
             "run_id BIGINT, step BIGINT, n_examples BIGINT, n_targets BIGINT, loss DOUBLE, "
             "mean_token_accuracy DOUBLE, last_scored_at TIMESTAMP_NTZ"
         )
-        return StoredTable(self.spark, self._path("metrics"), schema, CHECKPOINT)
+        return self._stored_table("metrics", schema, CHECKPOINT)
