@@ -35,7 +35,7 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", 3)
         .config("spark.default.parallelism", 3)
         .config("spark.driver.memory", "6g")
@@ -84,6 +84,7 @@ def large_input_paths(spark):
     options = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
     with pytest.MonkeyPatch.context() as patch, session_options(spark, options):
         patch.setattr(distribution, "BROADCAST_BYTES", -1)
+        patch.setattr(distribution, "RECOMPUTE_BYTES", -1)
         patch.setattr(distribution, "ROWS_PER_SALT", 5)
         patch.setattr(running, "SCAN_TASK_BYTES", -1)
         patch.setattr(json_arrays, "PART_BYTES", 400)

@@ -8,6 +8,7 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from tests.support import NAN, assert_rows, data_files, grouped, jsonl_texts
 from tuneframe.jobs import corpus, evaluation, inference, loading, preparation, publishing, training_data
@@ -94,6 +95,10 @@ def test_prepare_source_files_reports_every_file_and_leaves_no_scratch(spark, st
     assert (len(train + held_out), prepared.sizes["eval"].loaded) == (26, 3 + 1)
     assert not os.listdir(tmp_path / "scratch")
 
+    with pytest.raises(FileNotFoundError):
+        preparation.prepare_source_files(spark, absent, str(output), recipe)
+    assert jsonl_texts(output / "fit.jsonl") == train
+
 
 def test_strict_reading_names_the_unreadable_files(spark, store, tmp_path):
     read = partial(preparation.read_json_array, spark, report_path=str(tmp_path / "files"), strict=True)
@@ -239,6 +244,23 @@ def test_the_model_is_handed_the_settings_and_cut_at_its_end_id_or_the_limit(spa
     assert answer(GenerationSettings(max_new_tokens=3)).first().answer == "0.7"
 
 
+def test_a_retried_task_draws_the_same_answers(awkward, tmp_path, tokenizer):
+    class DrawsFromItsSeeds:
+        def __init__(self, failing_attempts):
+            self.failing_attempts = failing_attempts
+
+        def generate(self, input_ids, attention_mask, seeds, settings):
+            if TaskContext.get().attemptNumber() < self.failing_attempts:
+                raise ConnectionError("the executor is gone")
+            return [[*row, seed % 50_000] for row, seed in zip(input_ids, seeds)]
+
+    def answers(failing_attempts):
+        model = partial(DrawsFromItsSeeds, failing_attempts)
+        return inference.write_answers(awkward.read("question_requests"), str(tmp_path), model, tokenizer).collect()
+
+    assert_rows(answers(failing_attempts=1), answers(failing_attempts=0))
+
+
 def test_sampled_answers_depend_on_request_and_seed_only(awkward, tokenizer):
     def sample(questions, seed):
         model, settings = TableModel(awkward.read("next_token_model")), GenerationSettings(seed=seed)

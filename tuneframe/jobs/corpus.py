@@ -36,6 +36,7 @@ def corpus_to_batches(
     text, input_ids`. A second call skips the stages that finished with the same settings, and so does not
     look at the source again; give a new output folder to prepare a source whose content has changed.
     """
+    settings.require_single_pass()
     tokenized = storage.child(output, "tokenized")
 
     def prepare() -> None:

@@ -12,6 +12,7 @@ from tuneframe.models.interfaces import Scorer
 from tuneframe.models.tokenizers import VOCABULARY_SIZE, Tokenizer
 from tuneframe.operators import channels, scoring
 from tuneframe.operators.batching import EVAL_BATCH_SIZE
+from tuneframe.operators.distribution import deal_out_for_model
 from tuneframe.operators.table_model import TableModel, score_with_table
 from tuneframe.operators.tokens import tokenize, truncate_tokens
 from tuneframe.settings import EVAL, TRAIN, BatchSettings
@@ -40,7 +41,7 @@ def evaluate_model(
 ) -> Evaluation:
     """Run the caller's model over every dataset's eval channel, and store its loss and accuracy on each."""
     held_out = sort_out_lines(lines, EVAL, storage.child(output, "set_aside"))
-    encoded = _encoded(held_out.examples, tokenizer, max_length)
+    encoded = deal_out_for_model(_encoded(held_out.examples, tokenizer, max_length), "line_id")
     scores = scoring.score_examples(encoded, model_factory, tokenizer.padding_id, batch_size)
     metrics = storage.save_table(scoring.eval_metrics(scores, "dataset"), storage.child(output, "metrics"))
     return Evaluation(metrics, held_out.n_set_aside)

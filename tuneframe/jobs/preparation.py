@@ -104,7 +104,8 @@ def prepare_dialogue_sft(turns: DataFrame, output: str, recipe: Recipe = Recipe(
 def prepare_source_files(spark: SparkSession, source: FileSource, output: str, recipe: Recipe = Recipe()) -> Prepared:
     """Prepare JSON array files, holding out the same share of every file.
 
-    A file that is missing, unreadable or too small to split is reported and contributes nothing.
+    A file that is missing, unreadable or too small to split is reported and contributes nothing. If no
+    source exists at all, the job fails and leaves earlier output as it is.
     """
     pairs = read_json_array(spark, source, storage.child(output, "files"), recipe.keys, MIN_RECORDS_TO_SPLIT)
     records = store_records(pairs, FILE_RECORD, output, recipe, group="object_key")
@@ -172,5 +173,8 @@ def _find_objects(spark: SparkSession, source: FileSource) -> tuple[DataFrame, D
         objects, missing = current_objects(source), []
     else:
         missing = [location for location in names(source) if not storage.exists(spark, location)]
-        objects = scan_objects(spark, sorted(set(names(source)) - set(missing)))
+        present = sorted(set(names(source)) - set(missing))
+        if not present:
+            raise FileNotFoundError(f"none of the sources {missing} exists")
+        objects = scan_objects(spark, present)
     return objects, literal_table(spark, [(path, "missing") for path in missing], "object_key STRING, status STRING")

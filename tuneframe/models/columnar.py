@@ -8,13 +8,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tuneframe.models.interfaces import Generator
 from tuneframe.models.tokenizers import Tokenizer
+from tuneframe.settings import GenerationSettings, require_positive
 
 ID_LISTS = pa.list_(pa.int32())
 _SPACE, _DELETE = 0x20, 0x7F
 _UNKNOWN_ID = -1
 
 
+def lengths_of(id_lists: pa.Array) -> pa.Array:
+    return pc.list_value_length(id_lists).cast(pa.int64())
+
+
 def encode_column(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     """The ids of each text; null stays null.
 
@@ -33,7 +39,7 @@ def encode_column(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
 def decode_column(tokenizer: Tokenizer, id_lists: pa.Array, skip_special: bool) -> pa.Array:
     """The text of each list of ids; a null list stays null, and null ids are left out."""
     ids = id_lists.flatten().fill_null(_UNKNOWN_ID).to_numpy()
-    ends = np.cumsum(pc.list_value_length(id_lists).fill_null(0).to_numpy())
+    ends = np.cumsum(lengths_of(id_lists).fill_null(0).to_numpy())
     texts = [tokenizer.decode(row.tolist(), skip_special) for row in np.split(ids, ends)[:-1]]
     return pa.array(texts, pa.string(), mask=id_lists.is_null().to_numpy(zero_copy_only=False))
 
@@ -45,7 +51,8 @@ def padded_batches(
 
     Rows of similar length go together, which keeps the padding that a model must compute over small.
     """
-    lengths = pc.list_value_length(id_lists).fill_null(0).to_numpy()
+    require_positive(batch_size=batch_size)
+    lengths = lengths_of(id_lists).fill_null(0).to_numpy()
     by_length = np.argsort(lengths, kind="stable")
     by_length = by_length[lengths[by_length] >= min_length]
     for start in range(0, len(by_length), batch_size):
@@ -58,6 +65,25 @@ def padded_batches(
         yield rows, ids, is_real.astype(np.int64)
 
 
+def continue_prompts(
+    model: Generator,
+    tokenizer: Tokenizer,
+    prompts: pa.Array,
+    seeds: pa.Array,
+    settings: GenerationSettings,
+    batch_size: int,
+) -> tuple[pa.Array, pa.Array]:
+    """The ids of each prompt that the model sees, and the ids it adds through its first end id."""
+    prompt_ids = pc.list_slice(encode_column(tokenizer, prompts), 0, settings.max_length)
+    new_ids = [None] * len(prompts)
+    for rows, ids, mask in padded_batches(prompt_ids, batch_size, tokenizer.padding_id, "left", min_length=1):
+        for row, output in zip(rows, model.generate(ids, mask, seeds.to_numpy()[rows], settings), strict=True):
+            added = np.asarray(output[ids.shape[1] :][: settings.max_new_tokens], np.int32)
+            ends = np.flatnonzero(added == tokenizer.end_id)
+            new_ids[row] = added[: ends[0] + 1] if ends.size else added
+    return prompt_ids, pa.array(new_ids, ID_LISTS)
+
+
 def _cut_before_words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
     """The same bytes cut before every space that leads visible ASCII, and each text's first piece."""
     _, offset_buffer, byte_buffer = texts.buffers()

@@ -102,6 +102,7 @@ def step_manifest(
     lengths: DataFrame, order: str, settings: BatchSettings = BatchSettings(), intervals: Intervals = Intervals()
 ) -> DataFrame:
     """Per optimizer step of one pass over rows with `n_tokens`: what it holds, and what falls due at it."""
+    settings.require_single_pass()
     steps = with_batch_and_step(with_position(lengths, (), order), settings).groupBy("step")
     return steps.agg(
         F.count("*").alias("n_examples"),

@@ -12,10 +12,13 @@ from tuneframe.functions.numeric import ceil_div
 from tuneframe.sources.scratch import stage
 
 BROADCAST_BYTES = 16 << 20
+RECOMPUTE_BYTES = 4 << 20
 ROWS_PER_SALT = 250_000
 MAX_SALTED_KEYS = 100_000
+
+# Stored bytes per task: what Spark gives a scan, and the least that is worth a task when rows are costly.
 SCAN_TASK_BYTES = 128 << 20
-_LEAST_TASK_BYTES = 256 << 10
+SMALL_TASK_BYTES = 256 << 10
 
 Columns = str | Sequence[str]
 
@@ -47,15 +50,20 @@ def partitions_for(df: DataFrame, bytes_each: int = 8 << 20) -> int:
 def spread(df: DataFrame, key: Columns) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work. A large one is left as it is."""
     cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df)
-    tasks = min(cores, math.ceil(size / _LEAST_TASK_BYTES))
+    tasks = min(cores, math.ceil(size / SMALL_TASK_BYTES))
     if size >= cores * SCAN_TASK_BYTES or tasks <= max(len(df.inputFiles()), 1):
         return df
     return df.repartition(tasks, *names(key))
 
 
+def deal_out_for_model(df: DataFrame, key: Columns) -> DataFrame:
+    """Make many small tasks. Spark sizes tasks by bytes, which says nothing about what a model costs."""
+    return df.repartition(partitions_for(df, SMALL_TASK_BYTES), *names(key))
+
+
 def shared(df: DataFrame) -> DataFrame:
     """Rows that several branches of a plan will read: staged, unless computing them again costs less."""
-    return df if estimated_bytes(df) <= BROADCAST_BYTES else stage(df)
+    return df if estimated_bytes(df) <= RECOMPUTE_BYTES else stage(df)
 
 
 def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -104,5 +112,7 @@ def _measure(table: DataFrame) -> tuple[DataFrame, bool]:
 
     Spark takes an aggregate to be about as large as its input, so only staging tells its real size.
     """
-    table = shared(table)
+    if estimated_bytes(table) <= BROADCAST_BYTES:
+        return table, True
+    table = stage(table)
     return table, estimated_bytes(table) <= BROADCAST_BYTES

@@ -3,22 +3,22 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneframe.functions.seeded import seeded_hash
-from tuneframe.functions.token_arrays import through_first
-from tuneframe.models.columnar import ID_LISTS, padded_batches
+from tuneframe.functions.templates import INSTRUCTION
+from tuneframe.models.columnar import continue_prompts, decode_column, lengths_of
 from tuneframe.models.interfaces import Generator, Resident
 from tuneframe.models.tokenizers import Tokenizer
 from tuneframe.operators.batching import batch_in_order
-from tuneframe.operators.distribution import Columns, names, partitions_for
+from tuneframe.operators.distribution import Columns, deal_out_for_model, names
 from tuneframe.operators.records import format_prompt
 from tuneframe.operators.tokens import decode_tokens, extract_completion, pad_batches, tokenize, truncate_tokens
-from tuneframe.settings import GenerationSettings, require_positive
+from tuneframe.session import ship_package
+from tuneframe.settings import GenerationSettings
 
 PROMPTS_PER_BATCH = 16
-_QUESTION_BYTES_PER_TASK = 256 << 10
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -59,27 +59,16 @@ def generate_ids(
     """Add `prompt_tokens` and `new_ids`: what the model adds to each `question`, through its first end id.
 
     Every row is seeded from its key, so a retried task gives the same ids. A null question gives nulls.
+    Works on streams too.
     """
-    require_positive(batch_size=batch_size)
-    model, pad_id = Resident(model_factory), tokenizer.padding_id
+    model = Resident(model_factory)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("prompt_tokens BIGINT, new_ids ARRAY<INT>")
     def generate(prompts: pa.Array, seeds: pa.Array) -> pa.Array:
-        new_ids = [None] * len(prompts)
-        for rows, ids, mask in padded_batches(prompts, batch_size, pad_id, "left", min_length=1):
-            outputs = model.get().generate(ids, mask, seeds.to_numpy()[rows], settings)
-            for row, output in zip(rows, outputs, strict=True):
-                new_ids[row] = output[ids.shape[1] :][: settings.max_new_tokens]
-        return pa.array(new_ids, ID_LISTS)
-
-    # Spark's own task sizes suit cheap rows. A model needs far smaller tasks, so the rows are dealt out anew.
-    dealt = df if df.isStreaming else df.repartition(partitions_for(df, _QUESTION_BYTES_PER_TASK), *names(key))
-    generated = encode_prompts(dealt, tokenizer, settings.max_length).select(
-        *df.columns,
-        F.array_size("input_ids").cast("long").alias("prompt_tokens"),
-        generate("input_ids", seeded_hash(settings.seed, names(key))).alias("new_ids"),
-    )
-    return generated.withColumn("new_ids", through_first(F.col("new_ids"), tokenizer.end_id))
+        prompt_ids, new_ids = continue_prompts(model.get(), tokenizer, prompts, seeds, settings, batch_size)
+        return pa.StructArray.from_arrays([lengths_of(prompt_ids), new_ids], ["prompt_tokens", "new_ids"])
+
+    return _apply_to_prompts(df, key, generate, settings.seed)
 
 
 def generate_answers(
@@ -90,10 +79,16 @@ def generate_answers(
     settings: GenerationSettings = GenerationSettings(),
     batch_size: int = PROMPTS_PER_BATCH,
 ) -> DataFrame:
-    """Add `prompt_tokens`, `new_tokens` and the decoded `answer` to each `question`; works on streams too."""
-    generated = generate_ids(df, key, model_factory, tokenizer, settings, batch_size)
-    counted = generated.withColumn("new_tokens", F.array_size("new_ids").cast("long"))
-    return decode_tokens(counted, tokenizer, "new_ids", into="answer").drop("new_ids")
+    """Like `generate_ids`, but adding `prompt_tokens`, `new_tokens` and the decoded `answer`."""
+    model = Resident(model_factory)
+
+    @F.arrow_udf("prompt_tokens BIGINT, new_tokens BIGINT, answer STRING")
+    def answer(prompts: pa.Array, seeds: pa.Array) -> pa.Array:
+        prompt_ids, new_ids = continue_prompts(model.get(), tokenizer, prompts, seeds, settings, batch_size)
+        columns = [lengths_of(prompt_ids), lengths_of(new_ids), decode_column(tokenizer, new_ids, skip_special=True)]
+        return pa.StructArray.from_arrays(columns, ["prompt_tokens", "new_tokens", "answer"])
+
+    return _apply_to_prompts(df, key, answer, settings.seed)
 
 
 def decode_answers(
@@ -121,3 +116,15 @@ def generation_stop_report(
             F.avg(n_tokens).alias("mean_tokens"),
         )
     )
+
+
+def _apply_to_prompts(df: DataFrame, key: Columns, run_model: Callable[..., Column], seed: int) -> DataFrame:
+    """Add the fields that a function of prompts and seeds returns.
+
+    Encoding, generating and decoding are one function on purpose. Each Python step of a task takes a worker
+    of its own, and any of those workers might later be the one to load the model.
+    """
+    ship_package(df.sparkSession)
+    rows = df if df.isStreaming else deal_out_for_model(df, key)
+    outputs = run_model(INSTRUCTION.prompt("question"), seeded_hash(seed, names(key)))
+    return rows.withColumn("_outputs", outputs).select(*df.columns, "_outputs.*")

@@ -41,6 +41,7 @@ def build_packed_batches(
 
     Every text is followed by the end id, and blocks have `settings.max_length` ids.
     """
+    settings.require_single_pass()
     block = [*names(group), "block"]
     encoded = tokenize(examples, tokenizer, add_eos=True)
     pieces = range_partitioned(_cut_at_block_ends(encoded, order, settings.max_length, group), block)

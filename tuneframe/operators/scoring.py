@@ -19,7 +19,6 @@ from tuneframe.operators.batching import EVAL_BATCH_SIZE
 from tuneframe.operators.distribution import Columns, lookup, names
 from tuneframe.operators.tokens import next_token_pairs
 from tuneframe.session import ship_package
-from tuneframe.settings import require_positive
 
 SCORE_COLUMNS = ["n_targets", "nll_sum", "n_correct"]
 
@@ -28,7 +27,6 @@ def score_examples(
     df: DataFrame, model_factory: Callable[[], Scorer], pad_id: int, batch_size: int = EVAL_BATCH_SIZE
 ) -> DataFrame:
     """Replace `input_ids` by the sums that the caller's model scores on them. Logits never leave the worker."""
-    require_positive(batch_size=batch_size)
     model = Resident(model_factory)
 
     @F.arrow_udf("n_targets BIGINT, nll_sum DOUBLE, n_correct BIGINT")

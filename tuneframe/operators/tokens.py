@@ -4,13 +4,12 @@ Only encoding and decoding run in Python, on Arrow batches. Everything else stay
 """
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneframe.functions import token_arrays
 from tuneframe.functions.token_arrays import IGNORE_INDEX
-from tuneframe.models.columnar import decode_column, encode_column
+from tuneframe.models.columnar import decode_column, encode_column, lengths_of
 from tuneframe.models.tokenizers import Tokenizer
 from tuneframe.operators.distribution import Columns, names
 from tuneframe.session import ship_package
@@ -34,7 +33,7 @@ def count_tokens(df: DataFrame, tokenizer: Tokenizer, column: str = "text") -> D
 
     @F.arrow_udf("long")
     def measure(texts: pa.Array) -> pa.Array:
-        return pc.list_value_length(encode_column(tokenizer, texts)).cast(pa.int64())
+        return lengths_of(encode_column(tokenizer, texts))
 
     ship_package(df.sparkSession)
     return df.withColumn("n_tokens", measure(column)).drop(column)

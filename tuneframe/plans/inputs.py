@@ -52,6 +52,10 @@ def held_out_scores(spark: SparkSession, folder: str) -> DataFrame:
     return checkpoints.held_out_scores(scores, read_table(spark, folder, "channel_lines"))
 
 
+def console_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(read_table(spark, folder, "console_lines"), "entry_id")
+
+
 def runs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "tuning_runs")
 

@@ -115,12 +115,12 @@ def predict_loss_from_settings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def parse_console_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The metrics that training jobs printed to their consoles, as a table."""
-    return console.parse_console_metrics(read_table(spark, sf_dir, "console_lines"))
+    return console.parse_console_metrics(inputs.console_lines(spark, sf_dir))
 
 
 def console_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The warnings and errors of all training jobs, with their tracebacks put back together."""
-    return console.console_errors(read_table(spark, sf_dir, "console_lines"))
+    return console.console_errors(inputs.console_lines(spark, sf_dir))
 
 
 def _raw_logs(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -57,6 +57,11 @@ class BatchSettings:
         """Examples per optimizer step."""
         return self.batch_size * self.grad_accum
 
+    def require_single_pass(self) -> None:
+        """For work that takes its rows once and in order: refuse settings that it would have to ignore."""
+        if self.epochs != 1 or self.max_steps > 0:
+            raise ValueError("this takes its rows once and in order, so epochs and max_steps do not apply")
+
 
 @dataclass(frozen=True)
 class Intervals:

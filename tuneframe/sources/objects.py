@@ -27,8 +27,6 @@ def scan_objects(spark: SparkSession, locations: str | Sequence[str], pattern: s
     everywhere in Spark, names that start with `_` or `.` are hidden. A missing location is an error.
     """
     locations = names(locations)
-    if not locations:
-        return literal_table(spark, [], "path STRING, length BIGINT, content BINARY")
     root = _common_folder(spark, locations)
     files = spark.read.load(
         [_without_wildcards(location) for location in locations],

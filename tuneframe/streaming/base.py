@@ -16,13 +16,14 @@ from tuneframe.sources.scratch import scratch_scope, stage
 from tuneframe.sources.stored_table import StoredTable
 from tuneframe.sources.tables import literal_table
 
-# Rows count however late they come, so no watermark ever clears the state. It is therefore kept on disk and
-# checkpointed by its changes, unless the session has chosen otherwise.
+# Rows count however late they come, so no watermark ever clears the state. It is therefore kept on disk,
+# checkpointed by its changes and not counted on every write, unless the session has chosen otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _starting = threading.Lock()
 
