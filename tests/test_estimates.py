@@ -15,6 +15,7 @@ from tests.support import assert_rows, encode, grouped, instruction_text, strict
 from tuneframe.jobs.reporting import learn_loss_predictor
 from tuneframe.operators import checkpoints, forecasting, lengths, logs
 from tuneframe.operators.loss_predictor import LossPredictor
+from tuneframe.plans.runs import predict_loss_from_settings
 from tuneframe.sources.tables import SCHEMAS, literal_table
 
 
@@ -177,12 +178,21 @@ def history(spark, run_ids, held_out_shift=0.0):
     return literal_table(spark, settings, SCHEMAS["tuning_runs"]), literal_table(spark, points, SCHEMAS["eval_points"])
 
 
+def error_relative_to_the_median(rows):
+    median = statistics.median(row.actual for row in rows if not row.held_out)
+    held_out = [row for row in rows if row.held_out]
+    return sum(abs(row.actual - row.predicted) for row in held_out) / sum(abs(row.actual - median) for row in held_out)
+
+
+def test_loss_predictor_on_the_recorded_runs(spark, data_folder):
+    rows = predict_loss_from_settings(spark, f"{data_folder}/sf0.1").collect()
+    assert error_relative_to_the_median(rows) < 0.7
+
+
 def test_loss_predictor_beats_the_median_without_seeing_held_out_losses(spark, tmp_path):
     settings, points = history(spark, range(600))
     rows = learn_loss_predictor(settings, points, str(tmp_path)).collect()
-    median = statistics.median(row.actual for row in rows if not row.held_out)
-    held_out = [row for row in rows if row.held_out]
-    assert sum(abs(r.actual - r.predicted) for r in held_out) < 0.3 * sum(abs(r.actual - median) for r in held_out)
+    assert error_relative_to_the_median(rows) < 0.3
 
     predictions = [(row.run_id, row.predicted) for row in rows]
     stored = LossPredictor.load(spark, str(tmp_path))

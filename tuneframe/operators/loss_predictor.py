@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -28,13 +29,26 @@ _NUMBERS = (
     "IF(lora_dropout BETWEEN 0 AND 1, lora_dropout - 0.05, 0)",
     "IF(warmup_ratio BETWEEN 0 AND 1, warmup_ratio - 0.03, 0)",
 )
-# Categories, with the number of slots that their values are hashed into.
-_CATEGORIES = {"base_model": 256, "scheduler": 32}
+# The commonest values of these columns each get a weight. Any others count as average, like unseen ones.
+_CATEGORIES = ("base_model", "scheduler")
+_MAX_LEVELS = 500
 
 _RIDGE = 0.003
 # A dataset's effect is damped as if it had this many further runs that showed none.
 _DATASET_PRIOR_RUNS = 5
-_REGRESSION_SCHEMA = "intercept DOUBLE, weights ARRAY<DOUBLE>"
+_REGRESSION_SCHEMA = "levels ARRAY<STRING>, intercept DOUBLE, weights ARRAY<DOUBLE>"
+
+
+class Regression(NamedTuple):
+    """A weight for every numeric feature, then for every level such as 'scheduler=cosine'."""
+
+    levels: list[str]
+    intercept: float
+    weights: list[float]
+
+    def prediction(self) -> Column:
+        terms = F.zip_with(_features(self.levels), F.lit(self.weights), lambda feature, weight: feature * weight)
+        return F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
 
 
 @dataclass(frozen=True)
@@ -44,49 +58,45 @@ class LossPredictor:
     There may be any number of datasets, so their effects stay a table and are joined in.
     """
 
-    intercept: float
-    weights: list[float]
+    regression: Regression
     dataset_effects: DataFrame
 
     @classmethod
     def fit(cls, runs: DataFrame) -> LossPredictor:
         """Learn from one or more runs with their settings and a `final_loss`."""
-        labelled = runs.select(array_to_vector(_features()).alias("features"), F.col("final_loss").alias("label"))
-        regression = LinearRegression(regParam=_RIDGE, solver="normal").fit(labelled)
-        intercept, weights = regression.intercept, regression.coefficients.toArray().tolist()
-        residual = F.sum(F.col("final_loss") - _regressed(intercept, weights))
-        effect = residual / (F.count("*") + _DATASET_PRIOR_RUNS)
-        return cls(intercept, weights, runs.dropna(subset="dataset").groupBy("dataset").agg(effect.alias("effect")))
+        counted = runs.select(F.explode(_own_levels()).alias("level")).groupBy("level").count()
+        levels = [row.level for row in counted.orderBy(F.desc("count"), "level").take(_MAX_LEVELS)]
+        labelled = runs.select(array_to_vector(_features(levels)).alias("features"), "final_loss")
+        fitted = LinearRegression(labelCol="final_loss", regParam=_RIDGE, solver="normal").fit(labelled)
+        regression = Regression(levels, fitted.intercept, fitted.coefficients.toArray().tolist())
+
+        effect = F.sum(F.col("final_loss") - regression.prediction()) / (F.count("*") + _DATASET_PRIOR_RUNS)
+        return cls(regression, runs.dropna(subset="dataset").groupBy("dataset").agg(effect.alias("effect")))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LossPredictor:
-        regression = spark.read.parquet(storage.child(folder, "regression")).first()
-        return cls(*regression, spark.read.parquet(storage.child(folder, "dataset_effects")))
+        regression = Regression(*spark.read.parquet(storage.child(folder, "regression")).first())
+        return cls(regression, spark.read.parquet(storage.child(folder, "dataset_effects")))
 
     def save(self, folder: str) -> LossPredictor:
         """Store the model as two tables, and return one that reads its dataset effects from there."""
-        spark = self.dataset_effects.sparkSession
-        regression = literal_table(spark, [(self.intercept, self.weights)], _REGRESSION_SCHEMA)
+        regression = literal_table(self.dataset_effects.sparkSession, [self.regression], _REGRESSION_SCHEMA)
         storage.save_table(regression, storage.child(folder, "regression"))
         effects = storage.save_table(self.dataset_effects, storage.child(folder, "dataset_effects"))
-        return LossPredictor(self.intercept, self.weights, effects)
+        return LossPredictor(self.regression, effects)
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add `predicted` to any rows of settings, whether or not such settings were seen before."""
-        predicted = _regressed(self.intercept, self.weights) + F.zeroifnull("effect")
+        predicted = self.regression.prediction() + F.zeroifnull("effect")
         adjusted = lookup(runs, self.dataset_effects, "dataset", salt_by="run_id", how="left")
         return adjusted.select(*runs.columns, predicted.alias("predicted"))
 
 
-def _features() -> Column:
-    numbers = f"transform(array({', '.join(_NUMBERS)}), x -> IF(abs(x) < double('inf'), x, 0D))"
-    indicators = (
-        f"transform(sequence(0, {slots - 1}), slot -> IF(slot = pmod(xxhash64({name}), {slots}), 1D, 0D))"
-        for name, slots in _CATEGORIES.items()
-    )
-    return F.expr(" || ".join([numbers, *indicators]))
+def _own_levels() -> Column:
+    return F.array(*(F.concat_ws("=", F.lit(name), name) for name in _CATEGORIES))
 
 
-def _regressed(intercept: float, weights: list[float]) -> Column:
-    terms = F.zip_with(_features(), F.lit(weights), lambda feature, weight: feature * weight)
-    return F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)
+def _features(levels: list[str]) -> Column:
+    numbers = F.expr(f"transform(array({', '.join(_NUMBERS)}), x -> IF(abs(x) < double('inf'), x, 0D))")
+    indicators = F.transform(F.lit(levels), lambda level: F.array_contains(_own_levels(), level).cast("double"))
+    return F.concat(numbers, indicators)
