@@ -12,7 +12,7 @@ from tests.support import assert_rows
 from tuneframe.functions.numeric import integer_order
 from tuneframe.operators import distribution
 from tuneframe.operators.running import ID_LEVELS, latest_before, min_before, sum_before, with_position, with_running
-from tuneframe.operators.shuffling import seeded_shuffle, train_eval_split
+from tuneframe.operators.shuffling import head_of_shuffle, seeded_shuffle, train_eval_split
 
 
 @pytest.mark.parametrize("levels", [ID_LEVELS, (1, 2), (12,)])
@@ -75,6 +75,15 @@ def test_shuffle_depends_on_the_seed_and_not_on_partitioning(spark, spark_settin
     assert places(spark.range(500), 43) != first
 
 
+@pytest.mark.parametrize("length", [1, 40, 5000])
+def test_the_head_of_a_shuffle_is_the_start_of_the_whole(spark, length):
+    rows = spark.range(3000).selectExpr("id", "IF(id < 7, 'small', 'large') AS g")
+    columns = ["g", "id", "pos", "n"]
+    whole = seeded_shuffle(rows, "id", group="g", total="n").where(F.col("pos") < length)
+    head = head_of_shuffle(rows, "id", length, group="g", total="n")
+    assert_rows(head.select(columns), whole.select(columns).collect())
+
+
 @pytest.mark.parametrize("n, eval_size, n_eval", [(24_887, 0.1, 2_489), (100, 0.07, 7), (2, 0.1, 1), (30, 0.1, 3)])
 def test_split_sizes_are_exact(spark, n, eval_size, n_eval):
     sizes = train_eval_split(spark.range(n), "id", eval_size).groupBy("split").count()

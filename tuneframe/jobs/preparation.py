@@ -25,6 +25,7 @@ from tuneframe.functions.templates import DIALOGUE, INSTRUCTION, Template
 from tuneframe.jobs.support import describe_rows, log_rows, run_together
 from tuneframe.operators.distribution import Columns, broadcast_if_small, names
 from tuneframe.operators.records import pair_turns, prepare_examples, rejected_body, select_fields
+from tuneframe.operators.shuffling import in_shuffled_order
 from tuneframe.settings import EVAL, EVAL_SIZE, SEED, TRAIN, RecordKeys
 from tuneframe.sources import json_arrays, storage
 from tuneframe.sources.json_arrays import MIN_RECORDS_TO_SPLIT, OK
@@ -149,16 +150,15 @@ def store_records(pairs: DataFrame, key: Columns, output: str, recipe: Recipe, g
 def publish_records(records: DataFrame, key: Columns, output: str, recipe: Recipe) -> Prepared:
     """Write both splits and the rejected records from a stored `records` table."""
     is_kept = F.isnull("reason")
-    # The hash that gave each group its `pos` also interleaves the groups at random.
-    kept = records.where(is_kept).withColumn("_hash", seeded_hash(recipe.seed, names(key)))
+
+    def write_split(split: str, path: str) -> None:
+        write_jsonl(in_shuffled_order(records.where(is_kept & (F.col("split") == split)), key, recipe.seed), path)
+
     counts, *_ = run_together(
         records.sparkSession,
         records.groupBy("split").agg(F.count("*"), F.count_if(is_kept)).collect,
         partial(storage.save_table, records.where(~is_kept).drop("pos", "text"), storage.child(output, "rejected")),
-        *(
-            partial(write_jsonl, kept.where(F.col("split") == split), path, order_by=["_hash", *names(key)])
-            for split, path in recipe.split_paths(output).items()
-        ),
+        *(partial(write_split, split, path) for split, path in recipe.split_paths(output).items()),
     )
     sizes = {TRAIN: SplitSize(), EVAL: SplitSize()} | {split: SplitSize(*numbers) for split, *numbers in counts}
     for split, size in sizes.items():

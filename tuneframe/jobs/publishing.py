@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tuneframe.jobs.support import describe_rows
 from tuneframe.operators.channels import INPUT
-from tuneframe.operators.distribution import broadcast_if_small
-from tuneframe.sources.jsonl import range_partitioned
+from tuneframe.operators.distribution import broadcast_if_small, range_partitioned
 from tuneframe.sources.scratch import stage
 
 

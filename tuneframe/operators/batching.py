@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from tuneframe.functions.numeric import ceil_div, int_div, is_multiple
 from tuneframe.models.tokenizers import Tokenizer
-from tuneframe.operators.distribution import Columns, lookup, names, partitions_for
+from tuneframe.operators.distribution import MAX_ORDERED_FILES, Columns, lookup, names, partitions_for
 from tuneframe.operators.running import with_position
-from tuneframe.operators.shuffling import seeded_shuffle
+from tuneframe.operators.shuffling import head_of_shuffle, seeded_shuffle
 from tuneframe.operators.tokens import causal_labels, pad_batches, tokenize, truncate_tokens
 from tuneframe.settings import BatchSettings, Intervals, require_positive
-from tuneframe.sources.jsonl import MAX_ORDERED_FILES
 
 EVAL_BATCH_SIZE = 8
 
@@ -40,9 +39,14 @@ def assign_batches(df: DataFrame, key: Columns, settings: BatchSettings, group:
     repeated = _with_epoch_count(df, key, settings, group).withColumn(
         "epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_epochs") - 1))
     )
-    shuffled = seeded_shuffle(repeated, key, settings.seed + F.col("epoch"), [*group, "epoch"], total="_n")
+    seed, each_epoch = settings.seed + F.col("epoch"), [*group, "epoch"]
     steps_per_epoch = ceil_div("_n", settings.step_size)
-    n_steps = F.lit(settings.max_steps) if settings.max_steps > 0 else steps_per_epoch * settings.epochs
+    if settings.max_steps > 0:
+        shuffled = head_of_shuffle(repeated, key, settings.max_steps * settings.step_size, seed, each_epoch, "_n")
+        n_steps = F.lit(settings.max_steps)
+    else:
+        shuffled = seeded_shuffle(repeated, key, seed, each_epoch, "_n")
+        n_steps = steps_per_epoch * settings.epochs
     planned = with_batch_and_step(shuffled, settings).withColumns(
         {"step": F.col("epoch") * steps_per_epoch + F.col("step"), "n_steps": n_steps.cast("long")}
     )
@@ -59,8 +63,8 @@ def build_training_batches(
 ) -> DataFrame:
     """Shuffled, tokenized, truncated, right-padded and labelled micro-batches from a `text` column.
 
-    Only the rows within the step limit are tokenized. The number of steps is known, so rows go straight to
-    the partition for their range of steps: one shuffle serves both padding and writing in step order.
+    Only the rows within the step limit are shuffled and tokenized. The number of steps is known, so rows go
+    straight to the partition for their range of steps: one shuffle serves padding and writing in step order.
     """
     planned = assign_batches(examples.select(*names(key), "text"), key, settings)
     encoded = truncate_tokens(tokenize(planned, tokenizer).drop("text"), settings.max_length)

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from tuneframe.functions.numeric import int_div
 from tuneframe.models.tokenizers import Tokenizer
 from tuneframe.operators.batching import with_batch_and_step
-from tuneframe.operators.distribution import Columns, names
+from tuneframe.operators.distribution import Columns, names, range_partitioned
 from tuneframe.operators.running import with_offset
 from tuneframe.operators.tokens import causal_labels, pad_to, tokenize
 from tuneframe.settings import BatchSettings, require_positive
-from tuneframe.sources.jsonl import range_partitioned
 from tuneframe.sources.scratch import stage
 
 BLOCK_SIZE = 2048

@@ -4,11 +4,19 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tuneframe.functions.numeric import int_div
 from tuneframe.functions.seeded import HASH_BITS, seeded_hash
-from tuneframe.operators.distribution import Columns, names, shuffle_partitions
+from tuneframe.operators.distribution import (
+    MAX_ORDERED_FILES,
+    Columns,
+    broadcast_if_small,
+    names,
+    partitions_for,
+    shuffle_partitions,
+)
 from tuneframe.operators.running import with_offset
 from tuneframe.settings import EVAL, EVAL_SIZE, SEED, TRAIN
 
@@ -21,14 +29,40 @@ def seeded_shuffle(
 ) -> DataFrame:
     """Add `pos`, a random permutation 0..n-1 of each group that depends only on the seed and the keys.
 
-    `key` must be unique within a group. Rows are ordered by a seeded hash of it. Hashes are uniform, so one
-    level of buckets cuts even the largest group evenly; their number does not affect the result.
+    `key` must be unique within a group, and `total` optionally names a column for n. Rows are ordered by a
+    seeded hash of their key. Hashes are uniform, so one level of buckets cuts even the largest group evenly;
+    their number does not affect the result.
     """
-    key = names(key)
-    bucket_bits = min((shuffle_partitions(df) * _BUCKETS_PER_PARTITION).bit_length(), _MAX_BUCKET_BITS)
-    hashed = df.withColumn("_hash", seeded_hash(seed, key))
-    placed = with_offset(hashed, group, ["_hash", *key], F.lit(1), "pos", total, [HASH_BITS - bucket_bits])
-    return placed.drop("_hash")
+    hashed = df.withColumn("_hash", seeded_hash(seed, names(key)))
+    return with_offset(hashed, group, ["_hash", *names(key)], F.lit(1), "pos", total, [_bucket_shift(df)]).drop("_hash")
+
+
+def head_of_shuffle(
+    df: DataFrame, key: Columns, length: int, seed: Column | int = SEED, group: Columns = (), total: str | None = None
+) -> DataFrame:
+    """The rows of `seeded_shuffle` with `pos` below `length`.
+
+    The buckets are counted first, and only the rows of those that reach into the head are shuffled.
+    """
+    bucket = [*names(group), "_bucket"]
+    hashed = df.withColumn("_hash", seeded_hash(seed, names(key)))
+    bucketed = hashed.withColumn("_bucket", F.shiftright("_hash", _bucket_shift(df)))
+    starts = with_offset(bucketed.groupBy(*bucket).count(), group, "_bucket", F.col("count"), "_start", total, ())
+    reached = broadcast_if_small(starts.where(F.col("_start") < length).drop("count"))
+    pos = F.col("_start") + F.row_number().over(Window.partitionBy(*bucket).orderBy("_hash", *names(key))) - 1
+    placed = bucketed.join(reached, bucket).withColumn("pos", pos)
+    return placed.where(F.col("pos") < length).drop("_hash", "_bucket", "_start")
+
+
+def in_shuffled_order(df: DataFrame, key: Columns, seed: int = SEED) -> DataFrame:
+    """The rows arranged for writing: each group in the order of its `pos`, the groups interleaved at random.
+
+    Equal ranges of hashes hold equally many rows, so no pass over the data is needed to find the ranges.
+    """
+    n_files = min(partitions_for(df), MAX_ORDERED_FILES)
+    file = int_div("_hash", 2**HASH_BITS // n_files + 1).cast("int")
+    hashed = df.withColumn("_hash", seeded_hash(seed, names(key)))
+    return hashed.repartitionById(n_files, file).sortWithinPartitions("_hash", *names(key)).drop("_hash")
 
 
 def train_eval_split(
@@ -52,3 +86,8 @@ def train_eval_split(
     if require_train:
         split = F.when(n_eval < F.col("_n"), split).otherwise(F.raise_error("the train split would be empty"))
     return seeded_shuffle(df, key, seed, group, total="_n").withColumn("split", split).drop("_n")
+
+
+def _bucket_shift(df: DataFrame) -> int:
+    """The low bits of a hash that do not count towards its bucket."""
+    return HASH_BITS - min((shuffle_partitions(df) * _BUCKETS_PER_PARTITION).bit_length(), _MAX_BUCKET_BITS)

@@ -10,21 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tuneframe.functions import strict_json
-from tuneframe.operators.distribution import Columns, broadcast_if_small, names, shuffle_partitions
+from tuneframe.operators.distribution import Columns, broadcast_if_small, names, range_partitioned
 from tuneframe.sources import storage
 from tuneframe.sources.scratch import stage
 
 EXAMPLE_SCHEMA = "text STRING"
 
-# Part files are numbered with five digits; beyond that, name order would no longer be row order.
-MAX_ORDERED_FILES = 100_000
-
-
-def range_partitioned(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Deal the rows into consecutive ranges, which become files whose names sort in the same order."""
-    limit = [MAX_ORDERED_FILES] if shuffle_partitions(df) > MAX_ORDERED_FILES else []
-    return df.repartitionByRange(*limit, *order_by)
-
 
 def write_jsonl(df: DataFrame, path: str, columns: Columns = "text", order_by: Sequence[Column | str] = ()) -> None:
     """Write one UTF-8 JSON object per row into a folder of files, in place of any earlier output.
