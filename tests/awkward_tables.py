@@ -42,8 +42,8 @@ HOT_RUN = 10
 BROKEN = [None, NAN, INF, -INF]
 
 
-def write_awkward_tables(folder) -> str:
-    rng = random.Random(1)
+def write_awkward_tables(folder, seed: int) -> str:
+    rng = random.Random(seed)
     lines = _channel_lines(rng)
     train_points, eval_points = _logs(rng)
     rows = {

@@ -24,6 +24,7 @@ def pytest_addoption(parser):
         default=f"{AWKWARD},sf0.01",
         help=f"comma-separated folders of TEST_DATA_DIR to check the queries on; '{AWKWARD}' is built by the tests",
     )
+    parser.addoption("--awkward-seed", type=int, default=1, help="draws another set of awkward tables")
 
 
 def pytest_generate_tests(metafunc):
@@ -62,8 +63,9 @@ def data_folder():
 
 
 @pytest.fixture(scope="session")
-def awkward(spark, tmp_path_factory):
-    return Tables(spark, write_awkward_tables(tmp_path_factory.mktemp(AWKWARD)))
+def awkward(request, spark, tmp_path_factory):
+    seed = request.config.getoption("--awkward-seed", default=1)
+    return Tables(spark, write_awkward_tables(tmp_path_factory.mktemp(AWKWARD), seed))
 
 
 @contextmanager

@@ -11,12 +11,12 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, encode, grouped, instruction_text, strict_object
+from tests.support import assert_rows, encode, frame, grouped, instruction_text, strict_object
 from tuneframe.jobs.reporting import learn_loss_predictor
 from tuneframe.operators import checkpoints, forecasting, lengths, logs
 from tuneframe.operators.loss_predictor import LossPredictor
 from tuneframe.plans.runs import predict_loss_from_settings
-from tuneframe.sources.tables import SCHEMAS, literal_table
+from tuneframe.sources.tables import SCHEMAS
 
 
 def assert_quantiles(values, estimates, error):
@@ -77,7 +77,7 @@ def test_token_budget_holds_when_most_of_a_mixed_corpus_is_not_tokenized(spark,
         (rng.choice(["large"] * 30 + ["small"]), json.dumps({"Question": "Why?", "Response": answer}))
         for answer in answers
     ]
-    df = spark.createDataFrame([(i, *record) for i, record in enumerate(records)], ["record_id", "corpus", "body"])
+    df = frame([(i, *record) for i, record in enumerate(records)], ["record_id", "corpus", "body"])
     assert_budget(lengths.estimate_token_budget(df, tokenizer).collect(), records)
 
 
@@ -106,7 +106,7 @@ def test_uncertainty_with_one_dominant_example_and_without_any_spread(spark):
     dominated = [(1, 2_000_000_000, 2e9)] + [(1, 1, 3.0)] * 9
     uniform = [(2, n_targets, 1.1 * n_targets) for n_targets in range(1, 500)]
     rows = [(0, *row) for row in dominated + uniform]
-    scores = spark.createDataFrame(rows, ["run_id", "step", "n_targets", "nll_sum"])
+    scores = frame(rows, ["run_id", "step", "n_targets", "nll_sum"])
     errors = {row.step: row.std_error for row in checkpoints.loss_uncertainty(scores).collect()}
     absent = 0.9**10
     assert errors[1] == pytest.approx(2 * math.sqrt(absent * (1 - absent)), rel=1e-3)
@@ -140,7 +140,7 @@ def test_forecast_recovers_curves_without_noise(spark):
     shapes = {1: (1.2, 30.0, 0.437), 2: (0.5, -2.0, 1.99), 3: (2.0, 0.0, 1.0), 4: (1.0, 5.0, 0.051)}
     curves = {run: [(s, a + b * s**-c) for s in range(1, 400, 3)] for run, (a, b, c) in shapes.items()}
     rows = [(run, *point) for run, curve in curves.items() for point in [(0, 9.0), *curve]]
-    fits = forecasting.forecast_loss(spark.createDataFrame(rows, ["run_id", "step", "loss"])).collect()
+    fits = forecasting.forecast_loss(frame(rows, ["run_id", "step", "loss"])).collect()
     assert_best_fits(fits, curves)
     assert all(fit.rmse < 1e-4 for fit in fits)
 
@@ -160,11 +160,11 @@ def test_smooth_loss_curves(tables, result):
 
 def test_smoothing_remembers_a_huge_loss_for_as_long_as_the_recurrence_does(spark):
     curve = [(step, 1e300 if step == 300 else 1.5) for step in range(1, 2000)]
-    points = spark.createDataFrame([(1, *point) for point in curve], ["run_id", "step", "loss"])
+    points = frame([(1, *point) for point in curve], ["run_id", "step", "loss"])
     assert_rows(logs.smooth_loss_curves(points, decay=0.5), smoothed(1, curve, decay=0.5))
 
 
-def history(spark, run_ids, held_out_shift=0.0):
+def history(run_ids, held_out_shift=0.0):
     """Made-up runs whose final loss follows their base model, rate and dataset."""
     rng, settings, points, now = random.Random(5), [], [], datetime(2026, 3, 1)
     for run_id in run_ids:
@@ -175,7 +175,7 @@ def history(spark, run_ids, held_out_shift=0.0):
         rest = (Decimal("0.03"), "cosine", 0.3, 10, 50, 100, 512, 16, 32, 0.05)
         settings.append((run_id, "job", str(dataset), model, now, 1.0, run_id % 3, 4, 200, 1, rate, *rest))
         points.append((run_id, run_id, 200, now, loss + held_out_shift * (run_id % 5 == 0), None))
-    return literal_table(spark, settings, SCHEMAS["tuning_runs"]), literal_table(spark, points, SCHEMAS["eval_points"])
+    return frame(settings, SCHEMAS["tuning_runs"]), frame(points, SCHEMAS["eval_points"])
 
 
 def error_relative_to_the_median(rows):
@@ -190,21 +190,21 @@ def test_loss_predictor_on_the_recorded_runs(spark, data_folder):
 
 
 def test_loss_predictor_beats_the_median_without_seeing_held_out_losses(spark, tmp_path):
-    settings, points = history(spark, range(600))
+    settings, points = history(range(600))
     rows = learn_loss_predictor(settings, points, str(tmp_path)).collect()
     assert error_relative_to_the_median(rows) < 0.3
 
     predictions = [(row.run_id, row.predicted) for row in rows]
     stored = LossPredictor.load(spark, str(tmp_path))
     assert_rows(stored.predict(settings).select("run_id", "predicted"), predictions)
-    shifted = learn_loss_predictor(*history(spark, range(600), held_out_shift=5.0), str(tmp_path))
+    shifted = learn_loss_predictor(*history(range(600), held_out_shift=5.0), str(tmp_path))
     assert_rows(shifted.select("run_id", "predicted"), predictions)
 
 
 def test_loss_predictor_with_one_run_or_none_to_learn_from(spark, tmp_path):
-    rows = learn_loss_predictor(*history(spark, [5, 6]), str(tmp_path / "one")).orderBy("run_id").collect()
+    rows = learn_loss_predictor(*history([5, 6]), str(tmp_path / "one")).orderBy("run_id").collect()
     assert [row.predicted for row in rows] == pytest.approx([rows[1].actual] * 2)
-    assert learn_loss_predictor(*history(spark, [5]), str(tmp_path / "none")).first().predicted is None
+    assert learn_loss_predictor(*history([5]), str(tmp_path / "none")).first().predicted is None
 
 
 @pytest.mark.query("predict_loss_from_settings")

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
-from tests.support import NAN, assert_rows, data_files, grouped, jsonl_texts
+from tests.support import NAN, assert_rows, data_files, frame, grouped, jsonl_texts
 from tuneframe.jobs import corpus, evaluation, inference, loading, preparation, publishing, training_data
 from tuneframe.jobs.incremental import ExampleStore, MetricStore
 from tuneframe.jobs.preparation import Recipe, SplitSize
@@ -66,7 +66,7 @@ def test_prepare_sft_writes_nothing_if_there_is_nothing_to_train_on(awkward, tmp
 
 def test_prepare_dialogue_sft_writes_the_answered_turns(spark, tmp_path):
     turns = [(1, 0, "system", "Be brief."), (1, 1, "user", "Hi"), (1, 5, "assistant", "Hello"), (1, 6, "user", "Bye")]
-    preparation.prepare_dialogue_sft(spark.createDataFrame(turns, SCHEMAS["conversations"]), str(tmp_path))
+    preparation.prepare_dialogue_sft(frame(turns, SCHEMAS["conversations"]), str(tmp_path))
     assert jsonl_texts(tmp_path / "train") + jsonl_texts(tmp_path / "eval") == ["### Human: Hi\n### Assistant: Hello"]
 
 
@@ -152,13 +152,13 @@ def test_publish_splits_reports_what_was_sent(tables, tmp_path):
     assert sorted(map(len, published)) == sorted(row.n_files for row in report)
 
 
-def lines_table(spark, *rows):
-    return spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], SCHEMAS["channel_lines"])
+def lines_table(*rows):
+    return frame([(i, *row) for i, row in enumerate(rows)], SCHEMAS["channel_lines"])
 
 
 def test_publishing_again_replaces_only_the_splits_sent(spark, tmp_path):
-    publishing.publish_splits(lines_table(spark, *[("a", "train", "old")] * 9, ("b", "eval", "kept")), str(tmp_path))
-    report = publishing.publish_splits(lines_table(spark, ("a", "train", "\ufeffnew")), str(tmp_path))
+    publishing.publish_splits(lines_table(*[("a", "train", "old")] * 9, ("b", "eval", "kept")), str(tmp_path))
+    report = publishing.publish_splits(lines_table(("a", "train", "\ufeffnew")), str(tmp_path))
     assert_rows(report, [("a", "train", 1, 7, 1)])
     assert sorted(path.read_text("utf-8") for path in tmp_path.glob("*/*/part-*")) == ["kept\n", "\ufeffnew\n"]
 
@@ -166,7 +166,7 @@ def test_publishing_again_replaces_only_the_splits_sent(spark, tmp_path):
 def test_a_failed_publication_names_its_split(spark, tmp_path):
     (tmp_path / "file").write_text("not a folder")
     with pytest.raises(publishing.PublishError, match="medical/train"):
-        publishing.publish_splits(lines_table(spark, ("medical", "train", "{}")), str(tmp_path / "file" / "prefix"))
+        publishing.publish_splits(lines_table(("medical", "train", "{}")), str(tmp_path / "file" / "prefix"))
 
 
 def test_load_channels_from_folders(spark, tmp_path, caplog):
@@ -190,7 +190,7 @@ def test_load_channels_from_folders(spark, tmp_path, caplog):
     refusals = [
         (inputs, "missing input: test"),
         ({"eval": inputs["eval"]}, "eval has 1 malformed"),
-        (lines_table(spark, ("d", "train", '{"text": "a"}')), "d/eval is missing"),
+        (lines_table(("d", "train", '{"text": "a"}')), "d/eval is missing"),
     ]
     for source, message in refusals:
         with pytest.raises(loading.UnloadableInputError, match=message):
@@ -238,7 +238,7 @@ def test_the_model_is_handed_the_settings_and_cut_at_its_end_id_or_the_limit(spa
             report = f"{settings.temperature} {settings.top_k} {settings.top_p} {settings.max_new_tokens}"
             return [[*row, *tokenizer.encode([report])[0], tokenizer.end_id, 40, 40] for row in input_ids.tolist()]
 
-    requests = spark.createDataFrame([(1, "Hi")], ["request_id", "question"])
+    requests = frame([(1, "Hi")], ["request_id", "question"])
     answer = partial(inference.write_answers, requests, str(tmp_path), ReportsItsSettings, tokenizer)
     assert answer().first().answer == "0.7 50 0.9 200"
     assert answer(GenerationSettings(max_new_tokens=3)).first().answer == "0.7"
@@ -285,9 +285,9 @@ def test_example_store_is_unmoved_by_order_and_repeats_of_loads(spark, tmp_path,
     newer += [(6, "c.json", NOW, b"["), upload(7, "d.json", "d7", "x")]
     examples = ExampleStore(spark, str(tmp_path))
     for load in (newer, older):
-        examples.load(spark.createDataFrame(load, SCHEMAS["source_files"]))
+        examples.load(frame(load, SCHEMAS["source_files"]))
     files = set(tmp_path.glob("examples/*/part-*"))
-    examples.load(spark.createDataFrame(older + newer, SCHEMAS["source_files"]))
+    examples.load(frame(older + newer, SCHEMAS["source_files"]))
 
     assert set(tmp_path.glob("examples/*/part-*")) == files
     kept = [("a.json", 1, 4, "a4"), ("c.json", 0, 3, "c1"), ("d.json", 0, 8, "d8")]
@@ -298,8 +298,8 @@ def test_example_store_is_unmoved_by_order_and_repeats_of_loads(spark, tmp_path,
 
 def test_metric_store_keeps_the_highest_entry_of_each_log(spark, tmp_path):
     def load(train, evals):
-        train_log = spark.createDataFrame(train, SCHEMAS["train_points"])
-        metrics.load(train_log, spark.createDataFrame(evals, SCHEMAS["eval_points"]))
+        train_log = frame(train, SCHEMAS["train_points"])
+        metrics.load(train_log, frame(evals, SCHEMAS["eval_points"]))
 
     metrics = MetricStore(spark, str(tmp_path))
     load([(5, 1, 10, NOW, None, NAN, 0.1, 0.2), (2, 1, 20, NOW, 2.0, 0.5, 0.1, 0.2)], [(1, 1, 10, NOW, 1.5, 0.6)])

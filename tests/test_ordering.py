@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 from tuneframe.functions.numeric import integer_order
 from tuneframe.operators import distribution
 from tuneframe.operators.running import ID_LEVELS, latest_before, min_before, sum_before, with_position, with_running
@@ -30,18 +30,18 @@ def test_running_aggregates_cross_chunks_of_any_density(spark, levels):
     value = F.col("value")
     latest = latest_before("latest", "id", "value", where=value.isNotNull())
     aggregates = sum_before("sum", value, total="total"), min_before("min", value), latest
-    result = with_running(spark.createDataFrame(rows, ["g", "id", "value"]), "g", "id", *aggregates, levels=levels)
+    result = with_running(frame(rows, ["g", "id", "value"]), "g", "id", *aggregates, levels=levels)
     assert_rows(result.select("g", "id", "sum", "min", "latest.value", "total"), expected)
 
 
 def test_null_keys_are_refused_rather_than_dropped(spark):
     with pytest.raises(PySparkException, match="cannot order rows"):
-        with_position(spark.createDataFrame([("a", 1), (None, 2)], ["g", "id"]), "g", "id").collect()
+        with_position(frame([("a", 1), (None, 2)], ["g", "id"]), "g", "id").collect()
 
 
 def test_integer_order_follows_the_doubles(spark):
     numbers = [-1.7e308, -1.0, -5e-324, 0.0, 5e-324, 1e-9, 1.0, 1.0 + 1e-9, 1.7e308]
-    orders = [row[0] for row in spark.createDataFrame(zip(numbers), ["x"]).select(integer_order("x")).collect()]
+    orders = [row[0] for row in frame(zip(numbers), ["x"]).select(integer_order("x")).collect()]
     assert orders == sorted(set(orders))
 
 
@@ -50,8 +50,8 @@ def test_lookup_splits_a_hot_key_and_keeps_every_row(spark, as_if_large, monkeyp
     monkeypatch.setattr(distribution, "MAX_SALTED_KEYS", 2)
     rows = list(enumerate(["hot"] * 900 + [None] * 30 + ["warm"] * 20 + ["unknown"] * 10 + ["rare"]))
     table = {"hot": 1, "warm": 2, "rare": 3, "unused": 4}
-    values = spark.createDataFrame(table.items(), ["key", "value"])
-    joined = distribution.lookup(spark.createDataFrame(rows, ["id", "key"]), values, "key", "id", how)
+    values = frame(table.items(), ["key", "value"])
+    joined = distribution.lookup(frame(rows, ["id", "key"]), values, "key", "id", how)
     assert_rows(joined, [(key, i, table.get(key)) for i, key in rows if key in table or how == "left"])
     assert "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == "hot")).collect()

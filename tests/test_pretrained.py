@@ -1,0 +1,36 @@
+"""The wrapper for real transformers, on a tiny one with random weights. Skipped without its libraries."""
+
+import numpy as np
+import pytest
+
+from tuneframe.models import pretrained
+from tuneframe.settings import GenerationSettings
+
+
+@pytest.fixture
+def model(tmp_path):
+    pytest.importorskip("torch")
+    transformers = pytest.importorskip("transformers")
+    config = transformers.GPT2Config(vocab_size=32, n_positions=64, n_embd=8, n_layer=1, n_head=1)
+    transformers.GPT2LMHeadModel(config).save_pretrained(tmp_path)
+    return pretrained.PretrainedModel(str(tmp_path), end_id=0)
+
+
+def test_a_row_is_continued_alike_alone_and_padded_in_a_batch(model):
+    settings = GenerationSettings(max_new_tokens=8)
+    (alone,) = model.generate(np.array([[5, 6]]), np.array([[1, 1]]), np.array([7]), settings)
+    ids, mask = np.array([[0, 5, 6], [1, 2, 3]]), np.array([[0, 1, 1], [1, 1, 1]])
+    padded, _ = model.generate(ids, mask, np.array([7, 8]), settings)
+    assert padded[1 : len(alone) + 1].tolist() == alone.tolist()
+
+
+def test_random_weights_score_about_as_well_as_guessing(model):
+    losses, predicted = model.score(np.array([[1, 2, 3, 4]]), np.ones((1, 4), np.int64))
+    assert predicted.shape == (1, 3)
+    assert losses == pytest.approx(np.full((1, 3), np.log(32)), abs=0.5)
+
+
+def test_missing_libraries_are_named(monkeypatch):
+    monkeypatch.setattr(pretrained, "transformers", None)
+    with pytest.raises(ImportError, match="torch and transformers"):
+        pretrained.PretrainedModel("any", end_id=0)

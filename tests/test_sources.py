@@ -7,7 +7,7 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_rows, data_files, jsonl_texts
+from tests.support import assert_rows, data_files, frame, jsonl_texts
 from tuneframe.sources import json_arrays, jsonl, storage
 from tuneframe.sources.objects import scan_objects
 from tuneframe.sources.scratch import scratch_scope, stage
@@ -44,7 +44,7 @@ def test_large_files_are_parsed_in_parts_unless_the_cuts_were_wrong(spark, as_if
         "leading comma": "[" + " " * 420 + "," + whole[1:],
         "closed early": f"{whole}, {whole[1:]}",
     }
-    objects = spark.createDataFrame([(name, text.encode()) for name, text in files.items()], ["path", "content"])
+    objects = frame([(name, text.encode()) for name, text in files.items()], ["path", "content"])
     parts = json_arrays.parse_objects(objects)
     assert (parts.where("object_key = 'whole'").count() > 3) == is_cut
     assert_rows(json_arrays.unreadable_files(parts), [(name, "malformed") for name in files if name != "whole"])
@@ -56,7 +56,7 @@ def test_jsonl_keeps_order_and_content_and_replaces_earlier_output(spark, tmp_pa
     path = str(tmp_path / "new" / "export")
     texts = [f'{i} "quoted" \\ \r\n\u2028\x00 漢 🩺' for i in range(300)]
     jsonl.write_jsonl(spark.range(1000).selectExpr("'stale' AS text"), path)
-    jsonl.write_jsonl(spark.createDataFrame(list(enumerate(texts))[::-1], ["id", "text"]), path, order_by=["id"])
+    jsonl.write_jsonl(frame(list(enumerate(texts))[::-1], ["id", "text"]), path, order_by=["id"])
     assert len(data_files(path)) > 1
     assert jsonl_texts(path) == texts
     assert_rows(jsonl.read_splits(spark, {"a": path, "b": path}), [(name, text) for name in "ab" for text in texts])

@@ -20,7 +20,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneframe.functions.seeded import seeded_hash
 from tuneframe.functions.templates import DIALOGUE, INSTRUCTION, Template
 from tuneframe.jobs.support import describe_rows, log_rows, run_together
 from tuneframe.operators.distribution import Columns, broadcast_if_small, names

@@ -1,0 +1,65 @@
+"""A real transformer as a `Generator` and a `Scorer`. Needs `torch` and `transformers` on the executors."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from tuneframe.settings import GenerationSettings
+
+try:
+    import torch
+    import transformers
+except ImportError:
+    torch = transformers = None
+
+
+class PretrainedModel:
+    """A causal language model, optionally with saved `peft` adapters on top.
+
+    Use `functools.partial(PretrainedModel, ...)` as the factory. `load_options` go to `from_pretrained`: a
+    `device_map`, say, or a `quantization_config` to hold the frozen weights in 4 bits.
+    """
+
+    def __init__(self, name: str, end_id: int, adapter_path: str | None = None, **load_options: object) -> None:
+        if transformers is None:
+            raise ImportError("PretrainedModel needs the packages torch and transformers")
+        self._end_id = end_id
+        self._network = transformers.AutoModelForCausalLM.from_pretrained(name, **load_options)
+        if adapter_path is not None:
+            self._network.load_adapter(adapter_path)
+        self._network.eval()
+
+    def generate(
+        self, input_ids: np.ndarray, attention_mask: np.ndarray, seeds: np.ndarray, settings: GenerationSettings
+    ) -> np.ndarray:
+        """The best id after adding Gumbel noise is a fair draw, and this way every row has noise of its own."""
+        sources = [np.random.default_rng(seed) for seed in seeds]
+
+        def add_noise(ids_so_far, scores):
+            return scores + scores.new_tensor(np.stack([source.gumbel(size=scores.shape[1]) for source in sources]))
+
+        steps = [
+            transformers.TemperatureLogitsWarper(float(settings.temperature)),
+            transformers.TopKLogitsWarper(settings.top_k),
+            transformers.TopPLogitsWarper(settings.top_p),
+            add_noise,
+        ]
+        output = self._network.generate(
+            **self._tensors(input_ids=input_ids, attention_mask=attention_mask),
+            logits_processor=transformers.LogitsProcessorList(steps),
+            do_sample=False,
+            max_new_tokens=settings.max_new_tokens,
+            eos_token_id=self._end_id,
+            pad_token_id=self._end_id,
+        )
+        return output.cpu().numpy()
+
+    def score(self, input_ids: np.ndarray, attention_mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        batch = self._tensors(input_ids=input_ids, attention_mask=attention_mask)
+        with torch.inference_mode():
+            logits = self._network(**batch).logits[:, :-1].float()
+            losses = logits.logsumexp(dim=2) - logits.gather(2, batch["input_ids"][:, 1:, None]).squeeze(2)
+            return losses.cpu().numpy(), logits.argmax(dim=2).cpu().numpy()
+
+    def _tensors(self, **arrays: np.ndarray) -> dict:
+        return {name: torch.as_tensor(array, device=self._network.device) for name, array in arrays.items()}

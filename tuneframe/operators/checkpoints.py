@@ -52,15 +52,18 @@ def metrics_by_length(held_out: DataFrame, band: int = 128) -> DataFrame:
     )
 
 
-def compare_to_base(held_out: DataFrame) -> DataFrame:
-    """Every tuned checkpoint against its run's base model, on exactly the examples that both were scored on."""
+def compare_to_base(scores: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every tuned checkpoint against its run's base model, on the held-out examples that both were scored on.
+
+    Only the base model's scores are matched with the lines; pairing then narrows the many tuned ones.
+    """
 
     def per_target(side: str, column: str) -> Column:
         return F.sum(f"{side}.{column}") / F.sum(f"{side}.n_targets")
 
-    sums = F.struct(*SCORE_COLUMNS)
-    base = held_out.where(F.col("step") == 0).select("run_id", "line_id", sums.alias("base"))
-    tuned = held_out.where(F.col("step") > 0).select(*CHECKPOINT, "line_id", sums.alias("tuned"))
+    sums, step = F.struct(*SCORE_COLUMNS), F.col("step")
+    base = held_out_scores(scores.where(step == 0), lines).select("run_id", "line_id", sums.alias("base"))
+    tuned = counted_scores(scores.where(step > 0)).select(*CHECKPOINT, "line_id", sums.alias("tuned"))
     return (
         tuned.join(base, ["run_id", "line_id"])
         .groupBy(*CHECKPOINT)

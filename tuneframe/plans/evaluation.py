@@ -44,7 +44,8 @@ def eval_metrics_by_length(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def compare_to_base(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every tuned checkpoint against its base model on the same held-out examples."""
-    return checkpoints.compare_to_base(inputs.held_out_scores(spark, sf_dir))
+    scores = read_table(spark, sf_dir, "example_scores")
+    return checkpoints.compare_to_base(scores, read_table(spark, sf_dir, "channel_lines"))
 
 
 def hardest_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
