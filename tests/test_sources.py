@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import assert_rows, data_files, frame, jsonl_texts
-from tuneframe.sources import json_arrays, jsonl, storage
+from tuneframe.sources import huge_arrays, json_arrays, jsonl, storage
 from tuneframe.sources.objects import scan_objects
 from tuneframe.sources.scratch import scratch_scope, stage
 from tuneframe.sources.stored_table import StoredTable
@@ -52,6 +52,29 @@ def test_large_files_are_parsed_in_parts_unless_the_cuts_were_wrong(spark, as_if
     assert_rows(found, [("whole", i, f"{record['Question']} {i}") for i in range(60)])
 
 
+def test_files_too_large_to_hold_are_read_in_blocks(spark, tmp_path, spark_settings, monkeypatch):
+    monkeypatch.setattr(huge_arrays, "MAX_WHOLE_BYTES", 1000)
+    spark_settings({"spark.sql.sources.binaryFile.maxLength": 1000, "spark.sql.files.maxPartitionBytes": 1111})
+    records = [{"Question": f'{i}, {{"Question": é', "Response": "r"} for i in range(100)]
+    records[7] = {"Response": "keys in another order", "Question": "seven"}
+    files = {
+        "small.json": json.dumps(records[:2]),
+        "com pact+%41[1].json": json.dumps(records, separators=(",", ":"), ensure_ascii=False),
+        "indented.json": json.dumps(records, indent=2) + "\n",
+        "cut off.json": json.dumps(records)[:-9],
+        "trailing.json": json.dumps(records) + ', {"Question',
+        "marked.json": "\ufeff" + json.dumps(records),
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    parts, readable = huge_arrays.parse_store(spark, [str(tmp_path)]), list(files)[:3]
+    assert_rows(json_arrays.unreadable_files(parts), [(name, "unsplittable") for name in files if name not in readable])
+    assert_rows(
+        json_arrays.file_records(parts).select("object_key", "ordinal", "question"),
+        [(name, i, record["Question"]) for name in readable for i, record in enumerate(json.loads(files[name]))],
+    )
+
+
 def test_jsonl_keeps_order_and_content_and_replaces_earlier_output(spark, tmp_path, as_if_large):
     path = str(tmp_path / "new" / "export")
     texts = [f'{i} "quoted" \\ \r\n\u2028\x00 漢 🩺' for i in range(300)]

@@ -27,9 +27,10 @@ from tuneframe.operators.records import pair_turns, prepare_examples, rejected_b
 from tuneframe.operators.shuffling import in_shuffled_order
 from tuneframe.settings import EVAL, EVAL_SIZE, SEED, TRAIN, RecordKeys
 from tuneframe.sources import json_arrays, storage
+from tuneframe.sources.huge_arrays import parse_store
 from tuneframe.sources.json_arrays import MIN_RECORDS_TO_SPLIT, OK
 from tuneframe.sources.jsonl import write_jsonl
-from tuneframe.sources.objects import current_objects, scan_objects
+from tuneframe.sources.objects import current_objects
 from tuneframe.sources.scratch import scratch_scope, stage
 from tuneframe.sources.tables import literal_table
 
@@ -125,8 +126,7 @@ def read_json_array(
     Incomplete elements also keep their `body`. Every file gets a row in the table at `report_path`, and the
     troubled ones are logged. With `strict`, a missing or unreadable file is an error.
     """
-    objects, missing = _find_objects(spark, source)
-    parts = json_arrays.parse_objects(objects, keys)
+    parts, missing = _parse_source(spark, source, keys)
     described = json_arrays.describe_files(parts, min_records).unionByName(missing, allowMissingColumns=True)
     report = storage.save_table(described, report_path)
     failures = describe_rows(report.where(F.col("status") != OK), "{object_key}: {status}")
@@ -166,14 +166,14 @@ def publish_records(records: DataFrame, key: Columns, output: str, recipe: Recip
     return Prepared(records, sizes)
 
 
-def _find_objects(spark: SparkSession, source: FileSource) -> tuple[DataFrame, DataFrame]:
-    """The objects of a source, and a report row for each of its locations that does not exist."""
+def _parse_source(spark: SparkSession, source: FileSource, keys: RecordKeys) -> tuple[DataFrame, DataFrame]:
+    """The parsed files of a source, and a report row for each of its locations that does not exist."""
     if isinstance(source, DataFrame):
-        objects, missing = current_objects(source), []
+        parts, missing = json_arrays.parse_objects(current_objects(source), keys), []
     else:
         missing = [location for location in names(source) if not storage.exists(spark, location)]
         present = sorted(set(names(source)) - set(missing))
         if not present:
             raise FileNotFoundError(f"none of the sources {missing} exists")
-        objects = scan_objects(spark, present)
-    return objects, literal_table(spark, [(path, "missing") for path in missing], "object_key STRING, status STRING")
+        parts = parse_store(spark, present, keys)
+    return parts, literal_table(spark, [(path, "missing") for path in missing], "object_key STRING, status STRING")

@@ -1,0 +1,76 @@
+"""JSON array files in a store that are too large to be held as one value.
+
+Spark can split a text file of any size among tasks, at any separator. The text that leads from one record into
+the next, such as `, {"Question`, is taken from the head of the file and used as that separator. Each piece between
+two separators is then closed into an array of its own, for `parse_files` to verify and parse.
+"""
+
+from __future__ import annotations
+
+import re
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tuneframe.operators.distribution import lookup
+from tuneframe.settings import RecordKeys
+from tuneframe.sources import json_arrays, storage
+from tuneframe.sources.jsonl import number_lines, scan_lines
+from tuneframe.sources.objects import common_folder, relative_path, scan_objects
+from tuneframe.sources.tables import literal_table
+
+MAX_WHOLE_BYTES = 512 << 20
+_HEAD_BYTES = 1 << 20
+
+
+def parse_store(spark: SparkSession, locations: Sequence[str], keys: RecordKeys = RecordKeys()) -> DataFrame:
+    """`parse_files` by `object_key` for the `.json` files at or below the locations, however large they are.
+
+    A file above `MAX_WHOLE_BYTES` cannot be parsed again in one piece. If its pieces are not all valid, it is
+    malformed or nests objects that begin like its records, and it gets the status 'unsplittable'.
+    """
+    objects = scan_objects(spark, locations).withColumnRenamed("path", "object_key")
+    is_huge = F.col("length") > MAX_WHOLE_BYTES
+    lengths = dict(objects.where(is_huge).select("object_key", "length").collect())
+    pieces = _pieces(spark, common_folder(spark, locations), lengths)
+    parts = json_arrays.parse_files(objects.where(~is_huge).drop("length"), keys, cut_already=pieces)
+    if not lengths:
+        return parts
+    parsed = parts.where(F.col("first_ordinal") == 0)
+    unparsed = literal_table(spark, zip(lengths), "object_key STRING").join(parsed, "object_key", "left_anti")
+    return parts.unionByName(unparsed.withColumn("status", F.lit("unsplittable")), allowMissingColumns=True)
+
+
+def _pieces(spark: SparkSession, folder: str, lengths: dict[str, int]) -> DataFrame | None:
+    """`object_key, part, content` for those of the files in whose head a separator is found."""
+    alike = defaultdict(list)
+    for path in (f"{folder}/{key}" for key in lengths):
+        if separator := _separator(storage.read_bytes(spark, path, _HEAD_BYTES)):
+            alike[separator].append(path)
+    if not alike:
+        return None
+    scans = (scan_lines(spark, paths, label=separator, separator=separator) for separator, paths in alike.items())
+    lines = number_lines(reduce(DataFrame.unionByName, scans)).withColumnRenamed("label", "separator")
+    spans = lines.groupBy("file", "separator").agg(
+        F.min("line_id").alias("first_line"),
+        F.max("line_id").alias("last_line"),
+        F.expr("sum(octet_length(line)) + (count(*) - 1) * length(separator) AS length"),
+        relative_path(F.col("file"), folder).alias("object_key"),
+    )
+    # The reader swallows a separator at the very end, so a file counts only if its pieces add up to it.
+    expected = literal_table(spark, lengths.items(), "object_key STRING, length BIGINT")
+    whole = spans.join(expected, expected.columns)
+    opening, closing = "IF(line_id > first_line, '[' || substr(separator, 2), '')", "IF(line_id < last_line, ']', '')"
+    return lookup(lines, whole, ["file", "separator"], salt_by="line_id").selectExpr(
+        "object_key", "line_id - first_line AS part", f"binary({opening} || line || {closing}) AS content"
+    )
+
+
+def _separator(head: bytes) -> str | None:
+    """From the comma after a record to the first key of the next, if that key is the first record's too."""
+    opening = re.match(rb'[ \t\r\n]*\[[ \t\r\n]*(\{[ \t\r\n]*"\w*)', head)
+    found = opening and re.search(rb",[ \t\r\n]*" + re.escape(opening[1]), head)
+    return found[0].decode() if found else None

@@ -8,12 +8,13 @@ Otherwise the file is parsed again in one piece, so a wrong guess costs time but
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneframe.functions import strict_json
 from tuneframe.functions.binding import let
 from tuneframe.operators.distribution import broadcast_if_small, partitions_for, with_computed
+from tuneframe.operators.running import with_offset
 from tuneframe.settings import RecordKeys
 from tuneframe.sources.objects import JSON_FILES, name_matches
 from tuneframe.sources.scratch import stage
@@ -25,12 +26,16 @@ PART_BYTES = 2 << 20
 _PART_COLUMNS = ("status", "first_ordinal", "n_records", "n_complete", "first_has_keys", "records")
 
 
-def parse_files(files: DataFrame, keys: RecordKeys = RecordKeys(), with_records: bool = True) -> DataFrame:
+def parse_files(
+    files: DataFrame, keys: RecordKeys = RecordKeys(), with_records: bool = True, cut_already: DataFrame | None = None
+) -> DataFrame:
     """Parse and stage the `content` of files, which their other columns identify. One row per part of a file.
 
     A file is read entirely or not at all. If its `status` is not 'ok', it has a single row without records,
     and is 'bad_encoding' (no UTF-8), 'malformed' (not exactly one strict JSON value) or 'not_array'. Pass the
     result to `file_records` and `describe_files`; the latter needs no records.
+
+    `cut_already` adds files that come in pieces, numbered by `part`. Such a file gives rows only if it is valid.
     """
     file = [name for name in files.columns if name != "content"]
 
@@ -41,20 +46,18 @@ def parse_files(files: DataFrame, keys: RecordKeys = RecordKeys(), with_records:
     first_pass = parsed(files.select(*file, F.inline(_cut(F.col("content")))))
     uncut = first_pass.where(F.isnull("part")).drop("part", "piece")
     pieces = first_pass.where(F.isnotnull("part")).select(*file, "part", F.col("piece").alias("content"))
-    if pieces.isEmpty():
+    pieces = pieces.repartition(partitions_for(pieces, PART_BYTES), *file, "part")
+    if cut_already is not None:
+        pieces = pieces.unionByName(cut_already)
+    elif first_pass.where(F.isnotnull("part")).isEmpty():
         return uncut
 
-    parts = parsed(pieces.repartition(partitions_for(pieces, PART_BYTES), *file, "part"))
-    of_file = Window.partitionBy(*file)
-    places = parts.select(
-        *file,
-        "part",
-        (F.sum("n_records").over(of_file.orderBy("part")) - F.col("n_records")).alias("first_ordinal"),
-        F.bool_and(F.zeroifnull("n_records") > 0).over(of_file).alias("well_cut"),
-    )
-    placed = parts.drop("first_ordinal").join(broadcast_if_small(places.where("well_cut")), [*file, "part"])
-    result = uncut.unionByName(placed.drop("part", "well_cut"))
-    doubtful = places.where("NOT well_cut AND part = 0").select(*file)
+    parts = parsed(pieces)
+    doubtful = stage(parts.where(F.zeroifnull("n_records") == 0).select(*file).distinct())
+    sizes = parts.select(*file, "part", "n_records").join(broadcast_if_small(doubtful), file, "left_anti")
+    places = with_offset(sizes, file, "part", F.col("n_records"), "first_ordinal").drop("n_records")
+    placed = parts.drop("first_ordinal").join(broadcast_if_small(places), [*file, "part"])
+    result = uncut.unionByName(placed.drop("part"))
     if doubtful.isEmpty():
         return result
     return result.unionByName(parsed(files.join(broadcast_if_small(doubtful), file, "left_semi")))

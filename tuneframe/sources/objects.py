@@ -1,6 +1,6 @@
 """Whole objects as rows `path, length, content`, from a store or from a table of its uploads.
 
-An object is one value, so it can be at most 2 GB. Larger corpora come as many objects, or as JSONL.
+An object is one value, so it can be at most 2 GB. `huge_arrays` reads larger corpus files.
 """
 
 from __future__ import annotations
@@ -8,7 +8,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,9 @@ from tuneframe.sources.tables import literal_table
 
 JSON_FILES = "*.json"
 
+# The scheme and the host or bucket of a URI.
+_STORE = r"^[^/]*:(//[^/]*)?"
+
 
 def scan_objects(spark: SparkSession, locations: str | Sequence[str], pattern: str = JSON_FILES) -> DataFrame:
     """Every object at or below the locations whose name fits the pattern, empty ones included.
@@ -26,20 +28,19 @@ def scan_objects(spark: SparkSession, locations: str | Sequence[str], pattern: s
     The locations lie in one store, and `path` is relative to the deepest folder that holds them all. As
     everywhere in Spark, names that start with `_` or `.` are hidden. A missing location is an error.
     """
-    locations = names(locations)
-    root = _common_folder(spark, locations)
+    folder = common_folder(spark, names(locations))
     files = spark.read.load(
-        [_without_wildcards(location) for location in locations],
+        [storage.without_wildcards(location) for location in names(locations)],
         format="binaryFile",
         pathGlobFilter=pattern,
         recursiveFileLookup=True,
     )
-    in_store = F.regexp_replace("path", r"^[^/]*:(//[^/]*)?", "")
-    filled = files.select(F.substr(in_store, F.lit(len(root) + 1)).alias("path"), "length", "content")
+    filled = files.select(relative_path(F.col("_metadata.file_path"), folder).alias("path"), "length", "content")
 
     # Spark lists empty files but gives them no row.
-    listed = [(unquote(urlsplit(uri).path)[len(root) :],) for uri in files.inputFiles()]
-    empty = literal_table(spark, listed, "path STRING").join(filled.select("path"), "path", "left_anti")
+    uris = literal_table(spark, zip(files.inputFiles()), "uri STRING")
+    listed = uris.select(relative_path(F.col("uri"), folder).alias("path"))
+    empty = listed.join(filled.select("path"), "path", "left_anti")
     return filled.unionByName(empty.withColumns({"length": F.lit(0).cast("long"), "content": F.lit(b"")}))
 
 
@@ -63,7 +64,8 @@ def name_matches(key: Column, pattern: str = JSON_FILES) -> Column:
     return F.substring_index(key, "/", -1).like(as_like)
 
 
-def _common_folder(spark: SparkSession, locations: list[str]) -> str:
+def common_folder(spark: SparkSession, locations: Sequence[str]) -> str:
+    """The deepest folder that holds all the locations, with its scheme and without a closing slash."""
     folders = []
     for path in locations:
         system, location = storage.locate(spark, path)
@@ -71,9 +73,11 @@ def _common_folder(spark: SparkSession, locations: list[str]) -> str:
             raise FileNotFoundError(f"source {path} does not exist")
         status = system.getFileStatus(location)
         folder = status.getPath() if status.isDirectory() else status.getPath().getParent()
-        folders.append(folder.toUri().getPath())
-    return os.path.commonpath(folders).rstrip("/") + "/"
+        folders.append(folder.toString().rstrip("/") + "/")
+    return os.path.commonprefix(folders).rpartition("/")[0]
 
 
-def _without_wildcards(path: str) -> str:
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+def relative_path(uri: Column, folder: str) -> Column:
+    """The plain path below `folder` of a file that Spark names by its percent-encoded URI."""
+    plain = F.url_decode(F.replace(F.regexp_replace(uri, _STORE, ""), F.lit("+"), F.lit("%2B")))
+    return F.substr(plain, F.lit(len(re.sub(_STORE, "", folder) + "/") + 1))

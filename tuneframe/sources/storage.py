@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# What a Spark write leaves in its folder if it stops before marking its success.
+_UNFINISHED_OUTPUT = ("part-", ".part-", "_temporary")
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop `FileSystem` and `Path` objects of a path or URI."""
@@ -19,6 +24,11 @@ def child(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
+def without_wildcards(path: str) -> str:
+    """The path as a pattern that only it fits. Spark's readers take every path for a pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)
@@ -42,14 +52,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes | None:
-    """Read one small file, or None if there is none."""
+def read_bytes(spark: SparkSession, path: str, limit: int = 2**31 - 1) -> bytes | None:
+    """Read one small file or the head of a large one; None if there is no such file."""
     system, location = locate(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes())
+        return bytes(stream.readNBytes(limit))
     finally:
         stream.close()
 
@@ -61,7 +71,7 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     """
     spark = df.sparkSession
     if not exists(spark, child(path, "_SUCCESS")):
-        foreign = [name for name in list_names(spark, path) if not _is_spark_output(name)]
+        foreign = [name for name in list_names(spark, path) if not name.startswith(_UNFINISHED_OUTPUT)]
         if foreign:
             raise FileExistsError(f"{path} holds {foreign[0]!r}, which no Spark job wrote; not replacing it")
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -70,8 +80,4 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
 def save_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return the stored rows."""
     replacing(df, path).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def _is_spark_output(name: str) -> bool:
-    return name.startswith(("part-", ".part-", "_temporary", ".spark-staging")) or "=" in name
+    return df.sparkSession.read.schema(df.schema).parquet(without_wildcards(path))
