@@ -86,22 +86,32 @@ def test_very_long_values_are_read_whole(spark):
     assert first == value
 
 
-def test_validity_agrees_with_python_on_mutilated_documents(spark):
-    def is_valid(text):
-        try:
-            strict_loads(text)
-        except ValueError:
-            return False
-        return True
-
-    rng, whole = random.Random(0), '{"a": [1, -2.5e3, {"b": null}], "c": "x\\"\\u00e9", "d": true}'
+def mutilated(whole):
+    rng = random.Random(0)
     cuts = [(rng.randrange(len(whole) + 1), rng.randrange(3)) for _ in range(4000)]
-    texts = [whole[:at] + rng.choice(["", *'{}[],:"\\ 0e.-']) + whole[at + width :] for at, width in cuts]
-    assert evaluate(spark, strict_json.is_valid, texts) == list(map(is_valid, texts))
+    return [whole[:at] + rng.choice(["", *'{}[],:"\\ \x0c0e.-']) + whole[at + width :] for at, width in cuts]
+
+
+def loaded_type(text):
+    try:
+        return type(strict_loads(text))
+    except ValueError:
+        return None
+
+
+def test_validity_agrees_with_python_on_mutilated_objects(spark):
+    texts = mutilated('{"a": [1, -2.5e3, {"b": null}], "c": "x\\"\\u00e9", "d": true}')
+    assert evaluate(spark, strict_json.is_valid, texts) == [loaded_type(text) is not None for text in texts]
     found = evaluate(spark, lambda text: strict_json.string_fields(text, ["a", "c"])[1], texts)
     assert found == [strict_object(text).get("c") for text in texts]
 
 
+def test_an_array_is_valid_exactly_if_its_elements_are(spark):
+    texts = mutilated(' [{"a": [1, {}]}, "x\\"]" , -2.5e3,[], null] ') + mutilated("[ ]") + mutilated("[1,2]")
+    found = evaluate(spark, lambda text: F.forall(strict_json.elements(text), strict_json.is_valid), texts)
+    assert list(map(bool, found)) == [loaded_type(text) is list for text in texts]
+
+
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(objects, min_size=20, max_size=30), st.sampled_from([None, 2]), st.booleans())
 def test_elements_and_members_round_trip(spark, records, indent, ascii_only):

@@ -29,11 +29,14 @@ _STRICT = {
     "columnNameOfCorruptRecord": _CORRUPT,
 }
 
-# These patterns only find where values begin and end, in text that is already known to be valid.
+# These patterns only find where values begin and end. Whether a value is valid is for `from_json` to say.
+_SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NESTED = rf'|[\[{{](?:[^"\[\]{{}}]++|{_STRING}' * MAX_DEPTH + r")*+[\]}]" * MAX_DEPTH
 _ANY_VALUE = rf"({_STRING}|[-+.\w]++{_NESTED})"
-_NEXT_ELEMENT = rf"\G\s*+[\[,]\s*+{_ANY_VALUE}"
+_OPENING = rf"\A{_SPACE}\["
+_NEXT_ELEMENT = rf"\G(?:{_OPENING}|(?!\A){_SPACE},){_SPACE}{_ANY_VALUE}"
+_ARRAY_END = rf"\G(?:{_OPENING}|(?!\A)){_SPACE}\]{_SPACE}\z"
 _NEXT_MEMBER = rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+{_ANY_VALUE}"
 
 # SQL fragments over an object `v.text` and the parsed `value` of its key `v.keys[i]`. Only a value that
@@ -84,9 +87,14 @@ def value_type(text: Column) -> Column:
     )
 
 
-def elements(array_text: Column) -> Column:
-    """The elements of a valid JSON array, each as the JSON text it was written as."""
-    return F.regexp_extract_all(array_text, F.lit(_NEXT_ELEMENT), 1)
+def elements(text: Column) -> Column:
+    """The elements of a JSON array as they were written, or null if the text is not laid out as one.
+
+    The elements themselves are not checked, since callers parse them anyway. The array is valid if they all are.
+    """
+    # The end of the array is found as one last element without text.
+    found = F.regexp_extract_all(text, F.lit(f"{_NEXT_ELEMENT}|{_ARRAY_END}"), 1)
+    return let("IF(try_element_at(v.found, -1) = '', slice(v.found, 1, size(v.found) - 1), NULL)", found=found)
 
 
 def members(text: Column) -> Column:

@@ -156,17 +156,20 @@ def _parse_arrays(arrays: DataFrame, keys: RecordKeys) -> DataFrame:
         )
 
     text = F.col("content").cast("string")
+    # A record without a body is complete, so it has been parsed already.
+    is_array = F.forall(F.col("records.body"), lambda body: F.isnull(body) | strict_json.is_valid(body))
     status = (
         F.when(~F.is_valid_utf8(text), "bad_encoding")
-        .when(~strict_json.is_valid(text), "malformed")
-        .when(strict_json.value_type(text) != "array", "not_array")
-        .otherwise(OK)
+        .when(is_array, OK)
+        .when(strict_json.is_valid(text), "not_array")
+        .otherwise("malformed")
     )
-    records = F.when(F.col("status") == OK, F.transform(strict_json.elements(text), record))
+    records = F.transform(strict_json.elements(text), record)
     first_keys = F.expr("coalesce(json_object_keys(records[0].body), array())")
     first_has_keys = F.expr("records[0].body IS NULL") | (F.size(F.array_except(F.lit([*keys.names]), first_keys)) == 0)
     return (
-        with_computed(with_computed(arrays, "status", status), "records", records)
+        with_computed(with_computed(arrays, "records", records), "status", status)
+        .withColumn("records", F.when(F.col("status") == OK, F.col("records")))
         .drop("content")
         .select(
             "*",
