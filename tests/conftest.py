@@ -85,7 +85,6 @@ def large_input_paths(spark):
     """Makes small inputs take the paths of large ones: staged, salted, cut up and never broadcast."""
     options = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
     with pytest.MonkeyPatch.context() as patch, session_options(spark, options):
-        patch.setattr(distribution, "BROADCAST_BYTES", -1)
         patch.setattr(distribution, "RECOMPUTE_BYTES", -1)
         patch.setattr(distribution, "ROWS_PER_SALT", 5)
         patch.setattr(running, "SCAN_TASK_BYTES", -1)

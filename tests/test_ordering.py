@@ -58,6 +58,17 @@ def test_lookup_splits_a_hot_key_and_keeps_every_row(spark, as_if_large, monkeyp
     assert max(count for _, count in per_task) < 450
 
 
+def test_an_aggregate_is_broadcast_by_its_measured_size(spark, spark_settings):
+    def is_broadcast(n_groups):
+        table = rows.groupBy(F.pmod("id", F.lit(n_groups)).alias("id")).count()
+        joined = rows.join(distribution.broadcast_if_small(table), "id")
+        return "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "20KB"})
+    rows = spark.range(100_000)
+    assert is_broadcast(10) and not is_broadcast(50_000)
+
+
 def test_shuffle_of_twelve_keys(spark):
     split = train_eval_split(spark.range(12), "id").orderBy("pos").collect()
     assert [row.id for row in split] == [8, 5, 6, 3, 7, 1, 9, 2, 4, 0, 11, 10]

@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from tests.support import END, assert_rows, chunks, shuffle_key
+from tests.support import END, assert_rows, chunks, encode, shuffle_key
 from tuneframe.jobs import tuning
 from tuneframe.models.adapted_table import AdaptedTable
 from tuneframe.models.slot_sampler import SlotSampler
@@ -127,4 +127,9 @@ def test_the_tuned_model_answers_in_the_words_it_was_tuned_on(awkward):
     assert sorted((row.request_id, row.question) for row in rows) == sorted(awkward.questions().items())
     assert all((row.answer is None) == (row.question is None) for row in rows)
     assert all(0 < row.new_tokens <= 200 for row in rows if row.question is not None)
-    assert sum(" rather" in (row.answer or "") for row in rows) > len(rows) / 4
+
+    tuned_on = {token for example in awkward.examples("train") for token in example.ids}
+    untuned_choices = [row.token for row in awkward.rows("next_token_model")]
+    answered = [token for row in rows for token in encode(row.answer or "")]
+    assert np.isin(untuned_choices, list(tuned_on)).mean() < 0.2
+    assert np.isin(answered, list(tuned_on)).mean() > 0.6

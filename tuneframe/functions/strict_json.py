@@ -32,6 +32,7 @@ _STRICT = {
 # These patterns only find where values begin and end. Whether a value is valid is for `from_json` to say.
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A regular expression cannot recurse, so the choice "or a bracketed value" is nested in itself.
 _NESTED = rf'|[\[{{](?:[^"\[\]{{}}]++|{_STRING}' * MAX_DEPTH + r")*+[\]}]" * MAX_DEPTH
 _ANY_VALUE = rf"({_STRING}|[-+.\w]++{_NESTED})"
 _OPENING = rf"\A{_SPACE}\["
@@ -102,13 +103,12 @@ def members(text: Column) -> Column:
 
     Null unless the text is a strict JSON object.
     """
+    pairs = "zip_with(v.keys, v.texts, (key, value) -> named_struct('key', key, 'value', value))"
+    is_last = "NOT array_contains(slice(v.keys, i + 2, size(v.keys)), pair.key)"
     return let(
-        f"""CASE WHEN size(array_distinct(v.keys)) = size(v.keys)
-            THEN zip_with(v.keys, {_MEMBER_TEXTS}, (key, value) -> named_struct('key', key, 'value', value))
-            ELSE array_distinct(transform(v.keys, (key, i) -> named_struct('key', key, 'value', {_AS_WRITTEN})))
-            END""",
+        f"IF(size(array_distinct(v.keys)) = size(v.keys), {pairs}, filter({pairs}, (pair, i) -> {is_last}))",
         keys=F.when(F.isnotnull(_parse_object(text, [_VALUE])), F.json_object_keys(text)),
-        text=text,
+        texts=F.regexp_extract_all(text, F.lit(_NEXT_MEMBER), 1),
     )
 
 

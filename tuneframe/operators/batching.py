@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneframe.functions.numeric import ceil_div, int_div, is_multiple
@@ -33,7 +33,7 @@ def assign_batches(df: DataFrame, key: Columns, settings: BatchSettings, group:
     """The rows that a run consumes from each group, with `epoch, pos, batch, step` and the run's `n_steps`.
 
     Every epoch is a fresh shuffle with seed `seed + epoch`, and no step spans two epochs. Under a step limit,
-    as many epochs are laid out as it takes to reach it.
+    as many epochs are laid out as it takes to reach it. Neither `key` nor `group` may hold nulls.
     """
     group = names(group)
     repeated = _with_epoch_count(df, key, settings, group).withColumn(
@@ -122,8 +122,11 @@ def step_manifest(
 
 
 def _with_epoch_count(df: DataFrame, key: Columns, settings: BatchSettings, group: list[str]) -> DataFrame:
+    def epochs_to_reach_limit(n_rows: Column) -> Column:
+        return ceil_div(settings.max_steps, ceil_div(n_rows, settings.step_size)).alias("_epochs")
+
     if settings.max_steps <= 0:
         return df.withColumn("_epochs", F.lit(settings.epochs))
-    size = F.count("*") if group else F.lit(max(df.count(), 1))
-    epochs = ceil_div(settings.max_steps, ceil_div(size, settings.step_size)).alias("_epochs")
-    return lookup(df, df.groupBy(*group).agg(epochs), group, salt_by=key) if group else df.select("*", epochs)
+    if not group:
+        return df.select("*", epochs_to_reach_limit(F.lit(max(df.count(), 1))))
+    return lookup(df, df.groupBy(*group).agg(epochs_to_reach_limit(F.count("*"))), group, salt_by=key)

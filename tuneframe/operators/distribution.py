@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tuneframe.functions.numeric import ceil_div
 from tuneframe.sources.scratch import stage
 
-BROADCAST_BYTES = 16 << 20
+# Up to this size, computing rows a second time is quicker than writing them down.
 RECOMPUTE_BYTES = 4 << 20
+
 ROWS_PER_SALT = 250_000
 MAX_SALTED_KEYS = 100_000
 
@@ -110,6 +111,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Columns, salt_by: Columns, how
 
     sizes = rows.groupBy(*on).agg(ceil_div(F.count("*"), ROWS_PER_SALT).alias("_parts"))
     hot = F.broadcast(stage(sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(MAX_SALTED_KEYS)))
+    if hot.isEmpty():
+        return rows.join(table, on, how)
+
     parts = F.coalesce("_parts", F.lit(1))
     salted = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*names(salt_by)), parts))
     repeated = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
@@ -117,11 +121,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Columns, salt_by: Columns, how
 
 
 def _measure(table: DataFrame) -> tuple[DataFrame, bool]:
-    """The table and whether it may be broadcast.
+    """The table, and whether it is within the session's `spark.sql.autoBroadcastJoinThreshold`.
 
-    Spark takes an aggregate to be about as large as its input, so only staging tells its real size.
+    Spark takes an aggregate to be about as large as its input, and learns better only after shuffling both sides
+    of the join. Staging the table tells its real size beforehand.
     """
-    if estimated_bytes(table) <= BROADCAST_BYTES:
-        return table, True
-    table = stage(table)
-    return table, estimated_bytes(table) <= BROADCAST_BYTES
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if 0 <= threshold < estimated_bytes(table):
+        table = stage(table)
+    return table, estimated_bytes(table) <= threshold

@@ -46,13 +46,11 @@ def parse_files(
     first_pass = parsed(files.select(*file, F.inline(_cut(F.col("content")))))
     uncut = first_pass.where(F.isnull("part")).drop("part", "piece")
     pieces = first_pass.where(F.isnotnull("part")).select(*file, "part", F.col("piece").alias("content"))
-    pieces = pieces.repartition(partitions_for(pieces, PART_BYTES), *file, "part")
-    if cut_already is not None:
-        pieces = pieces.unionByName(cut_already)
-    elif first_pass.where(F.isnotnull("part")).isEmpty():
+    if cut_already is None and pieces.isEmpty():
         return uncut
 
-    parts = parsed(pieces)
+    pieces = pieces.repartition(partitions_for(pieces, PART_BYTES), *file, "part")
+    parts = parsed(pieces if cut_already is None else pieces.unionByName(cut_already))
     doubtful = stage(parts.where(F.zeroifnull("n_records") == 0).select(*file).distinct())
     sizes = parts.select(*file, "part", "n_records").join(broadcast_if_small(doubtful), file, "left_anti")
     places = with_offset(sizes, file, "part", F.col("n_records"), "first_ordinal").drop("n_records")
@@ -105,10 +103,10 @@ def _file_columns(parts: DataFrame) -> list[str]:
     return [name for name in parts.columns if name not in _PART_COLUMNS]
 
 
-def _cut(content: Column) -> Column:
-    """`array<struct<content, part, piece>>`: a small file's content, or else the numbered pieces of a large one.
+def _cut_points(content: Column) -> Column:
+    """The 1-based byte positions of the commas at which to cut a file; none for a small one.
 
-    A cut is made at the first comma, near a multiple of `PART_BYTES`, that precedes an object with the same
+    After each multiple of `PART_BYTES`, that is the first comma nearby that precedes an object with the same
     first key as the file's first object. Bytes are searched as Latin-1, which has one character for each.
     """
 
@@ -117,10 +115,12 @@ def _cut(content: Column) -> Column:
 
     first_key = rf"""regexp_extract({text_at("0")}, r'\{{\s*"(\w*)')"""
     comma = rf"""regexp_instr({text_at("near")}, r',\s*\{{\s*"' || {first_key})"""
-    near_multiples = f"transform(sequence(0, length(v.bytes), {PART_BYTES}), near -> near + nullif({comma}, 0))"
-    cuts = let(
-        f"IF(length(v.bytes) > {PART_BYTES}, filter({near_multiples}, at -> at > {PART_BYTES}), array())", bytes=content
-    )
+    found = f"transform(sequence({PART_BYTES}, length(v.bytes), {PART_BYTES}), near -> near + nullif({comma}, 0))"
+    return let(f"IF(length(v.bytes) > {PART_BYTES}, filter({found}, at -> at IS NOT NULL), array())", bytes=content)
+
+
+def _cut(content: Column) -> Column:
+    """`array<struct<content, part, piece>>`: a small file's content, or else a large one's pieces as arrays."""
     start = "coalesce(get(v.cuts, i - 1), 0)"
     piece = f"""concat(
         binary(IF(i > 0, '[', '')),
@@ -137,7 +137,7 @@ def _cut(content: Column) -> Column:
             )
         )""",
         bytes=content,
-        cuts=cuts,
+        cuts=_cut_points(content),
     )
 
 
