@@ -2,6 +2,7 @@
 
 import json
 import os
+from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.errors import PySparkException
 from tests.support import assert_rows, data_files, frame, jsonl_texts
 from tuneframe.sources import huge_arrays, json_arrays, jsonl, storage
 from tuneframe.sources.objects import scan_objects
-from tuneframe.sources.scratch import scratch_scope, stage
+from tuneframe.sources.scratch import scratch_scope, session_folder, stage
 from tuneframe.sources.stored_table import StoredTable
 
 
@@ -129,6 +130,12 @@ def test_staged_tables_lie_in_the_checkpoint_folder_and_go_with_their_scope(spar
     assert os.path.exists(outside) and not os.path.exists(inside)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        session_folder(SimpleNamespace(conf={}, sparkContext=context), "stage")
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), "id BIGINT, value STRING", ["id"], buckets=4)

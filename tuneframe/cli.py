@@ -6,7 +6,7 @@ import dataclasses
 import inspect
 import logging
 import pkgutil
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -162,7 +162,10 @@ def _model_flag(command: ArgumentParser) -> None:
 
 
 def _query_flags(command: ArgumentParser) -> None:
-    command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    queries = all_queries()
+    command.formatter_class = RawDescriptionHelpFormatter
+    command.epilog = "queries:\n" + "\n".join(f"  {name}\n      {inspect.getdoc(run)}" for name, run in queries.items())
+    command.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     command.add_argument("tables", help="the folder of the tables")
 
 

@@ -145,5 +145,7 @@ def loss_uncertainty(held_out: DataFrame) -> DataFrame:
             f"{_GRID_STEP} * sum(s * s * n * (m2 * exp(log_m0) + (n - 1) * m1 * m1) * exp((n - 2) * log_m0))"
         ).alias("mean_square"),
     )
-    std_error = F.when(F.col("n") >= MIN_EXAMPLES_FOR_ERROR, F.expr("sqrt(greatest(mean_square - bias * bias, 0))"))
+    # The digits that are rounded away would only reflect the order of summation.
+    deviation = F.expr("round(sqrt(greatest(mean_square - bias * bias, 0)), 10)")
+    std_error = F.when(F.col("n") >= MIN_EXAMPLES_FOR_ERROR, deviation)
     return moments.select(*CHECKPOINT, F.col("n").alias("n_examples"), "loss", std_error.alias("std_error"))

@@ -51,11 +51,15 @@ def partitions_for(df: DataFrame, bytes_each: int = 8 << 20) -> int:
     return min(shuffle_partitions(df), max(cores, estimated_bytes(df) // bytes_each))
 
 
-def spread(df: DataFrame, key: Columns) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work. A large one is left as it is."""
-    cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df)
+def spread(df: DataFrame, key: Columns, sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal a small input out to all cores ahead of costly per-row work. A large one is left as it is.
+
+    A stream has no size, so it needs the table that it is `sized_like`.
+    """
+    table = df if sized_like is None else sized_like
+    cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
     tasks = min(cores, math.ceil(size / SMALL_TASK_BYTES))
-    if size >= cores * SCAN_TASK_BYTES or tasks <= max(len(df.inputFiles()), 1):
+    if size >= cores * SCAN_TASK_BYTES or tasks <= max(len(table.inputFiles()), 1):
         return df
     return df.repartition(tasks, *names(key))
 

@@ -87,7 +87,8 @@ class LossPredictor:
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add `predicted` to any rows of settings, whether or not such settings were seen before."""
-        predicted = self.regression.prediction() + F.zeroifnull("effect")
+        # The digits that are rounded away would only reflect the order of summation.
+        predicted = F.round(self.regression.prediction() + F.zeroifnull("effect"), 8)
         adjusted = lookup(runs, self.dataset_effects, "dataset", salt_by="run_id", how="left")
         return adjusted.select(*runs.columns, predicted.alias("predicted"))
 

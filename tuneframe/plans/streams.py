@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tuneframe.models.stand_ins import MirrorGenerator
 from tuneframe.models.tokenizers import default_tokenizer
-from tuneframe.operators.distribution import partitions_for
+from tuneframe.operators.distribution import partitions_for, spread
 from tuneframe.plans import inputs
 from tuneframe.sources.scratch import session_folder
 from tuneframe.sources.tables import read_table, stream_table
@@ -19,6 +19,9 @@ from tuneframe.streaming.monitoring import CheckpointMetrics, OverfitAlerts, Run
 
 Job = TypeVar("Job", bound=StreamingJob)
 
+# The tables whose rows are costly to parse, with their keys.
+_JSON_TABLES = {"qa_records": "record_id", "source_files": "upload_id"}
+
 
 def stream_prepare_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training texts of all complete records."""
@@ -65,5 +68,10 @@ def _run(kind: type[Job], spark: SparkSession, sf_dir: str, tables: list[str], *
     """A job, sized for its first table, that has taken in all of its tables."""
     partitions = partitions_for(read_table(spark, sf_dir, tables[0]))
     job = kind(spark, session_folder(spark, "stream"), partitions=partitions)
-    job.start(*(stream_table(spark, sf_dir, name) for name in tables), *arguments).awaitTermination()
+    job.start(*(_stream(spark, sf_dir, name) for name in tables), *arguments).awaitTermination()
     return job
+
+
+def _stream(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    stream = stream_table(spark, sf_dir, name)
+    return spread(stream, _JSON_TABLES[name], read_table(spark, sf_dir, name)) if name in _JSON_TABLES else stream

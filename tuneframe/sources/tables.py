@@ -12,16 +12,22 @@ from pyspark.sql.types import StructType
 from tuneframe.sources import storage
 
 SCHEMAS = {
+    # Uploads of corpus files. `upload_id` is unique, and the highest one of a key is what the store holds now.
     "source_files": "upload_id BIGINT, object_key STRING, uploaded_at TIMESTAMP_NTZ, file_bytes BINARY",
+    # Raw records. `record_id` is unique; `body` should be a JSON object but may be anything.
     "qa_records": "record_id BIGINT, corpus STRING, created_at TIMESTAMP_NTZ, body STRING",
+    # Chat turns. Only `conv_id` is sure to be there.
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
+    # Lines of prepared JSONL files. `line_id` is unique and rises in file order; `channel` is 'train' or 'eval'.
     "channel_lines": "line_id BIGINT, dataset STRING, channel STRING, line STRING",
+    # One row per training run with its settings. `dataset` and `runtime_s` may be null.
     "tuning_runs": (
         "run_id BIGINT, job_name STRING, dataset STRING, base_model STRING, started_at TIMESTAMP_NTZ, "
         "runtime_s DOUBLE, batch_size INT, grad_accum INT, max_steps BIGINT, num_epochs INT, peak_lr DOUBLE, "
         "warmup_ratio DECIMAL(3,2), scheduler STRING, max_grad_norm DOUBLE, logging_steps INT, "
         "eval_steps INT, save_steps INT, max_seq_length INT, lora_r INT, lora_alpha INT, lora_dropout DOUBLE"
     ),
+    # Logged metrics. Rows with one `entry_id` are copies, and a resumed run logs steps again under higher ids.
     "train_points": (
         "entry_id BIGINT, run_id BIGINT, step BIGINT, logged_at TIMESTAMP_NTZ, "
         "loss DOUBLE, accuracy DOUBLE, learning_rate DOUBLE, grad_norm DOUBLE"
@@ -30,14 +36,20 @@ SCHEMAS = {
         "entry_id BIGINT, run_id BIGINT, step BIGINT, logged_at TIMESTAMP_NTZ, "
         "eval_loss DOUBLE, eval_accuracy DOUBLE"
     ),
+    # Console output in the order of `entry_id`. Rows with one id are copies.
     "console_lines": "entry_id BIGINT, run_id BIGINT, logged_at TIMESTAMP_NTZ, line STRING",
+    # Results of scoring passes. Rows with one run, step and line are copies; step 0 is the untuned model.
     "example_scores": (
         "run_id BIGINT, step BIGINT, line_id BIGINT, scored_at TIMESTAMP_NTZ, "
         "n_targets INT, nll_sum DOUBLE, n_correct INT"
     ),
+    # Questions for a model. Rows with one `request_id` are copies.
     "question_requests": "request_id BIGINT, asked_at TIMESTAMP_NTZ, question STRING",
+    # Raw results of model calls: `prompt_width` ids of padded prompt, then the new ids.
     "model_outputs": "output_id BIGINT, run_id BIGINT, prompt_width INT, output_ids ARRAY<INT>",
+    # Raw logits of candidate next tokens; a group is one decoding position.
     "token_scores": "group_id BIGINT, token INT, score DOUBLE",
+    # The weights of a small stand-in model, for `TableModel`.
     "next_token_model": "context_slot INT, token INT, score DOUBLE",
 }
 
