@@ -35,6 +35,7 @@ def store(tmp_path):
         "single.json": json.dumps([{"q": "single", "a": "yes"}]),
         "cut.json": '[{"q": "cut", "a": "yes"}, {"q"',
         "empty.json": "",
+        "notes, old.txt": json.dumps([{"q": "named", "a": "yes"}]),
     }
     for name, content in files.items():
         (folder / name).write_text(content)
@@ -104,8 +105,8 @@ def test_strict_reading_names_the_unreadable_files(spark, store, tmp_path):
     read = partial(preparation.read_json_array, spark, report_path=str(tmp_path / "files"), strict=True)
     with pytest.raises(preparation.UnreadableFilesError, match="cut.json: malformed"):
         read(store)
-    pairs = read(f"{store}/single.json", keys=RecordKeys("q", "a"))
-    assert_rows(pairs.drop("body"), [("single.json", 0, "single", "yes")])
+    pairs = read([f"{store}/single.json", f"{store}/notes, old.txt"], keys=RecordKeys("q", "a"))
+    assert_rows(pairs.drop("body"), [("single.json", 0, "single", "yes"), ("notes, old.txt", 0, "named", "yes")])
 
 
 @pytest.mark.parametrize("options", [{"train_name": "eval"}, {"eval_name": ".."}, {"train_name": "records"}])
@@ -244,6 +245,12 @@ def test_the_model_is_handed_the_settings_and_cut_at_its_end_id_or_the_limit(spa
     assert answer(GenerationSettings(max_new_tokens=3)).first().answer == "0.7"
 
 
+def test_questions_can_be_asked_in_the_dialogue_form(spark, tmp_path, tokenizer):
+    requests, settings = frame([(1, "Hi")], ["request_id", "question"]), GenerationSettings(template="dialogue")
+    answers = inference.write_answers(requests, str(tmp_path), MirrorGenerator, tokenizer, settings)
+    assert answers.first().answer == ": Assistant###\n Hi: Human###"
+
+
 def test_a_retried_task_draws_the_same_answers(awkward, tmp_path, tokenizer):
     class DrawsFromItsSeeds:
         def __init__(self, failing_attempts):

@@ -40,8 +40,7 @@ def prepare_records(spark: SparkSession, options: Namespace) -> None:
 
 def prepare_dialogues(spark: SparkSession, options: Namespace) -> None:
     """Turn a Parquet table like conversations into train and eval JSONL."""
-    turns = _table(spark, options, "conversations")
-    preparation.prepare_dialogue_sft(turns, options.output, _recipe(options, "dialogue"))
+    preparation.prepare_dialogue_sft(_table(spark, options, "conversations"), options.output, _recipe(options))
 
 
 def corpus_to_batches(spark: SparkSession, options: Namespace) -> None:
@@ -194,8 +193,8 @@ def _from_flags(settings: type, options: Namespace):
     return settings(*map(value, dataclasses.fields(settings)))
 
 
-def _recipe(options: Namespace, usual_template: str = "inst") -> preparation.Recipe:
-    keys, template = RecordKeys(options.question_key, options.answer_key), TEMPLATES[options.template or usual_template]
+def _recipe(options: Namespace) -> preparation.Recipe:
+    keys, template = RecordKeys(options.question_key, options.answer_key), TEMPLATES.get(options.template)
     return preparation.Recipe(keys, template, options.eval_size, options.seed, options.train_name, options.eval_name)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial
 
@@ -43,10 +43,13 @@ FILE_RECORD = ["object_key", "ordinal"]
 
 @dataclass(frozen=True)
 class Recipe:
-    """How records become training texts, how they are split, and what the two outputs are called."""
+    """How records become training texts, how they are split, and what the two outputs are called.
+
+    Without a `template`, conversations get the Human/Assistant form and all other records the `[INST]` form.
+    """
 
     keys: RecordKeys = RecordKeys()
-    template: Template = INSTRUCTION
+    template: Template | None = None
     eval_size: float = EVAL_SIZE
     seed: int = SEED
     train_name: str = TRAIN
@@ -95,9 +98,9 @@ def prepare_sft(records: DataFrame, output: str, recipe: Recipe = Recipe(), key:
 
 
 @scratch_scope()
-def prepare_dialogue_sft(turns: DataFrame, output: str, recipe: Recipe = Recipe(template=DIALOGUE)) -> Prepared:
+def prepare_dialogue_sft(turns: DataFrame, output: str, recipe: Recipe = Recipe()) -> Prepared:
     """Prepare conversations: every user turn and the reply to it make one record."""
-    key = ["conv_id", "turn"]
+    key, recipe = ["conv_id", "turn"], replace(recipe, template=recipe.template or DIALOGUE)
     return publish_records(store_records(stage(pair_turns(turns)), key, output, recipe), key, output, recipe)
 
 
@@ -136,13 +139,15 @@ def read_json_array(
         logger.warning("skipped %s", failure)
     lacking = report.where(~F.col("first_has_keys"))
     log_rows(logger, logging.WARNING, lacking, "the first record of {object_key} lacks the question or answer key")
-    too_small = report.where(F.col("n_records") < min_records).select("object_key")
-    return json_arrays.file_records(parts.join(broadcast_if_small(too_small), "object_key", "left_anti"))
+    if min_records:
+        too_small = report.where(F.col("n_records") < min_records).select("object_key")
+        parts = parts.join(broadcast_if_small(too_small), "object_key", "left_anti")
+    return json_arrays.file_records(parts)
 
 
 def store_records(pairs: DataFrame, key: Columns, output: str, recipe: Recipe, group: Columns = ()) -> DataFrame:
     """Split and render question/answer pairs, and store them as the `records` table."""
-    prepared = prepare_examples(pairs, key, recipe.template, recipe.eval_size, recipe.seed, group)
+    prepared = prepare_examples(pairs, key, recipe.template or INSTRUCTION, recipe.eval_size, recipe.seed, group)
     return storage.save_table(prepared, storage.child(output, "records"))
 
 

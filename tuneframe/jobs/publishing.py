@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tuneframe.jobs.support import describe_rows
 from tuneframe.operators.channels import INPUT
-from tuneframe.operators.distribution import broadcast_if_small, range_partitioned
+from tuneframe.operators.distribution import broadcast_if_small, ordered_files_for
 from tuneframe.sources.scratch import stage
 
 
@@ -32,7 +32,8 @@ def publish_splits(lines: DataFrame, prefix: str) -> DataFrame:
             F.sum(F.octet_length("line") - F.octet_length(F.replace("line", F.lit("\n")))).alias("inner_breaks"),
         )
     )
-    ordered = range_partitioned(located, [*INPUT, "line_id"]).sortWithinPartitions(*INPUT, "line_id")
+    order = [*INPUT, "line_id"]
+    ordered = located.repartitionByRange(ordered_files_for(lines), *order).sortWithinPartitions(*order)
     writer = ordered.select(*INPUT, "line").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     try:
         writer.partitionBy(*INPUT).text(prefix, compression="none", lineSep="\n")

@@ -27,7 +27,7 @@ from tuneframe.functions.numeric import is_multiple
 from tuneframe.jobs.loading import sort_out_lines
 from tuneframe.models.interfaces import Tunable
 from tuneframe.models.tokenizers import Tokenizer
-from tuneframe.operators.batching import assign_batches
+from tuneframe.operators.batching import encode_steps
 from tuneframe.operators.gradients import ModelPasses, from_slices, to_slices
 from tuneframe.operators.runs import scheduled_rate
 from tuneframe.operators.tokens import tokenize, truncate_tokens
@@ -130,15 +130,12 @@ def fine_tune_adapter(
     folder = _RunFolder(spark, output, run_id, (tokenizer, settings))
     passes = ModelPasses(model_factory, tokenizer.padding_id, batches.batch_size)
 
-    def encoded(examples: DataFrame, *kept: str) -> DataFrame:
-        return truncate_tokens(tokenize(examples, tokenizer), batches.max_length).select("input_ids", *kept)
-
     train, held_out = (
         sort_out_lines(lines, channel, storage.child(output, f"set_aside_{channel}")).examples
         for channel in (TRAIN, EVAL)
     )
-    steps = stage(encoded(assign_batches(train, "line_id", batches), "step"), partition_by="step")
-    held_out = stage(encoded(held_out))
+    steps = stage(encode_steps(train, "line_id", tokenizer, batches).select("input_ids", "step"), partition_by="step")
+    held_out = stage(truncate_tokens(tokenize(held_out, tokenizer), batches.max_length).select("input_ids"))
 
     state = folder.latest()
     if state is None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tuneframe.functions.numeric import ceil_div, int_div, is_multiple
 from tuneframe.models.tokenizers import Tokenizer
-from tuneframe.operators.distribution import MAX_ORDERED_FILES, Columns, lookup, names, partitions_for
+from tuneframe.operators.distribution import Columns, lookup, names, ordered_files_for
 from tuneframe.operators.running import with_position
 from tuneframe.operators.shuffling import head_of_shuffle, seeded_shuffle
 from tuneframe.operators.tokens import causal_labels, pad_batches, tokenize, truncate_tokens
@@ -58,17 +58,30 @@ def limit_steps(df: DataFrame, max_steps: int = -1, epochs: int = 1) -> DataFram
     return df.where(F.col("step") <= max_steps if max_steps > 0 else F.col("epoch") < epochs)
 
 
+def encode_steps(examples: DataFrame, key: Columns, tokenizer: Tokenizer, settings: BatchSettings) -> DataFrame:
+    """`assign_batches` with truncated `input_ids` in place of `text`, tokenizing as little as possible.
+
+    Under a step limit that is only the rows within it; otherwise each example once, however many the epochs.
+    """
+
+    def encoded(rows: DataFrame) -> DataFrame:
+        return truncate_tokens(tokenize(rows, tokenizer).drop("text"), settings.max_length)
+
+    texts = examples.select(*names(key), "text")
+    if settings.max_steps > 0:
+        return encoded(assign_batches(texts, key, settings))
+    return assign_batches(encoded(texts), key, settings)
+
+
 def build_training_batches(
     examples: DataFrame, key: Columns, tokenizer: Tokenizer, settings: BatchSettings = BatchSettings()
 ) -> DataFrame:
     """Shuffled, tokenized, truncated, right-padded and labelled micro-batches from a `text` column.
 
-    Only the rows within the step limit are shuffled and tokenized. The number of steps is known, so rows go
-    straight to the partition for their range of steps: one shuffle serves padding and writing in step order.
+    The number of steps is known, so rows go straight to the partition for their range of steps. That one
+    shuffle serves both padding and writing in step order.
     """
-    planned = assign_batches(examples.select(*names(key), "text"), key, settings)
-    encoded = truncate_tokens(tokenize(planned, tokenizer).drop("text"), settings.max_length)
-    n_shards = min(partitions_for(examples), MAX_ORDERED_FILES)
+    encoded, n_shards = encode_steps(examples, key, tokenizer, settings), ordered_files_for(examples)
     shard = int_div((F.col("step") - 1) * n_shards, "n_steps").cast("int")
     sharded = encoded.withColumn("_shard", shard).repartitionById(n_shards, "_shard")
     batch = ["_shard", "step", "batch"]

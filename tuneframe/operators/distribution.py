@@ -51,6 +51,11 @@ def partitions_for(df: DataFrame, bytes_each: int = 8 << 20) -> int:
     return min(shuffle_partitions(df), max(cores, estimated_bytes(df) // bytes_each))
 
 
+def ordered_files_for(df: DataFrame) -> int:
+    """Into how many consecutive ranges to deal the rows, so that the names of their files sort in row order."""
+    return min(partitions_for(df), MAX_ORDERED_FILES)
+
+
 def spread(df: DataFrame, key: Columns, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work. A large one is left as it is.
 
@@ -69,12 +74,6 @@ def deal_out_for_model(df: DataFrame, key: Columns) -> DataFrame:
     return df.repartition(partitions_for(df, SMALL_TASK_BYTES), *names(key))
 
 
-def range_partitioned(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Deal the rows into consecutive ranges, which become files whose names sort in the same order."""
-    limit = [MAX_ORDERED_FILES] if shuffle_partitions(df) > MAX_ORDERED_FILES else []
-    return df.repartitionByRange(*limit, *order_by)
-
-
 def shared(df: DataFrame) -> DataFrame:
     """Rows that several branches of a plan will read: staged, unless computing them again costs less."""
     return df if estimated_bytes(df) <= RECOMPUTE_BYTES else stage(df)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneframe.functions.seeded import seeded_hash
-from tuneframe.functions.templates import INSTRUCTION
+from tuneframe.functions.templates import TEMPLATES
 from tuneframe.models.columnar import continue_prompts, decode_column, lengths_of
 from tuneframe.models.interfaces import Generator, Resident
 from tuneframe.models.tokenizers import Tokenizer
@@ -68,7 +68,7 @@ def generate_ids(
         prompt_ids, new_ids = continue_prompts(model.get(), tokenizer, prompts, seeds, settings, batch_size)
         return pa.StructArray.from_arrays([lengths_of(prompt_ids), new_ids], ["prompt_tokens", "new_ids"])
 
-    return _apply_to_prompts(df, key, generate, settings.seed)
+    return _apply_to_prompts(df, key, generate, settings)
 
 
 def generate_answers(
@@ -88,7 +88,7 @@ def generate_answers(
         columns = [lengths_of(prompt_ids), lengths_of(new_ids), decode_column(tokenizer, new_ids, skip_special=True)]
         return pa.StructArray.from_arrays(columns, ["prompt_tokens", "new_tokens", "answer"])
 
-    return _apply_to_prompts(df, key, answer, settings.seed)
+    return _apply_to_prompts(df, key, answer, settings)
 
 
 def decode_answers(
@@ -118,7 +118,9 @@ def generation_stop_report(
     )
 
 
-def _apply_to_prompts(df: DataFrame, key: Columns, run_model: Callable[..., Column], seed: int) -> DataFrame:
+def _apply_to_prompts(
+    df: DataFrame, key: Columns, run_model: Callable[..., Column], settings: GenerationSettings
+) -> DataFrame:
     """Add the fields that a function of prompts and seeds returns.
 
     Encoding, generating and decoding are one function on purpose. Each Python step of a task takes a worker
@@ -126,5 +128,5 @@ def _apply_to_prompts(df: DataFrame, key: Columns, run_model: Callable[..., Colu
     """
     ship_package(df.sparkSession)
     rows = df if df.isStreaming else deal_out_for_model(df, key)
-    outputs = run_model(INSTRUCTION.prompt("question"), seeded_hash(seed, names(key)))
+    outputs = run_model(TEMPLATES[settings.template].prompt("question"), seeded_hash(settings.seed, names(key)))
     return rows.withColumn("_outputs", outputs).select(*df.columns, "_outputs.*")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tuneframe.functions.numeric import int_div
 from tuneframe.models.tokenizers import Tokenizer
 from tuneframe.operators.batching import with_batch_and_step
-from tuneframe.operators.distribution import Columns, names, range_partitioned
+from tuneframe.operators.distribution import Columns, names, ordered_files_for
 from tuneframe.operators.running import with_offset
 from tuneframe.operators.tokens import causal_labels, pad_to, tokenize
 from tuneframe.settings import BatchSettings, require_positive
@@ -43,7 +43,9 @@ def build_packed_batches(
     settings.require_single_pass()
     block = [*names(group), "block"]
     encoded = tokenize(examples, tokenizer, add_eos=True)
-    pieces = range_partitioned(_cut_at_block_ends(encoded, order, settings.max_length, group), block)
+    # One shuffle both brings the pieces of a block together and puts the blocks in order.
+    pieces = _cut_at_block_ends(encoded, order, settings.max_length, group)
+    pieces = pieces.repartitionByRange(ordered_files_for(examples), *block)
     blocks = with_batch_and_step(_join_pieces(pieces, order, group), settings, "block").sortWithinPartitions(*block)
     # Only a group's last block can be short, so it needs padding exactly if it does not open its batch.
     opens_batch = F.col("block") % settings.batch_size == 0

@@ -9,14 +9,7 @@ from pyspark.sql import functions as F
 
 from tuneframe.functions.numeric import int_div
 from tuneframe.functions.seeded import HASH_BITS, seeded_hash
-from tuneframe.operators.distribution import (
-    MAX_ORDERED_FILES,
-    Columns,
-    broadcast_if_small,
-    names,
-    partitions_for,
-    shuffle_partitions,
-)
+from tuneframe.operators.distribution import Columns, broadcast_if_small, names, ordered_files_for, shuffle_partitions
 from tuneframe.operators.running import with_offset
 from tuneframe.settings import EVAL, EVAL_SIZE, SEED, TRAIN
 
@@ -59,7 +52,7 @@ def in_shuffled_order(df: DataFrame, key: Columns, seed: int = SEED) -> DataFram
 
     Equal ranges of hashes hold equally many rows, so no pass over the data is needed to find the ranges.
     """
-    n_files = min(partitions_for(df), MAX_ORDERED_FILES)
+    n_files = ordered_files_for(df)
     file = int_div("_hash", 2**HASH_BITS // n_files + 1).cast("int")
     hashed = df.withColumn("_hash", seeded_hash(seed, names(key)))
     return hashed.repartitionById(n_files, file).sortWithinPartitions("_hash", *names(key)).drop("_hash")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from tuneframe.functions.templates import TEMPLATES
+
 SEED = 42
 EVAL_SIZE = 0.1
 TRAIN = "train"
@@ -112,7 +114,7 @@ class TuningSettings:
 
 @dataclass(frozen=True)
 class GenerationSettings:
-    """How much of a prompt a model sees, and how it samples its answer."""
+    """The form of a prompt, how much of it a model sees, and how the model samples its answer."""
 
     max_length: int = 1024
     max_new_tokens: int = 200
@@ -120,6 +122,7 @@ class GenerationSettings:
     top_k: int = 50
     top_p: float = 0.9
     seed: int = SEED
+    template: str = "inst"
 
     def __post_init__(self) -> None:
         require_positive(
@@ -130,3 +133,5 @@ class GenerationSettings:
         )
         if not 0 < self.top_p <= 1:
             raise ValueError(f"top_p must lie in (0, 1], got {self.top_p!r}")
+        if self.template not in TEMPLATES:
+            raise ValueError(f"template must be one of {tuple(TEMPLATES)}, got {self.template!r}")

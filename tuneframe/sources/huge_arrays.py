@@ -11,6 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tuneframe.operators.distribution import lookup
 from tuneframe.settings import RecordKeys
 from tuneframe.sources import json_arrays, storage
 from tuneframe.sources.jsonl import number_lines, scan_lines
-from tuneframe.sources.objects import common_folder, relative_path, scan_objects
+from tuneframe.sources.objects import JSON_FILES, common_folder, relative_path, scan_objects
 from tuneframe.sources.tables import literal_table
 
 MAX_WHOLE_BYTES = 512 << 20
@@ -27,12 +28,14 @@ _HEAD_BYTES = 1 << 20
 
 
 def parse_store(spark: SparkSession, locations: Sequence[str], keys: RecordKeys = RecordKeys()) -> DataFrame:
-    """`parse_files` by `object_key` for the `.json` files at or below the locations, however large they are.
+    """`parse_files` by `object_key` for the given files and the `.json` files below the given folders.
 
     A file above `MAX_WHOLE_BYTES` cannot be parsed again in one piece. If its pieces are not all valid, it is
     malformed or nests objects that begin like its records, and it gets the status 'unsplittable'.
     """
-    objects = scan_objects(spark, locations).withColumnRenamed("path", "object_key")
+    named = (storage.without_wildcards(basename(path)) for path in locations if storage.is_file(spark, path))
+    pattern = "{" + ",".join([JSON_FILES, *(name.replace(",", r"\,") for name in named)]) + "}"
+    objects = scan_objects(spark, locations, pattern).withColumnRenamed("path", "object_key")
     is_huge = F.col("length") > MAX_WHOLE_BYTES
     lengths = dict(objects.where(is_huge).select("object_key", "length").collect())
     pieces = _pieces(spark, common_folder(spark, locations), lengths)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tuneframe.functions import strict_json
-from tuneframe.operators.distribution import Columns, broadcast_if_small, names, range_partitioned
+from tuneframe.operators.distribution import Columns, broadcast_if_small, names, ordered_files_for
 from tuneframe.sources import storage
 from tuneframe.sources.scratch import stage
 
@@ -23,7 +23,7 @@ def write_jsonl(df: DataFrame, path: str, columns: Columns = "text", order_by: S
     With `order_by`, reading the files in name order gives the rows in that order.
     """
     if order_by:
-        df = range_partitioned(df, order_by).sortWithinPartitions(*order_by)
+        df = df.repartitionByRange(ordered_files_for(df), *order_by).sortWithinPartitions(*order_by)
     storage.replacing(df.select(*names(columns)), path).json(path, compression="none", ignoreNullFields=False)
 
 

@@ -62,8 +62,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The same table as a stream of its files, taken in micro-batches of bounded size."""
     path = storage.child(folder, f"{name}.parquet")
-    system, location = storage.locate(spark, path)
-    if system.getFileStatus(location).isFile():
+    if storage.is_file(spark, path):
         # A file stream needs a folder or a pattern, so a lone file is named by a pattern that only it fits.
         path = storage.child(folder, f"{{{name}}}.parquet")
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
