@@ -130,6 +130,7 @@ def _measure(table: DataFrame) -> tuple[DataFrame, bool]:
     of the join. Staging the table tells its real size beforehand.
     """
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if 0 <= threshold < estimated_bytes(table):
+    is_stored = table._jdf.queryExecution().optimizedPlan().children().isEmpty()
+    if not is_stored and 0 <= threshold < estimated_bytes(table):
         table = stage(table)
     return table, estimated_bytes(table) <= threshold
