@@ -60,6 +60,7 @@ def write_awkward_tables(folder, seed: int) -> str:
         "model_outputs": _model_outputs(rng),
         "token_scores": _with_copies(rng, _token_scores(rng)),
         "next_token_model": _next_token_model(rng),
+        "adapter_weights": _adapter_weights(rng),
     }
     for name, table in rows.items():
         write_table(f"{folder}/{name}.parquet", name, rng.sample(table, len(table)))
@@ -243,3 +244,14 @@ def _next_token_model(rng) -> list[tuple]:
         tokens = {*rng.sample(common, 9), *rng.sample(range(END), 60)} if scores else []
         rows += [(slot, token, rng.choice(scores)) for token in sorted(tokens)]
     return rows
+
+
+def _adapter_weights(rng) -> list[tuple]:
+    """Rows of the wrong length, with broken numbers or outside the model; run 11 has one side, run 99 is unknown."""
+    places = [("slot", slot) for slot in range(-1, 130) if slot != 60]
+    places += [("token", token) for token in [END, END + 1, *rng.sample(range(END), 300)]] + [("Slot", 1)]
+    rows = []
+    for run_id, side, idx in [(HOT_RUN, *place) for place in places] + [(11, "slot", 0), (99, "slot", 0)]:
+        weights = [_sometimes_broken(rng, rng.randint(-32, 32) / 64) for _ in range(rng.choice([16] * 8 + [0, 3, 17]))]
+        rows.append((run_id, side, idx, weights))
+    return rows

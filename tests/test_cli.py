@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import jsonl_texts
 from tuneframe import cli
-from tuneframe.settings import BatchSettings, Intervals, TuningSettings
+from tuneframe.settings import BatchSettings
 
 
 @pytest.fixture
@@ -43,7 +43,6 @@ def test_a_query_by_name(spark, run, awkward):
     assert stored.count() == len(awkward.rows("tuning_runs"))
 
 
-def test_flags_fill_nested_settings():
-    flags = "tune --table t --output o --model builtins:dict --max-steps 9 --eval-steps 3 --scheduler linear"
-    expected = TuningSettings(BatchSettings(max_steps=9), Intervals(eval_steps=3), scheduler="linear")
-    assert cli._from_flags(TuningSettings, cli._parser().parse_args(flags.split())) == expected
+def test_flags_fill_settings():
+    options = cli._parser().parse_args("batch --table t --output o --max-steps 9 --grad-accum 3".split())
+    assert cli._from_flags(BatchSettings, options) == BatchSettings(grad_accum=3, max_steps=9)

@@ -12,11 +12,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tuneframe.functions.templates import TEMPLATES
-from tuneframe.jobs import corpus, evaluation, inference, loading, preparation, publishing, training_data, tuning
+from tuneframe.jobs import corpus, evaluation, inference, loading, preparation, publishing, training_data
 from tuneframe.models.tokenizers import END_OF_TEXT, Tokenizer, default_tokenizer, load_tokenizer
 from tuneframe.plans.catalog import all_queries
 from tuneframe.session import get_session
-from tuneframe.settings import BatchSettings, GenerationSettings, RecordKeys, TuningSettings
+from tuneframe.settings import BatchSettings, GenerationSettings, RecordKeys
 from tuneframe.sources import storage
 from tuneframe.sources.tables import SCHEMAS
 
@@ -76,12 +76,6 @@ def pack(spark: SparkSession, options: Namespace) -> None:
     training_data.write_packed_batches(_lines(spark, options), options.output, _tokenizer(options), settings)
 
 
-def tune(spark: SparkSession, options: Namespace) -> None:
-    """Fit a model's adapter to prepared lines."""
-    settings = _from_flags(TuningSettings, options)
-    tuning.fine_tune_adapter(_lines(spark, options), options.output, options.model, _tokenizer(options), settings)
-
-
 def evaluate(spark: SparkSession, options: Namespace) -> None:
     """Store and show a model's loss and accuracy on the eval channel of prepared lines."""
     lines, tokenizer = _lines(spark, options), _tokenizer(options)
@@ -100,7 +94,7 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    batching, generating, training = map(_flags_for, (BatchSettings, GenerationSettings, TuningSettings))
+    batching, generating = _flags_for(BatchSettings), _flags_for(GenerationSettings)
     commands = {
         prepare_files: [_source_flags, _recipe_flags],
         prepare_records: [_source_flags, _recipe_flags],
@@ -111,7 +105,6 @@ def _parser() -> ArgumentParser:
         tokenize: [_lines_flags, _tokenizer_flags],
         batch: [_lines_flags, _tokenizer_flags, batching],
         pack: [_lines_flags, _tokenizer_flags, batching],
-        tune: [_lines_flags, _tokenizer_flags, _model_flag, training],
         evaluate: [_lines_flags, _tokenizer_flags, _model_flag],
         answer: [_source_flags, _tokenizer_flags, _model_flag, generating],
         query: [_query_flags],
@@ -169,14 +162,11 @@ def _query_flags(command: ArgumentParser) -> None:
 
 
 def _flags_for(settings: type) -> Callable[[ArgumentParser], None]:
-    """A flag for every field of a settings class, and of the settings nested in it."""
+    """A flag for every field of a settings class."""
 
     def add_flags(command: ArgumentParser) -> None:
         for field in dataclasses.fields(settings):
-            if dataclasses.is_dataclass(field.default):
-                _flags_for(type(field.default))(command)
-            else:
-                _add_flag(command, field.name, field.default)
+            _add_flag(command, field.name, field.default)
 
     return add_flags
 
@@ -186,11 +176,7 @@ def _add_flag(command: ArgumentParser, name: str, default: object) -> None:
 
 
 def _from_flags(settings: type, options: Namespace):
-    def value(field: dataclasses.Field):
-        is_nested = dataclasses.is_dataclass(field.default)
-        return _from_flags(type(field.default), options) if is_nested else getattr(options, field.name)
-
-    return settings(*map(value, dataclasses.fields(settings)))
+    return settings(*(getattr(options, field.name) for field in dataclasses.fields(settings)))
 
 
 def _recipe(options: Namespace) -> preparation.Recipe:

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 
 from tuneframe.models.interfaces import Generator
 from tuneframe.models.tokenizers import Tokenizer
+from tuneframe.operators.adapters import answer_with_adapters
 from tuneframe.operators.generation import PROMPTS_PER_BATCH, distinct_requests, generate_answers
+from tuneframe.operators.table_model import TableModel
 from tuneframe.settings import GenerationSettings
 from tuneframe.sources import storage
+from tuneframe.sources.scratch import scratch_scope
 
 
 def write_answers(
@@ -25,3 +28,18 @@ def write_answers(
     questions = distinct_requests(requests)
     answers = generate_answers(questions, "request_id", model_factory, tokenizer, settings, batch_size)
     return storage.save_table(answers, path)
+
+
+@scratch_scope()
+def write_tuned_answers(
+    requests: DataFrame,
+    path: str,
+    model: TableModel,
+    adapters: DataFrame,
+    runs: DataFrame,
+    tokenizer: Tokenizer,
+    settings: GenerationSettings = GenerationSettings(),
+) -> DataFrame:
+    """Store every question with its answer under each run's saved adapter, in place of any earlier answers."""
+    answers = answer_with_adapters(distinct_requests(requests), model, adapters, runs, tokenizer, settings)
+    return storage.save_table(answers, path)

@@ -4,6 +4,7 @@ Only encoding and decoding run in Python, on Arrow batches. Everything else stay
 """
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,21 @@ def tokenize(df: DataFrame, tokenizer: Tokenizer, column: str = "text", add_eos:
     return df.withColumn("input_ids", ids).withColumn("n_tokens", _length("input_ids"))
 
 
+def tokenize_head(df: DataFrame, tokenizer: Tokenizer, max_length: int, column: str = "text") -> DataFrame:
+    """`tokenize` and `truncate_tokens` in one step, so that only the kept ids come back from Python."""
+    require_positive(max_length=max_length)
+
+    @F.arrow_udf("ids ARRAY<INT>, n_tokens BIGINT")
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = encode_column(tokenizer, texts)
+        return pa.StructArray.from_arrays([pc.list_slice(ids, 0, max_length), lengths_of(ids)], ["ids", "n_tokens"])
+
+    ship_package(df.sparkSession)
+    ids, n_tokens = F.col("_head.ids"), F.col("_head.n_tokens")
+    encoded = df.withColumn("_head", encode(column))
+    return encoded.withColumns(dict(input_ids=ids, n_tokens=n_tokens, truncated=n_tokens > max_length)).drop("_head")
+
+
 def count_tokens(df: DataFrame, tokenizer: Tokenizer, column: str = "text") -> DataFrame:
     """Replace the text by `n_tokens`, without bringing the ids back from Python."""
 

@@ -7,14 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tuneframe.plans import evaluation, inference, preparation, runs, streams, training_data, tuning
+from tuneframe.plans import evaluation, inference, preparation, runs, streams, training_data
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the query modules."""
     return {
         name: function
-        for module in (preparation, training_data, tuning, inference, evaluation, runs, streams)
+        for module in (preparation, training_data, inference, evaluation, runs, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

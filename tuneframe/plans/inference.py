@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tuneframe.jobs.inference import write_answers
+from tuneframe.jobs.inference import write_answers, write_tuned_answers
 from tuneframe.models.stand_ins import MirrorGenerator
 from tuneframe.models.tokenizers import END_OF_TEXT, default_tokenizer
 from tuneframe.operators import channels, generation, records, sampling, tokens
@@ -48,6 +48,19 @@ def sample_answers_stepwise(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sample_from_table(questions, "request_id", model, default_tokenizer()).drop("question")
 
 
+def answer_with_tuned_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ids and the answer that the table model samples for every question, under each run's saved adapter."""
+    answers = write_tuned_answers(
+        read_table(spark, sf_dir, "question_requests"),
+        session_folder(spark, "answers"),
+        inputs.table_model(spark, sf_dir),
+        read_table(spark, sf_dir, "adapter_weights"),
+        inputs.runs(spark, sf_dir),
+        default_tokenizer(),
+    )
+    return answers.drop("question")
+
+
 def extract_completion(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newly produced ids of every raw model output."""
     completions = tokens.extract_completion(read_table(spark, sf_dir, "model_outputs"), END_OF_TEXT)

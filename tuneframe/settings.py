@@ -10,7 +10,6 @@ SEED = 42
 EVAL_SIZE = 0.1
 TRAIN = "train"
 EVAL = "eval"
-SCHEDULERS = ("cosine", "linear", "constant")
 
 # A mass this close to top_p has reached it, so that rounding cannot decide where the nucleus ends.
 MASS_TOLERANCE = 1e-9
@@ -74,44 +73,6 @@ class Intervals:
     save_steps: int = 100
 
 
-@dataclass(frozen=True)
-class AdapterSettings:
-    """The rank of a low-rank adapter, its strength, and its dropout while training."""
-
-    lora_r: int = 16
-    lora_alpha: int = 32
-    lora_dropout: float = 0.05
-
-    def __post_init__(self) -> None:
-        require_positive(lora_r=self.lora_r, lora_alpha=self.lora_alpha)
-        if not 0 <= self.lora_dropout < 1:
-            raise ValueError(f"lora_dropout must lie in [0, 1), got {self.lora_dropout!r}")
-
-    @property
-    def scale(self) -> float:
-        """The factor on the adapter's contribution to the model."""
-        return self.lora_alpha / self.lora_r
-
-
-@dataclass(frozen=True)
-class TuningSettings:
-    """Everything about a training run but its model: batches, intervals, rate schedule and clipping."""
-
-    batches: BatchSettings = BatchSettings()
-    intervals: Intervals = Intervals()
-    peak_lr: float = 2e-4
-    warmup_ratio: float = 0.03
-    scheduler: str = "cosine"
-    max_grad_norm: float = 0.3
-
-    def __post_init__(self) -> None:
-        require_positive(peak_lr=self.peak_lr, max_grad_norm=self.max_grad_norm)
-        if self.scheduler not in SCHEDULERS:
-            raise ValueError(f"scheduler must be one of {SCHEDULERS}, got {self.scheduler!r}")
-        if not 0 <= self.warmup_ratio < 1:
-            raise ValueError(f"warmup_ratio must lie in [0, 1), got {self.warmup_ratio!r}")
-
-
 @dataclass(frozen=True)
 class GenerationSettings:
     """The form of a prompt, how much of it a model sees, and how the model samples its answer."""

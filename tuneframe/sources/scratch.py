@@ -30,16 +30,13 @@ def session_folder(spark: SparkSession, label: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def stage(df: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute the rows now, store them as a scratch table and continue from there.
-
-    With `partition_by`, a reader of one value of that column opens only the files that hold it.
-    """
+def stage(df: DataFrame) -> DataFrame:
+    """Compute the rows now, store them as a scratch table and continue from there."""
     path = session_folder(df.sparkSession, "stage")
     made = _made_in_scope.get()
     if made is not None:
         made.append(storage.locate(df.sparkSession, path))
-    df.write.parquet(path, mode="append", partitionBy=partition_by)
+    df.write.parquet(path, mode="append")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

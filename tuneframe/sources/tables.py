@@ -51,6 +51,8 @@ SCHEMAS = {
     "token_scores": "group_id BIGINT, token INT, score DOUBLE",
     # The weights of a small stand-in model, for `TableModel`.
     "next_token_model": "context_slot INT, token INT, score DOUBLE",
+    # Saved low-rank adapters for that model; `side` is 'slot' or 'token'.
+    "adapter_weights": "run_id BIGINT, side STRING, idx INT, weights ARRAY<DOUBLE>",
 }
 
 
