@@ -73,10 +73,26 @@ def test_members_list_each_key_once_with_its_last_value(spark):
     assert sorted(map(tuple, found)) == [("", '""'), ("a", "null"), ("é", '[{"b": 2}]')]
 
 
-def test_nesting_is_read_up_to_the_limit_and_refused_beyond_it(spark):
-    inner = "[" * (strict_json.MAX_DEPTH - 1) + "]" * (strict_json.MAX_DEPTH - 1)
-    assert evaluate(spark, strict_json.is_valid, [f"[{inner}, 1]", f"[[{inner}]]"]) == [True, False]
-    assert evaluate(spark, strict_json.elements, [f"[{inner}, 1]"]) == [[inner, "1"]]
+def test_no_depth_or_length_makes_a_valid_record_malformed(spark):
+    others = ["[" * 130 + "]" * 130, '{"a":[' * 20_000 + "]}" * 20_000, "9" * 1001, "0." + "1" * 5000]
+    others += [json.dumps({key: 1}) for key in ("k" * 60_000, "🩺" * 30_000, '"' * 70_000)]
+    texts = ['{"b": %s, "a": 1.50}' % other for other in others] + ['{"%s": 1, "a": 1.50}' % ("🩺" * 30_000)]
+    assert evaluate(spark, lambda text: strict_json.field_texts(text, ["a", "b"]), texts) == [
+        ["1.50", other] for other in [*others, None]
+    ]
+    assert evaluate(spark, strict_json.elements, [f"[{', '.join(texts)}, 1]"]) == [[*texts, "1"]]
+    assert dict(evaluate(spark, strict_json.members, texts[-1:])[0]) == {"🩺" * 30_000: "1", "a": "1.50"}
+    broken = [texts[1].replace("[]", "[}"), texts[4].replace("kk", "k\t", 1), texts[2].replace("9", "0", 1)]
+    assert evaluate(spark, strict_json.is_valid, texts + broken) == [True] * len(texts) + [False] * 3
+
+
+def test_a_text_cannot_close_its_own_envelope(spark):
+    assert evaluate(spark, strict_json.is_valid, ['{"a": "v"},"tuneframe_end":null}} junk']) == [False]
+
+
+def test_a_lone_surrogate_is_read_as_a_question_mark(spark):
+    text = r'{"a": "\ud83d \ud83e\ude7a"}'
+    assert evaluate(spark, lambda text: strict_json.field_texts(text, ["a"]), [text]) == [["? 🩺"]]
 
 
 def test_very_long_values_are_read_whole(spark):

@@ -13,3 +13,10 @@ def let(body: str, **values: Column) -> Column:
     """
     bound = F.named_struct(*(part for name, value in values.items() for part in (F.lit(name), value)))
     return F.get(F.call_function("transform", F.array(bound), F.expr(f"v -> {body}")), 0)
+
+
+def bind(body: str, **values: str) -> str:
+    """The same in SQL text: each value goes by its own name, in the body and in the values after it."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body

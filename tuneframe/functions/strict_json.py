@@ -2,53 +2,81 @@
 
 A trainer's loader refuses much that `from_json` lets through: single quotes, NaN, and anything that trails
 the first value. `from_json` also respells what is no string (`1.50` becomes `1.5`) and cannot tell `7` from
-`"7"`. The expressions here close those gaps without leaving the JVM.
+`"7"`. The expressions here close those gaps without leaving the JVM, and set no limit on nesting or on the length
+of strings, numbers and keys.
 
-Keys are case-sensitive, and of a repeated key the last counts.
+Keys are case-sensitive, and of a repeated key the last counts. An escaped surrogate without its partner is valid JSON
+but has no UTF-8 form; it is read as `?`.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
-from tuneframe.functions.binding import let
+from tuneframe.functions.binding import bind, let
 
-# Deeper nesting counts as malformed; section 9 of the RFC leaves this limit to the reader.
-MAX_DEPTH = 128
-
-_VALUE, _END, _ENVELOPE, _CORRUPT = (f"tuneframe_{part}" for part in ("value", "end", "envelope", "corrupt"))
+_VALUE, _ENVELOPE, _CORRUPT = (f"tuneframe_{part}" for part in ("value", "envelope", "corrupt"))
+# Drawn anew by every process, so that no text can bring the end of its own envelope along.
+_END = secrets.token_hex(16)
+_NO_LIMIT = str(2**31 - 1)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxNestingDepth": str(MAX_DEPTH + 2),
-    "maxStringLen": str(2**31 - 1),
+    "maxNestingDepth": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+    "maxStringLen": _NO_LIMIT,
     "columnNameOfCorruptRecord": _CORRUPT,
 }
 
 # These patterns only find where values begin and end. Whether a value is valid is for `from_json` to say.
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-# A regular expression cannot recurse, so the choice "or a bracketed value" is nested in itself.
-_NESTED = rf'|[\[{{](?:[^"\[\]{{}}]++|{_STRING}' * MAX_DEPTH + r")*+[\]}]" * MAX_DEPTH
-_ANY_VALUE = rf"({_STRING}|[-+.\w]++{_NESTED})"
-_OPENING = rf"\A{_SPACE}\["
-_NEXT_ELEMENT = rf"\G(?:{_OPENING}|(?!\A){_SPACE},){_SPACE}{_ANY_VALUE}"
-_ARRAY_END = rf"\G(?:{_OPENING}|(?!\A)){_SPACE}\]{_SPACE}\z"
-_NEXT_MEMBER = rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+{_ANY_VALUE}"
-
-# SQL fragments over an object `v.text` and the parsed `value` of its key `v.keys[i]`. Only a value that
-# `from_json` could have made from a non-string is looked up in the text again.
-_MEMBER_TEXTS = f"regexp_extract_all(v.text, r'{_NEXT_MEMBER}', 1)"
-_PLACE_FROM_END = "int(array_position(reverse(json_object_keys(v.text)), v.keys[i]))"
-_AS_WRITTEN = f"get(reverse({_MEMBER_TEXTS}), {_PLACE_FROM_END} - 1)"
-_IS_NO_STRING = f"""(
-    (contains('-0123456789[{{"', left(value, 1)) OR value IN ('true', 'false')) IS TRUE
-    AND NOT startswith({_AS_WRITTEN}, '"')
-)"""
+_THROUGH_BRACKET = rf'\G(?:[^"\[\]{{}}]++|{_STRING})*+[\[\]{{}}]'
+_SCALAR_OR_OPENING = rf"(?:{_STRING}|[-+.\w]++|[\[{{])"
+_LISTED = rf"{_SCALAR_OR_OPENING}(?:{_SPACE},{_SPACE}{_SCALAR_OR_OPENING})*+"
+_ARRAY_OUTLINE = rf"\A{_SPACE}\[{_SPACE}(?:{_LISTED})?{_SPACE}\]\z"
+
+# The parser's limit of 50,000 characters on a key cannot be lifted, so a valid key that may reach it is renamed.
+_LONG_KEY = 20_000
+_VALID_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_UP_TO_LONG_KEY = rf'\G((?:[^"]++|{_STRING}(?!{_SPACE}:)|"(?:[^"\\]|\\.){{0,{_LONG_KEY}}}+")*+){_VALID_STRING}'
+
+
+def _with_outline(text: str, body: str) -> str:
+    """SQL for `body`, which may use the `pieces` and the `outline` of an array or object of any depth.
+
+    The text is cut into pieces after every bracket outside strings. Within the outermost pair, a nested value ends
+    at the k-th closing bracket if that comes before the next opening one. The outline has an entry for each such
+    value and one for the end: `lead` is the flat text through the bracket, and `rest` the remainder of the value.
+    """
+    inner = "slice(sequence(0, size(pieces)), 2, greatest(size(pieces) - 2, 0))"
+    is_opening = "(endswith(pieces[n], '[') OR endswith(pieces[n], '{'))"
+    outline = """zip_with(
+        filter(openings, (n, k) -> coalesce(n > get(closings, k - 1), true)),
+        filter(closings, (n, k) -> coalesce(n < get(openings, k + 1), true)),
+        (m, n) -> named_struct('lead', pieces[m], 'rest', array_join(slice(pieces, m + 2, greatest(n - m, 0)), ''))
+    ) || array(named_struct('lead', try_element_at(pieces, -1), 'rest', ''))"""
+    return bind(
+        body,
+        pieces=f"regexp_extract_all({text}, r'{_THROUGH_BRACKET}', 0)",
+        openings=f"filter({inner}, n -> {is_opening})",
+        closings=f"filter({inner}, n -> NOT {is_opening})",
+        outline=outline,
+    )
+
+
+# The values directly inside the outlined text, as written. In an object, keys and values take turns.
+_CHILDREN = "flatten(transform(outline, entry -> {}))".format(
+    bind(
+        "transform(found, (child, k) -> IF(k = size(found) - 1, child || entry.rest, child))",
+        found=f"regexp_extract_all(entry.lead, r'{_SCALAR_OR_OPENING}', 0)",
+    )
+)
 
 
 def parse(text: Column, schema: DataType) -> Column:
@@ -57,12 +85,14 @@ def parse(text: Column, schema: DataType) -> Column:
     The text is parsed inside an envelope that ends in a marker. Whatever trails the first value then
     breaks the syntax, hides the marker or shows up as a key too many.
     """
-    envelope = F.concat(F.lit(f'{{"{_ENVELOPE}":{{"{_VALUE}":'), text, F.lit(f',"{_END}":null}}}}'))
+    renamed = F.regexp_replace(text, _UP_TO_LONG_KEY, f'$1"{_END}"')
+    content = F.when(F.octet_length(text) > _LONG_KEY, renamed).otherwise(text)
+    envelope = F.concat(F.lit(f'{{"{_ENVELOPE}":{{"{_VALUE}":'), content, F.lit(f',"{_END}":null}}}}'))
     fields = [StructField(_ENVELOPE, MapType(StringType(), schema)), StructField(_CORRUPT, StringType())]
     return let(
         f"""CASE WHEN v.parsed.{_CORRUPT} IS NULL AND map_keys(v.parsed.{_ENVELOPE}) = array('{_VALUE}', '{_END}')
             THEN named_struct('value', v.parsed.{_ENVELOPE}['{_VALUE}']) END""",
-        parsed=F.from_json(F.try_validate_utf8(envelope), StructType(fields), _STRICT),
+        parsed=F.from_json(F.when(F.is_valid_utf8(text), envelope), StructType(fields), _STRICT),
     )
 
 
@@ -88,14 +118,21 @@ def value_type(text: Column) -> Column:
     )
 
 
+def plain_value(text: Column) -> Column:
+    """A valid JSON text with a string unescaped, null for `null`, and any other value as it is."""
+    unescaped = _unescaped("array(v.text)")
+    return let(f"IF(startswith(v.text, '\"'), {unescaped}[0], IF(v.text = 'null', NULL, v.text))", text=text)
+
+
 def elements(text: Column) -> Column:
     """The elements of a JSON array as they were written, or null if the text is not laid out as one.
 
     The elements themselves are not checked, since callers parse them anyway. The array is valid if they all are.
     """
-    # The end of the array is found as one last element without text.
-    found = F.regexp_extract_all(text, F.lit(f"{_NEXT_ELEMENT}|{_ARRAY_END}"), 1)
-    return let("IF(try_element_at(v.found, -1) = '', slice(v.found, 1, size(v.found) - 1), NULL)", found=found)
+    is_array = f"(get(pieces, 0) || array_join(outline.lead, '')) RLIKE r'{_ARRAY_OUTLINE}'"
+    rebuilt = "get(pieces, 0) || array_join(transform(outline, entry -> entry.lead || entry.rest), '', '?')"
+    is_whole = rf"{rebuilt} = trim(TRAILING ' \t\r\n' FROM v.text)"
+    return let(_with_outline("v.text", f"IF({is_array} AND {is_whole}, {_CHILDREN}, NULL)"), text=text)
 
 
 def members(text: Column) -> Column:
@@ -103,13 +140,14 @@ def members(text: Column) -> Column:
 
     Null unless the text is a strict JSON object.
     """
-    pairs = "zip_with(v.keys, v.texts, (key, value) -> named_struct('key', key, 'value', value))"
-    is_last = "NOT array_contains(slice(v.keys, i + 2, size(v.keys)), pair.key)"
-    return let(
-        f"IF(size(array_distinct(v.keys)) = size(v.keys), {pairs}, filter({pairs}, (pair, i) -> {is_last}))",
-        keys=F.when(F.isnotnull(_parse_object(text, [_VALUE])), F.json_object_keys(text)),
-        texts=F.regexp_extract_all(text, F.lit(_NEXT_MEMBER), 1),
+    is_last = "NOT array_contains(slice(keys, i + 2, size(keys)), pair.key)"
+    distinct = bind(
+        f"IF(size(array_distinct(keys)) = size(keys), pairs, filter(pairs, (pair, i) -> {is_last}))",
+        children=_with_outline("v.text", _CHILDREN),
+        keys=_unescaped("filter(children, (child, k) -> k % 2 = 0)"),
+        pairs="transform(keys, (key, k) -> named_struct('key', key, 'value', children[2 * k + 1]))",
     )
+    return let(distinct, text=F.when(F.isnotnull(_parse_object(text, [_VALUE])), text))
 
 
 def field_texts(text: Column, keys: Sequence[str]) -> Column:
@@ -117,12 +155,17 @@ def field_texts(text: Column, keys: Sequence[str]) -> Column:
 
     An entry is null if its key is absent or null. The array is null unless the text is a strict JSON object.
     """
-    return _map_fields(text, keys, f"IF({_IS_NO_STRING}, {_AS_WRITTEN}, value)")
+    return _map_fields(text, keys, if_no_string="written")
 
 
 def string_fields(text: Column, keys: Sequence[str]) -> Column:
     """Like `field_texts`, but with null for every value that is no string."""
-    return _map_fields(text, keys, f"IF({_IS_NO_STRING}, NULL, value)")
+    return _map_fields(text, keys, if_no_string="NULL")
+
+
+def _unescaped(strings: str) -> str:
+    """SQL for the values of an array of JSON strings."""
+    return f"from_json('[' || array_join({strings}, ',') || ']', 'ARRAY<STRING>', map('maxStringLen', '{_NO_LIMIT}'))"
 
 
 def _first_character(text: Column) -> Column:
@@ -143,9 +186,17 @@ def _parse_object(text: Column, keys: Sequence[str]) -> Column:
     )
 
 
-def _map_fields(text: Column, keys: Sequence[str], body: str) -> Column:
+def _map_fields(text: Column, keys: Sequence[str], if_no_string: str) -> Column:
+    """Only a value that `from_json` could have made from a non-string is looked up in the text again."""
+    is_value = "CASE WHEN k % 2 = 1 THEN get_json_object(children[k - 1], '$') = v.keys[i] END"
+    looked_up = bind(
+        f"IF(startswith(written, '\"'), value, {if_no_string})",
+        children=_with_outline("v.text", _CHILDREN),
+        written=f"try_element_at(filter(children, (child, k) -> {is_value}), -1)",
+    )
+    is_doubtful = """contains('-0123456789[{"', left(value, 1)) OR value IN ('true', 'false')"""
     return let(
-        f"transform(v.parsed, (value, i) -> {body})",
+        f"transform(v.parsed, (value, i) -> IF({is_doubtful}, {looked_up}, value))",
         parsed=_parse_object(text, keys),
         keys=F.lit(list(keys)),
         text=text,
