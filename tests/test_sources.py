@@ -1,6 +1,5 @@
 """Reading and writing files, scratch space and stored tables. Broken files are made up for the tests."""
 
-import json
 import os
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -9,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import assert_rows, data_files, frame, jsonl_texts
-from tuneframe.sources import huge_arrays, json_arrays, jsonl, storage
+from tuneframe.sources import jsonl, storage
 from tuneframe.sources.objects import scan_objects
 from tuneframe.sources.scratch import scratch_scope, session_folder, stage
 from tuneframe.sources.stored_table import StoredTable
@@ -18,7 +17,7 @@ from tuneframe.sources.stored_table import StoredTable
 def test_scan_objects_finds_nested_empty_and_oddly_named_files(spark, tmp_path):
     store = tmp_path / "a store [1]"
     files = {"a.json": b"[]", "x=1/empty 100%.json": b"", "x=1/deep/é b+c%20.json": b"\xff"}
-    files |= {"b.JSON": b"1", "c.txt": b"2"}
+    files |= {"b.JSON": b"1", "c.txt": b"2", "_a.json": b"3", ".a.json": b"4", "_x/.y/z.json": b"5"}
     for name, content in files.items():
         (store / name).parent.mkdir(parents=True, exist_ok=True)
         (store / name).write_bytes(content)
@@ -30,52 +29,6 @@ def test_scan_objects_finds_nested_empty_and_oddly_named_files(spark, tmp_path):
         scan_objects(spark, str(tmp_path / "absent"))
 
 
-@pytest.mark.parametrize(
-    "record, is_cut",
-    [
-        ({"Question": 'a }, {"Question": "in a string" é', "Response": [{"other": 1}, {"other": 2}]}, True),
-        ({"Question": "q", "Response": [{"Question": "nested"}] * 40}, False),
-    ],
-)
-def test_large_files_are_parsed_in_parts_unless_the_cuts_were_wrong(spark, as_if_large, record, is_cut):
-    whole = json.dumps([record | {"Question": f"{record['Question']} {i}"} for i in range(60)], ensure_ascii=False)
-    files = {
-        "whole": whole,
-        "cut off": whole[:-9],
-        "leading comma": "[" + " " * 420 + "," + whole[1:],
-        "closed early": f"{whole}, {whole[1:]}",
-    }
-    objects = frame([(name, text.encode()) for name, text in files.items()], ["path", "content"])
-    parts = json_arrays.parse_objects(objects)
-    assert (parts.where("object_key = 'whole'").count() > 3) == is_cut
-    assert_rows(json_arrays.unreadable_files(parts), [(name, "malformed") for name in files if name != "whole"])
-    found = json_arrays.file_records(parts).select("object_key", "ordinal", "question")
-    assert_rows(found, [("whole", i, f"{record['Question']} {i}") for i in range(60)])
-
-
-def test_files_too_large_to_hold_are_read_in_blocks(spark, tmp_path, spark_settings, monkeypatch):
-    monkeypatch.setattr(huge_arrays, "MAX_WHOLE_BYTES", 1000)
-    spark_settings({"spark.sql.sources.binaryFile.maxLength": 1000, "spark.sql.files.maxPartitionBytes": 1111})
-    records = [{"Question": f'{i}, {{"Question": é', "Response": "r"} for i in range(100)]
-    records[7] = {"Response": "keys in another order", "Question": "seven"}
-    files = {
-        "small.json": json.dumps(records[:2]),
-        "com pact+%41[1].json": json.dumps(records, separators=(",", ":"), ensure_ascii=False),
-        "indented.json": json.dumps(records, indent=2) + "\n",
-        "cut off.json": json.dumps(records)[:-9],
-        "trailing.json": json.dumps(records) + ', {"Question',
-        "marked.json": "\ufeff" + json.dumps(records),
-    }
-    for name, text in files.items():
-        (tmp_path / name).write_bytes(text.encode())
-    parts, readable = huge_arrays.parse_store(spark, [str(tmp_path)]), list(files)[:3]
-    assert_rows(json_arrays.unreadable_files(parts), [(name, "unsplittable") for name in files if name not in readable])
-    assert_rows(
-        json_arrays.file_records(parts).select("object_key", "ordinal", "question"),
-        [(name, i, record["Question"]) for name in readable for i, record in enumerate(json.loads(files[name]))],
-    )
-
-
 def test_jsonl_keeps_order_and_content_and_replaces_earlier_output(spark, tmp_path, as_if_large):
     path = str(tmp_path / "new" / "export")
     texts = [f'{i} "quoted" \\ \r\n\u2028\x00 漢 🩺' for i in range(300)]
@@ -108,6 +61,8 @@ def test_read_jsonl_skips_blank_lines_and_fails_on_malformed_ones(spark, tmp_pat
 
 
 def test_only_spark_output_is_ever_replaced(spark, tmp_path):
+    for _ in range(2):
+        storage.save_table(spark.range(1), str(tmp_path))
     (tmp_path / "notes.txt").write_text("keep me")
     for target in (tmp_path, tmp_path / "notes.txt"):
         with pytest.raises(FileExistsError):

@@ -27,7 +27,6 @@ from tuneframe.operators.records import pair_turns, prepare_examples, rejected_b
 from tuneframe.operators.shuffling import in_shuffled_order
 from tuneframe.settings import EVAL, EVAL_SIZE, SEED, TRAIN, RecordKeys
 from tuneframe.sources import json_arrays, storage
-from tuneframe.sources.huge_arrays import parse_store
 from tuneframe.sources.json_arrays import MIN_RECORDS_TO_SPLIT, OK
 from tuneframe.sources.jsonl import write_jsonl
 from tuneframe.sources.objects import current_objects
@@ -180,5 +179,5 @@ def _parse_source(spark: SparkSession, source: FileSource, keys: RecordKeys) ->
         present = sorted(set(names(source)) - set(missing))
         if not present:
             raise FileNotFoundError(f"none of the sources {missing} exists")
-        parts = parse_store(spark, present, keys)
+        parts = json_arrays.parse_store(spark, present, keys)
     return parts, literal_table(spark, [(path, "missing") for path in missing], "object_key STRING, status STRING")

@@ -1,69 +1,85 @@
 """Corpus files that each hold one JSON array of records.
 
-Spark reads such a file in one task, and one file may be much of a corpus. So a large file is only cut there,
-at commas that look as if they lay between two records, and its parts are parsed as arrays of their own all
-over the cluster. If every part is a valid array that is not empty, the cuts were right and the file is valid.
-Otherwise the file is parsed again in one piece, so a wrong guess costs time but never changes the result.
+Spark reads such a file in one task, and one file may be much of a corpus. So a large file is cut between its
+records, as `json_cuts` describes, and its parts are parsed as arrays of their own all over the cluster. The size of
+a file has no bearing on its rows or its status. A single record is never divided, and must fit one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import groupby
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneframe.functions import strict_json
 from tuneframe.functions.binding import let
-from tuneframe.operators.distribution import broadcast_if_small, partitions_for, with_computed
+from tuneframe.operators.distribution import lookup, partitions_for, with_computed
 from tuneframe.operators.running import with_offset
+from tuneframe.session import ship_package
 from tuneframe.settings import RecordKeys
+from tuneframe.sources import objects, storage
+from tuneframe.sources.json_cuts import Part, plan_parts, summarise_block
 from tuneframe.sources.objects import JSON_FILES, name_matches
 from tuneframe.sources.scratch import stage
 
 OK = "ok"
 MIN_RECORDS_TO_SPLIT = 2
-PART_BYTES = 2 << 20
+PART_BYTES = 4 << 20
 
+# The statuses of parts, from the one that outweighs all others in a file to the one that outweighs none.
+_STATUSES = ["bad_encoding", "malformed", "not_array", OK]
 _PART_COLUMNS = ("status", "first_ordinal", "n_records", "n_complete", "first_has_keys", "records")
 
 
-def parse_files(
-    files: DataFrame, keys: RecordKeys = RecordKeys(), with_records: bool = True, cut_already: DataFrame | None = None
-) -> DataFrame:
+def parse_files(files: DataFrame, keys: RecordKeys = RecordKeys(), with_records: bool = True) -> DataFrame:
     """Parse and stage the `content` of files, which their other columns identify. One row per part of a file.
 
     A file is read entirely or not at all. If its `status` is not 'ok', it has a single row without records,
     and is 'bad_encoding' (no UTF-8), 'malformed' (not exactly one strict JSON value) or 'not_array'. Pass the
     result to `file_records` and `describe_files`; the latter needs no records.
+    """
+    file, content = [name for name in files.columns if name != "content"], F.col("content")
+    is_large = F.length(content) > PART_BYTES
+    sorted_out = files.withColumns({"large": F.when(is_large, content), "content": F.when(~is_large, content)})
+    first_pass = _stage_parsed(sorted_out.withColumn("is_large", F.isnotnull("large")), keys, with_records)
+    small, large = first_pass.where("NOT is_large").drop("large", "is_large"), first_pass.where("is_large")
+    if large.isEmpty():
+        return small
+
+    ship_package(files.sparkSession)
+    schema = files.select(*file, F.lit(0).cast("long").alias("start"), content).schema
+    pieces = large.select(*file, "large").mapInArrow(partial(_cut_contents, size=PART_BYTES), schema)
+    dealt = pieces.repartition(partitions_for(large, PART_BYTES), *file, "start")
+    return small.unionByName(_join_parts(_stage_parsed(dealt, keys, with_records), file))
+
+
+def parse_store(spark: SparkSession, locations: Sequence[str], keys: RecordKeys = RecordKeys()) -> DataFrame:
+    """`parse_files` by `object_key` for the files of `list_corpus_files`.
 
-    `cut_already` adds files that come in pieces, numbered by `part`. Such a file gives rows only if it is valid.
+    Tasks read their own ranges of bytes, first to find the cuts and then to parse, so no content is shuffled.
     """
-    file = [name for name in files.columns if name != "content"]
-
-    def parsed(arrays: DataFrame) -> DataFrame:
-        parts = _parse_arrays(arrays, keys)
-        return stage(parts if with_records else parts.drop("records"))
-
-    first_pass = parsed(files.select(*file, F.inline(_cut(F.col("content")))))
-    uncut = first_pass.where(F.isnull("part")).drop("part", "piece")
-    pieces = first_pass.where(F.isnotnull("part")).select(*file, "part", F.col("piece").alias("content"))
-    if cut_already is None and pieces.isEmpty():
-        return uncut
-
-    pieces = pieces.repartition(partitions_for(pieces, PART_BYTES), *file, "part")
-    parts = parsed(pieces if cut_already is None else pieces.unionByName(cut_already))
-    doubtful = stage(parts.where(F.zeroifnull("n_records") == 0).select(*file).distinct())
-    sizes = parts.select(*file, "part", "n_records").join(broadcast_if_small(doubtful), file, "left_anti")
-    places = with_offset(sizes, file, "part", F.col("n_records"), "first_ordinal").drop("n_records")
-    placed = parts.drop("first_ordinal").join(broadcast_if_small(places), [*file, "part"])
-    result = uncut.unionByName(placed.drop("part"))
-    if doubtful.isEmpty():
-        return result
-    return result.unionByName(parsed(files.join(broadcast_if_small(doubtful), file, "left_semi")))
-
-
-def parse_objects(objects: DataFrame, keys: RecordKeys = RecordKeys(), with_records: bool = True) -> DataFrame:
+    root = objects.common_folder(spark, locations)
+    files = stage(list_corpus_files(spark, locations).select(F.col("path").alias("object_key"), "length"))
+    is_large = F.col("length") > PART_BYTES
+    whole = files.where(~is_large).selectExpr("*", "0L AS start", "'' AS opening", "'' AS closing")
+    ranges = objects.read_ranges(whole.unionByName(_cut_files(files.where(is_large), root)), root, "object_key")
+    pieces = ranges.selectExpr("object_key", "start", "concat(binary(opening), content, binary(closing)) AS content")
+    return _join_parts(_stage_parsed(pieces, keys, with_records=True), ["object_key"])
+
+
+def list_corpus_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """`list_objects` for the given files, whatever their names, and for the `.json` files below the given folders."""
+    return objects.list_objects(spark, locations).where(F.col("is_named") | name_matches(F.col("path")))
+
+
+def parse_objects(found: DataFrame, keys: RecordKeys = RecordKeys(), with_records: bool = True) -> DataFrame:
     """`parse_files` by `object_key`, for rows from `scan_objects` or `current_objects`."""
-    return parse_files(objects.select(F.col("path").alias("object_key"), "content"), keys, with_records)
+    return parse_files(found.select(F.col("path").alias("object_key"), "content"), keys, with_records)
 
 
 def parse_uploads(uploads: DataFrame, keys: RecordKeys = RecordKeys(), pattern: str = JSON_FILES) -> DataFrame:
@@ -103,42 +119,61 @@ def _file_columns(parts: DataFrame) -> list[str]:
     return [name for name in parts.columns if name not in _PART_COLUMNS]
 
 
-def _cut_points(content: Column) -> Column:
-    """The 1-based byte positions of the commas at which to cut a file; none for a small one.
+def _cut_contents(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Replace `large`, a file that is held as one value, by the `start` and `content` of each of its parts."""
+    for batch in batches:
+        for row, content in enumerate(batch["large"]):
+            file, names = pa.BufferReader(content.as_buffer()), batch[row : row + 1].drop_columns("large")
+            blocks = ((start, min(size, file.size() - start)) for start in range(0, file.size(), size))
+            for start, length, opening, closing in plan_parts(summarise_block(file, *block) for block in blocks):
+                piece = opening.encode() + file.read_at(length, start) + closing.encode()
+                yield names.append_column("start", pa.array([start])).append_column("content", pa.array([piece]))
 
-    After each multiple of `PART_BYTES`, that is the first comma nearby that precedes an object with the same
-    first key as the file's first object. Bytes are searched as Latin-1, which has one character for each.
-    """
 
-    def text_at(offset: str) -> str:
-        return f"decode(substring(v.bytes, {offset} + 1, {PART_BYTES // 8}), 'ISO-8859-1')"
-
-    first_key = rf"""regexp_extract({text_at("0")}, r'\{{\s*"(\w*)')"""
-    comma = rf"""regexp_instr({text_at("near")}, r',\s*\{{\s*"' || {first_key})"""
-    found = f"transform(sequence({PART_BYTES}, length(v.bytes), {PART_BYTES}), near -> near + nullif({comma}, 0))"
-    return let(f"IF(length(v.bytes) > {PART_BYTES}, filter({found}, at -> at IS NOT NULL), array())", bytes=content)
-
-
-def _cut(content: Column) -> Column:
-    """`array<struct<content, part, piece>>`: a small file's content, or else a large one's pieces as arrays."""
-    start = "coalesce(get(v.cuts, i - 1), 0)"
-    piece = f"""concat(
-        binary(IF(i > 0, '[', '')),
-        substring(v.bytes, {start} + 1, stop - {start} - 1),
-        binary(IF(i < size(v.cuts), ']', ''))
-    )"""
-    return let(
-        f"""IF(
-            size(v.cuts) = 0,
-            array(named_struct('content', v.bytes, 'part', NULL, 'piece', NULL)),
-            transform(
-                v.cuts || array(length(v.bytes) + 1),
-                (stop, i) -> named_struct('content', NULL, 'part', i, 'piece', {piece})
-            )
-        )""",
-        bytes=content,
-        cuts=_cut_points(content),
-    )
+def _cut_files(files: DataFrame, root: str) -> DataFrame:
+    """The parts of files in a store. One task walks a file's summaries, some 200 bytes for each block."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = storage.locate_in_task(root)
+        for batch in batches:
+            summaries = []
+            for block in batch.to_pylist():
+                with system.open_input_file(f"{folder}/{block['object_key']}") as file:
+                    summaries.append(json.dumps(summarise_block(file, block["start"], block["length"])))
+            yield batch.append_column("summary", pa.array(summaries, pa.string()))
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (block for batch in batches for block in batch.to_pylist())
+        for key, own in groupby(blocks, lambda block: block["object_key"]):
+            parts = list(plan_parts(json.loads(block["summary"]) for block in own))
+            yield pa.record_batch([[key] * len(parts), *map(list, zip(*parts))], ["object_key", *Part._fields])
+
+    blocks = files.selectExpr("*", f"explode(sequence(0L, length - 1, {PART_BYTES})) AS start")
+    blocks = blocks.selectExpr("object_key", "start", f"least(length - start, {PART_BYTES}) AS length")
+    ranges = "object_key STRING, start BIGINT, length BIGINT"
+    summaries = objects.deal_out_ranges(blocks).mapInArrow(summarise, f"{ranges}, summary STRING")
+    in_order = summaries.repartition("object_key").sortWithinPartitions("object_key", "start")
+    return in_order.mapInArrow(plan, f"{ranges}, opening STRING, closing STRING")
+
+
+def _join_parts(parts: DataFrame, file: list[str]) -> DataFrame:
+    """Give each file the worst status of its parsed parts, and each part of a valid file its first ordinal."""
+    has_stray_comma = (F.count("*") > 1) & F.bool_or(F.col("n_records") == 0)
+    worst = F.min_by("status", F.array_position(F.lit(_STATUSES), F.col("status")))
+    status = F.when((worst == OK) & has_stray_comma, "malformed").otherwise(worst)
+    verdicts = stage(parts.groupBy(*file).agg(status.alias("status")))
+
+    valid = verdicts.where(F.col("status") == OK).select(*file)
+    sizes = lookup(parts.select(*file, "start", "n_records"), valid, file, salt_by="start")
+    in_order = sizes.withColumn("block", F.expr(f"start DIV {PART_BYTES}"))
+    places = with_offset(in_order, file, ["block", "start"], F.col("n_records"), "first_ordinal")
+    placed = lookup(parts.drop("first_ordinal"), places.drop("block", "n_records"), [*file, "start"], salt_by="start")
+    return placed.drop("start").unionByName(verdicts.where(F.col("status") != OK), allowMissingColumns=True)
+
+
+def _stage_parsed(arrays: DataFrame, keys: RecordKeys, with_records: bool) -> DataFrame:
+    parts = _parse_arrays(arrays, keys)
+    return stage(parts if with_records else parts.drop("records"))
 
 
 def _parse_arrays(arrays: DataFrame, keys: RecordKeys) -> DataFrame:
@@ -165,7 +200,7 @@ def _parse_arrays(arrays: DataFrame, keys: RecordKeys) -> DataFrame:
         .otherwise("malformed")
     )
     records = F.transform(strict_json.elements(text), record)
-    first_keys = F.expr("coalesce(json_object_keys(records[0].body), array())")
+    first_keys = F.coalesce(strict_json.members(F.expr("records[0].body"))["key"], F.array())
     first_has_keys = F.expr("records[0].body IS NULL") | (F.size(F.array_except(F.lit([*keys.names]), first_keys)) == 0)
     return (
         with_computed(with_computed(arrays, "records", records), "status", status)

@@ -1,47 +1,84 @@
 """Whole objects as rows `path, length, content`, from a store or from a table of its uploads.
 
-An object is one value, so it can be at most 2 GB. `huge_arrays` reads larger corpus files.
+Spark's file sources hide names that start with `_` or `.`, give empty files no row and keep the listing on one
+machine. So tasks list and read a store themselves, through `pyarrow.fs`.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneframe.operators.distribution import broadcast_if_small, names
+from tuneframe.operators.distribution import broadcast_if_small, names, shuffle_partitions
+from tuneframe.session import ship_package
 from tuneframe.sources import storage
+from tuneframe.sources.scratch import stage
 from tuneframe.sources.tables import literal_table
 
 JSON_FILES = "*.json"
 
-# The scheme and the host or bucket of a URI.
-_STORE = r"^[^/]*:(//[^/]*)?"
+_TASK_BYTES, _OPENING_BYTES, _BATCH_BYTES = 64 << 20, 256 << 10, 8 << 20
+_ENTRIES = "path STRING, length BIGINT, modified_ns BIGINT, is_folder BOOLEAN, is_named BOOLEAN"
 
 
 def scan_objects(spark: SparkSession, locations: str | Sequence[str], pattern: str = JSON_FILES) -> DataFrame:
-    """Every object at or below the locations whose name fits the pattern, empty ones included.
+    """Every object at or below the locations whose name fits the pattern, empty and hidden ones included.
 
-    The locations lie in one store, and `path` is relative to the deepest folder that holds them all. As
-    everywhere in Spark, names that start with `_` or `.` are hidden. A missing location is an error.
+    The locations lie in one store, and `path` is relative to the deepest folder that holds them all. A missing
+    location is an error. An object is one value, so it can be at most 2 GB; `parse_store` reads larger corpus files.
     """
-    folder = common_folder(spark, names(locations))
-    files = spark.read.load(
-        [storage.without_wildcards(location) for location in names(locations)],
-        format="binaryFile",
-        pathGlobFilter=pattern,
-        recursiveFileLookup=True,
-    )
-    filled = files.select(relative_path(F.col("_metadata.file_path"), folder).alias("path"), "length", "content")
+    matching = list_objects(spark, names(locations)).where(name_matches(F.col("path"), pattern))
+    return read_ranges(matching.select("path", "length"), common_folder(spark, names(locations)))
+
+
+def list_objects(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """`path, length, modified_ns` of every file at or below the locations, and whether it `is_named` among them.
 
-    # Spark lists empty files but gives them no row.
-    uris = literal_table(spark, zip(files.inputFiles()), "uri STRING")
-    listed = uris.select(relative_path(F.col("uri"), folder).alias("path"))
-    empty = listed.join(filled.select("path"), "path", "left_anti")
-    return filled.unionByName(empty.withColumns({"length": F.lit(0).cast("long"), "content": F.lit(b"")}))
+    The folders of each level are listed side by side on the executors.
+    """
+    ship_package(spark)
+    root = common_folder(spark, locations)
+    paths = [(_qualified(spark, location).rstrip("/")[len(root) + 1 :],) for location in locations]
+    pending, n_pending, levels = literal_table(spark, paths, "path STRING"), len(paths), []
+    while n_pending:
+        dealt = pending.repartition(min(n_pending, shuffle_partitions(pending)), "path")
+        levels.append(stage(dealt.mapInArrow(lambda batches: _list(root, batches), _ENTRIES)))
+        pending = levels[-1].where("is_folder").select("path")
+        n_pending = pending.count()
+    files = reduce(DataFrame.union, levels).where("NOT is_folder").groupBy("path")
+    return files.agg(*(F.max(name).alias(name) for name in ("length", "modified_ns", "is_named")))
+
+
+def read_ranges(ranges: DataFrame, root: str, path: str = "path") -> DataFrame:
+    """Add `content`: `length` bytes of each file below `root`, from `start` if there is such a column."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = storage.locate_in_task(root)
+        for batch in batches:
+            for rows in _slices(batch):
+                contents = []
+                for row in rows.to_pylist():
+                    with system.open_input_file(f"{folder}/{row[path]}") as file:
+                        contents.append(file.read_at(row["length"], row.get("start", 0)))
+                yield rows.append_column("content", pa.array(contents, pa.binary()))
+
+    schema = ranges.withColumn("content", F.lit(b"")).schema
+    return deal_out_ranges(ranges).mapInArrow(read, schema)
+
+
+def deal_out_ranges(ranges: DataFrame) -> DataFrame:
+    """Size tasks by the `length` of the bytes that rows stand for, which Spark knows nothing of."""
+    ranges, cores = stage(ranges), ranges.sparkSession.sparkContext.defaultParallelism
+    n_ranges, cost = ranges.agg(F.count("*"), F.sum(F.col("length") + _OPENING_BYTES)).first()
+    return ranges.repartition(max(math.ceil((cost or 1) / _TASK_BYTES), min(n_ranges, cores)), *ranges.columns)
 
 
 def current_objects(uploads: DataFrame, pattern: str = JSON_FILES) -> DataFrame:
@@ -68,16 +105,45 @@ def common_folder(spark: SparkSession, locations: Sequence[str]) -> str:
     """The deepest folder that holds all the locations, with its scheme and without a closing slash."""
     folders = []
     for path in locations:
-        system, location = storage.locate(spark, path)
-        if not system.exists(location):
+        if not storage.exists(spark, path):
             raise FileNotFoundError(f"source {path} does not exist")
-        status = system.getFileStatus(location)
-        folder = status.getPath() if status.isDirectory() else status.getPath().getParent()
-        folders.append(folder.toString().rstrip("/") + "/")
-    return os.path.commonprefix(folders).rpartition("/")[0]
-
-
-def relative_path(uri: Column, folder: str) -> Column:
-    """The plain path below `folder` of a file that Spark names by its percent-encoded URI."""
-    plain = F.url_decode(F.replace(F.regexp_replace(uri, _STORE, ""), F.lit("+"), F.lit("%2B")))
-    return F.substr(plain, F.lit(len(re.sub(_STORE, "", folder) + "/") + 1))
+        full = _qualified(spark, path).rstrip("/")
+        folders.append(full.rpartition("/")[0] if storage.is_file(spark, path) else full)
+    return os.path.commonprefix([f"{folder}/" for folder in folders]).rpartition("/")[0]
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    system, location = storage.locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def _list(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What lies directly inside each path that is a folder, and each other path itself."""
+    system, folder = storage.locate_in_task(root)
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            own = system.get_file_info(f"{folder}/{path}")
+            found = [own] if own.is_file else system.get_file_info(FileSelector(own.path))
+            entries = [
+                {
+                    "path": path if own.is_file else f"{path}/{entry.base_name}".lstrip("/"),
+                    "length": entry.size or 0,
+                    "modified_ns": entry.mtime_ns or 0,
+                    "is_folder": not entry.is_file,
+                    "is_named": own.is_file,
+                }
+                for entry in found
+                if entry.type in (FileType.File, FileType.Directory)
+            ]
+            if entries:
+                yield pa.RecordBatch.from_pylist(entries)
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows whose lengths add up to little more than `_BATCH_BYTES`."""
+    first = held = 0
+    for row, length in enumerate(batch["length"].to_pylist(), 1):
+        held += length
+        if held >= _BATCH_BYTES or row == len(batch):
+            yield batch[first:row]
+            first, held = row, 0

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-# What a Spark write leaves in its folder if it stops before marking its success.
-_UNFINISHED_OUTPUT = ("part-", ".part-", "_temporary")
+# The names of what a Spark write leaves in its folder, finished or not, and of their checksum files.
+_SPARK_OUTPUT = re.compile(r"\.?part-\d{5}.*|_SUCCESS|\._SUCCESS\.crc|_temporary")
 
 
 def locate(spark: SparkSession, path: str):
@@ -17,6 +19,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def locate_in_task(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """For a Python worker, which has no Hadoop: the file system and path of a location as Hadoop prints it."""
+    scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", location, re.S).groups("")
+    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path or '/')}")
+
+
 def child(folder: str, name: str) -> str:
     """The path of `name` directly inside `folder`. A name that would lead anywhere else is refused."""
     if name in ("", ".", "..") or "/" in name:
@@ -74,11 +82,9 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
 
     Overwriting clears the target, so a mistyped path must not be able to cost somebody their files.
     """
-    spark = df.sparkSession
-    if not exists(spark, child(path, "_SUCCESS")):
-        foreign = [name for name in list_names(spark, path) if not name.startswith(_UNFINISHED_OUTPUT)]
-        if foreign:
-            raise FileExistsError(f"{path} holds {foreign[0]!r}, which no Spark job wrote; not replacing it")
+    foreign = [name for name in list_names(df.sparkSession, path) if not _SPARK_OUTPUT.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]!r}, which no Spark job wrote; not replacing it")
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
