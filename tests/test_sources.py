@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import assert_rows, data_files, frame, jsonl_texts
-from tuneframe.sources import jsonl, storage
+from tuneframe.sources import jsonl, storage, stored_table
 from tuneframe.sources.objects import scan_objects
 from tuneframe.sources.scratch import scratch_scope, session_folder, stage
 from tuneframe.sources.stored_table import StoredTable
@@ -93,37 +93,40 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), "id BIGINT, value STRING", ["id"], buckets=4)
-    stored.upsert(spark.range(20).selectExpr("id", "'old' AS value"), "id")
+    stored = StoredTable(spark, str(tmp_path), "id BIGINT, value STRING", "id")
+    stored.append(spark.range(20).selectExpr("id", "'old' AS value"))
     return stored
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path, table):
-    before = set(tmp_path.glob("bucket=*/part-*"))
-    reopened = StoredTable(spark, str(tmp_path), table.schema, ["id"], buckets=9)
-    reopened.upsert(spark.range(3, 4).selectExpr("id", "'new' AS value"), "id")
-    assert len(before - set(tmp_path.glob("bucket=*/part-*"))) == 1
-    assert not list(tmp_path.glob("_merge-*"))
-    assert_rows(spark.read.parquet(str(tmp_path)).drop("bucket"), [(i, "new" if i == 3 else "old") for i in range(20)])
+def test_a_small_load_writes_little_and_changes_no_earlier_file(spark, tmp_path, table):
+    def files():
+        return {(path, path.stat().st_size) for path in tmp_path.glob("*/part-*")}
 
+    table.append(spark.range(20, 50_000).selectExpr("id", "md5(string(id)) AS value"))
+    before = files()
+    table.append(spark.range(0, 50_000, 500).selectExpr("id", "string(NULL) AS value"))
+    assert before < files() and sum(size for _, size in files() - before) < sum(size for _, size in before) / 100
+    assert table.read().selectExpr("count(*)", "count(value)").first() == (50_000, 49_900)
 
-def test_a_merge_can_empty_buckets(spark, table):
-    table.merge(spark.range(1, 20), lambda stored, gone: stored.join(gone, "id", "left_anti"))
-    assert_rows(table.read(), [(0, "old")])
 
+def test_compaction_keeps_the_rows_and_shortens_reads(spark, tmp_path, table, monkeypatch):
+    monkeypatch.setattr(stored_table, "LOADS_PER_COMPACTION", 2)
+    for load in range(2, 7):
+        table.append(spark.range(load, 20).selectExpr("id", f"'{load}' AS value"))
+    assert {urlsplit(name).path.split("/")[-2] for name in table.read().inputFiles()} == {"load=4", "load=6"}
+    assert table.superseded() == [f"{tmp_path}/load={load}" for load in (1, 2, 3, 5)]
+    assert_rows(table.read(), [(i, "old" if i < 2 else str(min(i, 6))) for i in range(20)])
 
-def test_a_merge_that_lost_a_bucket_midway_is_completed_by_the_next(spark, tmp_path, table, monkeypatch):
-    write = StoredTable._overwrite_buckets
 
-    def stop_while_replacing(rows, folder):
-        if folder != table.path:
-            return write(rows, folder)
-        rows.drop("bucket").limit(0).write.mode("overwrite").parquet(f"{folder}/bucket=0")
+def test_a_load_that_stops_before_its_marker_is_invisible_and_can_be_run_again(spark, table, monkeypatch):
+    def stop_before_the_marker(rows, path):
+        rows.limit(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
         raise InterruptedError
 
+    load = spark.range(10, 30).selectExpr("id", "'new' AS value")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(table, "_overwrite_buckets", stop_while_replacing)
-        table.upsert(spark.range(10, 30).selectExpr("id", "'new' AS value"), "id")
-    assert table.read().count() < 20
-    table.upsert(spark.range(10, 30).selectExpr("id", "'new' AS value"), "id")
+        patch.setattr(storage, "save_table", stop_before_the_marker)
+        table.append(load)
+    assert_rows(table.read(), [(i, "old") for i in range(20)])
+    table.append(load)
     assert_rows(table.read(), [(i, "old" if i < 10 else "new") for i in range(30)])

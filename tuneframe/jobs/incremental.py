@@ -36,15 +36,10 @@ class ExampleStore:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        keys: RecordKeys = RecordKeys(),
-        template: Template = INSTRUCTION,
-        buckets: int | None = None,
+        self, spark: SparkSession, folder: str, keys: RecordKeys = RecordKeys(), template: Template = INSTRUCTION
     ) -> None:
-        schema = "object_key STRING, ordinal BIGINT, upload_id BIGINT, text STRING"
-        self._table = StoredTable(spark, storage.child(folder, "examples"), schema, ["object_key"], buckets)
+        path, schema = storage.child(folder, "examples"), "object_key STRING, ordinal LONG, upload_id LONG, text STRING"
+        self._table = StoredTable(spark, path, schema, ["object_key", "ordinal"], _of_latest_uploads)
         self._unusable_path = storage.child(folder, "unusable")
         self._keys = keys
         self._template = template
@@ -60,8 +55,7 @@ class ExampleStore:
     @scratch_scope()
     def load(self, uploads: DataFrame) -> None:
         """Merge uploads in. Those that are no newer than what is stored for their key are not even parsed."""
-        stored = self._table.read_for_update(uploads).where(F.isnull("ordinal"))
-        known = stored.select("object_key", F.col("upload_id").alias("stored_id"))
+        known = _latest_uploads(self._table.history()).withColumnRenamed("upload_id", "stored_id")
         compared = lookup(uploads, known, "object_key", salt_by="upload_id", how="left")
         parts = json_arrays.parse_uploads(compared.where("stored_id IS NULL OR upload_id > stored_id"), self._keys)
 
@@ -73,22 +67,25 @@ class ExampleStore:
         winners = broadcast_if_small(usable.groupBy("object_key").agg(F.max("upload_id").alias("upload_id")))
         records = drop_incomplete(json_arrays.file_records(usable.join(winners, UPLOAD, "left_semi")))
         texts = records.select(*UPLOAD, "ordinal", self._template.render("question", "answer").alias("text"))
+        if not usable.isEmpty():
+            self._table.append(texts.unionByName(winners, allowMissingColumns=True))
 
-        def replace_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-            unchanged = rows.join(files, "object_key", "left_anti")
-            return unchanged.unionByName(texts).unionByName(files, allowMissingColumns=True)
 
-        self._table.merge(winners, replace_files)
+def _latest_uploads(stored: DataFrame) -> DataFrame:
+    return stored.where(F.isnull("ordinal")).groupBy("object_key").agg(F.max("upload_id").alias("upload_id"))
+
+
+def _of_latest_uploads(stored: DataFrame) -> DataFrame:
+    return lookup(stored, _latest_uploads(stored), UPLOAD, salt_by="ordinal")
 
 
 class MetricStore:
     """One row per run and step with the latest training and the latest evaluation metrics logged for it."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         counters = (f"{name} BIGINT" for name in [*POINT, "train_entry", "eval_entry"])
         schema = ", ".join([*counters, *(f"{name} DOUBLE" for name in TRAIN_METRICS + EVAL_METRICS)])
-        # A long run spreads over many buckets, while its recent steps stay together in one.
-        self._table = StoredTable(spark, path, schema, ["run_id", "shiftright(step, 16)"], buckets)
+        self._table = StoredTable(spark, path, schema, POINT, latest_of_each_log)
 
     def metrics(self) -> DataFrame:
         """`run_id, step` and all metrics as they were logged, NaN and infinity included."""
@@ -96,8 +93,7 @@ class MetricStore:
 
     def load(self, train_log: DataFrame, eval_log: DataFrame) -> None:
         """Insert new steps, and update those that were logged again."""
-        entries = interleave_logs(train_log, eval_log)
-        self._table.merge(entries, lambda stored, fresh: latest_of_each_log(stored.unionByName(fresh)))
+        self._table.append(latest_of_each_log(interleave_logs(train_log, eval_log)))
 
 
 def backfill_periods(history: DataFrame, time: str, n_loads: int) -> list[Column]:

@@ -8,7 +8,7 @@ from tuneframe.jobs import corpus, preparation
 from tuneframe.jobs.incremental import ExampleStore, backfill_periods
 from tuneframe.models.tokenizers import default_tokenizer
 from tuneframe.operators import channels, records, shuffling
-from tuneframe.operators.distribution import partitions_for, shared
+from tuneframe.operators.distribution import shared
 from tuneframe.plans import inputs
 from tuneframe.settings import RecordKeys
 from tuneframe.sources import json_arrays, jsonl, objects
@@ -45,7 +45,7 @@ def corpus_to_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refresh_prepared_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Backfill a stored table of examples from the upload history, in an earlier and a later load."""
     uploads = inputs.uploads(spark, sf_dir)
-    store = ExampleStore(spark, session_folder(spark, "examples"), buckets=partitions_for(uploads))
+    store = ExampleStore(spark, session_folder(spark, "examples"))
     for period in backfill_periods(read_table(spark, sf_dir, "source_files"), "uploaded_at", n_loads=2):
         store.load(uploads.where(period))
     return store.examples()

@@ -1,125 +1,109 @@
-"""A plain Parquet table that loads can be merged into, safely across crashes."""
+"""A table that is changed by appending loads to it, each a plain Parquet folder."""
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneframe.operators.distribution import Columns, names, shuffle_partitions
+from tuneframe.operators.distribution import Columns, lookup, names
 from tuneframe.sources import storage
 from tuneframe.sources.tables import literal_table
 
-_BUCKET_COUNT = "_bucket_count"
-_JOURNAL = "_journal"
+LOADS_PER_COMPACTION = 16
+_MAX_PUSHED_KEYS = 1000
 
 
 class StoredTable:
-    """A table partitioned into hash buckets, of which a merge reads and rewrites only those it touches.
+    """Folders `load=1`, `load=2` and so on. A load counts once Spark has marked its success, and is never changed.
 
-    The new content of those buckets is written aside and noted in a journal before it replaces the old. If a
-    merge stops midway, the next one first completes it. There must be one writer at a time.
+    So a reader sees all of a load or none of it, and a load writes only its own rows. `resolve` reduces the rows of
+    any loads, with their number in `load`, to the current ones; by default the last row of each `key` wins.
 
-    `bucket_by` are SQL expressions that rows which can affect each other agree on. The number of buckets is
-    fixed by the first merge: `buckets`, or else the session's number of shuffle partitions.
+    To keep reads short, every 16th load takes in the 15 before it, every 256th the 255 before it, and so on. The
+    folders that it replaces stay for readers that are under way; `superseded` lists them. One writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, bucket_by: Sequence[str], buckets: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Columns,
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
-        self.schema = schema
-        self.bucket_by = bucket_by
-        self.buckets = buckets
+        self._no_rows = literal_table(spark, [], f"{schema}, load BIGINT")
+        self._columns = self._no_rows.columns[:-1]
+        self._key = names(key)
+        self._resolve = resolve or self._last_of_each_key
 
     def read(self) -> DataFrame:
-        """All stored rows."""
-        return self._read(self.path).drop("bucket")
+        """The current rows."""
+        loads = _covering(self._last_load())
+        return (self._resolve(self._rows_of(loads)) if len(loads) > 1 else self._rows_of(loads)).select(self._columns)
 
-    def read_for_update(self, rows: DataFrame) -> DataFrame:
-        """For the writer: the stored rows that share a bucket with any of the given ones."""
-        self._complete_journal()
-        if not self._buckets_in(self.path):
-            return self.read()
-        return self._read_buckets(self._touched_by(rows))
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with some row of `keys`, whose columns are leading columns of the key.
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the buckets that `changes` touch by `combine(their stored rows, changes)`.
-
-        Combining the same changes twice must give the same rows, so that a stopped load can be run again.
+        Loads are sorted by key, so a few values of its first column let the scan skip most row groups.
         """
-        self._complete_journal()
-        if not self._buckets_in(self.path):
-            self._overwrite_buckets(self._bucketed(combine(self.read(), changes)), self.path)
-            return
-        touched = self._touched_by(changes)
-        if not touched:
-            return
-        aside = f"_merge-{uuid.uuid4().hex}"
-        merged = combine(self._read_buckets(touched), changes)
-        self._overwrite_buckets(self._bucketed(merged), self._inside(aside, "rows"))
-        journal = json.dumps({"aside": aside, "buckets": touched})
-        storage.write_bytes(self.spark, self._inside(_JOURNAL), f"{journal}\n".encode())
-        self._complete_journal()
-        system, location = storage.locate(self.spark, self._inside(aside))
-        system.delete(location, True)
-
-    def upsert(self, rows: DataFrame, key: Columns) -> None:
-        """Insert the rows, in place of stored rows with the same key. Null is a key value like any other."""
-
-        def replace_equal_keys(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            same_key = [stored[name].eqNullSafe(fresh[name]) for name in names(key)]
-            return stored.join(fresh, same_key, "left_anti").unionByName(fresh)
-
-        self.merge(rows, replace_equal_keys)
-
-    def _complete_journal(self) -> None:
-        entry = storage.read_bytes(self.spark, self._inside(_JOURNAL))
-        if not entry or not entry.endswith(b"\n"):
-            return
-        journal = json.loads(entry)
-        aside = self._inside(journal["aside"], "rows")
-        self._overwrite_buckets(self._read(aside), self.path)
-        for emptied in set(journal["buckets"]) - self._buckets_in(aside):
-            self._no_rows().drop("bucket").write.mode("overwrite").parquet(self._inside(f"bucket={emptied}"))
-        storage.write_bytes(self.spark, self._inside(_JOURNAL), b"")
-
-    def _bucket(self, rows: DataFrame) -> Column:
-        count = storage.read_bytes(self.spark, self._inside(_BUCKET_COUNT))
-        if not count:
-            count = str(self.buckets or shuffle_partitions(rows)).encode()
-            storage.write_bytes(self.spark, self._inside(_BUCKET_COUNT), count)
-        return F.expr(f"int(pmod(xxhash64({', '.join(self.bucket_by)}), {int(count)})) AS bucket")
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a small bucket one file and splits a hot one among many tasks.
-        return rows.select("*", self._bucket(rows)).hint("rebalance", "bucket")
-
-    def _touched_by(self, rows: DataFrame) -> list[int]:
-        return sorted(row.bucket for row in rows.select(self._bucket(rows)).distinct().collect())
-
-    def _buckets_in(self, folder: str) -> set[int]:
-        found = (name.partition("=") for name in storage.list_names(self.spark, folder))
-        return {int(number) for column, _, number in found if column == "bucket"}
-
-    def _read(self, folder: str) -> DataFrame:
-        if not self._buckets_in(folder):
-            return self._no_rows()
-        return self.spark.read.schema(f"{self.schema}, bucket INT").parquet(folder)
-
-    def _read_buckets(self, buckets: list[int]) -> DataFrame:
-        return self._read(self.path).where(F.col("bucket").isin(buckets)).drop("bucket")
-
-    def _no_rows(self) -> DataFrame:
-        return literal_table(self.spark, [], f"{self.schema}, bucket INT")
-
-    def _inside(self, *parts: str) -> str:
-        return "/".join([self.path.rstrip("/"), *parts])
-
-    @staticmethod
-    def _overwrite_buckets(rows: DataFrame, folder: str) -> None:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(folder)
+        rows, first = self.history(), self._key[0]
+        if rows is not self._no_rows:
+            values = [value for (value,) in keys.select(first).distinct().take(_MAX_PUSHED_KEYS + 1)]
+            if len(values) <= _MAX_PUSHED_KEYS:
+                rows = rows.where(F.col(first).isin(values))
+            rows = self._resolve(lookup(rows, keys.distinct(), keys.columns, salt_by=self._key))
+        return rows.select(self._columns)
+
+    def history(self) -> DataFrame:
+        """The current rows, and those replaced since their last compaction, each with its `load`."""
+        return self._rows_of(_covering(self._last_load()))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add a load with at most one row per key. If it stops midway, the table is as it was before."""
+        number = self._last_load() + 1
+        absorbed = [load for load in _covering(number - 1) if load not in _covering(number)]
+        rows = rows.select(self._columns)
+        if absorbed:
+            rows = self._resolve(self._rows_of(absorbed).union(rows.withColumn("load", F.lit(number))))
+        typed = rows.select(*(F.col(name).cast(self._no_rows.schema[name].dataType) for name in self._columns))
+        storage.save_table(typed.sortWithinPartitions(*self._key), self._folder(number))
+
+    def superseded(self) -> list[str]:
+        """The folders that no new read will use."""
+        last = self._last_load()
+        return [self._folder(load) for load in sorted(set(range(1, last)) - set(_covering(last)))]
+
+    def _last_load(self) -> int:
+        def is_complete(load: int) -> bool:
+            return storage.exists(self.spark, storage.child(self._folder(load), "_SUCCESS"))
+
+        numbers = (name.removeprefix("load=") for name in storage.list_names(self.spark, self.path))
+        return next(filter(is_complete, sorted(map(int, filter(str.isdigit, numbers)), reverse=True)), 0)
+
+    def _rows_of(self, loads: list[int]) -> DataFrame:
+        if not loads:
+            return self._no_rows
+        reader = self.spark.read.schema(self._no_rows.schema).option("basePath", self.path)
+        return reader.parquet(*(storage.without_wildcards(self._folder(load)) for load in loads))
+
+    def _folder(self, load: int) -> str:
+        return storage.child(self.path, f"load={load}")
+
+    def _last_of_each_key(self, rows: DataFrame) -> DataFrame:
+        values = (F.max_by(name, "load").alias(name) for name in self._columns if name not in self._key)
+        return rows.groupBy(*self._key).agg(*values)
+
+
+def _covering(last: int) -> list[int]:
+    """The loads that together hold everything up to the given one."""
+    loads, span = [], 1
+    while last:
+        while last % (span * LOADS_PER_COMPACTION) == 0:
+            span *= LOADS_PER_COMPACTION
+        loads.append(last)
+        last -= span
+    return loads

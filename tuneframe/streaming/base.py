@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tuneframe.operators.distribution import Columns
 from tuneframe.sources import storage
-from tuneframe.sources.scratch import scratch_scope, stage
+from tuneframe.sources.scratch import scratch_scope
 from tuneframe.sources.stored_table import StoredTable
 from tuneframe.sources.tables import literal_table
 
@@ -35,8 +35,8 @@ class StreamingJob:
     that doing it twice is the same as doing it once, and thus neither loses nor doubles rows.
 
     With an `interval` such as '1 minute' the job keeps running; without one it takes what has arrived and ends.
-    Its first start fixes into how many `partitions` its state and tables are divided; the default is the
-    session's number of shuffle partitions.
+    Its first start fixes into how many `partitions` its state is divided; the default is the session's number
+    of shuffle partitions.
     """
 
     def __init__(
@@ -50,8 +50,8 @@ class StreamingJob:
     def _path(self, name: str) -> str:
         return storage.child(self.folder, name)
 
-    def _stored_table(self, name: str, schema: str, bucket_by: Sequence[str]) -> StoredTable:
-        return StoredTable(self.spark, self._path(name), schema, bucket_by, self.partitions)
+    def _stored_table(self, name: str, schema: str, key: Columns) -> StoredTable:
+        return StoredTable(self.spark, self._path(name), schema, key)
 
     def _start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -59,9 +59,9 @@ class StreamingJob:
         with _starting, _stream_settings(stream.sparkSession, self.partitions):
             return writer.option("checkpointLocation", self._path("checkpoint")).start()
 
-    def _start_upserting(self, aggregate: DataFrame, table: StoredTable, key: Columns) -> StreamingQuery:
-        """Mirror a streaming aggregate in a table. Its changes are staged, since every read would run it again."""
-        return self._start(aggregate, lambda changed, _: table.upsert(stage(changed), key), "update")
+    def _start_upserting(self, aggregate: DataFrame, table: StoredTable) -> StreamingQuery:
+        """Mirror a streaming aggregate in a table."""
+        return self._start(aggregate, lambda changed, _: table.append(changed), "update")
 
     def _append(self, rows: DataFrame, name: str, batch_id: int, file_format: str = "parquet") -> None:
         """Add a batch's rows to an output, as a folder that a second attempt at the batch replaces."""

@@ -84,11 +84,11 @@ class IntakeCounts(StreamingJob):
             .agg(F.count("*").alias("n_loaded"), F.count("reason").alias("n_dropped"))
             .withColumn("n_kept", F.col("n_loaded") - F.col("n_dropped"))
         )
-        return self._start_upserting(counts, self._table(), self._KEY)
+        return self._start_upserting(counts, self._table())
 
     def counts(self) -> DataFrame:
         return self._table().read()
 
     def _table(self) -> StoredTable:
         schema = "corpus STRING, created_on DATE, n_loaded BIGINT, n_kept BIGINT, n_dropped BIGINT"
-        return self._stored_table("counts", schema, ["created_on"])
+        return self._stored_table("counts", schema, self._KEY)

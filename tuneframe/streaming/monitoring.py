@@ -33,14 +33,14 @@ class RunStatus(StreamingJob):
         )
         limited = latest.join(runs.select("run_id", "max_steps"), "run_id", "left")
         status = limited.withColumn("progress", ratio("step", "max_steps")).drop("max_steps")
-        return self._start_upserting(status, self._table(), "run_id")
+        return self._start_upserting(status, self._table())
 
     def status(self) -> DataFrame:
         return self._table().read()
 
     def _table(self) -> StoredTable:
         schema = "run_id BIGINT, step BIGINT, logged_at TIMESTAMP_NTZ, loss DOUBLE, progress DOUBLE, diverged BOOLEAN"
-        return self._stored_table("status", schema, ["run_id"])
+        return self._stored_table("status", schema, "run_id")
 
 
 class TrainingCurves(StreamingJob):
@@ -56,14 +56,13 @@ class TrainingCurves(StreamingJob):
     def start(self, train_log: DataFrame) -> StreamingQuery:
         """Start on a stream of training log entries."""
         entries = train_log.select("run_id", round_up("step", CURVE_STEPS).alias("end_step"), *self._ENTRY)
-        return self._start(entries, lambda batch, _: self._table().merge(batch, self._add_entries), "append")
+        return self._start(entries, lambda batch, _: self._add_entries(batch), "append")
 
     def curves(self) -> DataFrame:
         return self._table().read().drop("entries")
 
-    def _add_entries(self, stored: DataFrame, entries: DataFrame) -> DataFrame:
-        touched = entries.select(*self._KEY).distinct()
-        reopened = stored.join(touched, self._KEY, "left_semi").select(*self._KEY, F.inline("entries"))
+    def _add_entries(self, entries: DataFrame) -> None:
+        reopened = self._table().read_for(entries.select(*self._KEY)).select(*self._KEY, F.inline("entries"))
         refreshed = (
             logs.latest_points(reopened.unionByName(entries))
             .groupBy(*self._KEY)
@@ -75,21 +74,21 @@ class TrainingCurves(StreamingJob):
                 F.collect_list(F.struct(*self._ENTRY)).alias("entries"),
             )
         )
-        return stored.join(touched, self._KEY, "left_anti").unionByName(refreshed)
+        self._table().append(refreshed)
 
     def _table(self) -> StoredTable:
         schema = (
             "run_id BIGINT, end_step BIGINT, n_points BIGINT, loss DOUBLE, accuracy DOUBLE, max_norm DOUBLE, "
             "entries ARRAY<STRUCT<step BIGINT, entry_id BIGINT, loss DOUBLE, accuracy DOUBLE, grad_norm DOUBLE>>"
         )
-        return self._stored_table("curves", schema, ["run_id", "shiftright(end_step, 16)"])
+        return self._stored_table("curves", schema, self._KEY)
 
 
 class OverfitAlerts(StreamingJob):
     """Keeps the steps at which evaluation loss rose while training loss fell.
 
     The state pairs the two logs step by step, and the evaluated steps go to a table. A late entry can create,
-    change or withdraw the alerts next to it, so the alerts of every run that a batch touches are derived anew.
+    change or withdraw the alerts after it, so a run's steps are judged anew from the earliest that a batch changes.
     """
 
     def start(self, train_log: DataFrame, eval_log: DataFrame) -> StreamingQuery:
@@ -102,22 +101,25 @@ class OverfitAlerts(StreamingJob):
         return self._start(evaluated, lambda changed, _: self._refresh_alerts(stage(changed)), "update")
 
     def alerts(self) -> DataFrame:
-        return self._alerts().read()
+        return self._verdicts().read().where(F.isnotnull("previous_step"))
 
     def _refresh_alerts(self, changed: DataFrame) -> None:
         schema = "run_id BIGINT, step BIGINT, loss DOUBLE, eval_loss DOUBLE"
-        pairs = self._stored_table("evaluated_steps", schema, ["run_id"])
-        pairs.upsert(changed, POINT)
-
-        def derive_anew(stored: DataFrame, runs: DataFrame) -> DataFrame:
-            alerts = logs.overfit_alerts(lookup(pairs.read_for_update(runs), runs, "run_id", salt_by="step"))
-            return stored.join(runs, "run_id", "left_anti").unionByName(alerts)
-
-        self._alerts().merge(changed.select("run_id").distinct(), derive_anew)
-
-    def _alerts(self) -> StoredTable:
+        pairs = self._stored_table("evaluated_steps", schema, POINT)
+        pairs.append(changed)
+
+        earliest = changed.groupBy("run_id").agg(F.min("step").alias("earliest"))
+        steps = lookup(pairs.read_for(changed.select("run_id")), earliest, "run_id", salt_by="step")
+        latest = (F.max_by(name, "step").alias(name) for name in steps.columns if name != "run_id")
+        last_before = steps.where("step < earliest").dropna().groupBy("run_id").agg(*latest)
+        judged = stage(steps.where("step >= earliest").unionByName(last_before))
+        reopened = judged.where("step >= earliest").select(*POINT)
+        self._verdicts().append(reopened.join(logs.overfit_alerts(judged), POINT, "left"))
+
+    def _verdicts(self) -> StoredTable:
+        """A row per evaluated step. Nulls say that it has no alert, and so withdraw an earlier one."""
         schema = "run_id BIGINT, step BIGINT, previous_step BIGINT, eval_change DOUBLE, train_change DOUBLE"
-        return self._stored_table("alerts", schema, ["run_id"])
+        return self._stored_table("alerts", schema, POINT)
 
 
 class CheckpointMetrics(StreamingJob):
@@ -130,7 +132,7 @@ class CheckpointMetrics(StreamingJob):
             .groupBy(*CHECKPOINT)
             .agg(*token_weighted_metrics(), F.max("scored_at").alias("last_scored_at"))
         )
-        return self._start_upserting(metrics, self._table(), CHECKPOINT)
+        return self._start_upserting(metrics, self._table())
 
     def metrics(self) -> DataFrame:
         return self._table().read()
