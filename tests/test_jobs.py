@@ -170,6 +170,19 @@ def test_a_failed_publication_names_its_split(spark, tmp_path):
         publishing.publish_splits(lines_table(("medical", "train", "{}")), str(tmp_path / "file" / "prefix"))
 
 
+def test_the_one_failing_split_among_many_is_named(spark, tmp_path):
+    (tmp_path / "dataset=d137").write_text("not a folder")
+    with pytest.raises(publishing.PublishError, match=": d137/train$") as failure:
+        publishing.publish_splits(lines_table(*((f"d{i}", "train", "{}") for i in range(200))), str(tmp_path))
+    assert_rows(failure.value.splits, [("d137", "train")])
+
+
+def test_long_names_in_any_script_are_published_apart(spark, tmp_path):
+    datasets = ["漢" * 300, "漢" * 299 + "字", "a" * 300]
+    report = publishing.publish_splits(lines_table(*((name, "train", "{}") for name in datasets)), str(tmp_path))
+    assert_rows(report, [(name, "train", 1, 3, 1) for name in datasets])
+
+
 def test_load_channels_from_folders(spark, tmp_path, caplog):
     (tmp_path / "train.jsonl").write_text('{"text": "a"}\n\n{"text": 1}\n')
     (tmp_path / "eval.jsonl").write_bytes(b'{"text": "b"}\n{"text": "\xe9"}\n')

@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 
 from tuneframe.jobs.support import describe_rows
 from tuneframe.operators.channels import INPUT
-from tuneframe.operators.distribution import broadcast_if_small, ordered_files_for
+from tuneframe.operators.distribution import broadcast_if_small, key_range, ordered_files_for
 from tuneframe.sources.scratch import stage
 
+_PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,99}\z"
+_SLUG_LENGTH = 40
+
 
 class PublishError(RuntimeError):
-    """Splits did not arrive as they were sent. The message names them."""
+    """Splits did not arrive as they were sent. The message names the first few, and `splits` holds them all."""
+
+    def __init__(self, complaint: str, splits: DataFrame) -> None:
+        self.splits = splits.select("split.*")
+        super().__init__(f"{complaint}: {', '.join(describe_rows(self.splits, '{dataset}/{channel}'))}")
 
 
 def publish_splits(lines: DataFrame, prefix: str) -> DataFrame:
@@ -23,31 +30,43 @@ def publish_splits(lines: DataFrame, prefix: str) -> DataFrame:
     A split that was published before is replaced, and other splits under the prefix are left alone. A large
     split is written by many tasks, as files whose names keep its order. Returns `dataset, channel, n_lines,
     n_bytes, n_files` as measured on the published files, after checking them against what was sent.
+
+    A name that is long or not plain ASCII gets a folder named by a short slug of it, `~` and its MD5.
     """
-    located = lines.withColumn("split", F.struct(*INPUT)).withColumns({name: _folder_name(name) for name in INPUT})
-    sent = stage(
-        located.groupBy("split", *INPUT).agg(
-            F.count("*").alias("sent_lines"),
-            F.sum(F.octet_length("line") + 1).alias("sent_bytes"),
-            F.sum(F.octet_length("line") - F.octet_length(F.replace("line", F.lit("\n")))).alias("inner_breaks"),
-        )
+    totals = lines.groupBy(*INPUT).agg(
+        F.count("*").alias("sent_lines"),
+        F.sum(F.octet_length("line") + 1).alias("sent_bytes"),
+        F.sum(F.octet_length("line") - F.octet_length(F.replace("line", F.lit("\n")))).alias("inner_breaks"),
     )
-    order = [*INPUT, "line_id"]
-    ordered = located.repartitionByRange(ordered_files_for(lines), *order).sortWithinPartitions(*order)
-    writer = ordered.select(*INPUT, "line").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    try:
-        writer.partitionBy(*INPUT).text(prefix, compression="none", lineSep="\n")
-    except (Py4JJavaError, PySparkException) as error:
-        raise PublishError(f"could not publish {_listed(sent)} to {prefix}") from error
+    sent = stage(_located(totals))
+    _write_or_name_failure(_located(lines), sent, prefix)
 
     compared = sent.join(_measure_published(prefix, sent.select(*INPUT)), INPUT, "left")
     report = stage(compared.withColumn("n_lines", F.col("line_feeds") - F.col("inner_breaks")))
-    damaged = _listed(report.where("NOT (n_lines <=> sent_lines AND n_bytes <=> sent_bytes)"))
-    if damaged:
-        raise PublishError(f"what lies under {prefix} differs from what was sent for {damaged}")
+    damaged = report.where("NOT (n_lines <=> sent_lines AND n_bytes <=> sent_bytes)")
+    if not damaged.isEmpty():
+        raise PublishError(f"what lies under {prefix} differs from what was sent", damaged)
     return report.select("split.*", "n_lines", "n_bytes", "n_files")
 
 
+def _write_or_name_failure(located: DataFrame, sent: DataFrame, prefix: str, depth: int = 0) -> None:
+    """Write all splits in one job. If that fails, write them in halves, until one split has failed on its own."""
+    n_files = ordered_files_for(located)
+    file = key_range(located, F.xxhash64("split"), F.col("line_id"), n_files)
+    ordered = located.repartitionById(n_files, file).sortWithinPartitions(*INPUT, "line_id")
+    writer = ordered.select(*INPUT, "line").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    try:
+        writer.partitionBy(*INPUT).text(prefix, compression="none", lineSep="\n")
+        return
+    except (Py4JJavaError, PySparkException) as error:
+        if sent.count() <= 1:
+            raise PublishError(f"could not publish to {prefix}", sent) from error
+    for side in (0, 1):
+        half = F.pmod(F.xxhash64("split", F.lit(depth)), 2) == side
+        if not sent.where(half).isEmpty():
+            _write_or_name_failure(located.where(half), sent.where(half), prefix, depth + 1)
+
+
 def _measure_published(prefix: str, folders: DataFrame) -> DataFrame:
     """Lines, bytes and files in the given folders."""
     reader = folders.sparkSession.read.schema("value STRING, dataset STRING, channel STRING")
@@ -63,10 +82,11 @@ def _measure_published(prefix: str, folders: DataFrame) -> DataFrame:
     )
 
 
-def _folder_name(column: str) -> Column:
-    """A distinct ASCII folder name for every name. `~` guards those that Spark would read back as null."""
-    return F.regexp_replace(F.url_encode(column), r"\A(?=_|\z)", "~")
+def _located(rows: DataFrame) -> DataFrame:
+    """The rows with folder names as `dataset` and `channel`, and the true names in the struct `split`."""
+    return rows.withColumn("split", F.struct(*INPUT)).withColumns({name: _folder_name(F.col(name)) for name in INPUT})
 
 
-def _listed(splits: DataFrame) -> str:
-    return ", ".join(describe_rows(splits.select("split.*"), "{dataset}/{channel}"))
+def _folder_name(name: Column) -> Column:
+    slug = F.regexp_replace(F.left(name, F.lit(_SLUG_LENGTH)), "[^A-Za-z0-9]+", "-")
+    return F.when(name.rlike(_PLAIN_NAME), name).otherwise(F.concat(slug, F.lit("~"), F.md5(name)))

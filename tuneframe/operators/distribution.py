@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
@@ -23,6 +24,7 @@ SMALL_TASK_BYTES = 256 << 10
 
 # Part files are numbered with five digits; beyond that, name order would no longer be row order.
 MAX_ORDERED_FILES = 100_000
+_SAMPLES_PER_RANGE, _MAX_SAMPLES = 60, 1_000_000
 
 Columns = str | Sequence[str]
 
@@ -56,6 +58,22 @@ def ordered_files_for(df: DataFrame) -> int:
     return min(partitions_for(df), MAX_ORDERED_FILES)
 
 
+def key_range(df: DataFrame, major: Column, minor: Column, n_ranges: int) -> Column:
+    """The number of a row's range, among about equally full consecutive ranges of a key of two integers.
+
+    `repartitionByRange` reads every column to sample its bounds. This reads only the key, and collects a bounded
+    sample of it.
+    """
+    key = F.struct(major.cast("long").alias("major"), minor.cast("long").alias("minor"))
+    one_in = max(df.count() // min(n_ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLES), 1)
+    sample = sorted(row[0] for row in df.where(F.pmod(F.xxhash64(key), one_in) == 0).select(key).collect())
+    chosen = [sample[i * len(sample) // n_ranges].asDict() for i in range(1, n_ranges) if sample]
+    bounds = F.from_json(F.lit(json.dumps(chosen)), "ARRAY<STRUCT<major: BIGINT, minor: BIGINT>>")
+    # A binary search: each step in turn is taken if the key has passed the bound that it leads to.
+    steps = F.lit([1 << bit for bit in reversed(range(n_ranges.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda n, by: F.when(key >= F.get(bounds, n + by - 1), n + by).otherwise(n))
+
+
 def spread(df: DataFrame, key: Columns, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work. A large one is left as it is.
 
