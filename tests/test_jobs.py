@@ -140,6 +140,16 @@ def test_corpus_job_resumes_after_a_stop_and_redoes_only_what_changed(spark, sto
     assert data_files(output / "train") == published_files
 
 
+@pytest.mark.parametrize("kind", ["table", "store"])
+def test_corpus_job_prepares_a_changed_source_again(spark, tmp_path, tokenizer, kind):
+    for answer in ("first", "later"):
+        content = json.dumps([{"Question": "q", "Response": answer}] * 5).encode()
+        (tmp_path / "a.json").write_bytes(content)
+        sources = {"table": frame([(1, "a.json", NOW, content)], SCHEMAS["source_files"]), "store": str(tmp_path)}
+        rows = corpus.corpus_to_batches(spark, sources[kind], str(tmp_path / "out"), tokenizer).collect()
+        assert [row.text for row in rows] == [f"<s>[INST] q [/INST] {answer} </s>"] * 5
+
+
 def test_publish_splits_reports_what_was_sent(tables, tmp_path):
     splits = grouped(tables.rows("channel_lines"), lambda row: (row.dataset, row.channel))
     contents = {

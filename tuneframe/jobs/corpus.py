@@ -17,6 +17,7 @@ from tuneframe.operators import channels, tokens
 from tuneframe.operators.distribution import lookup, names
 from tuneframe.settings import TRAIN, BatchSettings
 from tuneframe.sources import storage
+from tuneframe.sources.json_arrays import list_corpus_files
 from tuneframe.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -33,8 +34,8 @@ def corpus_to_batches(
     """Prepare all files as one corpus, publish both splits, load them back and store them tokenized.
 
     Fills `output` as preparation does and adds the table `tokenized`, which is returned: `split, pos, step,
-    text, input_ids`. A second call skips the stages that finished with the same settings, and so does not
-    look at the source again; give a new output folder to prepare a source whose content has changed.
+    text, input_ids`. A second call skips the stages that finished with the same settings and the same source. A
+    table is compared by its content, and a store by the names, sizes and modification times of its files.
     """
     settings.require_single_pass()
     tokenized = storage.child(output, "tokenized")
@@ -50,11 +51,21 @@ def corpus_to_batches(
         lines = read_inputs(spark, recipe.split_paths(output), strict=True)
         storage.save_table(_tokenized_steps(lines, tokenizer, settings), tokenized)
 
-    origin = "table" if isinstance(source, DataFrame) else names(source)
+    origin = _fingerprint(spark, source)
     _run_stages(spark, output, [(prepare, (origin, recipe)), (publish, recipe), (tokenize, (tokenizer, settings))])
     return spark.read.parquet(tokenized)
 
 
+@scratch_scope()
+def _fingerprint(spark: SparkSession, source: FileSource) -> tuple:
+    """The locations of a source, and the number of its files with the sum of their hashes."""
+    if isinstance(source, DataFrame):
+        locations, files = [], source.select("upload_id", "object_key", "file_bytes")
+    else:
+        locations, files = names(source), list_corpus_files(spark, preparation.present_locations(spark, source))
+    return locations, *files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38)"))).first()
+
+
 def _tokenized_steps(lines: DataFrame, tokenizer: Tokenizer, settings: BatchSettings) -> DataFrame:
     """Published lines are shuffled already and numbered without gaps, so their places need no sorting."""
     starts = lines.groupBy("channel").agg(F.min("line_id").alias("first_line"))
@@ -62,7 +73,7 @@ def _tokenized_steps(lines: DataFrame, tokenizer: Tokenizer, settings: BatchSett
         "channel AS split", "line_id - first_line AS pos", "text"
     )
     step = F.when(F.col("split") == TRAIN, int_div("pos", settings.step_size) + 1)
-    encoded = tokens.truncate_tokens(tokens.tokenize(numbered, tokenizer), settings.max_length)
+    encoded = tokens.tokenize_head(numbered, tokenizer, settings.max_length)
     return encoded.select("split", "pos", step.alias("step"), "text", "input_ids")
 
 

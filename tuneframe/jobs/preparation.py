@@ -170,14 +170,20 @@ def publish_records(records: DataFrame, key: Columns, output: str, recipe: Recip
     return Prepared(records, sizes)
 
 
+def present_locations(spark: SparkSession, locations: str | Sequence[str]) -> list[str]:
+    """Those of the locations that exist. It is an error if none does."""
+    present = sorted({location for location in names(locations) if storage.exists(spark, location)})
+    if not present:
+        raise FileNotFoundError(f"none of the sources {names(locations)} exists")
+    return present
+
+
 def _parse_source(spark: SparkSession, source: FileSource, keys: RecordKeys) -> tuple[DataFrame, DataFrame]:
     """The parsed files of a source, and a report row for each of its locations that does not exist."""
     if isinstance(source, DataFrame):
         parts, missing = json_arrays.parse_objects(current_objects(source), keys), []
     else:
-        missing = [location for location in names(source) if not storage.exists(spark, location)]
-        present = sorted(set(names(source)) - set(missing))
-        if not present:
-            raise FileNotFoundError(f"none of the sources {missing} exists")
+        present = present_locations(spark, source)
+        missing = sorted(set(names(source)) - set(present))
         parts = json_arrays.parse_store(spark, present, keys)
     return parts, literal_table(spark, [(path, "missing") for path in missing], "object_key STRING, status STRING")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tuneframe.functions import strict_json
 from tuneframe.operators.distribution import Columns, broadcast_if_small, names, ordered_files_for
+from tuneframe.operators.running import with_offset
 from tuneframe.sources import storage
 from tuneframe.sources.scratch import stage
 
@@ -31,7 +32,7 @@ def read_jsonl(spark: SparkSession, path: str, schema: str = EXAMPLE_SCHEMA) ->
     """One row per line that is not blank. A line that is no strict JSON object of this schema is an error."""
     record = strict_json.parse(F.col("value"), StructType.fromDDL(schema))["value"]
     failure = F.raise_error(F.concat(F.lit("malformed JSONL line in "), "_metadata.file_path"))
-    lines = _read_text(spark, [path]).where(~strict_json.is_blank(F.col("value")))
+    lines = _read_text(spark, path).where(~strict_json.is_blank(F.col("value")))
     return lines.select(F.inline(F.array(F.coalesce(record, failure))))
 
 
@@ -44,40 +45,36 @@ def read_splits(spark: SparkSession, inputs: Mapping[str, str], schema: str = EX
 def read_lines(spark: SparkSession, inputs: Mapping[str, str], dataset: str = "default") -> DataFrame:
     """Named text inputs as rows `line_id, dataset, channel, line`, like the table `channel_lines`.
 
-    `line_id` counts from 0 through the inputs and their files, both in name order.
+    `line_id` counts from 0 through the inputs and their files, both in name order. A scan task reads its block of a
+    file in order, so a first pass counts the lines of each block, and the lines are neither sorted nor copied.
     """
-    scans = (scan_lines(spark, [path], label=name) for name, path in inputs.items())
-    lines = number_lines(reduce(DataFrame.unionByName, scans))
-    return lines.select("line_id", F.lit(dataset).alias("dataset"), F.col("label").alias("channel"), "line")
-
-
-def scan_lines(spark: SparkSession, paths: Sequence[str], label: str, separator: str = "\n") -> DataFrame:
-    """The lines of text files under a common `label`, with what `number_lines` needs to know of their places."""
-    return _read_text(spark, paths, separator).select(
-        F.lit(label).alias("label"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
+    scans = (
+        _read_text(spark, path).select(
+            F.lit(name).alias("channel"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").cast("binary").alias("line"),
+        )
+        for name, path in inputs.items()
+    )
+    lines, block = _with_fixed_tasks(reduce(DataFrame.union, scans)), ["channel", "file", "block"]
+    blocks = lines.groupBy(*block).agg(F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"))
+    in_order = stage(blocks.orderBy(*block).withColumn("place", F.monotonically_increasing_id()))
+    starts = with_offset(in_order, (), "place", F.col("n_lines"), "first_id")
+    return lines.join(broadcast_if_small(starts), block).select(
+        (F.col("serial") - F.col("first_serial") + F.col("first_id")).alias("line_id"),
+        F.lit(dataset).alias("dataset"),
+        "channel",
+        F.col("line").cast("string").alias("line"),
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """`line_id, label, file, line`, counting from 0 through the labels and their files.
-
-    A scan task reads its block of a file in order, so only the blocks' line counts are sorted and summed, one
-    row per block, and never the lines. The scan is staged, since another one might divide the files differently.
-    """
-    lines, block = stage(scanned), ["label", "file", "block"]
-    through_block = F.sum("n_lines").over(Window.orderBy(*block))
-    shifts = (
-        lines.groupBy(*block)
-        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-        .select(*block, (through_block - 1 - F.col("last_serial")).alias("shift"))
-    )
-    shifted = lines.join(broadcast_if_small(shifts), block)
-    return shifted.selectExpr("serial + shift AS line_id", "label", "file", "line")
+def _with_fixed_tasks(scan: DataFrame) -> DataFrame:
+    """The scan, divided into tasks once and for all. Spark would divide it anew by the cores it has at each use."""
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), spark)
 
 
-def _read_text(spark: SparkSession, paths: Sequence[str], separator: str = "\n") -> DataFrame:
-    return spark.read.text(list(map(storage.without_wildcards, paths)), lineSep=separator, recursiveFileLookup=True)
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(storage.without_wildcards(path), lineSep="\n", recursiveFileLookup=True)
