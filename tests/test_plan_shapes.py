@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tuneframe.operators import logs, packing
@@ -12,9 +13,29 @@ from tuneframe.plans.catalog import all_queries
 
 
 @pytest.fixture
-def plan_of(spark, awkward, spark_settings):
+def plan_of(spark, awkward, spark_settings, monkeypatch):
+    """The plans of all tables that a query writes on its way, and of its result."""
     spark_settings({"spark.sql.maxMetadataStringLength": 10_000})
-    return lambda name: all_queries()[name](spark, awkward.folder)._jdf.queryExecution().executedPlan().toString()
+    computed, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments, **options):
+        computed.append(writer._df)
+        write(writer, *arguments, **options)
+
+    def plans(name, mode="simple"):
+        computed.append(all_queries()[name](spark, awkward.folder))
+        return "\n".join(spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode) for df in computed)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return plans
+
+
+@pytest.mark.parametrize("name", ["build_eval_batches", "pad_batches", "causal_labels", "pad_prompt_batches"])
+def test_token_arrays_are_made_once_and_shuffled_once(plan_of, as_if_large, name):
+    plan = plan_of(name, "formatted")
+    assert plan.count("from_json(") == (name != "pad_prompt_batches")
+    assert len(re.findall(r"\) ArrowEvalPython", plan)) == 1
+    assert len(re.findall(r"\) Exchange\nInput.*input_ids", plan)) == 1
 
 
 @pytest.mark.parametrize("name", ["drop_incomplete", "rejected_records", "format_inst", "validate_channels"])

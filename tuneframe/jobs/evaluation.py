@@ -14,7 +14,7 @@ from tuneframe.operators import channels, scoring
 from tuneframe.operators.batching import EVAL_BATCH_SIZE
 from tuneframe.operators.distribution import deal_out_for_model
 from tuneframe.operators.table_model import TableModel, score_with_table
-from tuneframe.operators.tokens import tokenize, truncate_tokens
+from tuneframe.operators.tokens import tokenize_head
 from tuneframe.settings import EVAL, TRAIN, BatchSettings
 from tuneframe.sources import storage
 from tuneframe.sources.scratch import scratch_scope
@@ -69,4 +69,4 @@ def next_token_baseline(
 
 
 def _encoded(examples: DataFrame, tokenizer: Tokenizer, max_length: int) -> DataFrame:
-    return truncate_tokens(tokenize(examples, tokenizer), max_length).select("line_id", "dataset", "input_ids")
+    return tokenize_head(examples, tokenizer, max_length).select("line_id", "dataset", "input_ids")

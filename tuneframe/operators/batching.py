@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneframe.functions.numeric import ceil_div, int_div, is_multiple
@@ -10,8 +10,9 @@ from tuneframe.models.tokenizers import Tokenizer
 from tuneframe.operators.distribution import Columns, lookup, names, ordered_files_for
 from tuneframe.operators.running import with_position
 from tuneframe.operators.shuffling import head_of_shuffle, seeded_shuffle
-from tuneframe.operators.tokens import causal_labels, pad_batches, tokenize, truncate_tokens
+from tuneframe.operators.tokens import causal_labels, pad_batches, pad_to, tokenize_head
 from tuneframe.settings import BatchSettings, Intervals, require_positive
+from tuneframe.sources.scratch import stage
 
 EVAL_BATCH_SIZE = 8
 
@@ -23,10 +24,20 @@ def with_batch_and_step(df: DataFrame, settings: BatchSettings, position: str =
     )
 
 
-def batch_in_order(df: DataFrame, order: str, batch_size: int, group: Columns = ()) -> DataFrame:
-    """Add `pos` and `batch`, taking each group's rows by ascending `order`, a unique integer."""
+def pad_in_order(
+    encoded: DataFrame, order: str, batch_size: int, pad_id: int, group: Columns = (), side: str = "right"
+) -> DataFrame:
+    """Add `batch` and pad as `pad_batches` does, taking each group's rows by ascending `order`, a unique integer.
+
+    The rows are staged, and batches and widths are worked out from keys and lengths, so the ids are shuffled once.
+    """
     require_positive(batch_size=batch_size)
-    return with_position(df, group, order).withColumn("batch", int_div("pos", batch_size))
+    key = [*names(group), order]
+    rows = stage(encoded.withColumn("_length", F.array_size("input_ids")))
+    batches = with_position(rows.select(*key, "_length"), group, order).withColumn("batch", int_div("pos", batch_size))
+    width = F.max("_length").over(Window.partitionBy(*names(group), "batch"))
+    laid_out = rows.drop("_length").join(batches.select(*key, "batch", width.alias("width")), key)
+    return pad_to(laid_out, F.col("width"), pad_id, side)
 
 
 def assign_batches(df: DataFrame, key: Columns, settings: BatchSettings, group: Columns = ()) -> DataFrame:
@@ -65,7 +76,7 @@ def encode_steps(examples: DataFrame, key: Columns, tokenizer: Tokenizer, settin
     """
 
     def encoded(rows: DataFrame) -> DataFrame:
-        return truncate_tokens(tokenize(rows, tokenizer).drop("text"), settings.max_length)
+        return tokenize_head(rows, tokenizer, settings.max_length).drop("text")
 
     texts = examples.select(*names(key), "text")
     if settings.max_steps > 0:
@@ -109,10 +120,9 @@ def build_eval_batches(
     max_length: int = BatchSettings.max_length,
 ) -> DataFrame:
     """Right-padded, labelled batches of each group's `text`, unshuffled, by ascending `order`."""
-    batch = [*names(group), "batch"]
-    encoded = truncate_tokens(tokenize(examples, tokenizer), max_length).select(order, *names(group), "input_ids")
-    padded = pad_batches(batch_in_order(encoded, order, batch_size, group), batch, tokenizer.padding_id)
-    return causal_labels(padded).select(order, *batch, "input_ids", "attention_mask", "labels")
+    encoded = tokenize_head(examples, tokenizer, max_length).select(order, *names(group), "input_ids")
+    padded = pad_in_order(encoded, order, batch_size, tokenizer.padding_id, group)
+    return causal_labels(padded).select(order, *names(group), "batch", "input_ids", "attention_mask", "labels")
 
 
 def step_manifest(

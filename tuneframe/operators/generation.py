@@ -11,10 +11,10 @@ from tuneframe.functions.templates import TEMPLATES
 from tuneframe.models.columnar import continue_prompts, decode_column, lengths_of
 from tuneframe.models.interfaces import Generator, Resident
 from tuneframe.models.tokenizers import Tokenizer
-from tuneframe.operators.batching import batch_in_order
+from tuneframe.operators.batching import pad_in_order
 from tuneframe.operators.distribution import Columns, deal_out_for_model, names
 from tuneframe.operators.records import format_prompt
-from tuneframe.operators.tokens import decode_tokens, extract_completion, pad_batches, tokenize, truncate_tokens
+from tuneframe.operators.tokens import decode_tokens, extract_completion, tokenize_head
 from tuneframe.session import ship_package
 from tuneframe.settings import GenerationSettings
 
@@ -31,7 +31,7 @@ def encode_prompts(df: DataFrame, tokenizer: Tokenizer, max_length: int = Genera
 
     A truncated prompt has lost its closing marker, so a model is likely to continue the question.
     """
-    return truncate_tokens(tokenize(format_prompt(df), tokenizer, "prompt"), max_length)
+    return tokenize_head(format_prompt(df), tokenizer, max_length, "prompt")
 
 
 def pad_prompt_batches(
@@ -43,7 +43,7 @@ def pad_prompt_batches(
 ) -> DataFrame:
     """The questions that are not null, by ascending `order`, as left-padded batches of prompts."""
     prompts = encode_prompts(df.where(F.isnotnull("question")), tokenizer, max_length).select(order, "input_ids")
-    padded = pad_batches(batch_in_order(prompts, order, batch_size), "batch", tokenizer.padding_id, "left")
+    padded = pad_in_order(prompts, order, batch_size, tokenizer.padding_id, side="left")
     prompt_width = F.col("width").cast("long").alias("prompt_width")
     return padded.select(order, "batch", prompt_width, "input_ids", "attention_mask")
 

@@ -130,6 +130,5 @@ def _train_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _padded(spark: SparkSession, sf_dir: str) -> DataFrame:
     tokenizer = default_tokenizer()
-    encoded = tokens.tokenize(inputs.examples(spark, sf_dir), tokenizer)
-    batches = batching.batch_in_order(encoded, "line_id", batch_size=4, group=channels.INPUT)
-    return tokens.pad_batches(batches, [*channels.INPUT, "batch"], tokenizer.padding_id)
+    encoded = tokens.tokenize(inputs.examples(spark, sf_dir), tokenizer).select("line_id", *channels.INPUT, "input_ids")
+    return batching.pad_in_order(encoded, "line_id", 4, tokenizer.padding_id, group=channels.INPUT)
