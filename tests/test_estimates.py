@@ -5,6 +5,7 @@ import math
 import random
 import statistics
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -81,6 +82,19 @@ def test_token_budget_holds_when_most_of_a_mixed_corpus_is_not_tokenized(spark,
     assert_budget(lengths.estimate_token_budget(df, tokenizer).collect(), records)
 
 
+def test_token_budget_holds_for_hundreds_of_corpora_that_mix_prose_and_base64(spark, tokenizer):
+    answer = "IF(pmod(hash(id), 100) < 15, base64(unhex(sha2(string(id % 999), 384))), repeat('plain words ', 6))"
+    pairs = spark.range(300 * 3000).selectExpr("id AS record_id", "id % 300 AS corpus", "'Why?' q", f"{answer} a")
+    texts = pairs.selectExpr("corpus", "'<s>[INST] ' || q || ' [/INST] ' || a || ' </s>' AS text")
+    totals = Counter()
+    for corpus, text, n in texts.groupBy("corpus", "text").count().collect():
+        totals[corpus] += n * len(encode(text))
+    records = pairs.selectExpr("record_id", "corpus", "to_json(struct(q AS Question, a AS Response)) AS body")
+    estimates = dict(lengths.estimate_token_budget(records, tokenizer).drop("n_kept").collect())
+    assert estimates == pytest.approx(totals, rel=0.1) and estimates != totals
+    assert sum(estimates.values()) == pytest.approx(totals.total(), rel=0.02)
+
+
 def resampled_error(nll, targets, draws=20_000):
     picks = np.random.default_rng(0).multinomial(len(nll), np.full(len(nll), 1 / len(nll)), draws)
     return np.std((picks @ nll) / (picks @ targets))

@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneframe.functions.numeric import ceil_div, int_div, quantile_columns, ratio
@@ -22,10 +22,9 @@ from tuneframe.operators.totals import by_group_and_overall
 from tuneframe.settings import SEED, BatchSettings, RecordKeys
 from tuneframe.sources.scratch import stage
 
-# Expected sample sizes of the token estimate. Their standard errors are about a tenth and a sixtieth of the
-# spread between records in tokens per unit of size.
-SAMPLE_PER_CORPUS = 128
-SAMPLE_OVERALL = 4096
+# The texts that a corpus's pilot is expected to hold, and the chance that any estimate of a run misses its bound.
+_PILOT_TEXTS = 200
+_MISS_CHANCE = 1e-3
 
 # A byte-level vocabulary spends about as many tokens on each further byte of a character as on four letters.
 _WEIGHT_OF_EXTRA_BYTE = 4
@@ -92,29 +91,43 @@ def estimate_token_budget(
     key: str = "record_id",
     by: str = "corpus",
     seed: int = SEED,
+    corpus_error: float = 0.1,
+    overall_error: float = 0.02,
 ) -> DataFrame:
     """Per corpus of raw records, the exact number that preparation keeps and an estimate of their tokens.
 
-    Every text is measured in the JVM, and a seeded sample, drawn in proportion to that size, is tokenized
-    whole. Its tokens per unit of size scale the corpus's total. The sample does not grow with a corpus, and a
-    text that holds a large share of its corpus is always in it.
+    Every text is measured in the JVM, and a seeded sample, drawn in proportion to that size, is tokenized whole. Its
+    tokens per unit of size scale the corpus's total. A pilot first shows how much that density varies in each corpus,
+    and the sample is then made large enough, by Bernstein's inequality, for all corpora at once to be within
+    `corpus_error` and their sum within `overall_error`. A corpus too small for that is counted exactly.
     """
     characters, size, chance = F.length("text").cast("long"), F.col("size"), F.col("chance")
     measure = characters + _WEIGHT_OF_EXTRA_BYTE * (F.octet_length("text") - characters)
     sizes = stage(format_inst(select_fields(records, keys)).select(key, by, measure.alias("size")))
-    corpora = sizes.groupBy(by).agg(F.count(size).alias("n_kept"), F.sum(size).alias("corpus_size"))
-    overall_size = sizes.agg(F.sum(size)).first()[0] or 1
-
-    rate = F.greatest(SAMPLE_PER_CORPUS / F.col("corpus_size"), F.lit(SAMPLE_OVERALL / overall_size))
-    sample = (
-        lookup(sizes.where(size.isNotNull()), corpora, by, salt_by=key)
-        .select(key, size, F.least(size * rate, F.lit(1.0)).alias("chance"))
-        .where(seeded_uniform(seed, [key]) < chance)
-    )
-    densities = (
-        count_tokens(format_inst(select_fields(records.join(broadcast_if_small(sample), key), keys)), tokenizer)
-        .groupBy(by)
-        .agg((F.sum(F.col("n_tokens") / chance) / F.sum(size / chance)).alias("density"))
+    corpora = stage(sizes.groupBy(by).agg(F.count(size).alias("n_kept"), F.sum(size).alias("corpus_size")))
+    n_corpora, overall_size = (value or 1 for value in corpora.agg(F.count("*"), F.sum("corpus_size")).first())
+
+    def densities(plans: DataFrame, rate: Column, draw: int) -> DataFrame:
+        """Per corpus the mean `density` and its mean `square`, from texts drawn at `rate` per unit of size."""
+        sample = (
+            lookup(sizes.where(size.isNotNull()), plans.select(by, rate.alias("rate")), by, salt_by=key)
+            .select(key, size, F.least(size * F.col("rate"), F.lit(1.0)).alias("chance"))
+            .where(seeded_uniform(seed, [F.lit(draw), key]) < chance)
+        )
+        texts = format_inst(select_fields(records.join(broadcast_if_small(sample), key), keys))
+        weight, density = size / chance, F.col("n_tokens") / size
+        mean, square = (F.sum(weight * value) / F.sum(weight) for value in (density, density * density))
+        return count_tokens(texts, tokenizer).groupBy(by).agg(mean.alias("density"), square.alias("square"))
+
+    def texts_needed(error: float, n_estimates: int) -> Column:
+        # No text has more tokens than units of size. A kind of text that makes up 3 in n can elude a pilot of n.
+        most = F.try_divide(F.lit(1), "density")
+        variance = (F.col("square") + 3 / _PILOT_TEXTS) * most * most - 1
+        return F.ceil(2 * (variance + most * error / 3) * math.log(4 * n_estimates / _MISS_CHANCE) / error**2)
+
+    piloted = stage(corpora.join(densities(corpora, _PILOT_TEXTS / F.col("corpus_size"), draw=0), by))
+    rate = F.greatest(
+        texts_needed(corpus_error, n_corpora) / F.col("corpus_size"), texts_needed(overall_error, 1) / overall_size
     )
     estimate = F.coalesce(F.round(F.col("corpus_size") * F.col("density")), F.lit(0)).cast("long")
-    return corpora.join(densities, by, "left").select(by, "n_kept", estimate.alias("est_tokens"))
+    return corpora.join(densities(piloted, rate, draw=1), by, "left").select(by, "n_kept", estimate.alias("est_tokens"))
