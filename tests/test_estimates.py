@@ -11,6 +11,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, encode, frame, grouped, instruction_text, strict_object
 from tuneframe.jobs.reporting import learn_loss_predictor
@@ -215,6 +216,13 @@ def test_loss_predictor_beats_the_median_without_seeing_held_out_losses(spark, t
     assert_rows(shifted.select("run_id", "predicted"), predictions)
 
 
+def test_every_one_of_many_base_models_gets_its_own_effect(spark):
+    runs = history(range(1, 6001))[0].withColumns(
+        {"base_model": F.expr("string(run_id % 600)"), "final_loss": F.expr("double(1 + run_id % 2)")}
+    )
+    assert LossPredictor.fit(runs).predict(runs).selectExpr("max(abs(predicted - final_loss))").first()[0] < 0.1
+
+
 def test_loss_predictor_with_one_run_or_none_to_learn_from(spark, tmp_path):
     rows = learn_loss_predictor(*history([5, 6]), str(tmp_path / "one")).orderBy("run_id").collect()
     assert [row.predicted for row in rows] == pytest.approx([rows[1].actual] * 2)

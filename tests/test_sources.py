@@ -1,5 +1,6 @@
 """Reading and writing files, scratch space and stored tables. Broken files are made up for the tests."""
 
+import json
 import os
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -7,7 +8,7 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_rows, data_files, frame, jsonl_texts
+from tests.support import assert_rows, data_files, frame, grouped, jsonl_texts, strict_object
 from tuneframe.sources import jsonl, storage, stored_table
 from tuneframe.sources.objects import scan_objects
 from tuneframe.sources.scratch import scratch_scope, session_folder, stage
@@ -60,6 +61,15 @@ def test_read_jsonl_skips_blank_lines_and_fails_on_malformed_ones(spark, tmp_pat
         jsonl.read_jsonl(spark, str(path), "text STRING, n INT").count()
 
 
+def test_read_splits_returns_every_object_among_the_prepared_lines(spark, tables, tmp_path):
+    lines = [row for row in tables.rows("channel_lines") if strict_object(row.line) or row.line.strip() in ("", "{}")]
+    for name, rows in grouped(lines, lambda row: row.channel).items():
+        (tmp_path / name).write_bytes("".join(f"{row.line}\n" for row in rows).encode())
+    objects = [(row.channel, strict_object(row.line).get("text")) for row in lines if row.line.strip()]
+    expected = [(name, text if isinstance(text, str | None) else json.dumps(text)) for name, text in objects]
+    assert_rows(jsonl.read_splits(spark, {name: str(tmp_path / name) for name in ("train", "eval")}), expected)
+
+
 def test_only_spark_output_is_ever_replaced(spark, tmp_path):
     for _ in range(2):
         storage.save_table(spark.range(1), str(tmp_path))

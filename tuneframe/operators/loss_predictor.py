@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tuneframe.operators.distribution import lookup
 from tuneframe.sources import storage
+from tuneframe.sources.scratch import stage
 from tuneframe.sources.tables import literal_table
 
 # Numeric features, each 0 at a typical value. That is also what a missing or senseless value counts as.
@@ -29,75 +30,81 @@ _NUMBERS = (
     "IF(lora_dropout BETWEEN 0 AND 1, lora_dropout - 0.05, 0)",
     "IF(warmup_ratio BETWEEN 0 AND 1, warmup_ratio - 0.03, 0)",
 )
-# The commonest values of these columns each get a weight. Any others count as average, like unseen ones.
-_CATEGORIES = ("base_model", "scheduler")
-_MAX_LEVELS = 500
+# Each value of these columns has an effect, damped as if it had this many further runs that showed none.
+_PRIOR_RUNS = {"base_model": 0.5, "scheduler": 0.5, "dataset": 5}
 
 _RIDGE = 0.003
-# A dataset's effect is damped as if it had this many further runs that showed none.
-_DATASET_PRIOR_RUNS = 5
-_REGRESSION_SCHEMA = "levels ARRAY<STRING>, intercept DOUBLE, weights ARRAY<DOUBLE>"
+_ROUNDS = 2
+_REGRESSION_SCHEMA = "intercept DOUBLE, weights ARRAY<DOUBLE>"
 
 
 class Regression(NamedTuple):
-    """A weight for every numeric feature, then for every level such as 'scheduler=cosine'."""
+    """A weight for every numeric feature."""
 
-    levels: list[str]
     intercept: float
     weights: list[float]
 
     def prediction(self) -> Column:
-        terms = F.zip_with(_features(self.levels), F.lit(self.weights), lambda feature, weight: feature * weight)
+        terms = F.zip_with(_features(), F.lit(self.weights), lambda feature, weight: feature * weight)
         return F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
 
 
 @dataclass(frozen=True)
 class LossPredictor:
-    """A ridge regression on the settings, plus an effect of the dataset.
+    """A ridge regression on the numeric settings, plus an effect each of base model, scheduler and dataset.
 
-    There may be any number of datasets, so their effects stay a table and are joined in.
+    These may have any number of values, so their effects stay tables and are joined in. An unseen value has none.
     """
 
     regression: Regression
-    dataset_effects: DataFrame
+    effects: dict[str, DataFrame]
 
     @classmethod
     def fit(cls, runs: DataFrame) -> LossPredictor:
-        """Learn from one or more runs with their settings and a `final_loss`."""
-        counted = runs.select(F.explode(_own_levels()).alias("level")).groupBy("level").count()
-        levels = [row.level for row in counted.orderBy(F.desc("count"), "level").take(_MAX_LEVELS)]
-        labelled = runs.select(array_to_vector(_features(levels)).alias("features"), "final_loss")
-        fitted = LinearRegression(labelCol="final_loss", regParam=_RIDGE, solver="normal").fit(labelled)
-        regression = Regression(levels, fitted.intercept, fitted.coefficients.toArray().tolist())
-
-        effect = F.sum(F.col("final_loss") - regression.prediction()) / (F.count("*") + _DATASET_PRIOR_RUNS)
-        return cls(regression, runs.dropna(subset="dataset").groupBy("dataset").agg(effect.alias("effect")))
+        """Learn from one or more runs with a `final_loss`, fitting each part in turn to what the others leave."""
+        rows, effects = runs.withColumns({_effect(name): F.lit(0.0) for name in _PRIOR_RUNS}), {}
+        unexplained = F.col("final_loss") - _all_effects()
+        for _ in range(_ROUNDS):
+            labelled = rows.select(array_to_vector(_features()).alias("features"), unexplained.alias("label"))
+            fitted = LinearRegression(regParam=_RIDGE, solver="normal").fit(labelled)
+            regression = Regression(fitted.intercept, fitted.coefficients.toArray().tolist())
+            for name, prior in _PRIOR_RUNS.items():
+                left = unexplained - regression.prediction() + F.zeroifnull(_effect(name))
+                damped = (F.sum(left) / (F.count("*") + prior)).alias(_effect(name))
+                effects[name] = stage(rows.dropna(subset=name).groupBy(name).agg(damped))
+                rows = lookup(rows.drop(_effect(name)), effects[name], name, salt_by="run_id", how="left")
+            rows = stage(rows)
+        return cls(regression, effects)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LossPredictor:
         regression = Regression(*spark.read.parquet(storage.child(folder, "regression")).first())
-        return cls(regression, spark.read.parquet(storage.child(folder, "dataset_effects")))
+        return cls(regression, {name: spark.read.parquet(storage.child(folder, _effect(name))) for name in _PRIOR_RUNS})
 
     def save(self, folder: str) -> LossPredictor:
-        """Store the model as two tables, and return one that reads its dataset effects from there."""
-        regression = literal_table(self.dataset_effects.sparkSession, [self.regression], _REGRESSION_SCHEMA)
+        """Store the model as tables, and return one that reads its effects from there."""
+        regression = literal_table(self.effects["dataset"].sparkSession, [self.regression], _REGRESSION_SCHEMA)
         storage.save_table(regression, storage.child(folder, "regression"))
-        effects = storage.save_table(self.dataset_effects, storage.child(folder, "dataset_effects"))
-        return LossPredictor(self.regression, effects)
+        paths = {name: storage.child(folder, _effect(name)) for name in self.effects}
+        return replace(self, effects={name: storage.save_table(self.effects[name], paths[name]) for name in paths})
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add `predicted` to any rows of settings, whether or not such settings were seen before."""
+        adjusted = runs
+        for name, table in self.effects.items():
+            adjusted = lookup(adjusted, table, name, salt_by="run_id", how="left")
         # The digits that are rounded away would only reflect the order of summation.
-        predicted = F.round(self.regression.prediction() + F.zeroifnull("effect"), 8)
-        adjusted = lookup(runs, self.dataset_effects, "dataset", salt_by="run_id", how="left")
+        predicted = F.round(self.regression.prediction() + _all_effects(), 8)
         return adjusted.select(*runs.columns, predicted.alias("predicted"))
 
 
-def _own_levels() -> Column:
-    return F.array(*(F.concat_ws("=", F.lit(name), name) for name in _CATEGORIES))
+def _effect(name: str) -> str:
+    return f"{name}_effect"
+
+
+def _all_effects() -> Column:
+    return sum(F.zeroifnull(_effect(name)) for name in _PRIOR_RUNS)
 
 
-def _features(levels: list[str]) -> Column:
-    numbers = F.expr(f"transform(array({', '.join(_NUMBERS)}), x -> IF(abs(x) < double('inf'), x, 0D))")
-    indicators = F.transform(F.lit(levels), lambda level: F.array_contains(_own_levels(), level).cast("double"))
-    return F.concat(numbers, indicators)
+def _features() -> Column:
+    return F.expr(f"transform(array({', '.join(_NUMBERS)}), x -> IF(abs(x) < double('inf'), x, 0D))")
