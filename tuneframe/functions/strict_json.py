@@ -24,6 +24,7 @@ _VALUE, _ENVELOPE, _CORRUPT = (f"tuneframe_{part}" for part in ("value", "envelo
 # Drawn anew by every process, so that no text can bring the end of its own envelope along.
 _END = secrets.token_hex(16)
 _NO_LIMIT = str(2**31 - 1)
+_DEEP = 990
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -47,8 +48,8 @@ _VALID_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _UP_TO_LONG_KEY = rf'\G((?:[^"]++|{_STRING}(?!{_SPACE}:)|"(?:[^"\\]|\\.){{0,{_LONG_KEY}}}+")*+){_VALID_STRING}'
 
 
-def _with_outline(text: str, body: str) -> str:
-    """SQL for `body`, which may use the `pieces` and the `outline` of an array or object of any depth.
+def _with_outline(body: str) -> str:
+    """SQL for `body`, which may use the `pieces` and the `outline` of `v.text`, an array or object of any depth.
 
     The text is cut into pieces after every bracket outside strings. Within the outermost pair, a nested value ends
     at the k-th closing bracket if that comes before the next opening one. The outline has an entry for each such
@@ -63,7 +64,7 @@ def _with_outline(text: str, body: str) -> str:
     ) || array(named_struct('lead', try_element_at(pieces, -1), 'rest', ''))"""
     return bind(
         body,
-        pieces=f"regexp_extract_all({text}, r'{_THROUGH_BRACKET}', 0)",
+        pieces=f"regexp_extract_all(v.text, r'{_THROUGH_BRACKET}', 0)",
         openings=f"filter({inner}, n -> {is_opening})",
         closings=f"filter({inner}, n -> NOT {is_opening})",
         outline=outline,
@@ -77,28 +78,47 @@ _CHILDREN = "flatten(transform(outline, entry -> {}))".format(
         found=f"regexp_extract_all(entry.lead, r'{_SCALAR_OR_OPENING}', 0)",
     )
 )
+_IS_WHOLE = r"""(
+    get(pieces, 0) || array_join(transform(outline, entry -> entry.lead || entry.rest), '', '?')
+    = trim(TRAILING ' \t\r\n' FROM v.text)
+)"""
 
 
-def parse(text: Column, schema: DataType) -> Column:
+def parse(text: Column, schema: DataType, needs_nested: bool = True) -> Column:
     """`struct<value>`, or null unless the text is exactly one strict JSON value that fits the schema.
 
     The text is parsed inside an envelope that ends in a marker. Whatever trails the first value then
     breaks the syntax, hides the marker or shows up as a key too many.
+
+    The parser checks values of any depth, but returns none deeper than 1,000. So unless the caller `needs_nested`
+    values, a text with that many brackets is only checked, and a copy with its nested values emptied is returned.
     """
-    renamed = F.regexp_replace(text, _UP_TO_LONG_KEY, f'$1"{_END}"')
-    content = F.when(F.octet_length(text) > _LONG_KEY, renamed).otherwise(text)
-    envelope = F.concat(F.lit(f'{{"{_ENVELOPE}":{{"{_VALUE}":'), content, F.lit(f',"{_END}":null}}}}'))
+
+    def envelope(value: str, checked: str = "'0'") -> str:
+        return f"""'{{"":' || {checked} || ',"{_ENVELOPE}":{{"{_VALUE}":' || {value} || ',"{_END}":null}}}}'"""
+
+    wrapped = envelope("v.text")
+    if not needs_nested:
+        n_openings = "octet_length(v.text) - octet_length(replace(replace(v.text, '['), '{'))"
+        may_be_deep = f"octet_length(v.text) > {2 * _DEEP} AND {n_openings} > {_DEEP}"
+        emptied = "pieces[0] || array_join(transform(outline, entry -> entry.lead || right(entry.rest, 1)), '')"
+        shallow = _with_outline(f"IF({_IS_WHOLE}, {envelope(emptied, checked='v.text')}, NULL)")
+        wrapped = f"coalesce(IF({may_be_deep}, {shallow}, NULL), {wrapped})"
+    short_keyed = f"""CASE
+        WHEN NOT is_valid_utf8(v.text) THEN NULL
+        WHEN octet_length(v.text) > {_LONG_KEY} THEN regexp_replace(v.text, r'{_UP_TO_LONG_KEY}', '$1"{_END}"')
+        ELSE v.text END"""
     fields = [StructField(_ENVELOPE, MapType(StringType(), schema)), StructField(_CORRUPT, StringType())]
     return let(
         f"""CASE WHEN v.parsed.{_CORRUPT} IS NULL AND map_keys(v.parsed.{_ENVELOPE}) = array('{_VALUE}', '{_END}')
             THEN named_struct('value', v.parsed.{_ENVELOPE}['{_VALUE}']) END""",
-        parsed=F.from_json(F.when(F.is_valid_utf8(text), envelope), StructType(fields), _STRICT),
+        parsed=F.from_json(let(wrapped, text=let(short_keyed, text=text)), StructType(fields), _STRICT),
     )
 
 
 def is_valid(text: Column) -> Column:
     """Whether the text is exactly one strict JSON value."""
-    return F.isnotnull(parse(text, StringType()))
+    return F.isnotnull(parse(text, StringType(), needs_nested=False))
 
 
 def is_blank(text: Column) -> Column:
@@ -130,9 +150,7 @@ def elements(text: Column) -> Column:
     The elements themselves are not checked, since callers parse them anyway. The array is valid if they all are.
     """
     is_array = f"(get(pieces, 0) || array_join(outline.lead, '')) RLIKE r'{_ARRAY_OUTLINE}'"
-    rebuilt = "get(pieces, 0) || array_join(transform(outline, entry -> entry.lead || entry.rest), '', '?')"
-    is_whole = rf"{rebuilt} = trim(TRAILING ' \t\r\n' FROM v.text)"
-    return let(_with_outline("v.text", f"IF({is_array} AND {is_whole}, {_CHILDREN}, NULL)"), text=text)
+    return let(_with_outline(f"IF({is_array} AND {_IS_WHOLE}, {_CHILDREN}, NULL)"), text=text)
 
 
 def members(text: Column) -> Column:
@@ -143,7 +161,7 @@ def members(text: Column) -> Column:
     is_last = "NOT array_contains(slice(keys, i + 2, size(keys)), pair.key)"
     distinct = bind(
         f"IF(size(array_distinct(keys)) = size(keys), pairs, filter(pairs, (pair, i) -> {is_last}))",
-        children=_with_outline("v.text", _CHILDREN),
+        children=_with_outline(_CHILDREN),
         keys=_unescaped("filter(children, (child, k) -> k % 2 = 0)"),
         pairs="transform(keys, (key, k) -> named_struct('key', key, 'value', children[2 * k + 1]))",
     )
@@ -176,7 +194,7 @@ def _first_character(text: Column) -> Column:
 def _parse_object(text: Column, keys: Sequence[str]) -> Column:
     """The keys' values in `from_json`'s spelling, as an array; null unless the text is a strict object."""
     distinct = list(dict.fromkeys(keys))
-    parsed = parse(text, StructType([StructField(key, StringType()) for key in distinct]))
+    parsed = parse(text, StructType([StructField(key, StringType()) for key in distinct]), needs_nested=False)
     # Spark resolves field names without regard to case, so the fields are renamed by position.
     numbered = ", ".join(f"f{i}: STRING" for i in range(len(distinct)))
     values = ", ".join(f"v.parsed.value.f{distinct.index(key)}" for key in keys)
@@ -191,7 +209,7 @@ def _map_fields(text: Column, keys: Sequence[str], if_no_string: str) -> Column:
     is_value = "CASE WHEN k % 2 = 1 THEN get_json_object(children[k - 1], '$') = v.keys[i] END"
     looked_up = bind(
         f"IF(startswith(written, '\"'), value, {if_no_string})",
-        children=_with_outline("v.text", _CHILDREN),
+        children=_with_outline(_CHILDREN),
         written=f"try_element_at(filter(children, (child, k) -> {is_value}), -1)",
     )
     is_doubtful = """contains('-0123456789[{"', left(value, 1)) OR value IN ('true', 'false')"""
