@@ -18,13 +18,15 @@ class Carried:
 
     def restore(self, df: DataFrame, **results: Column) -> DataFrame:
         """The caller's columns under their own names, then the results. A result replaces a column of its name."""
-        own = [F.col(f"_carried{i}").alias(name) for i, name in enumerate(self._names) if name.lower() not in results]
-        return df.select(*own, *(value.alias(name) for name, value in results.items()))
+        own = {f"_carried{i}": name for i, name in enumerate(self._names) if name.lower() not in results}
+        # Names are given last, since within one projection a result could be resolved against a caller's name.
+        computed = df.select(*own, *(value.alias(f"_{name}") for name, value in results.items()))
+        return computed.toDF(*own.values(), *results)
 
     def update(self, df: DataFrame, **values: Column) -> DataFrame:
         """Exactly the caller's columns, with new values for those that are named."""
-        columns = (values.get(name.lower(), F.col(f"_carried{i}")).alias(name) for i, name in enumerate(self._names))
-        return df.select(*columns)
+        columns = (values.get(name.lower(), F.col(f"_carried{i}")) for i, name in enumerate(self._names))
+        return df.select(*columns).toDF(*self._names)
 
 
 def or_empty(name: str) -> Column:

@@ -16,7 +16,6 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,8 +133,8 @@ def _write_archive(
         return
     leading, compressor = warc_records.start_archive(samples, level)
     archive = storage.child(folder, f"part-{TaskContext.get().partitionId():06d}{SUFFIX}")
-    system, path = _locate(archive)
-    _, unfinished = _locate(storage.child(folder, f"_{uuid.uuid4().hex}.open"))
+    system, path = storage.locate_in_task(archive)
+    _, unfinished = storage.locate_in_task(storage.child(folder, f"_{uuid.uuid4().hex}.open"))
     with system.open_output_stream(unfinished, compression=None, buffer_size=_BATCH_BYTES) as stream:
         stream.write(leading)
         for n_records, record in enumerate(chain(samples, records), 1):
@@ -188,7 +187,7 @@ def _read_archive(archive: str, strict: bool, max_record_bytes: int) -> Iterator
             raise ArchiveError(f"{archive} at byte {frames.offset}: {error}") from error
         return {"archive": archive, "offset": frames.offset, "error": str(error)}
 
-    system, path = _locate(archive)
+    system, path = storage.locate_in_task(archive)
     with system.open_input_stream(path, compression=None) as stream:
         frames = warc_records.Frames(stream, max_record_bytes)
         try:
@@ -224,12 +223,6 @@ def _describe(record: warc_records.Record) -> dict:
     }
 
 
-def _locate(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system and path of a location as Hadoop prints it, which is without percent-encoding."""
-    scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", location, re.S).groups("")
-    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")
-
-
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), 256):
