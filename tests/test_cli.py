@@ -34,6 +34,9 @@ def test_from_a_corpus_file_to_batches_and_metrics(spark, run, tmp_path):
     batches = spark.read.parquet(str(run("batch", *lines, "--batch-size", 5, "--epochs", 2) / "batches"))
     assert dict(batches.groupBy("step").count().collect()) == {1: 15, 2: 15}
 
+    staged = spark.read.parquet(str(run("stage", *lines, "--eval-batch-size", 3) / "eval"))
+    assert dict(staged.groupBy("batch").count().collect()) == {0: 3, 1: 2}
+
     evaluated = run("evaluate", *lines, "--model", "tuneframe.models.stand_ins:RepeatScorer")
     assert spark.read.parquet(str(evaluated / "metrics")).first()[:2] == ("demo", 5)
 

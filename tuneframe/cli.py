@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tuneframe.functions.templates import TEMPLATES
 from tuneframe.jobs import corpus, evaluation, inference, loading, preparation, publishing, training_data
 from tuneframe.models.tokenizers import END_OF_TEXT, Tokenizer, default_tokenizer, load_tokenizer
+from tuneframe.operators.batching import EVAL_BATCH_SIZE
 from tuneframe.plans.catalog import all_queries
 from tuneframe.session import get_session
 from tuneframe.settings import BatchSettings, GenerationSettings, RecordKeys
@@ -76,12 +77,24 @@ def pack(spark: SparkSession, options: Namespace) -> None:
     training_data.write_packed_batches(_lines(spark, options), options.output, _tokenizer(options), settings)
 
 
+def stage(spark: SparkSession, options: Namespace) -> None:
+    """Store each dataset's train and eval batches side by side."""
+    lines, settings = _lines(spark, options), _from_flags(BatchSettings, options)
+    training_data.write_trainer_inputs(lines, options.output, _tokenizer(options), settings, options.eval_batch_size)
+
+
 def evaluate(spark: SparkSession, options: Namespace) -> None:
     """Store and show a model's loss and accuracy on the eval channel of prepared lines."""
     lines, tokenizer = _lines(spark, options), _tokenizer(options)
     evaluation.evaluate_model(lines, options.output, options.model, tokenizer).metrics.show(truncate=False)
 
 
+def evaluate_answers(spark: SparkSession, options: Namespace) -> None:
+    """Store and show how far a model's answers to the eval channel's questions overlap the expected ones."""
+    lines, settings = _lines(spark, options), _from_flags(GenerationSettings, options)
+    evaluation.evaluate_answers(lines, options.output, options.model, _tokenizer(options), settings).metrics.show()
+
+
 def answer(spark: SparkSession, options: Namespace) -> None:
     """Store a model's answers to a Parquet table like question_requests."""
     requests, settings = _table(spark, options, "question_requests"), _from_flags(GenerationSettings, options)
@@ -105,7 +118,9 @@ def _parser() -> ArgumentParser:
         tokenize: [_lines_flags, _tokenizer_flags],
         batch: [_lines_flags, _tokenizer_flags, batching],
         pack: [_lines_flags, _tokenizer_flags, batching],
+        stage: [_lines_flags, _tokenizer_flags, batching, _eval_batch_flag],
         evaluate: [_lines_flags, _tokenizer_flags, _model_flag],
+        evaluate_answers: [_lines_flags, _tokenizer_flags, _model_flag, generating],
         answer: [_source_flags, _tokenizer_flags, _model_flag, generating],
         query: [_query_flags],
     }
@@ -149,6 +164,10 @@ def _tokenizer_flags(command: ArgumentParser) -> None:
     command.add_argument("--pad-id", type=int, help="default: the end id")
 
 
+def _eval_batch_flag(command: ArgumentParser) -> None:
+    _add_flag(command, "eval_batch_size", EVAL_BATCH_SIZE)
+
+
 def _model_flag(command: ArgumentParser) -> None:
     command.add_argument("--model", type=pkgutil.resolve_name, required=True, help="a model factory, as module:name")
 

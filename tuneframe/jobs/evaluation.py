@@ -6,16 +6,19 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tuneframe.functions.templates import TEMPLATES
 from tuneframe.jobs.loading import sort_out_lines
-from tuneframe.models.interfaces import Scorer
+from tuneframe.models.interfaces import Generator, Scorer
 from tuneframe.models.tokenizers import VOCABULARY_SIZE, Tokenizer
-from tuneframe.operators import channels, scoring
+from tuneframe.operators import channels, overlap, scoring
 from tuneframe.operators.batching import EVAL_BATCH_SIZE
-from tuneframe.operators.distribution import deal_out_for_model
+from tuneframe.operators.distribution import deal_out_for_model, shared
+from tuneframe.operators.generation import generate_answers
 from tuneframe.operators.table_model import TableModel, score_with_table
 from tuneframe.operators.tokens import tokenize_head
-from tuneframe.settings import EVAL, TRAIN, BatchSettings
+from tuneframe.settings import EVAL, TRAIN, BatchSettings, GenerationSettings
 from tuneframe.sources import storage
 from tuneframe.sources.scratch import scratch_scope
 
@@ -47,6 +50,34 @@ def evaluate_model(
     return Evaluation(metrics, held_out.n_set_aside)
 
 
+@scratch_scope()
+def evaluate_answers(
+    lines: DataFrame,
+    output: str,
+    model_factory: Callable[[], Generator],
+    tokenizer: Tokenizer,
+    settings: GenerationSettings = GenerationSettings(),
+) -> Evaluation:
+    """Answer the questions of every eval channel, and store each dataset's mean overlap with the expected answers.
+
+    The table `answers` has every question with both answers and their scores. Lines that are no examples, or whose
+    text does not have the template's form, are set aside.
+    """
+    template, text = TEMPLATES[settings.template], F.col("text")
+    parsed = shared(channels.parse_lines(lines.where(F.col("channel") == EVAL)))
+    has_form = F.coalesce(template.matches(text), F.lit(False))
+    others = parsed.where(~has_form).replace(channels.OK, "other_form", "status").drop("text")
+    n_set_aside = storage.save_table(others, storage.child(output, "set_aside")).count()
+
+    question, expected = template.parse(text)
+    asked = parsed.where(has_form).select("line_id", "dataset", question.alias("question"), expected.alias("expected"))
+    scored = overlap.score_overlap(generate_answers(asked, "line_id", model_factory, tokenizer, settings))
+    answers = storage.save_table(scored, storage.child(output, "answers"))
+    means = (F.avg(name).alias(name) for name in overlap.SCORES)
+    metrics = answers.groupBy("dataset").agg(F.count("*").alias("n_answers"), *means)
+    return Evaluation(storage.save_table(metrics, storage.child(output, "metrics")), n_set_aside)
+
+
 def write_example_scores(
     lines: DataFrame, path: str, model: TableModel, tokenizer: Tokenizer, max_length: int = SCORING_LENGTH
 ) -> DataFrame:

@@ -9,12 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tuneframe.functions import strict_json
 from tuneframe.jobs.support import describe_rows, log_rows
-from tuneframe.operators import channels
+from tuneframe.operators import channels, inferred_fields
 from tuneframe.operators.distribution import shared
+from tuneframe.settings import EVAL, TRAIN
 from tuneframe.sources import storage
 from tuneframe.sources.jsonl import EXAMPLE_SCHEMA, read_lines
-from tuneframe.sources.scratch import stage
+from tuneframe.sources.scratch import scratch_scope, stage
 from tuneframe.sources.tables import SCHEMAS, literal_table
 
 logger = logging.getLogger(__name__)
@@ -40,6 +42,16 @@ class SortedLines:
     n_set_aside: int
 
 
+@dataclass(frozen=True)
+class InferredInput:
+    """An input as a stored table with a typed column per field, and the number of its lines that were set aside."""
+
+    table: DataFrame
+    fields: list[inferred_fields.Field]
+    n_rows: int
+    n_malformed: int
+
+
 def read_inputs(
     spark: SparkSession, inputs: Mapping[str, str], strict: bool = False, dataset: str = "default"
 ) -> DataFrame:
@@ -74,6 +86,35 @@ def load_channels(spark: SparkSession, source: DataFrame | Mapping[str, str], st
     return LoadedChannels(channels.mark_loadable(lines, inputs), inputs)
 
 
+@scratch_scope()
+def load_inferred_fields(
+    spark: SparkSession, source: DataFrame | Mapping[str, str], output: str, strict: bool = False
+) -> dict[str, InferredInput]:
+    """Load the train and eval channel of a table, or named JSONL locations, without being given a schema.
+
+    Each input becomes the table `<output>/<name>`, and its malformed lines `<output>/<name>_malformed`; blank lines
+    are skipped. With `strict`, a missing location, a malformed line or a field of mixed type is an error.
+    """
+    is_table = isinstance(source, DataFrame)
+    lines = source if is_table else read_inputs(spark, source, strict)
+    is_malformed, loaded = F.isnull("members"), {}
+    for name in (TRAIN, EVAL) if is_table else source:
+        own = lines.where((F.col("channel") == name) & ~strict_json.is_blank(F.col("line")))
+        parsed = stage(inferred_fields.with_members(own).withColumn("line", F.when(is_malformed, F.col("line"))))
+        fields, n_malformed = inferred_fields.infer_fields(parsed), parsed.where(is_malformed).count()
+        mixed = [field.name for field in fields if field.json_type == "mixed"]
+        if strict and (n_malformed or mixed):
+            raise UnloadableInputError(f"{name} has {n_malformed} malformed lines and the mixed fields {mixed}")
+
+        storage.save_table(parsed.where(is_malformed).drop("members"), storage.child(output, f"{name}_malformed"))
+        typed = inferred_fields.typed_table(parsed.where(~is_malformed), fields)
+        table = storage.save_table(typed, storage.child(output, name))
+        loaded[name] = InferredInput(table, fields, table.count(), n_malformed)
+        types = {field.name: field.json_type for field in fields}
+        logger.info("%s: %d rows with fields %s; %d malformed lines", name, loaded[name].n_rows, types, n_malformed)
+    return loaded
+
+
 def sort_out_lines(lines: DataFrame, channel: str, set_aside_path: str) -> SortedLines:
     """Parse one channel. Lines that are no examples go, with their `status`, to a table of their own."""
     is_example = F.col("status") == channels.OK

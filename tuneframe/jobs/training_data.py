@@ -5,26 +5,51 @@ Batch tables are Parquet, and their files in name order hold the rows in step or
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tuneframe.jobs.loading import sort_out_lines
+from tuneframe.jobs.support import log_rows
 from tuneframe.models.tokenizers import Tokenizer
-from tuneframe.operators import batching, channels, packing, tokens
-from tuneframe.settings import TRAIN, BatchSettings
+from tuneframe.operators import batching, channels, packing, run_steps, tokens
+from tuneframe.operators.distribution import lookup, ordered_files_for
+from tuneframe.operators.running import with_position
+from tuneframe.operators.shuffling import seeded_shuffle
+from tuneframe.settings import EVAL, SEED, TRAIN, BatchSettings
 from tuneframe.sources import storage
-from tuneframe.sources.scratch import scratch_scope
+from tuneframe.sources.scratch import scratch_scope, stage
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class StoredBatches:
-    """The table `<output>/batches`, and the number of lines in `<output>/set_aside`."""
+    """A stored table of batches, and the number of lines that were set aside beside it."""
 
     batches: DataFrame
     n_set_aside: int
 
 
+@dataclass(frozen=True)
+class TrainerInputs:
+    """The batches of both channels, and `dataset, n_train, n_eval` of the datasets that lack one and are left out."""
+
+    train: StoredBatches
+    eval: StoredBatches
+    incomplete: DataFrame
+
+
+@dataclass(frozen=True)
+class RunPlans:
+    """The steps of all runs, and `run_id, reason` of the runs that get none."""
+
+    steps: DataFrame
+    unplanned: DataFrame
+
+
 def write_tokenized(lines: DataFrame, path: str, tokenizer: Tokenizer) -> DataFrame:
     """Store `line_id, input_ids, n_tokens` for the whole text of every line; nulls where it is no example."""
     encoded = tokens.tokenize(channels.parse_lines(lines).select("line_id", "text"), tokenizer)
@@ -52,3 +77,59 @@ def write_packed_batches(
     train = sort_out_lines(lines, TRAIN, storage.child(output, "set_aside"))
     batches = packing.build_packed_batches(train.examples, "line_id", tokenizer, settings, group="dataset")
     return StoredBatches(storage.save_table(batches, storage.child(output, "batches")), train.n_set_aside)
+
+
+@scratch_scope()
+def write_trainer_inputs(
+    lines: DataFrame,
+    output: str,
+    tokenizer: Tokenizer,
+    settings: BatchSettings = BatchSettings(),
+    eval_batch_size: int = batching.EVAL_BATCH_SIZE,
+) -> TrainerInputs:
+    """Store one pass over each dataset as the tables `train`, shuffled, and `eval`, in file order.
+
+    Both are sorted by dataset and batch. Datasets without examples in both channels go to the table `incomplete`.
+    """
+    settings.require_single_pass()
+    sorted_out = {
+        name: sort_out_lines(lines, name, storage.child(output, f"set_aside_{name}")) for name in (TRAIN, EVAL)
+    }
+    examples = sorted_out[TRAIN].examples.union(sorted_out[EVAL].examples)
+    encoded = tokens.tokenize_head(examples, tokenizer, settings.max_length)
+    encoded = stage(encoded.select("line_id", *channels.INPUT, "input_ids"))
+
+    sizes = encoded.groupBy("dataset").agg(*(F.count_if(F.col("channel") == c).alias(f"n_{c}") for c in sorted_out))
+    is_complete = F.least("n_train", "n_eval") > 0
+    incomplete = lines.select("dataset").distinct().join(sizes, "dataset", "left").fillna(0).where(~is_complete)
+    incomplete = storage.save_table(incomplete, storage.child(output, "incomplete"))
+    log_rows(logger, logging.WARNING, incomplete, "skipped {dataset}: {n_train} train and {n_eval} eval examples")
+    usable = lookup(encoded, stage(sizes.where(is_complete).select("dataset")), "dataset", salt_by="line_id")
+
+    def store(name: str, batched: DataFrame) -> StoredBatches:
+        batches = batching.pad_sorted_batches(batched, "dataset", tokenizer.padding_id, ordered_files_for(encoded))
+        return StoredBatches(storage.save_table(batches, storage.child(output, name)), sorted_out[name].n_set_aside)
+
+    train = seeded_shuffle(usable.where(F.col("channel") == TRAIN), "line_id", settings.seed, "dataset")
+    held_out = with_position(usable.where(F.col("channel") == EVAL), "dataset", "line_id")
+    held_out = batching.with_batch_and_step(held_out, BatchSettings(eval_batch_size))
+    return TrainerInputs(
+        store(TRAIN, batching.with_batch_and_step(train, settings)),
+        store(EVAL, held_out.withColumn("step", F.lit(None).cast("long"))),
+        incomplete,
+    )
+
+
+@scratch_scope()
+def write_run_plans(
+    runs: DataFrame, lines: DataFrame, train_log: DataFrame, output: str, tokenizer: Tokenizer, seed: int = SEED
+) -> RunPlans:
+    """Store the table `steps`, sorted by run and step, and `unplanned`. `remaining_steps` cuts it for a restart."""
+    lengths = tokens.count_tokens(channels.examples(lines, TRAIN), tokenizer)
+    lengths = stage(lengths.select("dataset", "line_id", "n_tokens"))
+    sized = stage(run_steps.size_runs(runs, lengths, train_log))
+    unplanned = sized.where(F.isnotnull("reason")).select("run_id", "reason")
+    unplanned = storage.save_table(unplanned, storage.child(output, "unplanned"))
+    log_rows(logger, logging.WARNING, unplanned, "run {run_id} gets no steps: {reason}")
+    steps = run_steps.plan_steps(sized, lengths, seed).orderBy("run_id", "step")
+    return RunPlans(storage.save_table(steps, storage.child(output, "steps")), unplanned)

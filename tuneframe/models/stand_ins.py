@@ -28,6 +28,18 @@ class MirrorGenerator:
         ]
 
 
+@dataclass(frozen=True)
+class EchoGenerator:
+    """Continues a prompt with its own ids in their order, then ends."""
+
+    end_id: int = END_OF_TEXT
+
+    def generate(
+        self, input_ids: np.ndarray, attention_mask: np.ndarray, seeds: np.ndarray, settings: GenerationSettings
+    ) -> list[np.ndarray]:
+        return [np.concatenate([row, row[mask == 1], [self.end_id]]) for row, mask in zip(input_ids, attention_mask)]
+
+
 class RepeatScorer:
     """Predicts that every id repeats. Its losses are quarters, which add up exactly in any order."""
 

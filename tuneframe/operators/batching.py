@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneframe.functions.numeric import ceil_div, int_div, is_multiple
+from tuneframe.functions.token_arrays import IGNORE_INDEX
 from tuneframe.models.tokenizers import Tokenizer
 from tuneframe.operators.distribution import Columns, lookup, names, ordered_files_for
 from tuneframe.operators.running import with_position
@@ -40,6 +41,25 @@ def pad_in_order(
     return pad_to(laid_out, F.col("width"), pad_id, side)
 
 
+def pad_sorted_batches(batched: DataFrame, group: Columns, pad_id: int, n_files: int) -> DataFrame:
+    """Right-pad and label rows with `batch` and `pos`, and arrange them for writing by group, batch and place."""
+    batch = [*names(group), "batch"]
+    padded = pad_batches(batched.repartitionByRange(n_files, *batch), batch, pad_id)
+    return causal_labels(padded.sortWithinPartitions(*batch, "pos"))
+
+
+def describe_batches(batches: DataFrame, group: Columns) -> DataFrame:
+    """Per stored batch its `step`, `line_ids` and `width`, and the count and sum of the labels that are not ignored."""
+    labels = F.array_remove("labels", IGNORE_INDEX)
+    label_sum = F.aggregate(labels, F.lit(0).cast("long"), lambda total, label: total + label)
+    return batches.groupBy(*names(group), "batch", "step").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "line_id")))["line_id"].alias("line_ids"),
+        F.max(F.size("labels")).cast("long").alias("width"),
+        F.sum(F.size(labels)).alias("n_tokens"),
+        F.sum(label_sum).alias("label_sum"),
+    )
+
+
 def assign_batches(df: DataFrame, key: Columns, settings: BatchSettings, group: Columns = ()) -> DataFrame:
     """The rows that a run consumes from each group, with `epoch, pos, batch, step` and the run's `n_steps`.
 

@@ -99,18 +99,22 @@ def validate_channels(lines: DataFrame) -> DataFrame:
     )
 
 
-def infer_features(lines: DataFrame) -> DataFrame:
-    """Per input and top-level key, the JSON type of its values over all lines.
+def common_type(kinds: Column) -> Column:
+    """The JSON type of a field, from the distinct types of its values that are not null.
 
-    Integers together with floats count as floats. Any other mixture is 'mixed' and would break loading.
+    Integers together with floats count as floats. Any other mixture is 'mixed' and would break a trainer's loader.
     """
-    kind, kinds = F.col("kind"), F.col("kinds")
-    json_type = (
+    return (
         F.when(F.size(kinds) == 0, "null")
         .when(F.size(kinds) == 1, kinds[0])
         .when(F.sort_array(kinds) == F.lit(["float", "integer"]), "float")
         .otherwise("mixed")
     )
+
+
+def infer_features(lines: DataFrame) -> DataFrame:
+    """Per input and top-level key, the `common_type` of its values over all lines."""
+    kind, json_type = F.col("kind"), common_type(F.col("kinds"))
     return (
         lines.select(*INPUT, F.inline(strict_json.members(F.col("line"))))
         .select(*INPUT, F.col("key").alias("feature"), strict_json.value_type(F.col("value")).alias("kind"))

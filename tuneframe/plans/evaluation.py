@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tuneframe.jobs import evaluation
-from tuneframe.models.stand_ins import RepeatScorer
+from tuneframe.models.stand_ins import EchoGenerator, RepeatScorer
 from tuneframe.models.tokenizers import default_tokenizer
 from tuneframe.operators import checkpoints
 from tuneframe.plans import inputs
@@ -19,6 +19,12 @@ def evaluate_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.evaluate_model(lines, output, RepeatScorer, default_tokenizer()).metrics
 
 
+def evaluate_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per dataset, how far the echoing stand-in's answers to the eval questions overlap the expected ones."""
+    lines, output = inputs.lines(spark, sf_dir), session_folder(spark, "evaluation")
+    return evaluation.evaluate_answers(lines, output, EchoGenerator, default_tokenizer()).metrics
+
+
 def score_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store every example's targets, summed loss and hits under the table model."""
     lines, path = inputs.lines(spark, sf_dir), session_folder(spark, "scores")

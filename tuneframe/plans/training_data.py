@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tuneframe.jobs import loading, publishing, training_data
 from tuneframe.models.tokenizers import default_tokenizer
-from tuneframe.operators import batching, channels, lengths, packing, records, tokens
+from tuneframe.operators import batching, channels, inferred_fields, lengths, packing, records, tokens
 from tuneframe.operators.distribution import shared
 from tuneframe.plans import inputs
 from tuneframe.settings import EVAL, TRAIN, BatchSettings
@@ -24,6 +25,16 @@ def load_channels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loading.load_channels(spark, inputs.lines(spark, sf_dir)).lines
 
 
+def load_inferred_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load both channels without a schema: every filled cell of the typed tables, with its field's type."""
+    loaded = loading.load_inferred_fields(spark, inputs.lines(spark, sf_dir), session_folder(spark, "inputs"))
+    train, held_out = (
+        inferred_fields.filled_cells(each.table, each.fields).withColumn("channel", F.lit(name))
+        for name, each in loaded.items()
+    )
+    return train.union(held_out).select("line_id", "feature", "channel", *train.columns[2:-1])
+
+
 def infer_channel_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields and JSON types of every input, inferred from all its lines."""
     return channels.infer_features(inputs.lines(spark, sf_dir))
@@ -74,6 +85,19 @@ def build_eval_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return batching.build_eval_batches(held_out, "line_id", default_tokenizer(), group="dataset")
 
 
+def stage_trainer_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store every dataset's train and eval batches side by side: a row for each stored batch."""
+    lines, output = inputs.lines(spark, sf_dir), session_folder(spark, "batches")
+    stored = training_data.write_trainer_inputs(lines, output, default_tokenizer())
+    return batching.describe_batches(stored.train.batches.unionByName(stored.eval.batches), channels.INPUT)
+
+
+def plan_run_steps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every run's optimizer steps under its own settings: their examples, and which follow its last checkpoint."""
+    tables = inputs.runs(spark, sf_dir), inputs.lines(spark, sf_dir), read_table(spark, sf_dir, "train_points")
+    return training_data.write_run_plans(*tables, session_folder(spark, "plans"), default_tokenizer()).steps
+
+
 def assign_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Three reshuffled epochs of all train examples, with micro-batches of four and four of them per step."""
     settings = BatchSettings(batch_size=4, grad_accum=4, epochs=3)
