@@ -10,6 +10,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tuneframe.functions.numeric import ceil_div
 from tuneframe.llm.frames import Carried, or_empty
 from tuneframe.operators.distribution import broadcast_if_small, lookup
 from tuneframe.sources.scratch import stage
@@ -18,6 +19,7 @@ from tuneframe.sources.tables import literal_table
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_BASKET_TOKENS = 9
 _MINED = "tokens ARRAY<STRING>, support BIGINT, confidence DOUBLE"
 
 
@@ -55,18 +57,17 @@ def mine_url_rules(
     min_support: float = 0.005,
     min_count: int = 2,
     min_confidence: float = 0.9,
-    max_tokens: int = 6,
+    max_rule_tokens: int = 3,
 ) -> DataFrame:
     """Rules `tokens, support, confidence`, each saying that a URL with all these tokens is to be blocked.
 
-    `labelled` has `url` and the boolean `blocked`. FP-growth finds the token combinations of at least `min_count`
-    blocked URLs and `min_support` of them. Each is then counted on all labelled URLs: its `support` is the number of
-    blocked ones that have it, and its `confidence` their share among all that have it. Rules below `min_confidence`
-    go, and so do those that only add tokens to another rule.
+    `labelled` has `url` and the boolean `blocked`. FP-growth finds every combination of up to `max_rule_tokens`
+    that at least `min_count` blocked URLs have, and `min_support` of them. Each is then counted on all labelled URLs:
+    its `support` is the number of blocked ones that have it, and its `confidence` their share among all that have it.
+    Rules below `min_confidence` go, and so do those that only add tokens to another rule.
 
-    A frequent URL of n tokens has 2**n frequent combinations, so each blocked URL proposes only those of its
-    `max_tokens` most telling tokens. Counting and matching use all tokens. Rows without a label are ignored, repeated
-    rows count each, and without blocked rows there are no rules.
+    Rows without a label are ignored, a null URL has no tokens, repeated rows count each, and without blocked rows
+    there are no rules.
     """
     examples = stage(
         labelled.where(F.isnotnull("blocked")).select(
@@ -80,9 +81,9 @@ def mine_url_rules(
     if n_blocked < least:
         return literal_table(labelled.sparkSession, [], _MINED)
 
-    proposed = stage(_frequent_combinations(examples, least, max_tokens))
+    proposed = stage(_frequent_combinations(examples, least, min_confidence, max_rule_tokens))
     counted = _matches(examples, proposed).groupBy("rule.tokens").agg(*_evidence())
-    confident = stage(counted.where(F.col("confidence") >= min_confidence))
+    confident = stage(counted.where((F.col("support") >= least) & (F.col("confidence") >= min_confidence)))
     as_urls = confident.select(F.col("tokens").alias("key"), F.col("tokens").alias("held"))
     redundant = _matches(as_urls, confident).where(F.size("rule.tokens") < F.size("key"))
     return stage(confident.join(redundant.select(F.col("key").alias("tokens")), "tokens", "left_anti"))
@@ -133,19 +134,37 @@ def _evidence() -> list[Column]:
     return [F.count_if("blocked").alias("support"), (F.count_if("blocked") / F.count("*")).alias("confidence")]
 
 
-def _frequent_combinations(examples: DataFrame, least: float, max_tokens: int) -> DataFrame:
-    """The `tokens` that at least `least` blocked URLs propose together, each combination led by its rarest token."""
+def _frequent_combinations(examples: DataFrame, least: float, min_confidence: float, size: int) -> DataFrame:
+    """`tokens`, led by the rarest, that include all combinations up to `size` which may become rules.
+
+    A token that is a rule by itself goes into a basket of its own, since adding to it would be redundant.
+    """
     occurrences = examples.select("key", "blocked", F.explode("held").alias("token"))
     tokens = occurrences.groupBy("token").agg(*_evidence(), F.count("*").alias("n_urls"))
     frequent = lookup(occurrences.where("blocked"), tokens.where(F.col("support") >= least), "token", salt_by="key")
-    item = F.struct("n_urls", "token").alias("item")
-    by_confidence = F.sort_array(F.collect_list(F.struct("confidence", item)), asc=False)
-    baskets = stage(frequent.groupBy("key").agg(F.slice(by_confidence["item"], 1, max_tokens).alias("items")))
+    alone = F.when(F.col("confidence") >= min_confidence, F.col("token"))
+    items = F.sort_array(F.collect_list(F.struct("n_urls", "token"))).alias("items")
+    baskets = stage(_short_baskets(frequent.groupBy("key", alone).agg(items).select("items"), size))
 
     # Half a URL less keeps rounding from raising the count that FP-growth derives from the share.
     share = min((least - 0.5) / max(baskets.count(), 1), 1.0)
     combinations = FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets
-    return combinations.where(F.col("freq") >= least).select(F.sort_array("items")["token"].alias("tokens"))
+    return combinations.where(F.size("items") <= size).select(F.sort_array("items")["token"].alias("tokens"))
+
+
+def _short_baskets(baskets: DataFrame, size: int) -> DataFrame:
+    """Short baskets in which any `size` items of a basket still meet at least once.
+
+    FP-growth would list all 2**n subsets of a frequent basket of n items. So a long basket is cut into slices, and
+    every choice of `size` slices makes a basket. That can raise the count of a combination, but never lowers it.
+    """
+    width = max(_BASKET_TOKENS // size, 1)
+    n_slices = F.greatest(ceil_div(F.size("items"), width).cast("int"), F.lit(size))
+    for i in range(size):
+        first = F.col(f"slice{i - 1}") + 1 if i else F.lit(0)
+        baskets = baskets.withColumn(f"slice{i}", F.explode(F.sequence(first, n_slices - size + i)))
+    slices = (F.slice("items", F.col(f"slice{i}") * width + 1, width) for i in range(size))
+    return baskets.select(F.concat(*slices).alias("items"))
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
