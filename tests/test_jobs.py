@@ -17,6 +17,7 @@ from tuneframe.jobs.preparation import Recipe, SplitSize
 from tuneframe.models.stand_ins import MirrorGenerator, RepeatScorer
 from tuneframe.operators.generation import distinct_requests
 from tuneframe.operators.table_model import TableModel, sample_from_table
+from tuneframe.session import ship_package
 from tuneframe.settings import BatchSettings, GenerationSettings, RecordKeys
 from tuneframe.sources import scratch
 from tuneframe.sources.tables import SCHEMAS
@@ -72,6 +73,7 @@ def test_prepare_dialogue_sft_writes_the_answered_turns(spark, tmp_path):
 
 
 def test_prepare_source_files_reports_every_file_and_leaves_no_scratch(spark, store, tmp_path, caplog, monkeypatch):
+    ship_package(spark)
     monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path / "scratch"))
     output, absent = tmp_path / "out", str(tmp_path / "absent.json")
     recipe = Recipe(RecordKeys("q", "a"), train_name="fit.jsonl", eval_name="check.jsonl")
