@@ -46,7 +46,7 @@ def test_values_keep_their_spelling_and_the_last_of_a_repeated_key_counts(spark)
 
 def test_anything_but_one_strict_object_has_no_fields(spark):
     endings = ["x", "{}", ",", "}", "}}", "]", ', "b": 1', '}, "b": {"c": 1', "\x0c", "\x00", "// note"]
-    texts = ['{"a": "v"}' + ending for ending in endings]
+    texts = [whole + ending for whole in ('{"a": "v"}', '{"a": 1}') for ending in endings] + ['[{"a": 1}, 2]']
     bad_values = ["NaN", "-Infinity", "01", "1.", "+1", "tru", '"\\q"', '"\t"', "[1 2]"]
     texts += ['{"a": "v", "b": %s}' % value for value in bad_values]
     texts += [None, "", "null", "7", '"a"', "{'a': 'v'}", '{a: "v"}', '{"a": "v",}', '[{"a": "v"}]', '\ufeff{"a": "v"}']
@@ -61,11 +61,14 @@ def test_string_fields_tell_strings_from_what_looks_like_them(spark):
     assert evaluate(spark, lambda text: strict_json.string_fields(text, ["a"])[0], texts) == [None] * 6 + spellings
 
 
-@pytest.mark.parametrize("keys", [["q", "Q"], ["same", "same"], ["a.b", "it's `odd` \\ ${x}"]])
+@pytest.mark.parametrize("keys", [["q", "Q"], ["same", "same"], ["a.b", "it's `odd` \\ ${x}"], ["é🩺", '"', "\\", ""]])
 def test_any_key_names_work(spark, keys):
     record = {key: f"{number} of {key}" for number, key in enumerate(keys)}
-    found = evaluate(spark, lambda text: strict_json.field_texts(text, keys), [json.dumps(record)])
-    assert found == [[record[key] for key in keys]]
+    records = [record, *({key: 1.5} for key in keys)]
+    texts = [json.dumps(each, ensure_ascii=plain).replace("1.5", "1.50") for each in records for plain in (True, False)]
+    expected = [[record[key] for key in keys], *(["1.50" if key == own else None for key in keys] for own in keys)]
+    found = evaluate(spark, lambda text: strict_json.field_texts(text, keys), texts)
+    assert found[::2] == found[1::2] == expected
 
 
 def test_members_list_each_key_once_with_its_last_value(spark):

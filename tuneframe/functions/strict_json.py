@@ -24,7 +24,6 @@ _VALUE, _ENVELOPE, _CORRUPT = (f"tuneframe_{part}" for part in ("value", "envelo
 # Drawn anew by every process, so that no text can bring the end of its own envelope along.
 _END = secrets.token_hex(16)
 _NO_LIMIT = str(2**31 - 1)
-_DEEP = 990
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -58,15 +57,14 @@ def _with_outline(body: str) -> str:
     inner = "slice(sequence(0, size(pieces)), 2, greatest(size(pieces) - 2, 0))"
     is_opening = "(endswith(pieces[n], '[') OR endswith(pieces[n], '{'))"
     outline = """zip_with(
-        filter(openings, (n, k) -> coalesce(n > get(closings, k - 1), true)),
-        filter(closings, (n, k) -> coalesce(n < get(openings, k + 1), true)),
+        filter(brackets[0], (n, k) -> coalesce(n > get(brackets[1], k - 1), true)),
+        filter(brackets[1], (n, k) -> coalesce(n < get(brackets[0], k + 1), true)),
         (m, n) -> named_struct('lead', pieces[m], 'rest', array_join(slice(pieces, m + 2, greatest(n - m, 0)), ''))
     ) || array(named_struct('lead', try_element_at(pieces, -1), 'rest', ''))"""
     return bind(
         body,
         pieces=f"regexp_extract_all(v.text, r'{_THROUGH_BRACKET}', 0)",
-        openings=f"filter({inner}, n -> {is_opening})",
-        closings=f"filter({inner}, n -> NOT {is_opening})",
+        brackets=f"array(filter({inner}, n -> {is_opening}), filter({inner}, n -> NOT {is_opening}))",
         outline=outline,
     )
 
@@ -78,47 +76,16 @@ _CHILDREN = "flatten(transform(outline, entry -> {}))".format(
         found=f"regexp_extract_all(entry.lead, r'{_SCALAR_OR_OPENING}', 0)",
     )
 )
-_IS_WHOLE = r"""(
-    get(pieces, 0) || array_join(transform(outline, entry -> entry.lead || entry.rest), '', '?')
-    = trim(TRAILING ' \t\r\n' FROM v.text)
-)"""
 
 
-def parse(text: Column, schema: DataType, needs_nested: bool = True) -> Column:
-    """`struct<value>`, or null unless the text is exactly one strict JSON value that fits the schema.
-
-    The text is parsed inside an envelope that ends in a marker. Whatever trails the first value then
-    breaks the syntax, hides the marker or shows up as a key too many.
-
-    The parser checks values of any depth, but returns none deeper than 1,000. So unless the caller `needs_nested`
-    values, a text with that many brackets is only checked, and a copy with its nested values emptied is returned.
-    """
-
-    def envelope(value: str, checked: str = "'0'") -> str:
-        return f"""'{{"":' || {checked} || ',"{_ENVELOPE}":{{"{_VALUE}":' || {value} || ',"{_END}":null}}}}'"""
-
-    wrapped = envelope("v.text")
-    if not needs_nested:
-        n_openings = "octet_length(v.text) - octet_length(replace(replace(v.text, '['), '{'))"
-        may_be_deep = f"octet_length(v.text) > {2 * _DEEP} AND {n_openings} > {_DEEP}"
-        emptied = "pieces[0] || array_join(transform(outline, entry -> entry.lead || right(entry.rest, 1)), '')"
-        shallow = _with_outline(f"IF({_IS_WHOLE}, {envelope(emptied, checked='v.text')}, NULL)")
-        wrapped = f"coalesce(IF({may_be_deep}, {shallow}, NULL), {wrapped})"
-    short_keyed = f"""CASE
-        WHEN NOT is_valid_utf8(v.text) THEN NULL
-        WHEN octet_length(v.text) > {_LONG_KEY} THEN regexp_replace(v.text, r'{_UP_TO_LONG_KEY}', '$1"{_END}"')
-        ELSE v.text END"""
-    fields = [StructField(_ENVELOPE, MapType(StringType(), schema)), StructField(_CORRUPT, StringType())]
-    return let(
-        f"""CASE WHEN v.parsed.{_CORRUPT} IS NULL AND map_keys(v.parsed.{_ENVELOPE}) = array('{_VALUE}', '{_END}')
-            THEN named_struct('value', v.parsed.{_ENVELOPE}['{_VALUE}']) END""",
-        parsed=F.from_json(let(wrapped, text=let(short_keyed, text=text)), StructType(fields), _STRICT),
-    )
+def parse(text: Column, schema: DataType) -> Column:
+    """`struct<value>`, or null unless the text is exactly one strict JSON value that fits the schema."""
+    return _parse(text, schema, result="named_struct('value', {value})")
 
 
 def is_valid(text: Column) -> Column:
     """Whether the text is exactly one strict JSON value."""
-    return F.isnotnull(parse(text, StringType(), needs_nested=False))
+    return F.isnotnull(_parse(text, StringType(), result="true", when=True))
 
 
 def is_blank(text: Column) -> Column:
@@ -150,7 +117,9 @@ def elements(text: Column) -> Column:
     The elements themselves are not checked, since callers parse them anyway. The array is valid if they all are.
     """
     is_array = f"(get(pieces, 0) || array_join(outline.lead, '')) RLIKE r'{_ARRAY_OUTLINE}'"
-    return let(_with_outline(f"IF({is_array} AND {_IS_WHOLE}, {_CHILDREN}, NULL)"), text=text)
+    rebuilt = "get(pieces, 0) || array_join(transform(outline, entry -> entry.lead || entry.rest), '', '?')"
+    is_whole = rf"{rebuilt} = trim(TRAILING ' \t\r\n' FROM v.text)"
+    return let(_with_outline(f"IF({is_array} AND {is_whole}, {_CHILDREN}, NULL)"), text=text)
 
 
 def members(text: Column) -> Column:
@@ -165,7 +134,7 @@ def members(text: Column) -> Column:
         keys=_unescaped("filter(children, (child, k) -> k % 2 = 0)"),
         pairs="transform(keys, (key, k) -> named_struct('key', key, 'value', children[2 * k + 1]))",
     )
-    return let(distinct, text=F.when(F.isnotnull(_parse_object(text, [_VALUE])), text))
+    return let(distinct, text=F.when((_first_character(text) == "{") & is_valid(text), text))
 
 
 def field_texts(text: Column, keys: Sequence[str]) -> Column:
@@ -173,12 +142,12 @@ def field_texts(text: Column, keys: Sequence[str]) -> Column:
 
     An entry is null if its key is absent or null. The array is null unless the text is a strict JSON object.
     """
-    return _map_fields(text, keys, if_no_string="written")
+    return _fields(text, keys, if_no_string="trim(BOTH '[]' FROM to_json(array(child)))")
 
 
 def string_fields(text: Column, keys: Sequence[str]) -> Column:
     """Like `field_texts`, but with null for every value that is no string."""
-    return _map_fields(text, keys, if_no_string="NULL")
+    return _fields(text, keys, if_no_string="'null'")
 
 
 def _unescaped(strings: str) -> str:
@@ -191,31 +160,58 @@ def _first_character(text: Column) -> Column:
     return let(r"IF(left(v.text, 1) > ' ', left(v.text, 1), regexp_extract(v.text, '[^ \t\r\n]', 0))", text=text)
 
 
-def _parse_object(text: Column, keys: Sequence[str]) -> Column:
-    """The keys' values in `from_json`'s spelling, as an array; null unless the text is a strict object."""
-    distinct = list(dict.fromkeys(keys))
-    parsed = parse(text, StructType([StructField(key, StringType()) for key in distinct]), needs_nested=False)
-    # Spark resolves field names without regard to case, so the fields are renamed by position.
-    numbered = ", ".join(f"f{i}: STRING" for i in range(len(distinct)))
-    values = ", ".join(f"v.parsed.value.f{distinct.index(key)}" for key in keys)
-    return let(
-        f"CASE WHEN v.parsed.value IS NOT NULL THEN array({values}) END",
-        parsed=parsed.cast(f"STRUCT<value: STRUCT<{numbered}>>"),
-    )
+def _parse(text: Column, schema: DataType, result: str, when: Column | bool = False, stand_in: str = "'0'") -> Column:
+    """The SQL `result` of the parsed value, or null unless the text is exactly one strict JSON value.
 
+    The text is parsed inside an envelope that ends in a marker. Whatever trails the first value then
+    breaks the syntax, hides the marker or shows up as a key too many.
 
-def _map_fields(text: Column, keys: Sequence[str], if_no_string: str) -> Column:
-    """Only a value that `from_json` could have made from a non-string is looked up in the text again."""
-    is_value = "CASE WHEN k % 2 = 1 THEN get_json_object(children[k - 1], '$') = v.keys[i] END"
-    looked_up = bind(
-        f"IF(startswith(written, '\"'), value, {if_no_string})",
-        children=_with_outline(_CHILDREN),
-        written=f"try_element_at(filter(children, (child, k) -> {is_value}), -1)",
-    )
-    is_doubtful = """contains('-0123456789[{"', left(value, 1)) OR value IN ('true', 'false')"""
+    In rows where `when` holds, the value comes from the JSON that the SQL `stand_in` makes of `v.text`. The text is
+    then only checked, as a member of an object and as the content of an array: only a single value can be both.
+    """
+
+    def short_keyed(json: str) -> str:
+        return f"""regexp_replace({json}, r'{_UP_TO_LONG_KEY}', '$1"{_END}"')"""
+
+    own = f"IF(octet_length(v.text) > {_LONG_KEY}, {short_keyed('v.text')}, v.text)"
+    opening, closing = f'"{_ENVELOPE}":{{"{_VALUE}":', f',"{_END}":null}}}}'
+    envelope = f"""try_validate_utf8(IF(
+        v.stands_in,
+        concat('{{"":', {own}, ',"":[', {own}, '],{opening}', {short_keyed(stand_in)}, '{closing}'),
+        concat('{{{opening}', {own}, '{closing}')
+    ))"""
+    fields = [StructField(_ENVELOPE, MapType(StringType(), schema)), StructField(_CORRUPT, StringType())]
     return let(
-        f"transform(v.parsed, (value, i) -> IF({is_doubtful}, {looked_up}, value))",
-        parsed=_parse_object(text, keys),
-        keys=F.lit(list(keys)),
-        text=text,
+        f"""CASE WHEN v.parsed.{_CORRUPT} IS NULL AND map_keys(v.parsed.{_ENVELOPE}) = array('{_VALUE}', '{_END}')
+            THEN {result.format(value=f"v.parsed.{_ENVELOPE}['{_VALUE}']")} END""",
+        parsed=F.from_json(let(envelope, text=text, stands_in=F.lit(when)), StructType(fields), _STRICT),
     )
+
+
+def _fields(text: Column, keys: Sequence[str], if_no_string: str) -> Column:
+    """The keys' values as an array; null unless the text is a strict object.
+
+    The parser respells a value that is no string, and fails on a very deep one. So if it fails, or returns what it
+    could have made from a non-string, the row is read again with each such `child` replaced by the SQL `if_no_string`.
+    """
+    member = f"""CASE
+        WHEN k % 2 = 0 THEN IF(k = 0, pieces[0], ',') || child || ':'
+        WHEN startswith(child, '"') OR child = 'null' THEN child
+        ELSE {if_no_string} END"""
+    stand_in = _with_outline(f"array_join(transform({_CHILDREN}, (child, k) -> {member}), '') || '}}'")
+
+    # Spark resolves field names without regard to case, so the fields are renamed by position.
+    distinct = list(dict.fromkeys(keys))
+    schema = StructType([StructField(key, StringType()) for key in distinct])
+    numbered = ", ".join(f"f{i}: STRING" for i in range(len(distinct)))
+    values = ", ".join(f"CAST({{value}} AS STRUCT<{numbered}>).f{distinct.index(key)}" for key in keys)
+
+    def may_be_no_string(value: Column) -> Column:
+        return F.contains(F.lit('-0123456789[{"'), F.left(value, F.lit(1))) | value.isin("true", "false")
+
+    def read(found: Column, again: Column) -> Column:
+        is_settled = F.array_size(F.filter(found, may_be_no_string)) == 0
+        parsed = _parse(text, schema, f"IF({{value}} IS NULL, NULL, array({values}))", again, stand_in)
+        return F.when(is_settled, found).otherwise(parsed)
+
+    return F.aggregate(F.expr("array(false, true)"), F.expr("CAST(NULL AS ARRAY<STRING>)"), read)
