@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from tests.support import frame
 
 DOCUMENTS = "doc_id BIGINT, text STRING, source STRING"
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two WORDS", "déjà\u00a0vu 漢字 🩺 İ ẞ\u2028x\x1cy\x85z", "a\n\n\na\n"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two WORDS"]
+ODD_TEXTS += ["déjà\u00a0vu 漢字 🩺 İ ẞ\u2028x\x1cy\x85z", "a\n\n\na\n"]
 
 
 def prose(n_words: int, seed: object) -> str:

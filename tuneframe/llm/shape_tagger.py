@@ -22,7 +22,7 @@ from tuneframe.llm.texts import strings
 _SEPARATORS = "\"',;<>[]{}|!?=*&%$#"
 
 _MIN_CUE_COUNT = 3
-_CHAIN_TOKENS = 256
+_CHAIN_TOKENS, _MAX_CHAIN_TOKENS = 256, 16_384
 _SHAPE_OFFSETS, _WORD_OFFSETS = (-1, 0, 1), (-2, -1, 0)
 
 
@@ -38,7 +38,7 @@ class Tokens:
     """The tokens of several texts, end to end, with their shapes and their division into chains.
 
     A chain is a line. So that very long lines do not hold up a batch, a new chain also begins about every
-    `_CHAIN_TOKENS` tokens, between two plain lower-case words.
+    `_CHAIN_TOKENS` tokens, between two plain lower-case words, and in any case every `_MAX_CHAIN_TOKENS`.
     """
 
     def __init__(self, texts: list[str]):
@@ -62,7 +62,7 @@ class Tokens:
         plain = np.array([not shape.strip("x") for shape in self.shapes], bool)[self.shape_numbers]
         breaks = np.flatnonzero(plain & np.roll(plain, 1) & (self.n_before >= _CHAIN_TOKENS))
         _, first_of_stretch = np.unique(breaks - self.n_before[breaks] % _CHAIN_TOKENS, return_index=True)
-        begins = self.n_before == 0
+        begins = self.n_before % _MAX_CHAIN_TOKENS == 0
         begins[breaks[first_of_stretch]] = True
         return np.diff(np.flatnonzero(begins), append=len(begins))
 
