@@ -34,7 +34,7 @@ _NUMBERS = (
 _PRIOR_RUNS = {"base_model": 0.5, "scheduler": 0.5, "dataset": 5}
 
 _RIDGE = 0.003
-_ROUNDS = 2
+_PASSES = 2
 _REGRESSION_SCHEMA = "intercept DOUBLE, weights ARRAY<DOUBLE>"
 
 
@@ -64,7 +64,7 @@ class LossPredictor:
         """Learn from one or more runs with a `final_loss`, fitting each part in turn to what the others leave."""
         rows, effects = runs.withColumns({_effect(name): F.lit(0.0) for name in _PRIOR_RUNS}), {}
         unexplained = F.col("final_loss") - _all_effects()
-        for _ in range(_ROUNDS):
+        for _ in range(_PASSES):
             labelled = rows.select(array_to_vector(_features()).alias("features"), unexplained.alias("label"))
             fitted = LinearRegression(regParam=_RIDGE, solver="normal").fit(labelled)
             regression = Regression(fitted.intercept, fitted.coefficients.toArray().tolist())

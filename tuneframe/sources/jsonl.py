@@ -61,7 +61,7 @@ def read_lines(spark: SparkSession, inputs: Mapping[str, str], dataset: str = "d
     lines, block = _with_fixed_tasks(reduce(DataFrame.union, scans)), ["channel", "file", "block"]
     blocks = lines.groupBy(*block).agg(F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"))
     in_order = stage(blocks.orderBy(*block).withColumn("place", F.monotonically_increasing_id()))
-    starts = with_offset(in_order, (), "place", F.col("n_lines"), "first_id")
+    starts = stage(with_offset(in_order, (), "place", F.col("n_lines"), "first_id"))
     return lines.join(broadcast_if_small(starts), block).select(
         (F.col("serial") - F.col("first_serial") + F.col("first_id")).alias("line_id"),
         F.lit(dataset).alias("dataset"),
