@@ -14,7 +14,7 @@ from tuneframe.sources.json_cuts import plan_parts, summarise_block
 def cut(content, size):
     file = pa.BufferReader(content)
     summaries = [summarise_block(file, at, min(size, len(content) - at)) for at in range(0, len(content), size)]
-    return [f"{a}{content[start : start + length].decode()}{z}" for start, length, a, z in plan_parts(summaries)]
+    return [f"{a}{content[start : start + length].decode()}{z}" for start, length, a, z, _ in plan_parts(summaries)]
 
 
 def loaded(text):

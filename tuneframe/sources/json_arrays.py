@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tuneframe.functions import strict_json
 from tuneframe.functions.binding import let
 from tuneframe.operators.distribution import lookup, partitions_for, with_computed
-from tuneframe.operators.running import with_offset
 from tuneframe.session import ship_package
 from tuneframe.settings import RecordKeys
 from tuneframe.sources import objects, storage
@@ -46,15 +45,16 @@ def parse_files(files: DataFrame, keys: RecordKeys = RecordKeys(), with_records:
     file, content = [name for name in files.columns if name != "content"], F.col("content")
     is_large = F.length(content) > PART_BYTES
     sorted_out = files.withColumns({"large": F.when(is_large, content), "content": F.when(~is_large, content)})
-    first_pass = _stage_parsed(sorted_out.withColumn("is_large", F.isnotnull("large")), keys, with_records)
+    marked = sorted_out.selectExpr("*", "large IS NOT NULL AS is_large", "0L AS first_ordinal")
+    first_pass = _stage_parsed(marked, keys, with_records)
     small, large = first_pass.where("NOT is_large").drop("large", "is_large"), first_pass.where("is_large")
     if large.isEmpty():
         return small
 
     ship_package(files.sparkSession)
-    schema = files.select(*file, F.lit(0).cast("long").alias("start"), content).schema
+    schema = marked.select(*file, "first_ordinal", content).schema
     pieces = large.select(*file, "large").mapInArrow(partial(_cut_contents, size=PART_BYTES), schema)
-    dealt = pieces.repartition(partitions_for(large, PART_BYTES), *file, "start")
+    dealt = pieces.repartition(partitions_for(large, PART_BYTES), *file, "first_ordinal")
     return small.unionByName(_join_parts(_stage_parsed(dealt, keys, with_records), file))
 
 
@@ -66,10 +66,13 @@ def parse_store(spark: SparkSession, locations: Sequence[str], keys: RecordKeys
     root = objects.common_folder(spark, locations)
     files = stage(list_corpus_files(spark, locations).select(F.col("path").alias("object_key"), "length"))
     is_large = F.col("length") > PART_BYTES
-    whole = files.where(~is_large).selectExpr("*", "0L AS start", "'' AS opening", "'' AS closing")
-    ranges = objects.read_ranges(whole.unionByName(_cut_files(files.where(is_large), root)), root, "object_key")
-    pieces = ranges.selectExpr("object_key", "start", "concat(binary(opening), content, binary(closing)) AS content")
-    return _join_parts(_stage_parsed(pieces, keys, with_records=True), ["object_key"])
+    whole = files.where(~is_large).selectExpr("object_key", "0L", "length", "''", "''", "0L")
+    ranges = objects.read_ranges(_cut_files(files.where(is_large), root).union(whole), root, "object_key")
+    content = "concat(binary(opening), content, binary(closing)) AS content"
+    pieces = ranges.selectExpr("object_key", "first_ordinal", "opening || closing != '' AS is_cut", content)
+    parts = _stage_parsed(pieces, keys, with_records=True)
+    uncut, cut = (parts.where(F.col("is_cut") == is_cut).drop("is_cut") for is_cut in (False, True))
+    return uncut.unionByName(_join_parts(cut, ["object_key"]))
 
 
 def list_corpus_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
@@ -120,14 +123,15 @@ def _file_columns(parts: DataFrame) -> list[str]:
 
 
 def _cut_contents(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Replace `large`, a file that is held as one value, by the `start` and `content` of each of its parts."""
+    """Replace `large`, a file that is held as one value, by the `first_ordinal` and `content` of each part."""
     for batch in batches:
         for row, content in enumerate(batch["large"]):
             file, names = pa.BufferReader(content.as_buffer()), batch[row : row + 1].drop_columns("large")
             blocks = ((start, min(size, file.size() - start)) for start in range(0, file.size(), size))
-            for start, length, opening, closing in plan_parts(summarise_block(file, *block) for block in blocks):
-                piece = opening.encode() + file.read_at(length, start) + closing.encode()
-                yield names.append_column("start", pa.array([start])).append_column("content", pa.array([piece]))
+            for part in plan_parts(summarise_block(file, *block) for block in blocks):
+                piece = part.opening.encode() + file.read_at(part.length, part.start) + part.closing.encode()
+                placed = names.append_column("first_ordinal", pa.array([part.first_ordinal]))
+                yield placed.append_column("content", pa.array([piece]))
 
 
 def _cut_files(files: DataFrame, root: str) -> DataFrame:
@@ -153,22 +157,17 @@ def _cut_files(files: DataFrame, root: str) -> DataFrame:
     ranges = "object_key STRING, start BIGINT, length BIGINT"
     summaries = objects.deal_out_ranges(blocks).mapInArrow(summarise, f"{ranges}, summary STRING")
     in_order = summaries.repartition("object_key").sortWithinPartitions("object_key", "start")
-    return in_order.mapInArrow(plan, f"{ranges}, opening STRING, closing STRING")
+    return in_order.mapInArrow(plan, f"{ranges}, opening STRING, closing STRING, first_ordinal BIGINT")
 
 
 def _join_parts(parts: DataFrame, file: list[str]) -> DataFrame:
-    """Give each file the worst status of its parsed parts, and each part of a valid file its first ordinal."""
+    """The parts of the files whose parts are all valid, and a row with the worst status for each other file."""
     has_stray_comma = (F.count("*") > 1) & F.bool_or(F.col("n_records") == 0)
     worst = F.min_by("status", F.array_position(F.lit(_STATUSES), F.col("status")))
     status = F.when((worst == OK) & has_stray_comma, "malformed").otherwise(worst)
-    verdicts = stage(parts.groupBy(*file).agg(status.alias("status")))
-
-    valid = verdicts.where(F.col("status") == OK).select(*file)
-    sizes = lookup(parts.select(*file, "start", "n_records"), valid, file, salt_by="start")
-    in_order = sizes.withColumn("block", F.expr(f"start DIV {PART_BYTES}"))
-    places = with_offset(in_order, file, ["block", "start"], F.col("n_records"), "first_ordinal")
-    placed = lookup(parts.drop("first_ordinal"), places.drop("block", "n_records"), [*file, "start"], salt_by="start")
-    return placed.drop("start").unionByName(verdicts.where(F.col("status") != OK), allowMissingColumns=True)
+    failed = stage(parts.groupBy(*file).agg(status.alias("fault")).where(F.col("fault") != OK))
+    valid = lookup(parts, failed, file, salt_by="first_ordinal", how="left").where(F.isnull("fault")).drop("fault")
+    return valid.unionByName(failed.withColumnRenamed("fault", "status"), allowMissingColumns=True)
 
 
 def _stage_parsed(arrays: DataFrame, keys: RecordKeys, with_records: bool) -> DataFrame:
@@ -177,7 +176,7 @@ def _stage_parsed(arrays: DataFrame, keys: RecordKeys, with_records: bool) -> Da
 
 
 def _parse_arrays(arrays: DataFrame, keys: RecordKeys) -> DataFrame:
-    """Replace `content` by the columns of a part that starts its file."""
+    """Replace `content` by the columns of a part."""
 
     def record(element: Column) -> Column:
         return let(
@@ -208,7 +207,6 @@ def _parse_arrays(arrays: DataFrame, keys: RecordKeys) -> DataFrame:
         .drop("content")
         .select(
             "*",
-            F.expr("0L AS first_ordinal"),
             F.expr("array_size(records) AS n_records"),
             F.expr("array_size(filter(records.body, body -> body IS NULL)) AS n_complete"),
             F.when(F.array_size("records") > 0, first_has_keys).alias("first_has_keys"),

@@ -1,8 +1,9 @@
 """Cutting a JSON file of any size into parts that can be parsed apart, without guessing.
 
 Each block of bytes is summarised on its own, once as if it began outside a string and once as if inside: which
-brackets it closes and opens, and where its shallowest comma lies. One pass over a file's summaries then tells which
-reading of each block is the true one, and which brackets are open at its comma. The file is cut at those commas.
+brackets it closes and opens, how many commas it has at their least depth, and where the first of these lies. One pass
+over a file's summaries then tells which reading of each block is the true one, and which brackets are open at its
+comma. The file is cut at those commas.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ _DEPTH_CHANGE = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(25
 
 
 class Part(NamedTuple):
-    """A range of a file's bytes, and what must stand around it to make it a JSON text of its own."""
+    """A range of a file's bytes, what makes it a JSON text of its own, and how many elements precede it."""
 
     start: int
     length: int
     opening: str
     closing: str
+    first_ordinal: int
 
 
 def summarise_block(file: pa.NativeFile, start: int, length: int) -> dict:
@@ -55,19 +57,19 @@ def plan_parts(summaries: Iterable[dict]) -> Iterator[Part]:
     for summary in summaries:
         reading = summary["readings"][in_string]
         if "comma" in reading:
-            commas.append((reading["comma"], _apply(brackets, *reading["before_comma"])))
+            commas.append((reading["comma"], reading["n_commas"], _apply(brackets, *reading["before_comma"])))
         first, brackets, end = first or summary["first"], _apply(brackets, *reading["whole"]), summary["end"]
         in_string ^= summary["n_quotes"] % 2 == 1
 
     if first == "[" and not brackets and not in_string:
-        cuts = ((place, "]", "[") for place, open_there in commas if open_there == "[")
+        cuts = ((place, n, "]", "[") for place, n, open_there in commas if open_there == "[")
     else:
-        cuts = ((place, *_close_and_reopen(open_there)) for place, open_there in commas)
-    start, opening = 0, ""
-    for place, closing, reopening in cuts:
-        yield Part(start, place - start, opening, closing)
-        start, opening = place + 1, reopening
-    yield Part(start, end - start, opening, "")
+        cuts = ((place, n, *_close_and_reopen(open_there)) for place, n, open_there in commas)
+    start, opening, first_ordinal, n_passed = 0, "", 0, 0
+    for place, n_commas, closing, reopening in cuts:
+        yield Part(start, place - start, opening, closing, first_ordinal)
+        start, opening, first_ordinal, n_passed = place + 1, reopening, n_passed + 1, n_passed + n_commas
+    yield Part(start, end - start, opening, "", first_ordinal)
 
 
 def _follows_backslash(file: pa.NativeFile, start: int) -> bool:
@@ -92,8 +94,9 @@ def _reading(marks: np.ndarray, places: np.ndarray) -> dict:
 
     reading, commas = {"whole": effect(len(marks))}, np.flatnonzero(marks == _COMMA)
     if len(commas):
-        shallowest = commas[depth[commas].argmin()]
-        reading |= {"comma": int(places[shallowest]), "before_comma": effect(shallowest)}
+        shallowest = commas[depth[commas] == depth[commas].min()]
+        first = shallowest[0]
+        reading |= {"comma": int(places[first]), "n_commas": len(shallowest), "before_comma": effect(first)}
     return reading
 
 
