@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tuneframe.functions.templates import DIALOGUE, INSTRUCTION, Template
 from tuneframe.jobs.support import describe_rows, log_rows, run_together
-from tuneframe.operators.distribution import Columns, broadcast_if_small, names
+from tuneframe.operators.distribution import Columns, lookup, names
 from tuneframe.operators.records import pair_turns, prepare_examples, rejected_body, select_fields
 from tuneframe.operators.shuffling import in_shuffled_order
 from tuneframe.settings import EVAL, EVAL_SIZE, SEED, TRAIN, RecordKeys
@@ -139,8 +139,9 @@ def read_json_array(
     lacking = report.where(~F.col("first_has_keys"))
     log_rows(logger, logging.WARNING, lacking, "the first record of {object_key} lacks the question or answer key")
     if min_records:
-        too_small = report.where(F.col("n_records") < min_records).select("object_key")
-        parts = parts.join(broadcast_if_small(too_small), "object_key", "left_anti")
+        too_small = report.where(F.col("n_records") < min_records).selectExpr("object_key", "true AS too_small")
+        marked = lookup(parts, too_small, "object_key", salt_by="first_ordinal", how="left")
+        parts = marked.where(F.isnull("too_small")).drop("too_small")
     return json_arrays.file_records(parts)
 
 
