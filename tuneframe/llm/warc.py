@@ -182,24 +182,26 @@ def _record_id(key: bytes, copy: int) -> str:
 
 
 def _read_archive(archive: str, strict: bool, max_record_bytes: int) -> Iterator[dict]:
-    def damage(error: ArchiveError) -> dict:
-        if strict:
-            raise ArchiveError(f"{archive} at byte {frames.offset}: {error}") from error
-        return {"archive": archive, "offset": frames.offset, "error": str(error)}
-
     system, path = storage.locate_in_task(archive)
     with system.open_input_stream(path, compression=None) as stream:
         frames = warc_records.Frames(stream, max_record_bytes)
+        for row in _records_or_errors(frames):
+            if strict and "error" in row:
+                raise ArchiveError(f"{archive} at byte {frames.offset}: {row['error']}")
+            yield {"archive": archive, "offset": frames.offset, **row}
+
+
+def _records_or_errors(frames: warc_records.Frames) -> Iterator[dict]:
+    def decoded(frame: bytes) -> dict:
         try:
-            for frame in frames:
-                try:
-                    yield {"archive": archive, "offset": frames.offset, **_describe(warc_records.decode_record(frame))}
-                except ArchiveError as error:
-                    if strict:
-                        raise
-                    yield damage(error)
+            return _describe(warc_records.decode_record(frame))
         except ArchiveError as error:
-            yield damage(error)
+            return {"error": str(error)}
+
+    try:
+        yield from map(decoded, frames)
+    except ArchiveError as error:
+        yield {"error": str(error)}
 
 
 def _describe(record: warc_records.Record) -> dict:
