@@ -118,8 +118,8 @@ def _best_leaves(nodes: DataFrame, rooted: DataFrame, branches: int) -> DataFram
     # Spark keeps each task's best rows before this shuffle, so a tree with very many leaves is no burden.
     ranking = Window.partitionBy("tree").orderBy(F.desc_nulls_last("score"), F.desc("depth"), "node")
     ranked = leaves.withColumn("branch", F.row_number().over(ranking)).where(F.col("branch") <= branches)
-    path = F.struct("tree.conv_id", "branch", F.col("node").alias("leaf_id"), "score")
-    return ranked.select(path.alias("path"), "tree", "node", "depth")
+    path = F.struct("tree.conv_id", "branch", F.col("node").alias("leaf_id"))
+    return ranked.select(path.alias("path"), "score", "tree", "node", "depth")
 
 
 def _list_paths(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
@@ -127,8 +127,8 @@ def _list_paths(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     steps = stage(leaves)
     for k, jump in enumerate(jumps):
         higher = steps.where(F.col("depth") > 2**k).join(jump, ["tree", "node"])
-        higher = higher.select("path", "tree", F.col("up").alias("node"), (F.col("depth") - 2**k).alias("depth"))
-        steps = steps.union(stage(higher))
+        higher = higher.withColumns({"node": F.col("up"), "depth": F.col("depth") - 2**k})
+        steps = steps.union(stage(higher.select(steps.columns)))
     return steps
 
 
@@ -136,6 +136,7 @@ def _format(turns: DataFrame) -> DataFrame:
     role = F.col("role")
     parts = turns.select(
         "path",
+        "score",
         "depth",
         (role == chat_template.ASSISTANT).alias("learned"),
         chat_template.opening(role).alias("opening"),
@@ -157,7 +158,8 @@ def _format(turns: DataFrame) -> DataFrame:
     )
     pieces = F.collect_list(F.struct("depth", F.concat("opening", "body", "closing").alias("text")))
     gathered = placed.groupBy("path").agg(
+        F.max("score").alias("score"),
         F.concat(F.lit(chat_template.BEGIN), F.array_join(F.sort_array(pieces)["text"], "")).alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("learned"), span))).alias("loss_mask"),
     )
-    return gathered.select("path.*", "formatted", "loss_mask")
+    return gathered.select("path.*", "score", "formatted", "loss_mask")
