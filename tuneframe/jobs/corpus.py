@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from tuneframe.functions.numeric import int_div
 from tuneframe.jobs import preparation
-from tuneframe.jobs.loading import read_inputs
 from tuneframe.jobs.preparation import FILE_RECORD, FileSource, Recipe
 from tuneframe.models.tokenizers import Tokenizer
 from tuneframe.operators import channels, tokens
-from tuneframe.operators.distribution import lookup, names
+from tuneframe.operators.distribution import names
 from tuneframe.settings import TRAIN, BatchSettings
 from tuneframe.sources import storage
 from tuneframe.sources.json_arrays import list_corpus_files
+from tuneframe.sources.jsonl import read_lines
 from tuneframe.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def corpus_to_batches(
         preparation.publish_records(spark.read.parquet(storage.child(output, "records")), FILE_RECORD, output, recipe)
 
     def tokenize() -> None:
-        lines = read_inputs(spark, recipe.split_paths(output), strict=True)
+        lines = read_lines(spark, recipe.split_paths(output), each_from_zero=True)
         storage.save_table(_tokenized_steps(lines, tokenizer, settings), tokenized)
 
     origin = _fingerprint(spark, source)
@@ -68,10 +68,7 @@ def _fingerprint(spark: SparkSession, source: FileSource) -> tuple:
 
 def _tokenized_steps(lines: DataFrame, tokenizer: Tokenizer, settings: BatchSettings) -> DataFrame:
     """Published lines are shuffled already and numbered without gaps, so their places need no sorting."""
-    starts = lines.groupBy("channel").agg(F.min("line_id").alias("first_line"))
-    numbered = lookup(channels.examples(lines), starts, "channel", salt_by="line_id").selectExpr(
-        "channel AS split", "line_id - first_line AS pos", "text"
-    )
+    numbered = channels.examples(lines).selectExpr("channel AS split", "line_id AS pos", "text")
     step = F.when(F.col("split") == TRAIN, int_div("pos", settings.step_size) + 1)
     encoded = tokens.tokenize_head(numbered, tokenizer, settings.max_length)
     return encoded.select("split", "pos", step.alias("step"), "text", "input_ids")

@@ -42,11 +42,14 @@ def read_splits(spark: SparkSession, inputs: Mapping[str, str], schema: str = EX
     return reduce(DataFrame.unionByName, parts)
 
 
-def read_lines(spark: SparkSession, inputs: Mapping[str, str], dataset: str = "default") -> DataFrame:
+def read_lines(
+    spark: SparkSession, inputs: Mapping[str, str], dataset: str = "default", each_from_zero: bool = False
+) -> DataFrame:
     """Named text inputs as rows `line_id, dataset, channel, line`, like the table `channel_lines`.
 
     `line_id` counts from 0 through the inputs and their files, both in name order. A scan task reads its block of a
     file in order, so a first pass counts the lines of each block, and the lines are neither sorted nor copied.
+    With `each_from_zero`, the count starts again in every input.
     """
     scans = (
         _read_text(spark, path).select(
@@ -61,7 +64,7 @@ def read_lines(spark: SparkSession, inputs: Mapping[str, str], dataset: str = "d
     lines, block = _with_fixed_tasks(reduce(DataFrame.union, scans)), ["channel", "file", "block"]
     blocks = lines.groupBy(*block).agg(F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"))
     in_order = stage(blocks.orderBy(*block).withColumn("place", F.monotonically_increasing_id()))
-    starts = stage(with_offset(in_order, (), "place", F.col("n_lines"), "first_id"))
+    starts = stage(with_offset(in_order, "channel" if each_from_zero else (), "place", F.col("n_lines"), "first_id"))
     return lines.join(broadcast_if_small(starts), block).select(
         (F.col("serial") - F.col("first_serial") + F.col("first_id")).alias("line_id"),
         F.lit(dataset).alias("dataset"),
