@@ -61,7 +61,9 @@ def test_string_fields_tell_strings_from_what_looks_like_them(spark):
     assert evaluate(spark, lambda text: strict_json.string_fields(text, ["a"])[0], texts) == [None] * 6 + spellings
 
 
-@pytest.mark.parametrize("keys", [["q", "Q"], ["same", "same"], ["a.b", "it's `odd` \\ ${x}"], ["é🩺", '"', "\\", ""]])
+@pytest.mark.parametrize(
+    "keys", [["q", "Q"], ["same", "same"], ["a.b", "it's `odd` \\ ${x}"], ["é🩺", '"', "\\", ""]]
+)
 def test_any_key_names_work(spark, keys):
     record = {key: f"{number} of {key}" for number, key in enumerate(keys)}
     records = [record, *({key: 1.5} for key in keys)]
