@@ -8,8 +8,6 @@ after its first character, `[\\INST]`, and one that has backslashes there gets o
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,15 +19,19 @@ _FRAMES = {"system": ("[SYS] ", " [/SYS]"), "user": ("[INST] ", " [/INST]"), ASS
 _ROLE, _TEXT, _ROLE_END = "[ROLE] ", " [TEXT] ", " [/ROLE]"
 
 _MARKER_START = r"(<(?=\\*+/?s>)|\[(?=\\*+/?(?:INST|SYS|ROLE|TEXT)\]))"
-_AFTER_TURN = "(?<=" + "|".join(re.escape(end) for end in [_ROLE_END, *(end for _, end in _FRAMES.values())]) + ")"
+_TURN_END = r"</s>|\[/(?:INST|SYS|ROLE)\]"
+_TURN = rf"(?:[^<\[]++|(?!{_TURN_END})[<\[])*+(?:{_TURN_END})"
 
 
 def escape(text: Column) -> Column:
-    return F.regexp_replace(text, _MARKER_START, r"$1\\")
+    """The text with no marker left in it. Most texts have no bracket, and are spared the pattern."""
+    may_hold_marker = text.contains("<") | text.contains("[")
+    return F.when(may_hold_marker, F.regexp_replace(text, _MARKER_START, r"$1\\")).otherwise(text)
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, _MARKER_START + r"\\", "$1")
+    """The inverse of `escape`."""
+    return F.when(text.contains("\\"), F.regexp_replace(text, _MARKER_START + r"\\", "$1")).otherwise(text)
 
 
 def opening(role: Column) -> Column:
@@ -45,7 +47,7 @@ def closing(role: Column) -> Column:
 
 def read_turns(formatted: Column) -> Column:
     """The `role` and unescaped `text` of each turn of a formatted conversation."""
-    pieces = F.array_remove(F.split(F.substr(formatted, F.lit(len(BEGIN) + 1)), _AFTER_TURN), "")
+    pieces = F.regexp_extract_all(F.substr(formatted, F.lit(len(BEGIN) + 1)), F.lit(_TURN), 0)
     return F.transform(pieces, _read_turn)
 
 

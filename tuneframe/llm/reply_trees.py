@@ -1,8 +1,8 @@
 """Chat formatting for reply trees: choose the best root-to-leaf paths and write each as one conversation.
 
-Paths are found by self-joins that double their reach, so a tree of depth d takes about log2(d) joins to rank its
-branches and as many to list the chosen ones. These joins move ids and scores; texts are fetched once at the end.
-Everything is built from Spark's own functions.
+`best_paths` works on ids and scores alone. Its self-joins double their reach, so a tree of depth d takes about
+log2(d) joins to rank its branches and as many to list the chosen ones. `format_paths` then reads the texts, and
+shuffles them once. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -16,67 +16,90 @@ from tuneframe.functions.numeric import finite
 from tuneframe.llm import chat_template
 from tuneframe.llm.frames import or_empty
 from tuneframe.operators.distribution import lookup
-from tuneframe.operators.running import with_position
+from tuneframe.operators.running import with_previous
 from tuneframe.sources.scratch import stage
 
+# A tree with more rows is spread over all tasks until the messages off its chosen paths are gone.
+LARGE_TREE_ROWS = 10_000
+
 _LAST_TURN = 2**63 - 1
+_SHRINK_FACTOR = 8
+_PATH = ["conv_id", "branch", "leaf_id"]
+
+
+def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
+    """Format the `branches` best paths of each tree of `conv_id, message_id, parent_id, role, text, score`.
+
+    See `best_paths` for the ranking, `format_paths` for the result, and both for odd rows.
+    """
+    return format_paths(best_paths(messages, branches), messages)
 
 
-def chain_turns(turns: DataFrame) -> DataFrame:
-    """Linear conversations `conv_id, turn, role, text` as trees in which each row replies to the one before.
+def format_turns(turns: DataFrame) -> DataFrame:
+    """Format linear conversations `conv_id, turn, role, text`, as trees in which each turn replies to the one before.
 
     No row is lost: rows with the same turn, repeated ones included, follow each other by role and text, and rows
     without a turn come last. A null role or text is empty, and rows without a `conv_id` form one conversation.
     """
-    rows = turns.select(
-        F.struct("conv_id").alias("tree"),
-        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
-    )
-    return with_position(rows, "tree", ["turn", "role", "text"]).select(
-        "tree.conv_id",
-        F.col("pos").alias("message_id"),
-        F.when(F.col("pos") > 0, F.col("pos") - 1).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(None).cast("double").alias("score"),
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
+    messages = turns.select("conv_id", number.alias("message_id"), "role", "text")
+    numbers = messages.select(F.struct("conv_id").alias("tree"), "message_id").distinct()
+    links = with_previous(numbers, "tree", "message_id").select(
+        "tree.conv_id", "message_id", F.col("previous.message_id").alias("parent_id"), F.lit(None).alias("score")
     )
+    return format_paths(best_paths(links), messages, keep_repeats=True)
 
 
-def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """Format the `branches` best paths of each tree of `conv_id, message_id, parent_id, role, text, score`.
+def best_paths(links: DataFrame, branches: int = 1) -> DataFrame:
+    """The `branches` best root-to-leaf paths of each tree of `conv_id, message_id, parent_id, score`.
 
-    Returns `conv_id, branch, leaf_id, score, formatted, loss_mask`, with `branch` counted from 1. A path's score is
-    the mean of its finite message scores, and paths without any rank last. Ties go to the longer path, then to the
-    smaller leaf id. `loss_mask` has a span for each assistant text in `formatted`: `start` and exclusive `end` in
-    code points, and `first_byte` and `n_bytes` in UTF-8.
+    Returns `conv_id, branch, leaf_id, score, depth, message_id` for every message on such a path, with `branch` and
+    `depth` counted from 1. A path's score is the mean of its finite message scores, and paths without any rank last.
+    Ties go to the longer path, then to the smaller leaf id.
 
-    A message whose parent is null or missing is a root. One without an id, or on or below a cycle, is on no path. Of
-    several rows with one id, one is chosen by content. A null role or text is empty, null is a `conv_id` like any
-    other, and further columns are ignored. A formatted conversation is one string, so one task holds that path.
+    A message whose parent is null or missing is a root. One without an id, or on or below a cycle, is on no path.
+    Several rows with one id are one message, with the smallest parent and score that they state. Null is a `conv_id`
+    like any other, further columns are ignored, and no rows give no paths.
     """
-    rows = stage(
-        messages.where(F.isnotnull("message_id")).select(
-            F.struct("conv_id").alias("tree"),
-            F.col("message_id").alias("node"),
-            F.col("parent_id").alias("up"),
-            finite(F.col("score").cast("double")).alias("score"),
-            or_empty("role").alias("role"),
-            or_empty("text").alias("text"),
-            F.xxhash64("parent_id", "score", "role", "text").alias("content"),
-            F.monotonically_increasing_id().alias("row"),
-        )
-    )
     nodes = stage(
-        rows.groupBy("tree", "node")
-        .agg(F.min(F.struct("content", "row", "up", "score")).alias("chosen"))
-        .select("tree", "node", "chosen.row", "chosen.up", "chosen.score")
+        links.where(F.isnotnull("message_id"))
+        .groupBy(F.struct("conv_id").alias("tree"), F.col("message_id").alias("node"))
+        .agg(F.min("parent_id").alias("up"), F.min(finite(F.col("score").cast("double"))).alias("score"))
     )
     rooted, jumps = _climb(nodes)
     steps = _list_paths(_best_leaves(nodes, rooted, branches), jumps)
-    turns = steps.join(nodes.select("tree", "node", "row"), ["tree", "node"])
-    return _format(turns.join(rows.select("row", "role", "text"), "row"))
+    return steps.select("tree.conv_id", "branch", "leaf_id", "score", "depth", F.col("node").alias("message_id"))
+
+
+def format_paths(
+    paths: DataFrame, messages: DataFrame, keep_repeats: bool = False, large_tree_rows: int = LARGE_TREE_ROWS
+) -> DataFrame:
+    """Write each path of `best_paths` as one conversation, with texts from `conv_id, message_id, role, text`.
+
+    Returns `conv_id, branch, leaf_id, score, formatted, loss_mask`. The mask has a span for each assistant text in
+    `formatted`: `start` and exclusive `end` in code points, and `first_byte` and `n_bytes` in UTF-8.
+
+    Of several rows with one id, the first by role and text is taken, or with `keep_repeats` all in that order. A null
+    role or text is empty, and further columns are ignored. A conversation is one string, so one task holds that path;
+    it never holds a tree of more than `large_tree_rows`, a limit that does not change the result.
+    """
+    said = F.struct(or_empty("role").alias("role"), or_empty("text").alias("text")).alias("said")
+    place = F.struct("branch", "leaf_id", "score", "depth").alias("place")
+    rows = messages.select("conv_id", "message_id", said).unionByName(
+        paths.select("conv_id", "message_id", place), allowMissingColumns=True
+    )
+
+    def formatted(part: DataFrame) -> DataFrame:
+        return _join_turns(_placed_turns(part, keep_repeats))
+
+    # Once rows are dealt by tree, neither finding their places nor gathering a path needs another shuffle.
+    tree = F.xxhash64("conv_id").alias("tree")
+    large = stage(messages.groupBy(tree).count().where(F.col("count") > large_tree_rows))
+    if large.isEmpty():
+        return formatted(rows.repartition("conv_id"))
+    sized = lookup(rows.select("*", tree), large, "tree", salt_by="message_id", how="left")
+    of_small_trees, of_large_trees = sized.where(F.isnull("count")), sized.where(F.isnotnull("count"))
+    return formatted(of_small_trees.repartition("conv_id")).union(formatted(of_large_trees))
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -93,20 +116,26 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         F.coalesce("score", F.lit(0.0)).alias("total"),
         F.isnotnull("score").cast("long").alias("n_scored"),
     )
-    arrived, jumps, n_before = [], [], None
+    arrived, ancestors, jumps = [], [], []
+    n_before = n_when_shrunk = None
     while True:
-        arrived.append(level.where(F.isnull("up")))
-        climbing = level.where(F.isnotnull("up"))
+        at_root, climbing = level.where(F.isnull("up")), level.where(F.isnotnull("up"))
+        arrived.append(at_root)
         n_climbing = climbing.count()
         # Every join brings some node of a tree to its root, so only cycles can keep the count from falling.
         if n_climbing in (0, n_before):
-            return reduce(DataFrame.union, arrived), jumps
-        n_before = n_climbing
+            return _union(arrived), jumps
+        n_before, n_when_shrunk = n_climbing, n_when_shrunk or n_climbing
         jumps.append(climbing.select("tree", "node", "up"))
 
-        above = reduce(DataFrame.union, arrived[:-1], level).select(
-            "tree", F.col("node").alias("up"), F.struct("up", *sums).alias("above")
-        )
+        # Finished trees are set aside now and then, so that a few deep ones do not take all others through every join.
+        ancestors.append(at_root)
+        if n_climbing * _SHRINK_FACTOR < n_when_shrunk:
+            unfinished = climbing.select("tree").distinct()
+            ancestors = [stage(lookup(_union(ancestors), unfinished, "tree", salt_by="node"))]
+            n_when_shrunk = n_climbing
+
+        above = _union([climbing, *ancestors]).select("tree", "node", F.struct("up", *sums)).toDF("tree", "up", "above")
         joined = lookup(climbing, above, ["tree", "up"], salt_by="node", how="left")
         added = [(F.col(name) + F.coalesce(f"above.{name}", F.lit(0))).alias(name) for name in sums]
         level = stage(joined.select("tree", "node", "above.up", *added))
@@ -118,8 +147,7 @@ def _best_leaves(nodes: DataFrame, rooted: DataFrame, branches: int) -> DataFram
     # Spark keeps each task's best rows before this shuffle, so a tree with very many leaves is no burden.
     ranking = Window.partitionBy("tree").orderBy(F.desc_nulls_last("score"), F.desc("depth"), "node")
     ranked = leaves.withColumn("branch", F.row_number().over(ranking)).where(F.col("branch") <= branches)
-    path = F.struct("tree.conv_id", "branch", F.col("node").alias("leaf_id"))
-    return ranked.select(path.alias("path"), "score", "tree", "node", "depth")
+    return ranked.select("tree", "branch", F.col("node").alias("leaf_id"), "score", "node", "depth")
 
 
 def _list_paths(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
@@ -132,18 +160,27 @@ def _list_paths(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     return steps
 
 
-def _format(turns: DataFrame) -> DataFrame:
-    role = F.col("role")
+def _placed_turns(rows: DataFrame, keep_repeats: bool) -> DataFrame:
+    """From rows that hold either what a message `said` or a `place` of it: a row per place and text."""
+    said = F.sort_array(F.collect_list("said")) if keep_repeats else F.array(F.min("said"))
+    met = rows.groupBy("conv_id", "message_id").agg(said.alias("said"), F.collect_list("place").alias("places"))
+    placed = met.select("conv_id", F.inline("places"), "said")
+    return placed.select(*_PATH, "score", "depth", F.posexplode("said").alias("repeat", "turn"))
+
+
+def _join_turns(turns: DataFrame) -> DataFrame:
+    role = F.col("turn.role")
     parts = turns.select(
-        "path",
+        *_PATH,
         "score",
         "depth",
+        "repeat",
         (role == chat_template.ASSISTANT).alias("learned"),
         chat_template.opening(role).alias("opening"),
-        chat_template.escape(F.col("text")).alias("body"),
+        chat_template.escape(F.col("turn.text")).alias("body"),
         chat_template.closing(role).alias("closing"),
     )
-    so_far = Window.partitionBy("path").orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*_PATH).orderBy("depth", "repeat").rowsBetween(Window.unboundedPreceding, 0)
 
     def body_end(size):
         turn_end = F.sum(size("opening") + size("body") + size("closing")).over(so_far)
@@ -156,10 +193,13 @@ def _format(turns: DataFrame) -> DataFrame:
         (F.col("end_byte") - F.octet_length("body")).alias("first_byte"),
         F.octet_length("body").alias("n_bytes"),
     )
-    pieces = F.collect_list(F.struct("depth", F.concat("opening", "body", "closing").alias("text")))
-    gathered = placed.groupBy("path").agg(
+    pieces = F.collect_list(F.struct("depth", "repeat", F.concat("opening", "body", "closing").alias("text")))
+    return placed.groupBy(*_PATH).agg(
         F.max("score").alias("score"),
         F.concat(F.lit(chat_template.BEGIN), F.array_join(F.sort_array(pieces)["text"], "")).alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("learned"), span))).alias("loss_mask"),
     )
-    return gathered.select("path.*", "score", "formatted", "loss_mask")
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
