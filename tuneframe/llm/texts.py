@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +18,19 @@ from tuneframe.session import ship_package
 SLICE_BYTES = 1 << 20
 
 
-def map_texts(documents: DataFrame, compute: Callable[[pa.Array], dict], columns: str) -> DataFrame:
-    """`doc_id` and the `columns` that `compute` derives from the texts. Nothing is shuffled.
+def map_texts(
+    documents: DataFrame, compute: Callable[[pa.Array], dict], columns: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """`doc_id`, the columns to `keep`, and the `columns` that `compute` derives from the texts. Nothing is shuffled.
 
     `compute` gets whole texts, about `SLICE_BYTES` of them or one longer one, with null as empty. It returns a
     sequence per column. Unless there is one result per text, it adds `row`: the text that each result belongs to.
     """
     ship_package(documents.sparkSession)
-    fields = StructType.fromDDL(f"doc_id BIGINT, {columns}")
+    kept = ["doc_id", *keep]
+    texts = documents.select(F.col("doc_id").cast("long"), *keep, F.make_valid_utf8(or_empty("text")))
+    texts = texts.toDF(*kept, "text")
+    fields = StructType([*(texts.schema[name] for name in kept), *StructType.fromDDL(columns)])
     schema = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,9 +38,8 @@ def map_texts(documents: DataFrame, compute: Callable[[pa.Array], dict], columns
             for part in _slices(batch):
                 found = compute(part["text"])
                 rows = pa.array(found.pop("row", range(len(part))), pa.int64())
-                yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"].take(rows), **found}, schema)
+                yield pa.RecordBatch.from_pydict({name: part[name].take(rows) for name in kept} | found, schema)
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text"))).toDF("doc_id", "text")
     return texts.mapInArrow(run, fields)
 
 
