@@ -20,6 +20,7 @@ ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _BASKET_TOKENS = 9
+_GROWN_TOKENS = 3
 _MINED = "tokens ARRAY<STRING>, support BIGINT, confidence DOUBLE"
 
 
@@ -57,12 +58,13 @@ def mine_url_rules(
     min_support: float = 0.005,
     min_count: int = 2,
     min_confidence: float = 0.9,
-    max_rule_tokens: int = 3,
+    max_rule_tokens: int | None = None,
 ) -> DataFrame:
     """Rules `tokens, support, confidence`, each saying that a URL with all these tokens is to be blocked.
 
-    `labelled` has `url` and the boolean `blocked`. FP-growth finds every combination of up to `max_rule_tokens`
-    that at least `min_count` blocked URLs have, and `min_support` of them. Each is then counted on all labelled URLs:
+    `labelled` has `url` and the boolean `blocked`. A combination is frequent if at least `min_count` blocked URLs have
+    it, and `min_support` of them. FP-growth finds those of up to three tokens, which are then extended token by token
+    until none is frequent, or up to `max_rule_tokens` if that is given. Each is counted on all labelled URLs:
     its `support` is the number of blocked ones that have it, and its `confidence` their share among all that have it.
     Rules below `min_confidence` go, and so do those that only add tokens to another rule.
 
@@ -81,9 +83,24 @@ def mine_url_rules(
     if n_blocked < least:
         return literal_table(labelled.sparkSession, [], _MINED)
 
-    proposed = stage(_frequent_combinations(examples, least, min_confidence, max_rule_tokens))
-    counted = _matches(examples, proposed).groupBy("rule.tokens").agg(*_evidence())
-    confident = stage(counted.where((F.col("support") >= least) & (F.col("confidence") >= min_confidence)))
+    def counted(proposed: DataFrame) -> DataFrame:
+        n_allowed = F.count_if(~F.col("blocked")).alias("n_allowed")
+        found = _matches(examples, proposed).groupBy("rule.tokens").agg(*_evidence(), n_allowed)
+        return stage(found.where(F.col("support") >= least))
+
+    size = min(max_rule_tokens or _GROWN_TOKENS, _GROWN_TOKENS)
+    frequent = counted(stage(_frequent_combinations(examples, least, min_confidence, size)))
+    undecided = F.col("confidence") < min_confidence
+    shorter, longest = (frequent.where(undecided & (F.size("tokens") == n)) for n in (size - 1, size))
+    while size != max_rule_tokens:
+        shorter = stage(_with_all_subsets(longest, shorter).where("n_allowed < fewest_allowed").drop("fewest_allowed"))
+        proposed = stage(_extended(shorter))
+        if proposed.isEmpty():
+            break
+        found, size = counted(proposed), size + 1
+        frequent, longest = frequent.union(found), found.where(undecided)
+
+    confident = stage(frequent.where(~undecided).drop("n_allowed"))
     as_urls = confident.select(F.col("tokens").alias("key"), F.col("tokens").alias("held"))
     redundant = _matches(as_urls, confident).where(F.size("rule.tokens") < F.size("key"))
     return stage(confident.join(redundant.select(F.col("key").alias("tokens")), "tokens", "left_anti"))
@@ -167,6 +184,28 @@ def _short_baskets(baskets: DataFrame, size: int) -> DataFrame:
     return baskets.select(F.concat(*slices).alias("items"))
 
 
+def _with_all_subsets(combinations: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The combinations that are among `shorter` whichever token is left out, with the `fewest_allowed` URLs of those.
+
+    A combination is worth extending only if it has fewer allowed URLs still. Otherwise one of its tokens rules out
+    no allowed URL, and any rule made of it would be at least as confident without that token.
+    """
+    subsets = F.explode(F.transform("tokens", lambda token: F.sort_array(F.array_remove("tokens", token))))
+    known = shorter.select(F.sort_array("tokens").alias("subset"), F.col("n_allowed").alias("in_subset"))
+    found = combinations.withColumn("subset", subsets).join(known, "subset").groupBy(*combinations.columns)
+    found = found.agg(F.count("*").alias("n_subsets"), F.min("in_subset").alias("fewest_allowed"))
+    return found.where(F.col("n_subsets") == F.size("tokens")).drop("n_subsets")
+
+
+def _extended(combinations: DataFrame) -> DataFrame:
+    """`tokens` of the combinations that are one token longer and give one of these whichever token is left out."""
+    ordered = F.sort_array("tokens")
+    split = combinations.select("tokens", F.slice(ordered, 2, F.size("tokens")).alias("rest"), ordered[0].alias("own"))
+    pairs = split.join(split.select("rest", F.col("own").alias("added")), "rest").where("own < added")
+    longer = pairs.select(F.array_append("tokens", F.col("added")).alias("tokens"))
+    return _with_all_subsets(longer, combinations).select("tokens")
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """A row, with the struct `rule`, for each of the rules whose `tokens` are all among those `held` by a row.
 
