@@ -7,19 +7,22 @@ times the dot product of its rows ('slot', s) and ('token', t). Absent, null and
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tuneframe.functions.numeric import is_finite
 from tuneframe.functions.seeded import seeded_hash
 from tuneframe.functions.templates import TEMPLATES
-from tuneframe.models.columnar import ID_LISTS, lengths_of
+from tuneframe.models.columnar import ID_LISTS
 from tuneframe.models.slot_sampler import PROMPTS_PER_DRAW, SlotSampler
 from tuneframe.models.tokenizers import Tokenizer
-from tuneframe.operators.distribution import shuffle_partitions
+from tuneframe.operators.distribution import broadcast_if_small, shuffle_partitions
+from tuneframe.operators.sampling import sampling_distribution
 from tuneframe.operators.table_model import SLOT, TableModel
 from tuneframe.operators.tokens import decode_tokens, tokenize_head
 from tuneframe.session import ship_package
@@ -41,7 +44,7 @@ def answer_with_adapters(
     request and the run. Questions are dealt into blocks, and each task pairs one block with one run's choices of next
     ids, so neither the questions nor the adapters have to fit anywhere as a whole.
     """
-    choices = stage(_choices_per_run(model, adapters, runs, tokenizer.end_id, settings))
+    choices = stage(_choices_per_slot(model, adapters, runs, settings))
     asked = questions.where(F.isnotnull("question"))
     prompts = asked.select("request_id", "question", TEMPLATES[settings.template].prompt("question").alias("text"))
     encoded = tokenize_head(prompts, tokenizer, settings.max_length)
@@ -51,13 +54,15 @@ def answer_with_adapters(
     dealt = choices.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
     pairs = (
         prompts.withColumn("block", F.pmod(F.hash("request_id"), n_blocks))
-        .join(dealt.select("run_id", "block"), "block")
+        .join(dealt.select("run_id", "block").distinct(), "block")
         .withColumn("seed", seeded_hash(settings.seed, ["request_id", "run_id"]))
     )
     n_slots, end_id = model.n_slots, tokenizer.end_id
+    ship_package(questions.sparkSession)
 
     def draw(block: pa.Table, choice: pa.Table) -> pa.Table:
-        starts, tokens = (choice[name][0].values.to_numpy() for name in ("starts", "tokens"))
+        by_slot = choice.sort_by(SLOT)
+        starts, tokens = (pc.list_flatten(by_slot[name]).to_numpy() for name in ("starts", "tokens"))
         last_ids = block["last_id"].to_numpy()[:, None]
         sampler = SlotSampler(starts, tokens, n_slots, end_id)
         outputs = sampler.generate(last_ids, np.ones_like(last_ids), block["seed"].to_numpy(), settings)
@@ -73,37 +78,48 @@ def answer_with_adapters(
     return decode_tokens(drawn, tokenizer, "new_ids", into="answer")
 
 
-def _choices_per_run(
-    model: TableModel, adapters: DataFrame, runs: DataFrame, end_id: int, settings: GenerationSettings
+def adapted_candidates(model: TableModel, adapters: DataFrame, runs: DataFrame, top_k: int) -> DataFrame:
+    """`run_id, context_slot, token, score` under each run's adapter, for all ids that can be among a slot's `top_k`."""
+    group = ["run_id", SLOT]
+    scales = runs.where("lora_r > 0").select("run_id", (F.col("lora_alpha") / F.col("lora_r")).alias("scale"))
+    scales = stage(scales.join(adapters, "run_id", "left_semi").groupBy("run_id").agg(F.max("scale").alias("scale")))
+
+    def every(n_indices: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n_indices - 1)))
+
+    def factor(side: str, index: str, n_indices: int) -> DataFrame:
+        rows = adapters.where((F.col("side") == side) & F.col("idx").between(0, n_indices - 1))
+        weights = F.transform("weights", lambda weight: F.when(is_finite(weight), weight).otherwise(0.0))
+        return rows.groupBy("run_id", F.col("idx").alias(index)).agg(F.max(weights).alias(f"{side}_weights"))
+
+    # Few rows make many scores, so the slots are dealt out before they meet the tokens.
+    slots = scales.withColumn(SLOT, every(model.n_slots))
+    down = slots.join(factor("slot", SLOT, model.n_slots), group).repartition(shuffle_partitions(slots), *group)
+    pairs = down.join(broadcast_if_small(factor("token", "token", model.vocabulary_size)), "run_id")
+    products = F.zip_with("slot_weights", "token_weights", lambda a, b: F.zeroifnull(a * b))
+    added = F.col("scale") * F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    base = scales.select("run_id").crossJoin(F.broadcast(model.candidates()))
+    terms = pairs.select(*group, "token", added.alias("score")).unionByName(base)
+    total = F.nanvl(F.zeroifnull(F.sum("score")), F.lit(0.0))
+    finite = F.greatest(F.least(total, F.lit(sys.float_info.max)), F.lit(-sys.float_info.max))
+    listed = stage(terms.groupBy(*group, "token").agg(finite.alias("score")))
+
+    # All other ids score 0, so they count only in slots that have too few better ones.
+    filled = listed.where("score > 0").groupBy(*group).count().where(F.col("count") >= top_k)
+    unfilled = slots.select(*group).join(filled, group, "left_anti").repartition(shuffle_partitions(slots), *group)
+    taken = broadcast_if_small(listed.join(unfilled, group, "left_semi").drop("score"))
+    unlisted = unfilled.withColumn("token", every(model.vocabulary_size)).join(taken, [*group, "token"], "left_anti")
+    return listed.unionByName(unlisted.withColumn("score", F.lit(0.0)))
+
+
+def _choices_per_slot(
+    model: TableModel, adapters: DataFrame, runs: DataFrame, settings: GenerationSettings
 ) -> DataFrame:
-    """Per run, the `starts` and `tokens` of its `SlotSampler`. The model's shape bounds what a task holds."""
-    spark, n_slots, n_ids = adapters.sparkSession, model.n_slots, model.vocabulary_size
+    """Per run and slot, its part of the `starts` and `tokens` of a `SlotSampler`. The model's shape bounds a run's."""
     model.require_broadcastable()
-    ship_package(spark)
-    base = spark.sparkContext.broadcast(model.candidates().toArrow())
-
-    def choose(adapter: pa.Table) -> pa.Table:
-        down, up = _factor(adapter, "slot", n_slots), _factor(adapter, "token", n_ids)
-        rank = min(down.shape[1], up.shape[1])
-        logits = down[:, :rank] @ up[:, :rank].T
-        logits *= adapter["scale"][0].as_py()
-        slots, tokens, scores = (base.value[name].to_numpy() for name in (SLOT, "token", "score"))
-        logits[slots, tokens] += scores
-        sampler = SlotSampler.of_logits(np.nan_to_num(logits, copy=False), end_id, settings)
-        return pa.table({"run_id": adapter["run_id"][:1], "starts": [sampler.starts], "tokens": [sampler.tokens]})
-
-    scales = runs.where("lora_r > 0").select("run_id", (F.col("lora_alpha") / F.col("lora_r")).alias("scale"))
-    scaled = adapters.select("run_id", "side", "idx", "weights").distinct().join(scales, "run_id")
-    per_run = scaled.repartition(shuffle_partitions(scaled), "run_id").groupBy("run_id")
-    return per_run.applyInArrow(choose, "run_id BIGINT, starts ARRAY<DOUBLE>, tokens ARRAY<BIGINT>")
-
-
-def _factor(adapter: pa.Table, side: str, n_rows: int) -> np.ndarray:
-    """One side of an adapter as a matrix with a row per index."""
-    rows = adapter.filter((pc.field("side") == side) & (pc.field("idx") >= 0) & (pc.field("idx") < n_rows))
-    weights = rows["weights"].combine_chunks()
-    lengths = lengths_of(weights).fill_null(0).to_numpy()
-    row, column = np.nonzero(np.arange(lengths.max(initial=0)) < lengths[:, None])
-    factor = np.zeros((n_rows, lengths.max(initial=0)))
-    factor[rows["idx"].to_numpy()[row], column] = weights.flatten().to_numpy(zero_copy_only=False)
-    return np.nan_to_num(factor, posinf=0, neginf=0)
+    group = ["run_id", SLOT]
+    kept = sampling_distribution(adapted_candidates(model, adapters, runs, settings.top_k), group, settings)
+    start = (F.col(SLOT) + F.col("mass_before")).alias("start")
+    choice = F.struct(start, F.col("token").cast("long").alias("token"))
+    axes = kept.groupBy(*group).agg(F.sort_array(F.collect_list(choice)).alias("axis"))
+    return axes.select(*group, F.col("axis.start").alias("starts"), F.col("axis.token").alias("tokens"))
