@@ -67,6 +67,11 @@ def test_columns_that_a_query_does_not_need_are_not_read(plan_of, name, unread):
     assert schemas and not any(re.search(f"[<,]{unread}:", schema) for schema in schemas)
 
 
+@pytest.mark.parametrize("name", ["plan_run_steps", "assign_batches"])
+def test_rows_that_are_repeated_per_epoch_are_never_broadcast(plan_of, name):
+    assert not re.search(r"BroadcastHashJoin .*epoch#", plan_of(name))
+
+
 def test_the_channel_filter_reaches_the_scan(plan_of):
     assert "EqualTo(channel,eval)" in plan_of("build_eval_batches")
 

@@ -7,10 +7,12 @@ from functools import cache
 from itertools import count, islice, pairwise
 from statistics import fmean
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, chunks, decode, grouped, prompt_ids, shuffle_key, strict_object
+from tests.support import assert_rows, chunks, decode, frame, grouped, prompt_ids, shuffle_key, strict_object
 from tuneframe.jobs import loading, training_data
+from tuneframe.operators import run_steps
 from tuneframe.operators.channels import train_sizes
 from tuneframe.operators.run_steps import remaining_steps
 from tuneframe.operators.runs import resume_points
@@ -62,6 +64,35 @@ def test_plan_run_steps(tables, result):
     assert_rows(result, expected)
 
 
+@pytest.mark.parametrize("array_examples", [1, 20, 1000])
+def test_plans_are_whole_and_in_order_however_they_are_cut_up(spark, tmp_path, tokenizer, monkeypatch, array_examples):
+    for name, value in dict(_PAGE=4, _STRETCH=10, _EXAMPLES_PER_TASK=150, _ARRAY_EXAMPLES=array_examples).items():
+        monkeypatch.setattr(run_steps, name, value)
+    datasets = {"one": [0], "few": range(1, 8), "many": range(8, 61)}
+    lines = [(i, name, "train", json.dumps({"text": " a" * (i % 6)})) for name, ids in datasets.items() for i in ids]
+    runs = [(9, "many", 3, 1, 100), (-4, "many", 5, 5, 8), (2, "few", 2, 2, 31)]
+    runs += [(7, "few", 8, 8, 3), (5, "one", 1, 1, 9)]
+    settings = frame(runs, "run_id BIGINT, dataset STRING, batch_size INT, grad_accum INT, max_steps BIGINT")
+    training_data.write_run_plans(
+        settings.selectExpr("*", "1 AS num_epochs", "3 AS max_seq_length", "5 AS save_steps"),
+        frame(lines, "line_id BIGINT, dataset STRING, channel STRING, line STRING"),
+        frame([(run[0], 7) for run in runs], "run_id BIGINT, step BIGINT"),
+        str(tmp_path),
+        tokenizer,
+    )
+    expected = []
+    for run_id, name, batch_size, grad_accum, n_steps in sorted(runs):
+        ids, size = datasets[name], batch_size * grad_accum
+        places = ((epoch, first) for epoch in count() for first in range(0, len(ids), size))
+        for step, (epoch, first) in enumerate(islice(places, n_steps), 1):
+            taken = sorted(ids, key=lambda i: shuffle_key(i, seed=42 + epoch))[first : first + size]
+            sizes = len(chunks(taken, batch_size)), sum(min(i % 6, 3) for i in taken)
+            expected.append((run_id, step, epoch, first, taken, *sizes, step > 5))
+    files = sorted((tmp_path / "steps").glob("*.parquet"))
+    assert len(files) > 3
+    assert [tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist()] == expected
+
+
 def test_a_stopped_run_resumes_with_the_steps_after_its_checkpoint(awkward, tmp_path, tokenizer):
     runs, lines, log = map(awkward.read, ("tuning_runs", "channel_lines", "train_points"))
     plans = training_data.write_run_plans(runs, lines, log, str(tmp_path), tokenizer)

@@ -131,5 +131,5 @@ def write_run_plans(
     unplanned = sized.where(F.isnotnull("reason")).select("run_id", "reason")
     unplanned = storage.save_table(unplanned, storage.child(output, "unplanned"))
     log_rows(logger, logging.WARNING, unplanned, "run {run_id} gets no steps: {reason}")
-    steps = run_steps.plan_steps(sized, lengths, seed).orderBy("run_id", "step")
+    steps = run_steps.plan_steps(sized, lengths, seed)
     return RunPlans(storage.save_table(steps, storage.child(output, "steps")), unplanned)

@@ -9,14 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneframe.functions.numeric import ceil_div, int_div, positive, round_down
-from tuneframe.operators.distribution import lookup, shuffle_partitions
-from tuneframe.operators.shuffling import seeded_shuffle
+from tuneframe.operators.distribution import MAX_ORDERED_FILES, lookup
+from tuneframe.operators.running import with_offset
+from tuneframe.operators.shuffling import seeded_shuffle, shuffled_array
 from tuneframe.settings import SEED
 from tuneframe.sources.scratch import stage
 
-# Shuffles are joined to steps in pages of this many examples, and counts are expanded this many at a time.
+# In examples: a page of a shuffle, a stretch of steps that travels as one row, and the share of one task.
 _PAGE = 256
 _STRETCH = 4096
+_EXAMPLES_PER_TASK = 1 << 21
+
+# A dataset of up to this many examples is shuffled as one array; a larger one is shared among tasks.
+_ARRAY_EXAMPLES = 1 << 18
 
 
 def size_runs(runs: DataFrame, lengths: DataFrame, train_log: DataFrame) -> DataFrame:
@@ -45,39 +50,37 @@ def plan_steps(sized: DataFrame, lengths: DataFrame, seed: int = SEED) -> DataFr
 
     Each epoch of a dataset is shuffled once, as `assign_batches` shuffles it, for all runs on that dataset. A step
     takes `line_ids` from place `first_pos` of that shuffle; `n_tokens` counts them up to the run's length each.
+    The partitions, in order, hold the rows by run and step.
+
+    A plan can be thousands of times larger than its inputs. So tasks are sized by the examples that it lists, and
+    steps are joined and sorted in stretches, which become single rows only at the end.
     """
     planned = sized.where(F.isnotnull("n_steps"))
-    done = F.col("done")
-    steps = (
-        _count_up(planned, F.col("n_steps"), "done")
-        .withColumn("first_pos", done % _steps_per_epoch() * _step_size())
+    n_listed = planned.agg(F.sum(F.col("n_steps") * _full_step())).first()[0] or 0
+    cores = sized.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(max(cores, n_listed // _EXAMPLES_PER_TASK), MAX_ORDERED_FILES)
+    pages = _shuffled_pages(planned, lengths, seed, n_tasks)
+    stretches = _with_examples(_stretches(planned, n_listed, n_tasks), pages, n_tasks)
+
+    skipped = F.col("skipped")
+    done = F.col("done") + int_div(skipped, _step_size())
+    starts = F.sequence(F.lit(0).cast("long"), F.col("end_pos") - F.col("first_pos") - 1, _step_size())
+    n_tokens = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + F.least(n, "max_seq_length"))
+    return (
+        stretches.sortWithinPartitions("run_id", "done")
+        .withColumn("skipped", F.explode(starts))
+        # Slicing in a generator keeps it apart from the sum, for which Spark would copy the whole stretch per step.
+        .select("*", F.inline(F.array(F.struct(*_held_slices(skipped, _full_step())))))
         .select(
             "run_id",
             (done + 1).alias("step"),
-            int_div(done, _steps_per_epoch()).alias("epoch"),
-            "first_pos",
+            "epoch",
+            (F.col("first_pos") + skipped).alias("first_pos"),
+            "line_ids",
+            ceil_div(F.array_size("line_ids").cast("long"), "batch_size").alias("n_batches"),
+            n_tokens.alias("n_tokens"),
             (done >= F.col("checkpoint_step")).alias("after_checkpoint"),
-            "batch_size",
-            "dataset",
-            "max_seq_length",
-            F.least(F.col("first_pos") + _step_size(), "n_train").alias("end_pos"),
-        )
-    )
-    touched = F.explode(F.sequence(int_div("first_pos", _PAGE), int_div(F.col("end_pos") - 1, _PAGE)))
-    skipped = F.greatest(F.col("first_pos") - F.col("page") * _PAGE, F.lit(0)).cast("int")
-    n_taken = F.least(F.col("end_pos") - F.col("page") * _PAGE, F.lit(_PAGE)).cast("int") - skipped
-    line_ids, taken_lengths = (F.slice(name, skipped + 1, n_taken) for name in ("line_ids", "lengths"))
-    n_tokens = F.aggregate(taken_lengths, F.lit(0).cast("long"), lambda total, n: total + F.least(n, "max_seq_length"))
-    return (
-        steps.withColumn("page", touched)
-        .join(_shuffled_pages(planned, lengths, seed), ["dataset", "epoch", "page"])
-        .groupBy("run_id", "step", "epoch", "first_pos", "after_checkpoint", "batch_size")
-        .agg(
-            F.flatten(F.sort_array(F.collect_list(F.struct("page", line_ids.alias("ids"))))["ids"]).alias("line_ids"),
-            ceil_div(F.sum(n_taken), "batch_size").alias("n_batches"),
-            F.sum(n_tokens).alias("n_tokens"),
         )
-        .select("run_id", "step", "epoch", "first_pos", "line_ids", "n_batches", "n_tokens", "after_checkpoint")
     )
 
 
@@ -87,22 +90,91 @@ def remaining_steps(plan: DataFrame, resume_points: DataFrame) -> DataFrame:
     return resumed.where("epoch > next_epoch OR epoch = next_epoch AND first_pos >= next_pos").select(plan.columns)
 
 
-def _shuffled_pages(planned: DataFrame, lengths: DataFrame, seed: int) -> DataFrame:
-    needed = planned.groupBy("dataset").agg(F.max(ceil_div("n_steps", _steps_per_epoch())).alias("n_epochs"))
-    repeated = _count_up(lookup(lengths, needed, "dataset", salt_by="line_id"), F.col("n_epochs"), "epoch")
-    shuffled = seeded_shuffle(repeated, "line_id", seed + F.col("epoch"), ["dataset", "epoch"])
-    pages = shuffled.groupBy("dataset", "epoch", int_div("pos", _PAGE).alias("page")).agg(
+def _stretches(planned: DataFrame, n_listed: int, n_tasks: int) -> DataFrame:
+    """Consecutive steps of one run and `epoch`, which follow `done` steps and take `first_pos` to `end_pos`.
+
+    `part` cuts them, in the order of run and step, into `n_tasks` ranges of about equally many examples.
+    """
+    n_steps, per_epoch, skipped = F.col("n_steps"), _steps_per_epoch(), F.col("skipped")
+    ordered = planned.withColumn("order", F.coalesce("run_id", F.lit(-(2**63))))
+    placed = with_offset(ordered, (), "order", n_steps * _full_step(), "listed_before")
+    epochs = _count_up(placed, "run_id", ceil_div(n_steps, per_epoch), "epoch", _epochs_at_once(), n_tasks)
+
+    per_stretch, earlier = ceil_div(_STRETCH, _step_size()), F.col("epoch") * per_epoch
+    in_epoch, done = F.least(per_epoch, n_steps - earlier), earlier + skipped
+    return epochs.withColumn("skipped", F.explode(F.sequence(F.lit(0).cast("long"), in_epoch - 1, per_stretch))).select(
+        int_div(F.col("listed_before") + done * _full_step(), n_listed // n_tasks + 1).cast("int").alias("part"),
+        "run_id",
+        done.alias("done"),
+        "epoch",
+        (skipped * _step_size()).alias("first_pos"),
+        F.least(F.least(skipped + per_stretch, in_epoch) * _step_size(), "n_train").alias("end_pos"),
+        *("dataset", "n_train", "batch_size", "grad_accum", "max_seq_length", "checkpoint_step"),
+    )
+
+
+def _with_examples(stretches: DataFrame, pages: DataFrame, n_tasks: int) -> DataFrame:
+    """Add each stretch's `held_line_ids` and `held_lengths`, and move it to the partition of its `part`."""
+    touched = F.explode(F.sequence(int_div("first_pos", _PAGE), int_div(F.col("end_pos") - 1, _PAGE)))
+    skipped = F.greatest(F.col("first_pos") - F.col("page") * _PAGE, F.lit(0))
+    n_taken = F.least(F.col("end_pos") - F.col("page") * _PAGE, F.lit(_PAGE)) - skipped
+    return (
+        stretches.withColumn("page", touched)
+        # Spark's size estimates ignore exploded rows, so it would take either side for small enough to broadcast.
+        .join(pages.hint("merge"), ["dataset", "epoch", "page"])
+        .select(*stretches.columns, F.struct("page", *_held_slices(skipped, n_taken)).alias("piece"))
+        .repartitionById(n_tasks, "part")
+        .groupBy(*stretches.columns)
+        .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+        .withColumns({f"held_{name}": F.flatten(f"pieces.{name}") for name in ("line_ids", "lengths")})
+        .drop("pieces")
+    )
+
+
+def _shuffled_pages(planned: DataFrame, lengths: DataFrame, seed: int, n_tasks: int) -> DataFrame:
+    """The `held_line_ids` and `held_lengths` of every `page` of each `epoch` that a run on the `dataset` reaches."""
+    n_epochs, epoch_seed, fits_array = F.col("n_epochs"), seed + F.col("epoch"), F.col("n_train") <= _ARRAY_EXAMPLES
+    needed = planned.groupBy("dataset", "n_train").agg(F.max(ceil_div("n_steps", _steps_per_epoch())).alias("n_epochs"))
+    examples = lookup(lengths, needed, "dataset", salt_by="line_id")
+
+    arrays = examples.where(fits_array).groupBy(*needed.columns)
+    arrays = arrays.agg(F.collect_list(F.struct("line_id", "n_tokens")).alias("held"))
+    small = (
+        _count_up(arrays, "dataset", n_epochs, "epoch", _epochs_at_once(), n_tasks)
+        .withColumn("held", shuffled_array("held", "line_id", epoch_seed))
+        .withColumn("page", F.explode(F.sequence(F.lit(0).cast("long"), int_div(F.col("n_train") - 1, _PAGE))))
+        .select("dataset", "epoch", "page", F.slice("held", F.col("page").cast("int") * _PAGE + 1, _PAGE).alias("held"))
+    )
+
+    repeated = _count_up(examples.where(~fits_array), "line_id", n_epochs, "epoch", F.lit(_STRETCH), n_tasks)
+    shuffled = seeded_shuffle(repeated, "line_id", epoch_seed, ["dataset", "epoch"])
+    large = shuffled.groupBy("dataset", "epoch", int_div("pos", _PAGE).alias("page")).agg(
         F.sort_array(F.collect_list(F.struct("pos", "line_id", "n_tokens"))).alias("held")
     )
-    return stage(pages.selectExpr("dataset", "epoch", "page", "held.line_id AS line_ids", "held.n_tokens AS lengths"))
+    held = "held.line_id AS held_line_ids", "CAST(held.n_tokens AS ARRAY<INT>) AS held_lengths"
+    small, large = (pages.selectExpr("dataset", "epoch", "page", *held) for pages in (small, large))
+    return small.union(large)
 
 
-def _count_up(rows: DataFrame, n: Column, name: str) -> DataFrame:
-    """Each row with every number from 0 to below its positive `n`. A large `n` is shared among tasks."""
+def _count_up(rows: DataFrame, key: str, n: Column, name: str, at_once: Column, n_tasks: int) -> DataFrame:
+    """Each row with every number from 0 to below its positive `n`, dealt out to tasks `at_once` at a time."""
     first = F.col("_first")
-    stretches = rows.withColumn("_first", F.explode(F.sequence(F.lit(0).cast("long"), n - 1, F.lit(_STRETCH))))
-    dealt = stretches.repartition(shuffle_partitions(rows), *stretches.columns)
-    return dealt.withColumn(name, F.explode(F.sequence(first, F.least(first + _STRETCH, n) - 1))).drop("_first")
+    shares = rows.withColumn("_first", F.explode(F.sequence(F.lit(0).cast("long"), n - 1, at_once)))
+    dealt = shares.repartition(n_tasks, key, first)
+    return dealt.withColumn(name, F.explode(F.sequence(first, F.least(first + at_once, n) - 1))).drop("_first")
+
+
+def _held_slices(skipped: Column, n: Column) -> list[Column]:
+    start, length = skipped.cast("int") + 1, n.cast("int")
+    return [F.slice(f"held_{name}", start, length).alias(name) for name in ("line_ids", "lengths")]
+
+
+def _epochs_at_once() -> Column:
+    return ceil_div(_ARRAY_EXAMPLES, "n_train")
+
+
+def _full_step() -> Column:
+    return F.least(_step_size(), "n_train")
 
 
 def _step_size() -> Column:

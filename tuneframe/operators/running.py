@@ -97,7 +97,9 @@ def with_running(
     }
     return (
         rows.withColumns(_within(keys, order, aggregates))
-        .join(carried.drop(*combined), keys, "left")
+        # The window has sorted the rows already. Left to its size estimate, which ignores exploded rows, Spark
+        # may broadcast summaries that are nearly as many as the rows.
+        .join(carried.drop(*combined).hint("merge"), keys, "left")
         .withColumns(combined)
         .drop(chunk, *(carry.name for carry in carries))
     )

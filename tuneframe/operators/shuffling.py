@@ -30,6 +30,12 @@ def seeded_shuffle(
     return with_offset(hashed, group, ["_hash", *names(key)], F.lit(1), "pos", total, [_bucket_shift(df)]).drop("_hash")
 
 
+def shuffled_array(items: Column | str, key: str, seed: Column | int = SEED) -> Column:
+    """An array of structs in the order that `seeded_shuffle` gives rows with the same values of `key`."""
+    hashed = F.transform(items, lambda item: F.struct(seeded_hash(seed, [item[key]]).alias("hash"), item.alias("item")))
+    return F.sort_array(hashed)["item"]
+
+
 def head_of_shuffle(
     df: DataFrame, key: Columns, length: int, seed: Column | int = SEED, group: Columns = (), total: str | None = None
 ) -> DataFrame:
