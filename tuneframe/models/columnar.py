@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,24 +17,22 @@ ID_LISTS = pa.list_(pa.int32())
 _SPACE, _DELETE = 0x20, 0x7F
 _UNKNOWN_ID = -1
 
+# Encoding takes many times the memory of its texts, so a column is encoded about this many bytes at a time.
+_SLICE_BYTES = 4 << 20
+
 
 def lengths_of(id_lists: pa.Array) -> pa.Array:
     return pc.list_value_length(id_lists).cast(pa.int64())
 
 
-def encode_column(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    """The ids of each text; null stays null.
+def encode_column(
+    tokenizer: Tokenizer, texts: pa.Array, keep: Callable[[pa.ListArray], pa.Array] = lambda ids: ids
+) -> pa.Array:
+    """The ids of each whole text, or the value that `keep` makes of them; a null text has null ids.
 
-    Words repeat heavily, so where the tokenizer allows it each distinct word of the column is encoded once.
+    The column is encoded slice by slice, and only what is kept outlives its slice.
     """
-    filled = texts.fill_null("").cast(pa.large_string())
-    if tokenizer.encodes_word_by_word:
-        pieces, first_piece = _cut_before_words(filled)
-    else:
-        pieces, first_piece = filled, np.arange(len(filled) + 1)
-    distinct = pieces.dictionary_encode()
-    ids = pa.array(tokenizer.encode(distinct.dictionary.to_pylist()), ID_LISTS).take(distinct.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(first_piece), ids.values, mask=texts.is_null())
+    return pa.concat_arrays([keep(_encode_slice(tokenizer, part)) for part in _slices(texts)])
 
 
 def decode_column(tokenizer: Tokenizer, id_lists: pa.Array, skip_special: bool) -> pa.Array:
@@ -84,6 +83,26 @@ def continue_prompts(
     return prompt_ids, pa.array(new_ids, ID_LISTS)
 
 
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive texts that begin within the same `_SLICE_BYTES` of the column. An empty column is one slice."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    starts = np.cumsum(sizes, dtype=np.int64) - sizes
+    cuts = np.flatnonzero(np.diff(starts // _SLICE_BYTES)) + 1
+    return (texts[start:end] for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+
+
+def _encode_slice(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    """Words repeat heavily, so where the tokenizer allows it each distinct word of the slice is encoded once."""
+    filled = texts.fill_null("").cast(pa.large_string())
+    if tokenizer.encodes_word_by_word:
+        pieces, first_piece = _cut_before_words(filled)
+    else:
+        pieces, first_piece = filled, np.arange(len(filled) + 1)
+    distinct = pieces.dictionary_encode()
+    ids = pa.array(tokenizer.encode(distinct.dictionary.to_pylist()), ID_LISTS).take(distinct.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(first_piece), ids.values, mask=texts.is_null())
+
+
 def _cut_before_words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
     """The same bytes cut before every space that leads visible ASCII, and each text's first piece."""
     _, offset_buffer, byte_buffer = texts.buffers()

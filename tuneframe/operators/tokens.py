@@ -33,10 +33,12 @@ def tokenize_head(df: DataFrame, tokenizer: Tokenizer, max_length: int, column:
     """`tokenize` and `truncate_tokens` in one step, so that only the kept ids come back from Python."""
     require_positive(max_length=max_length)
 
+    def head_and_length(ids: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([pc.list_slice(ids, 0, max_length), lengths_of(ids)], ["ids", "n_tokens"])
+
     @F.arrow_udf("ids ARRAY<INT>, n_tokens BIGINT")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = encode_column(tokenizer, texts)
-        return pa.StructArray.from_arrays([pc.list_slice(ids, 0, max_length), lengths_of(ids)], ["ids", "n_tokens"])
+        return encode_column(tokenizer, texts, keep=head_and_length)
 
     ship_package(df.sparkSession)
     ids, n_tokens = F.col("_head.ids"), F.col("_head.n_tokens")
@@ -49,7 +51,7 @@ def count_tokens(df: DataFrame, tokenizer: Tokenizer, column: str = "text") -> D
 
     @F.arrow_udf("long")
     def measure(texts: pa.Array) -> pa.Array:
-        return lengths_of(encode_column(tokenizer, texts))
+        return encode_column(tokenizer, texts, keep=lengths_of)
 
     ship_package(df.sparkSession)
     return df.withColumn("n_tokens", measure(column)).drop(column)
