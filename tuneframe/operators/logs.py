overfit_report: match evaluations in one pass over the logs

Symptom: overfit_report shuffled almost four times the bytes that it read.
Evidence: On 25 MB of logs it wrote and read 96 MB of shuffle. The train log was scanned and deduplicated twice (29 MB each), then shuffled again with every value both as a column and in a struct (29 MB).
Fix: One window per 4,096 steps of a run matches and compares the evaluations. Only the rows at the edges of those stretches are shuffled again, to link them up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 411 -> 275 s, shuffle 1.08 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.13 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 1029 -> 750 s, shuffle 6.74 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.78 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 554 -> 336 MB; with hot keys, at 1 GB of input CPU 358 -> 292 s, shuffle 0.92 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.13 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -9,12 +9,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneframe.functions.numeric import finite, int_div, is_multiple, last_by, positive, round_up
 from tuneframe.operators.distribution import lookup, shared
 from tuneframe.operators.running import (
+    ID_LEVELS,
     latest_before,
     min_before,
     sum_before,
@@ -23,10 +24,12 @@ from tuneframe.operators.running import (
     with_running,
 )
 from tuneframe.settings import EVAL, TRAIN, require_positive
+from tuneframe.sources.scratch import stage
 
 POINT = ["run_id", "step"]
 TRAIN_METRICS = ["loss", "accuracy", "learning_rate", "grad_norm"]
 EVAL_METRICS = ["eval_loss", "eval_accuracy"]
+_COMPARED_METRICS = [*EVAL_METRICS, "loss", "accuracy"]
 
 # Smoothing works in blocks over which a value fades to 1e-100. After four of them, no double is left of it.
 _FADE_PER_BLOCK, _BLOCKS_REACHED = 1e-100, 4
@@ -110,16 +113,18 @@ def overfit_report(train: DataFrame, evals: DataFrame) -> DataFrame:
     `loss_flag`: since the previous evaluation, eval loss rose while train loss fell. `accuracy_flag`: eval
     accuracy did not rise while train accuracy did.
     """
-    trained = train.where(F.isnotnull("loss")).select(*POINT, F.lit(False).alias("is_eval"), "loss", "accuracy")
-    evaluated = evals.select(*POINT, F.lit(True).alias("is_eval"), *EVAL_METRICS)
-    timeline = trained.unionByName(evaluated, allowMissingColumns=True)
-    last_trained = latest_before("train", "step", ["loss", "accuracy"], where=~F.col("is_eval"))
+    local = stage(_match_within_stretches(train, evals))
+    edges = local.where("is_last OR NOT is_settled")
+    last_trained = latest_before("train", "train_step", ["loss", "accuracy"], where=F.isnotnull("train_step"))
     matched = shared(
-        with_running(timeline, "run_id", ["step", "is_eval"], last_trained)
+        with_running(edges, "run_id", "step", last_trained)
         .where("is_eval")
-        .selectExpr(*POINT, *EVAL_METRICS, "train.step AS train_step", "train.loss", "train.accuracy")
+        .withColumn("train", F.coalesce(last_trained.value, "train"))
+        .select(*POINT, *EVAL_METRICS, "train.*", "is_settled")
     )
-    return with_previous(matched, "run_id", "step", [*EVAL_METRICS, "loss", "accuracy"]).selectExpr(
+    stitched = with_previous(matched, "run_id", "step", _COMPARED_METRICS).where("NOT is_settled")
+    settled = local.where("is_settled").select(stitched.columns)
+    return settled.unionByName(stitched).selectExpr(
         *POINT,
         "eval_loss",
         "train_step",
@@ -239,3 +244,33 @@ def log_gaps(train_log: DataFrame, eval_log: DataFrame, runs: DataFrame) -> Data
             (tick - before - 1).alias("n_missing"),
         )
     )
+
+
+def _stretch() -> Column:
+    """Numbers the stretches of 4,096 steps. One task can sort a stretch of a run, however long the run is."""
+    return F.shiftright("step", ID_LEVELS[0])
+
+
+def _match_within_stretches(train: DataFrame, evals: DataFrame) -> DataFrame:
+    """Each evaluation with its train point and the `previous` evaluation, as far as its own stretch has them.
+
+    An evaluation `is_settled` if it needs nothing from earlier stretches. `is_last` marks what later ones may
+    need: a stretch's last evaluation, and its last train point if that comes later. No other train row is kept.
+    """
+    trained = train.where(F.isnotnull("loss")).select(*POINT, F.lit(False).alias("is_eval"), "loss", "accuracy")
+    evaluated = evals.select(*POINT, F.lit(True).alias("is_eval"), *EVAL_METRICS)
+    timeline = trained.unionByName(evaluated, allowMissingColumns=True).withColumn("stretch", _stretch())
+    in_order = Window.partitionBy("run_id", "stretch").orderBy("step", "is_eval")
+    train_point = F.when(~F.col("is_eval"), F.struct(F.col("step").alias("train_step"), "loss", "accuracy"))
+    return (
+        timeline.withColumn("next_is_eval", F.lead("is_eval").over(in_order))
+        # A train point that another one follows directly is no evaluation's match.
+        .where("is_eval OR next_is_eval IS NOT FALSE")
+        .withColumn("train", F.last(train_point, ignorenulls=True).over(in_order))
+        .where("is_eval OR next_is_eval IS NULL")
+        .select(*POINT, "stretch", "is_eval", *EVAL_METRICS, "train.*")
+        .withColumn("previous", F.lag(F.struct("step", *_COMPARED_METRICS)).over(in_order))
+        .withColumn("is_last", ~F.lead("is_eval", default=False).over(in_order))
+        .withColumn("is_settled", F.col("is_eval") & F.isnotnull("previous.loss"))
+        .drop("stretch")
+    )
