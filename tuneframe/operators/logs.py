metric_trend: shuffle points before splitting them into metrics

Symptom: metric_trend wrote over three times its input as shuffle, and read almost five times.
Evidence: On 25 MB of logs it wrote 90 MB and read 121 MB. One shuffle of 53 MB carried 2.1 million rows, one per value, each with its metric's name and a struct that repeated step and value.
Fix: metric_values partitions the points by run and 4,096 steps before it splits them. Each log's values are then ordered where they lie, and only the summaries of those stretches are shuffled further.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 445 -> 482 s, shuffle 1.05 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 303 -> 134 MB; at 6 GB of input CPU 1180 -> 1100 s, shuffle 6.82 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 387 -> 456 s, shuffle 0.91 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 303 -> 105 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneframe.functions.numeric import finite, int_div, is_multiple, last_by, positive, round_up
-from tuneframe.operators.distribution import lookup, shared
+from tuneframe.operators.distribution import lookup, shared, shuffle_partitions
 from tuneframe.operators.running import (
     ID_LEVELS,
     latest_before,
@@ -72,17 +72,23 @@ def rollup_log(points: DataFrame, every: int = 10) -> DataFrame:
 
 
 def metric_values(points: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """The metrics in long form, `run_id, step, metric, value`, without nulls."""
-    return points.unpivot(POINT, list(metrics), "metric", "value").where(F.isnotnull("value"))
+    """The metrics in long form, `run_id, step, metric, value`, without nulls.
+
+    The points are partitioned as `metric_trend` needs them while each is still one row. Spark keeps that
+    partitioning through `inline`, but not through `unpivot` or a union, so take the trend of each log on its own.
+    """
+    # Without a count, Spark would merge partitions by their bytes, unaware that each row becomes several.
+    dealt = points.repartition(shuffle_partitions(points), "run_id", _stretch())
+    pairs = F.array(*(F.struct(F.lit(name).alias("metric"), F.col(name).alias("value")) for name in metrics))
+    return dealt.select(*POINT, F.inline(pairs)).where(F.isnotnull("value"))
 
 
 def metric_trend(values: DataFrame) -> DataFrame:
     """Per run and metric: first, middle and last value, the slope of each half, and whether it is monotone."""
     curve = ["run_id", "metric"]
-    counted, previous = sum_before("pos", F.lit(1), total="n"), latest_before("previous", "step", "value")
-    to_middle = F.expr("IF(coalesce(pos, 0) <= (n - 1) div 2, step, NULL)")
+    to_middle = F.expr("IF(pos <= (n - 1) div 2, step, NULL)")
     summary = (
-        with_running(values, curve, "step", counted, previous)
+        _with_place_in_curve(values)
         .groupBy(*curve)
         .agg(
             F.count("*").alias("n_points"),
@@ -91,7 +97,7 @@ def metric_trend(values: DataFrame) -> DataFrame:
             F.max_by("value", "step").alias("end_value"),
             (F.max(to_middle) - F.min("step")).alias("early_steps"),
             (F.max("step") - F.max(to_middle)).alias("late_steps"),
-            F.expr("count_if(value > previous.value) = 0 OR count_if(value < previous.value) = 0 AS monotone"),
+            F.expr("count_if(value > previous) = 0 OR count_if(value < previous) = 0 AS monotone"),
         )
     )
     return summary.selectExpr(
@@ -251,6 +257,43 @@ def _stretch() -> Column:
     return F.shiftright("step", ID_LEVELS[0])
 
 
+def _with_place_in_curve(values: DataFrame) -> DataFrame:
+    """Add each value's `pos` from 0 among the `n` of its run and metric, and the `previous` one.
+
+    Only summaries of stretches go through `with_running`, so values that are partitioned by stretch stay in place.
+    """
+    curve, keys = ["run_id", "metric"], ["run_id", "stretch", "metric"]
+    rows = values.select(*POINT, "metric", "value", _stretch().alias("stretch"))
+    summaries = (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("size"), F.max_by("value", "step").alias("value"))
+        # Were the id nullable, Spark would filter only one side of each join, and so scan and shuffle the log twice.
+        # A missing id becomes a missing stretch, which `with_running` refuses just the same.
+        .withColumn("stretch", F.when(F.isnotnull("run_id"), F.col("stretch")))
+        .withColumn("run_id", F.coalesce("run_id", F.lit(0).cast(rows.schema["run_id"].dataType)))
+        # `with_running` reads its input twice. Let it read this small shuffle again, and not that of the values.
+        .repartition(*keys)
+    )
+    counted, previous = sum_before("pos", F.col("size"), total="n"), latest_before("previous", "stretch", "value")
+    before = with_running(summaries, curve, "stretch", counted, previous).alias("before").hint("merge")
+
+    in_order = Window.partitionBy(*keys).orderBy("step")
+    own = rows.withColumns({"pos": F.row_number().over(in_order) - 1, "previous": F.lag("value").over(in_order)})
+    # With `=` the metric would be a key of the join, by which Spark would shuffle the values again.
+    same_metric = F.col("own.metric").between(F.col("before.metric"), F.col("before.metric"))
+    same_stretch = F.expr("own.run_id = before.run_id AND own.stretch = before.stretch")
+    return (
+        own.alias("own")
+        .join(before, same_stretch & same_metric, "left")
+        .selectExpr(
+            *(f"own.{name}" for name in [*curve, "step", "value"]),
+            "zeroifnull(before.pos) + own.pos AS pos",
+            "before.n",
+            "coalesce(own.previous, before.previous.value) AS previous",
+        )
+    )
+
+
 def _match_within_stretches(train: DataFrame, evals: DataFrame) -> DataFrame:
     """Each evaluation with its train point and the `previous` evaluation, as far as its own stretch has them.
 

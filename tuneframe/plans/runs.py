@@ -37,7 +37,7 @@ def metric_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How loss and accuracy moved in each run, in training and in evaluation."""
     train = logs.metric_values(inputs.train_points(spark, sf_dir), ["loss", "accuracy"])
     evals = logs.metric_values(inputs.eval_points(spark, sf_dir), logs.EVAL_METRICS)
-    return logs.metric_trend(train.unionByName(evals))
+    return logs.metric_trend(train).unionByName(logs.metric_trend(evals))
 
 
 def overfit_report(spark: SparkSession, sf_dir: str) -> DataFrame:
