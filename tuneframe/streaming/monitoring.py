@@ -63,16 +63,17 @@ class TrainingCurves(StreamingJob):
 
     def _add_entries(self, entries: DataFrame) -> None:
         reopened = self._table().read_for(entries.select(*self._KEY)).select(*self._KEY, F.inline("entries"))
+        # What follows from the entries is worked out after they are shuffled. One without an id is in no interval.
+        end_step = F.when(F.isnotnull("entry_id"), round_up("step", CURVE_STEPS))
         refreshed = (
-            logs.latest_points(reopened.unionByName(entries))
-            .groupBy(*self._KEY)
+            logs.latest_points(reopened.unionByName(entries).drop("end_step"))
+            .groupBy("run_id", end_step.alias("end_step"))
             .agg(
-                F.count("*").alias("n_points"),
                 F.avg("loss").alias("loss"),
                 F.avg("accuracy").alias("accuracy"),
-                F.max("grad_norm").alias("max_norm"),
                 F.collect_list(F.struct(*self._ENTRY)).alias("entries"),
             )
+            .withColumns({"n_points": F.size("entries"), "max_norm": F.array_max("entries.grad_norm")})
         )
         self._table().append(refreshed)
 
